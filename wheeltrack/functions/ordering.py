@@ -1,0 +1,9 @@
+"""Sort keys for choosing one row of a group with `min`, which aggregates before the shuffle."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def nulls_last(*names: str) -> list[Column]:
+    """Struct fields that order by these columns with nulls last; structs put them first."""
+    return [field for name in names for field in (F.isnull(name).alias(f"no_{name}"), F.col(name))]

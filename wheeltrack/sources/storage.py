@@ -1,0 +1,126 @@
+"""Paths on any Hadoop file system, and working space that all executors share."""
+
+import tempfile
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to this folder ran to its end."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    file_system, location = _locate(spark, source)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def concatenate(spark: SparkSession, sources: Iterable[str], target: str) -> None:
+    """Copy files, one after the other, into a new file."""
+    file_system, location = _locate(spark, target)
+    output = file_system.create(location, False)
+    try:
+        for source in sources:
+            stream = file_system.open(_locate(spark, source)[1])
+            try:
+                stream.transferTo(output)
+            finally:
+                stream.close()
+    finally:
+        output.close()
+
+
+def save_mode(spark: SparkSession, output: str, replace: bool, source: str | None = None) -> str:
+    """The mode for the datasets that a job writes below `output`.
+
+    An existing folder is refused unless `replace` is set. Even then only the job's own datasets
+    are overwritten: the folder itself, and anything else in it, stays.
+    """
+    if source and f"{qualified(spark, source)}/".startswith(f"{qualified(spark, output)}/"):
+        raise ValueError(f"the input {source} lies inside the output folder {output}")
+    if not replace and exists(spark, output):
+        raise FileExistsError(f"{output} already exists; ask for it to be replaced")
+    return "overwrite" if replace else "errorifexists"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="wheeltrack-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder in the shared one. It is removed when the application ends."""
+    path = f"{shared_folder(spark)}/wheeltrack-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a DataFrame once, into a scratch table.
+
+    The result has no lineage and survives the loss of executors. Spark also knows its true
+    size, and so broadcasts it in a join exactly when it is small.
+    """
+    path = f"{scratch_folder(df.sparkSession)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize_counting(df: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    """Like `materialize`, and also return how many rows there are, or satisfy `where`."""
+    table = materialize(df)
+    return table, (table if where is None else table.where(where)).count()
