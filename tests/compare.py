@@ -46,7 +46,8 @@ def rows_of(df: DataFrame) -> list[tuple]:
 def _sort_key(row: tuple) -> list:
     """Exact values first, so that a last-digit difference cannot change the order of rows."""
     exact = [repr(value) if not isinstance(value, float) else "" for value in row]
-    return exact + [f"{value + 0.0:.8e}" for value in row if isinstance(value, float)]
+    floats = [value + 0.0 for value in row if isinstance(value, float)]
+    return exact + [f"{value:.8e}" for value in floats] + [repr(value) for value in floats]
 
 
 def _same(one: object, other: object) -> bool:
@@ -73,3 +74,13 @@ def assert_matches_sql(df: DataFrame, statement: str, data_dir: str) -> None:
         types = [SPARK_TYPES[str(kind)] for kind in expected.types]
         assert df.dtypes == list(zip(expected.columns, types))
         assert_same_rows(df, expected.fetchall())
+
+
+def metres(x1: float, y1: float, x2: float, y2: float) -> float:
+    """Great-circle distance, from the straight line between two points on the unit sphere."""
+
+    def unit(x: float, y: float) -> tuple[float, float, float]:
+        lon, lat = math.radians(x), math.radians(y)
+        return math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
+
+    return 2 * 6_371_000 * math.asin(min(1.0, math.dist(unit(x1, y1), unit(x2, y2)) / 2))

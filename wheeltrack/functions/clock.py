@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wheeltrack.functions.numbers import column, single_precision
+from wheeltrack.functions.columns import column
+from wheeltrack.functions.numbers import single_precision
 
 MAX_TIME_S = 1e12
 HOUR_S = 3600

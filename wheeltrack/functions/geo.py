@@ -6,7 +6,8 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wheeltrack.functions.numbers import column, nan_to_null
+from wheeltrack.functions.columns import column
+from wheeltrack.functions.numbers import nan_to_null
 
 EARTH_RADIUS_KM = 6371
 METRES_PER_DEGREE = 111195.0
@@ -39,10 +40,11 @@ def cartesian_m(x: Column | str = "x", y: Column | str = "y") -> list[Column]:
     return [ring * F.cos(F.radians(x)), ring * F.sin(F.radians(x)), F.sin(F.radians(y)) * radius]
 
 
-def segment_offset_m() -> Column:
-    """Metres from (`x`, `y`) to the segment from (`x0`, `y0`) to (`x1`, `y1`).
+def segment_projection() -> tuple[Column, Column]:
+    """Where (`x`, `y`) is closest to the segment from (`x0`, `y0`) to (`x1`, `y1`).
 
-    Measured in the plane that touches the globe at the point's latitude.
+    Returns the share of the way along the segment, and the metres from there to the point,
+    measured in the plane that touches the globe at the point's latitude.
     """
     east_scale = F.cos(F.radians("y")) * METRES_PER_DEGREE
     point_east = (F.col("x") - F.col("x0")) * east_scale
@@ -50,11 +52,11 @@ def segment_offset_m() -> Column:
     end_east = (F.col("x1") - F.col("x0")) * east_scale
     end_north = (F.col("y1") - F.col("y0")) * METRES_PER_DEGREE
     projected = F.try_divide(
-        point_east * end_east + point_north * end_north,
-        end_east * end_east + end_north * end_north,
+        point_east * end_east + point_north * end_north, F.pow(end_east, 2) + F.pow(end_north, 2)
     )
     along = F.least(F.greatest(projected, F.lit(0.0)), F.lit(1.0))
-    return F.hypot(point_east - along * end_east, point_north - along * end_north)
+    east, north = point_east - along * end_east, point_north - along * end_north
+    return along, F.sqrt(F.pow(east, 2) + F.pow(north, 2))
 
 
 def z_order(x: Column | str = "x", y: Column | str = "y") -> Column:

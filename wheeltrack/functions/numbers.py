@@ -3,21 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wheeltrack.functions.columns import column, matches
+
 # Spark's casts also accept spellings such as "1d", "0x1p3" and "inf", so text is matched first.
 DECIMAL = r" *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *"
 NON_FINITE = r"NaN|-?Infinity"
 INTEGER = r"[+-]?[0-9]+"
 
 
-def column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
-def matches(text: Column | str, pattern: str) -> Column:
-    """Whether the whole text matches a regular expression."""
-    return column(text).rlike(rf"\A(?:{pattern})\z")
-
-
 def is_finite(value: Column | str) -> Column:
     """False for NaN too, which Spark orders above infinity."""
     return F.abs(value) < float("inf")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wheeltrack.functions.numbers import matches
+from wheeltrack.functions.columns import matches
 
 # The attributes of each sample tag, in the order in which traces write them.
 TAG_ATTRIBUTES = {

@@ -7,7 +7,7 @@ exactly as it was written. It only recognises tags in their usual one-line form.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wheeltrack.functions.numbers import matches
+from wheeltrack.functions.columns import matches
 from wheeltrack.functions.tags import tag_values, timestep_text
 from wheeltrack.operators.sequences import Sequences
 

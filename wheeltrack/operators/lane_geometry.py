@@ -7,7 +7,8 @@ small, and otherwise joins by shuffle and splits the partitions of busy lanes.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wheeltrack.functions.geo import METRES_PER_DEGREE, on_globe, segment_offset_m
+from wheeltrack.functions.columns import once
+from wheeltrack.functions.geo import METRES_PER_DEGREE, on_globe, segment_projection
 from wheeltrack.functions.numbers import is_finite
 from wheeltrack.sources.storage import materialize
 
@@ -60,12 +61,14 @@ def lanes_by_cell(lanes: DataFrame, cell_m: float, radius_m: float) -> DataFrame
 
 
 def nearby_lanes(positions: DataFrame, lanes: DataFrame, radius_m: float) -> DataFrame:
-    """Each position with every lane within `radius_m`, and the distance as `offset_mm`."""
+    """Each position with every lane within `radius_m`, `offset_mm` from it and `along` it."""
+    along, offset_m = segment_projection()
     return (
         with_cell(positions, CELL_M)
         .join(lanes_by_cell(lanes, CELL_M, radius_m), CELL)
-        .withColumn("offset_mm", F.floor(segment_offset_m() * 1000 + 0.5))
+        .withColumn("offset_mm", once(F.floor(offset_m * 1000 + 0.5)))
         .where(F.col("offset_mm") <= radius_m * 1000)
+        .withColumn("along", along)
         .drop(*CELL)
     )
 
@@ -75,10 +78,11 @@ def off_lane_samples(
 ) -> DataFrame:
     """Samples that lie more than `radius_m` from the lane they name."""
     drawn = lanes.where(is_finite("x0") & is_finite("y0") & is_finite("x1") & is_finite("y1"))
+    _, offset_m = segment_projection()
     return (
         samples.where(on_globe())
         .join(drawn, "lane")
-        .select("id", "time_s", "x", "y", "lane", segment_offset_m().alias("offset_m"))
+        .select("id", "time_s", "x", "y", "lane", offset_m.alias("offset_m"))
         .where(F.col("offset_m") > radius_m)
     )
 

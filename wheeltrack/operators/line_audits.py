@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wheeltrack.functions.columns import once
 from wheeltrack.functions.numbers import parse_int, parse_number
 from wheeltrack.operators.occupancy import lane_counts, stuck_vehicles
 from wheeltrack.operators.trajectory import position_jumps, time_gaps
@@ -51,7 +52,7 @@ class LineAudit:
         if "time_s" in self.fields:
             problems.append(F.when(F.abs("time_s") >= MAX_REPORT_TIME_S, "time_s out of range"))
         return (
-            lines.withColumn("fields", F.split("line", ",", len(sample_columns()) + 1))
+            lines.withColumn("fields", once(F.split("line", ",", len(sample_columns()) + 1)))
             .withColumns({name: read(name) for name, read in self.fields.items()})
             .withColumn("problem", F.coalesce(*problems))
             .drop("fields")

@@ -8,17 +8,19 @@ gaps leave in a route are closed by the shortest way through the surrounding str
 
 import heapq
 from collections import defaultdict
+from collections.abc import Iterable
 from itertools import groupby
 from operator import itemgetter
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wheeltrack.functions.geo import haversine_m
 from wheeltrack.operators.lane_geometry import CELL, lanes_by_cell, nearby_lanes, with_cell
-from wheeltrack.operators.repair import PIECE_POINTS
+from wheeltrack.operators.repair import MAX_SPEED, PIECE_POINTS
 from wheeltrack.operators.routes import starts_trip
 from wheeltrack.operators.samples import ordered_points
 from wheeltrack.operators.sequences import Sequences
@@ -27,7 +29,8 @@ from wheeltrack.sources.storage import materialize
 SEARCH_RADIUS_M = 10.0
 POSITION_NOISE_M = 1.0
 
-# Costs are negative log-likelihoods.
+# Costs are negative log-likelihoods. The cost per metre driven makes detours unlikely.
+METRE_COST = 0.1
 WRONG_WAY_COST = 8.0
 TURN_COST = 0.5
 LANE_CHANGE_COST = 3.0
@@ -38,8 +41,16 @@ BREAK_COST = 22.0
 DETOUR_SPEED = 40.0
 MAX_DETOUR_M = 2000.0
 
-VISIT_SCHEMA = (
-    "id string, trip_no bigint, lane string, first_tick bigint, last_tick bigint, n_points bigint"
+CANDIDATE = ("tick", "lane", "edge", "from_node", "to_node", "cost", "entry_cost", "exit_cost")
+VISIT_SCHEMA = pa.schema(
+    {
+        "id": pa.string(),
+        "trip_no": pa.int64(),
+        "lane": pa.string(),
+        "first_tick": pa.int64(),
+        "last_tick": pa.int64(),
+        "n_points": pa.int64(),
+    }
 )
 
 
@@ -50,19 +61,21 @@ def match_routes(samples: DataFrame, lanes: DataFrame) -> DataFrame:
     trip and after a move that cannot have been driven. A lane that closes a hole `is_inferred`:
     it has no points, and its ticks are those around the hole.
     """
-    pieces = _scored_candidates(samples, lanes).groupBy("id", "trip_no", "piece")
-    visits = pieces.applyInArrow(_likeliest_visits, VISIT_SCHEMA)
+    points, order = ordered_points(samples)
+    pieces = _scored_candidates(points, order, lanes).groupBy("id", "trip_no", "piece")
+    visits = materialize(pieces.applyInArrow(_likeliest_visits, from_arrow_schema(VISIT_SCHEMA)))
     ends = lanes.selectExpr("lane", "edge", "from_node", "to_node", "x0 AS x", "y0 AS y")
-    return _connect(materialize(visits.join(ends, "lane")), lanes)
+    order = order.by("first_tick")
+    return _connect(materialize(_rejoin(visits, order).join(ends, "lane")), order, lanes)
 
 
-def _scored_candidates(samples: DataFrame, lanes: DataFrame) -> DataFrame:
-    """Each point at which a vehicle has moved, with the lanes near it and their `cost`."""
-    points, order = ordered_points(samples)
+def _scored_candidates(points: DataFrame, order: Sequences, lanes: DataFrame) -> DataFrame:
+    """Each point with the lanes near it, and the `cost` of their distance and direction."""
     steps = order.number_runs(order.previous(points, "tick", "x", "y"), "trip_no", starts_trip())
     east_scale = F.cos(F.radians("y"))
     heading = F.atan2(F.expr("x - previous.x") * east_scale, F.expr("y - previous.y"))
-    has_moved = F.expr("x != previous.x OR y != previous.y")
+    moved_m = haversine_m("x", "y", "previous.x", "previous.y")
+    is_driving = F.expr("tick = previous.tick + 1") & moved_m.between(POSITION_NOISE_M, MAX_SPEED)
     observed = order.total_before(steps, "place", F.lit(1)).select(
         "id",
         "trip_no",
@@ -70,72 +83,86 @@ def _scored_candidates(samples: DataFrame, lanes: DataFrame) -> DataFrame:
         "tick",
         "x",
         "y",
-        F.when(has_moved & F.expr("tick = previous.tick + 1"), heading).alias("heading"),
+        F.when(is_driving, heading).alias("heading"),
     )
     lane_heading = F.atan2(F.expr("x1 - x0") * east_scale, F.expr("y1 - y0"))
     wrong_way = F.coalesce((1 - F.cos(F.col("heading") - lane_heading)) / 2, F.lit(0.0))
     cost = F.col("offset_mm") / (1000 * POSITION_NOISE_M) + WRONG_WAY_COST * wrong_way
+    priced = lanes.withColumn("lane_cost", METRE_COST * haversine_m("x0", "y0", "x1", "y1"))
     return (
-        nearby_lanes(observed, lanes, SEARCH_RADIUS_M)
+        nearby_lanes(observed, priced, SEARCH_RADIUS_M)
         .withColumn("cost", cost)
-        .select("id", "trip_no", "piece", "tick", "lane", "edge", "from_node", "to_node", "cost")
+        .withColumn("entry_cost", F.col("lane_cost") * F.col("along"))
+        .withColumn("exit_cost", F.col("lane_cost") - F.col("entry_cost"))
+        .select("id", "trip_no", "piece", *CANDIDATE)
     )
 
 
 def _likeliest_visits(piece: pa.Table) -> pa.Table:
-    """Viterbi over one piece of a trip.
-
-    A state is `(cost, edge, to_node, route)`, and a route is `(lane, first_tick, last_tick,
-    n_points, route before)`. Keeping the best state per edge and junction makes a step linear
-    in its candidates. Any state may also sit out a point as an outlier.
-    """
-    columns = ("tick", "lane", "edge", "from_node", "to_node", "cost")
+    """The stays on lanes along the cheapest route through one piece of a trip."""
     ordered = piece.sort_by([("tick", "ascending"), ("lane", "ascending")])
-    rows = zip(*(ordered[name].to_numpy().tolist() for name in columns))
-    by_cost = itemgetter(0)
-    states = {None: (-BREAK_COST, None, None, None)}
-    for tick, candidates in groupby(rows, itemgetter(0)):
-        ranked = sorted(states.values(), key=by_cost, reverse=True)
-        on_edge = {state[1]: state for state in ranked}
-        at_node = {state[2]: state for state in ranked}
-        restart = ranked[-1][0] + BREAK_COST
-        updated = {
-            lane: (total + OUTLIER_COST, edge, node, route)
-            for lane, (total, edge, node, route) in states.items()
-            if total < restart
-        }
-        for _, lane, edge, from_node, to_node, cost in candidates:
-            total, route = restart, ranked[-1][3]
-            for state, extra in (
-                (states.get(lane), 0.0),
-                (at_node.get(from_node), TURN_COST),
-                (on_edge.get(edge), LANE_CHANGE_COST),
-            ):
-                if state and state[0] + extra < total:
-                    total, route = state[0] + extra, state[3]
-            if lane in updated and updated[lane][0] < total + cost:
-                continue
-            if route and route[0] == lane:
-                route = (lane, route[1], tick, route[3] + 1, route[4])
-            else:
-                route = (lane, tick, tick, 1, route)
-            updated[lane] = (total + cost, edge, to_node, route)
-        states = updated
+    rows = zip(*(ordered[name].to_numpy().tolist() for name in CANDIDATE))
+    states = {}
+    for _, candidates in groupby(rows, itemgetter(0)):
+        states = _advance(states, candidates)
 
     trip = (piece["id"][0].as_py(), piece["trip_no"][0].as_py())
     visits = []
-    route = min(states.values(), key=by_cost)[3]
+    route = min(states.values(), key=itemgetter(0))[1]
     while route:
-        visits.append((*trip, *route[:4]))
-        route = route[4]
-    fields = [field.split() for field in VISIT_SCHEMA.replace("bigint", "int64").split(",")]
-    schema = pa.schema(map(tuple, fields))
-    return pa.Table.from_pylist([dict(zip(schema.names, visit)) for visit in visits], schema)
+        *visit, route = route
+        visits.append((*trip, *visit))
+    return pa.table(list(zip(*visits)), schema=VISIT_SCHEMA)
+
+
+def _advance(states: dict[str, tuple], candidates: Iterable[tuple]) -> dict[str, tuple]:
+    """One Viterbi step, linear in its candidates because only one way to a junction can win.
+
+    A lane's state is `(total cost, route, edge, to_node, entry_cost, exit_cost)`, and a route is
+    `(lane, first_tick, last_tick, n_points, route before)`. A state may also sit out the point
+    as an outlier, for as long as that is cheaper than breaking off the best route.
+    """
+    best = min(states.values(), key=itemgetter(0), default=(0.0, None))
+    restart = (best[0] + BREAK_COST, best[1])
+    advanced, at_node, on_edge = {}, {}, defaultdict(list)
+    for lane, (total, route, edge, node, entry_cost, exit_cost) in states.items():
+        if total < restart[0]:
+            advanced[lane] = (total + OUTLIER_COST, route, edge, node, entry_cost, exit_cost)
+            on_edge[edge].append((total, route, entry_cost))
+            if total + exit_cost < at_node.get(node, restart)[0]:
+                at_node[node] = (total + exit_cost, route)
+
+    for tick, lane, edge, from_node, to_node, cost, entry_cost, exit_cost in candidates:
+        total, route = at_node.get(from_node, restart)
+        options = [restart, (total + TURN_COST + entry_cost, route)]
+        for total, route, was_at in on_edge.get(edge, ()):
+            change = 0.0 if route[0] == lane else LANE_CHANGE_COST
+            options.append((total + change + abs(entry_cost - was_at), route))
+        total, route = min(options, key=itemgetter(0))
+        if lane not in advanced or total + cost <= advanced[lane][0]:
+            stays = route and route[0] == lane
+            first_tick, _, n_points, before = route[1:] if stays else (tick, tick, 0, route)
+            route = (lane, first_tick, tick, n_points + 1, before)
+            advanced[lane] = (total + cost, route, edge, to_node, entry_cost, exit_cost)
+    return advanced
+
+
+def _rejoin(visits: DataFrame, order: Sequences) -> DataFrame:
+    """Put a stay back together where the border between two pieces cut it."""
+    continues = F.col("previous").eqNullSafe(F.struct("trip_no", "lane"))
+    return (
+        order.number_runs(order.previous(visits, "trip_no", "lane"), "visit_no", ~continues)
+        .groupBy("id", "visit_no", "trip_no", "lane")
+        .agg(
+            F.min("first_tick").alias("first_tick"),
+            F.max("last_tick").alias("last_tick"),
+            F.sum("n_points").alias("n_points"),
+        )
+    )
 
 
-def _connect(visits: DataFrame, lanes: DataFrame) -> DataFrame:
+def _connect(visits: DataFrame, order: Sequences, lanes: DataFrame) -> DataFrame:
     """Close the holes between matched lanes, and number the legs and steps."""
-    order = Sequences.of(visits, ["id"], ["first_tick"])
     same_trip = F.col("trip_no").eqNullSafe(F.col("previous.trip_no"))
     touches = F.expr("from_node = previous.to_node OR edge = previous.edge")
     linked = order.previous(visits, "trip_no", "edge", "to_node", "last_tick").withColumns(
@@ -150,7 +177,7 @@ def _connect(visits: DataFrame, lanes: DataFrame) -> DataFrame:
     counted = order.total_before(legs, "steps_before", F.size("detour") + 1)
     is_inferred = F.col("at") < F.size("detour")
 
-    def either(inferred: str, matched: str):
+    def either(inferred: str, matched: str) -> Column:
         return F.when(is_inferred, F.expr(inferred)).otherwise(F.col(matched)).alias(matched)
 
     steps = F.posexplode(F.array_append("detour", F.col("lane"))).alias("at", "step_lane")

@@ -46,10 +46,20 @@ def standstill_episodes(samples: DataFrame) -> DataFrame:
 
     The stuck audit adds up all visits to a position; this tells one long jam from several stops.
     """
-    keys = ["id", "x", "y", "lane"]
+    place = ["x", "y", "lane"]
+    rows = located(samples).select("id", *place, "tick")
+    order = Sequences.of(rows, ["id"], [*place, "tick"])
+    continues = F.expr(
+        "x = previous.x AND y = previous.y AND lane <=> previous.lane AND tick <= previous.tick + 1"
+    )
+    steps = order.previous(order.weighted(rows), *place, "tick")
     return (
-        merge_spans(unit_spans(located(samples), keys), keys, max_step=1)
+        order.number_runs(steps, "episode_no", ~continues.eqNullSafe(True))
+        # Moving samples are episodes of one row, and are dropped before they are grouped.
+        .where(continues)
+        .groupBy("id", "episode_no", *place)
+        .agg(F.min("previous.tick").alias("first_tick"), F.max("tick").alias("last_tick"))
         .withColumn("n_ticks", F.col("last_tick") - F.col("first_tick") + 1)
         .where(F.col("n_ticks") > 1)
-        .select(*keys, "first_tick", "last_tick", "n_ticks")
+        .drop("episode_no")
     )

@@ -9,6 +9,7 @@ from wheeltrack.session import run_together
 from wheeltrack.sources import storage
 from wheeltrack.sources.fcd_xml import read_fcd_persons, read_fcd_vehicles
 from wheeltrack.sources.sample_csv import write_trace_csv
+from wheeltrack.sources.tables import read_partitions
 from wheeltrack.sources.text_files import SPLIT_COLUMNS, read_lines
 
 
@@ -30,8 +31,8 @@ def convert_traces(spark: SparkSession, source: str, output: str) -> None:
 
 def read_records(spark: SparkSession, output: str) -> DataFrame:
     """What `convert_traces` wrote, without the quarantine: `trace, kind, record`."""
-    reader = spark.read.schema("record string, kind string, trace string")
-    records = reader.text(records_folder(output))
+    folder, schema = records_folder(output), "record string, kind string, trace string"
+    records = read_partitions(spark, folder, [folder], schema, "text")
     return records.where(F.col("kind") != QUARANTINE).select("trace", "kind", "record")
 
 

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wheeltrack.functions.columns import once
 from wheeltrack.functions.numbers import parse_decimal
 from wheeltrack.schemas import ROAD_COLUMN, is_numeric_field, sample_columns
 from wheeltrack.sources.text_files import read_lines
@@ -56,7 +57,7 @@ def _read_blocks(
     return (
         read_lines(spark, path, separator=BLOCK_START)
         .where(~is_prolog)
-        .withColumn("parsed", F.from_xml(_case_sensitive(block), schema, XML_OPTIONS))
+        .withColumn("parsed", once(F.from_xml(_case_sensitive(block), schema, XML_OPTIONS)))
         .withColumn("time_s", parse_decimal(parsed["@time"]))
         .select(
             "trace",
@@ -84,7 +85,6 @@ def scan_samples(spark: SparkSession, path: str, kind: str, raw: bool = False) -
         text = F.col("tag")[f"@{name}"]
         return (parse_decimal(text) if is_numeric_field(name) and not raw else text).alias(name)
 
-    # An inner explode would make Spark infer a filter that parses each block once more.
     return (
         _read_blocks(spark, path, {kind: names})
         .select(

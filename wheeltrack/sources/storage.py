@@ -81,6 +81,8 @@ def save_mode(spark: SparkSession, output: str, replace: bool, source: str | Non
     An existing folder is refused unless `replace` is set. Even then only the job's own datasets
     are overwritten: the folder itself, and anything else in it, stays.
     """
+    if source and not has_match(spark, source):
+        raise FileNotFoundError(f"{source} does not exist")
     if source and f"{qualified(spark, source)}/".startswith(f"{qualified(spark, output)}/"):
         raise ValueError(f"the input {source} lies inside the output folder {output}")
     if not replace and exists(spark, output):

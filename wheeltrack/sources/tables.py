@@ -1,9 +1,24 @@
-"""The input tables: one Parquet dataset each, side by side in a folder."""
+"""Reads tables with their declared schemas."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wheeltrack.schemas import TABLE_SCHEMAS
+from wheeltrack.sources import storage
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the input tables, which lie side by side in a folder as Parquet datasets."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+
+
+def read_partitions(
+    spark: SparkSession, base: str, folders: Sequence[str], schema: str, file_format: str
+) -> DataFrame:
+    """Some folders of the partitioned dataset at `base`; possibly none, or only empty ones."""
+    if file_format == "text":
+        # Without any partition folder, Spark would look for all columns inside the text.
+        folders = [folder for folder in folders if storage.has_match(spark, f"{folder}/*=*")]
+    reader = spark.read.schema(schema)
+    return reader.load(list(folders), file_format, basePath=base) if folders else reader.parquet()

@@ -18,11 +18,14 @@ def read_lines(spark: SparkSession, path: str, separator: str | None = None) ->
     in_segments = storage.has_match(spark, f"{path}/trace=*")
     schema = "value string, trace string" if in_segments else "value string"
     file = F.col("_metadata.file_name")
+    # Spark gives file names as they stand in a URL.
+    decoded = F.url_decode(F.replace(file, F.lit("+"), F.lit("%2B")))
+    name = F.when(file.contains("%"), decoded).otherwise(file)
     return (
         spark.read.schema(schema)
         .text(path, lineSep=separator)
         .select(
-            (F.col("trace") if in_segments else file).alias("trace"),
+            (F.col("trace") if in_segments else name).alias("trace"),
             F.octet_length(file).alias("name_length"),
             file.alias("file"),
             F.col("_metadata.file_block_start").alias("split_start"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wheeltrack.sources import storage
+from wheeltrack.sources.tables import read_partitions
 
 # Every so many versions a keyed table is written whole, which bounds what a read has to merge.
 SNAPSHOT_INTERVAL = 16
@@ -51,10 +52,9 @@ class AppendTable:
 
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
         """The rows of some versions, each with its `version`."""
-        reader = self.spark.read.schema(f"{self.schema}, version bigint")
-        if versions:
-            reader = reader.option("basePath", self.path)
-        return reader.load([self.folder(version) for version in versions], self.file_format)
+        folders = [self.folder(version) for version in versions]
+        schema = f"{self.schema}, version bigint"
+        return read_partitions(self.spark, self.path, folders, schema, self.file_format)
 
 
 class KeyedTable:

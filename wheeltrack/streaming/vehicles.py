@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wheeltrack.functions.clock import TRIP_BREAK_S
-from wheeltrack.functions.ordering import nulls_last
+from wheeltrack.functions.columns import nulls_last
 from wheeltrack.operators.samples import located, tracked
 from wheeltrack.operators.spans import merge_spans, unit_spans
 from wheeltrack.schemas import sample_columns, sample_schema
