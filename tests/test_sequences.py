@@ -62,7 +62,7 @@ def ordered(request, spark, configure, monkeypatch):
         return rows, *by_line_no(df, "key")
     configure(MIN_SLICE_ROWS_SETTING, 8)
     order = Sequences.of(df, ["key"], ["line_no"])
-    assert order.cuts.count > 10
+    assert len(order.cuts.points) > 10
     return rows, df, order
 
 

@@ -18,6 +18,7 @@ from wheeltrack.operators.trajectory import (
     speed_error,
     step_distances,
 )
+from wheeltrack.sources.storage import materialize
 
 STUCK_THRESHOLDS = (60, 120, 300, 600, 1200)
 JUMP_THRESHOLDS = (1, 2, 5, 10, 20, 50)
@@ -188,10 +189,12 @@ def stuck_exits(samples: DataFrame, min_samples: int = STUCK_SAMPLES) -> DataFra
     and a vehicle's positions are never paired with all of its later samples.
     """
     rows = located(samples)
-    stuck = stuck_vehicles(rows, min_samples)
+    stuck = materialize(stuck_vehicles(rows, min_samples))
     motion = rows.select("id", "tick", *MOTION_ORDER)
     order = Sequences.of(motion, ["id"], ["tick"])
-    ticks = order.reduce(motion, F.min(F.struct(*MOTION_ORDER)).alias("exit"))
+    # Joining by id would bring a heavy vehicle's rows together, so then all rows are kept.
+    theirs = motion if order.is_sliced else motion.join(stuck, "id", "left_semi")
+    ticks = order.reduce(theirs, F.min(F.struct(*MOTION_ORDER)).alias("exit"))
     exits = order.previous(ticks, "tick").select(
         "id", F.col("previous.tick").alias("last_tick"), F.col("tick").alias("exit_tick"), "exit"
     )

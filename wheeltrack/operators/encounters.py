@@ -22,8 +22,8 @@ SPOT = ["tick", "x", "y"]
 def leader_spacing(samples: DataFrame) -> DataFrame:
     """For each vehicle, lane and tick, the vehicle next ahead and the metres between them."""
     rows = on_lanes(samples).where(is_finite("pos") & (F.col("pos") >= 0))
-    queue = rows.groupBy("lane", "tick", "id").agg(F.min("pos").alias("pos"))
     order = Sequences.of(rows, ["lane", "tick"], ["pos", "id"])
+    queue = order.gather(rows).groupBy("lane", "tick", "id").agg(F.min("pos").alias("pos"))
     ahead = F.when(F.col("following.pos") > F.col("pos"), F.col("following"))
     # Only the last of several vehicles at one pos sees the leader; the others take it from there.
     led = order.earliest_after(order.following(queue, "id", "pos"), "leader", ahead)
@@ -42,7 +42,7 @@ def nearest_vehicles(
     traffic = points(vehicles).withColumnRenamed("id", "site")
     distance_mm = F.floor(F.col("distance_m") * 1000 + 0.5)
     choice = F.struct(distance_mm.alias("distance_mm"), F.col("site").alias("vehicle_id"))
-    nearest = (
+    nearest = materialize(
         nearest_candidates(walkers, traffic, ["tick"], radius_m)
         .groupBy(SPOT)
         .agg(F.min(choice).alias("best"))

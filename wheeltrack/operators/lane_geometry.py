@@ -95,7 +95,7 @@ def recover_lanes(
     lost = materialize(lost.select("id", "time_s", "x", "y"))
     # Equal positions, and lanes drawn on top of each other, are compared once.
     shapes = lanes.groupBy("x0", "y0", "x1", "y1").agg(F.min("lane").alias("lane"))
-    nearest = (
+    nearest = materialize(
         nearby_lanes(lost.select("x", "y").distinct(), shapes, radius_m)
         .groupBy("x", "y")
         .agg(F.min(F.struct("offset_mm", "lane"))["lane"].alias("nearest_lane"))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from wheeltrack.functions.columns import once
 from wheeltrack.functions.geo import haversine_m
 from wheeltrack.operators.lane_geometry import CELL, lanes_by_cell, nearby_lanes, with_cell
 from wheeltrack.operators.repair import MAX_SPEED, PIECE_POINTS
@@ -76,14 +77,8 @@ def _scored_candidates(points: DataFrame, order: Sequences, lanes: DataFrame) ->
     heading = F.atan2(F.expr("x - previous.x") * east_scale, F.expr("y - previous.y"))
     moved_m = haversine_m("x", "y", "previous.x", "previous.y")
     is_driving = F.expr("tick = previous.tick + 1") & moved_m.between(POSITION_NOISE_M, MAX_SPEED)
-    observed = order.total_before(steps, "place", F.lit(1)).select(
-        "id",
-        "trip_no",
-        F.floor(F.col("place") / PIECE_POINTS).alias("piece"),
-        "tick",
-        "x",
-        "y",
-        F.when(is_driving, heading).alias("heading"),
+    observed = order.with_piece(steps, PIECE_POINTS).select(
+        "id", "trip_no", "piece", "tick", "x", "y", F.when(is_driving, heading).alias("heading")
     )
     lane_heading = F.atan2(F.expr("x1 - x0") * east_scale, F.expr("y1 - y0"))
     wrong_way = F.coalesce((1 - F.cos(F.col("heading") - lane_heading)) / 2, F.lit(0.0))
@@ -91,7 +86,8 @@ def _scored_candidates(points: DataFrame, order: Sequences, lanes: DataFrame) ->
     priced = lanes.withColumn("lane_cost", METRE_COST * haversine_m("x0", "y0", "x1", "y1"))
     return (
         nearby_lanes(observed, priced, SEARCH_RADIUS_M)
-        .withColumn("cost", cost)
+        .withColumn("cost", once(cost))
+        .where(F.col("cost") < OUTLIER_COST)
         .withColumn("entry_cost", F.col("lane_cost") * F.col("along"))
         .withColumn("exit_cost", F.col("lane_cost") - F.col("entry_cost"))
         .select("id", "trip_no", "piece", *CANDIDATE)

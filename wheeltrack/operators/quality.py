@@ -51,8 +51,10 @@ def field_profile(samples: DataFrame, kind: str = "vehicle") -> DataFrame:
 
 def conflicting_samples(samples: DataFrame) -> DataFrame:
     """Each id and time that came more than once. `n_versions` of 1 means mere copies."""
+    rows = tracked(samples)
     versions = (
-        tracked(samples)
+        Sequences.of(rows, ["id"], ["time_s"])
+        .gather(rows)
         .groupBy("id", "time_s", *MEASURES, "lane")
         .agg(
             F.count("*").alias("n_rows"),

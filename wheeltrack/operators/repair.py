@@ -1,7 +1,10 @@
 """Cleans, completes and shrinks trajectories. All of these work on one point per id and tick."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,34 +65,55 @@ def compress(samples: DataFrame, tolerance_m: float = COMPRESSION_TOLERANCE_M) -
     "Spatiotemporal Compression Techniques for Moving Point Objects", EDBT 2004).
     """
 
-    def simplify(piece: pa.Table) -> pa.Table:
-        piece = piece.sort_by("tick").drop_columns("piece")
-        return piece.filter(_essential(*(piece[name].to_numpy() for name in POINT), tolerance_m))
+    def simplify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, starts in _whole_pieces(batches):
+            keep = _essential(*(rows[name].to_numpy() for name in POINT), starts, tolerance_m)
+            yield from rows.filter(keep).drop_columns("piece").to_batches()
 
     points, order = ordered_points(samples)
-    pieces = order.total_before(points, "place", F.lit(1)).select(
-        "id", *POINT, F.floor(F.col("place") / PIECE_POINTS).alias("piece")
-    )
+    pieces = order.with_piece(points, PIECE_POINTS).select("id", *POINT, "piece")
+    if order.is_sliced:
+        pieces = pieces.repartition("id", "piece")
     schema = "id string, tick bigint, x double, y double"
-    return pieces.groupBy("id", "piece").applyInArrow(simplify, schema)
-
-
-def _essential(tick: np.ndarray, x: np.ndarray, y: np.ndarray, tolerance_m: float) -> np.ndarray:
-    """Which points to keep. Each pass splits every stretch that is still too coarse."""
+    return pieces.sortWithinPartitions("id", "tick").mapInArrow(simplify, schema)
+
+
+def _whole_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Regroup batches so that none ends inside a piece. Also gives the rows that start one."""
+    unfinished = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        if unfinished is not None:
+            rows = pa.concat_tables([unfinished, rows])
+        changes = [pc.not_equal(rows[key][1:], rows[key][:-1]) for key in ("id", "piece")]
+        starts = np.flatnonzero(np.r_[True, pc.or_(*changes).to_numpy()])
+        if len(starts) > 1:
+            yield rows[: starts[-1]], starts[:-1]
+        unfinished = rows[starts[-1] :]
+    if unfinished is not None:
+        yield unfinished, np.array([0])
+
+
+def _essential(
+    tick: np.ndarray, x: np.ndarray, y: np.ndarray, starts: np.ndarray, tolerance_m: float
+) -> np.ndarray:
+    """Which points to keep. Each pass splits every stretch of every piece that is too coarse."""
     keep = np.zeros(len(tick), dtype=bool)
-    keep[[0, -1]] = True
+    keep[starts] = keep[starts - 1] = True
     lon, lat = np.radians(x), np.radians(y)
     # Errors are compared as haversines, with a hair of room for rounding.
     limit = np.sin(tolerance_m / (2000 * EARTH_RADIUS_KM)) ** 2 * (1 - 1e-7)
-    undecided = np.arange(1, len(tick) - 1)
+    undecided = np.flatnonzero(~keep)
     while len(undecided):
         kept = np.flatnonzero(keep)
-        guess_lon, guess_lat = (
-            np.interp(tick[undecided], tick[kept], axis[kept]) for axis in (lon, lat)
-        )
+        following = np.searchsorted(kept, undecided)
+        before, after = kept[following - 1], kept[following]
+        share = (tick[undecided] - tick[before]) / (tick[after] - tick[before])
+        guess_lon, guess_lat = (a[before] + share * (a[after] - a[before]) for a in (lon, lat))
         east = np.sin((lon[undecided] - guess_lon) / 2) ** 2
         north = np.sin((lat[undecided] - guess_lat) / 2) ** 2
         error = north + np.cos(lat[undecided]) * np.cos(guess_lat) * east
+
         opens = keep[undecided - 1]
         stretch = np.cumsum(opens) - 1
         worst = np.maximum.reduceat(error, np.flatnonzero(opens))[stretch]

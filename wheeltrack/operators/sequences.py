@@ -37,31 +37,33 @@ _CARRIED = "_carried"
 
 @dataclass(frozen=True)
 class CutPoints:
-    """Rows at which heavy keys are cut, with the key columns first and the order columns after."""
+    """The rows at which heavy keys are cut: ascending, as JSON, with key and order columns."""
 
-    json: str
+    points: Sequence[str]
     schema: StructType
-    count: int
-    key_hashes: tuple[int, ...]
-    has_ties: bool
-
-    def slice_of(self, keys: Sequence[str], order: Sequence[str]) -> Column:
-        """How many cut points precede the row, by binary search; null for a key that is whole."""
-        fields = self.schema.fields[: len(keys) + len(order)]
-        points = F.sort_array(F.from_json(F.lit(self.json), ArrayType(StructType(fields))))
-        row = F.struct(
-            *[
-                F.col(name).cast(field.dataType).alias(field.name)
-                for name, field in zip([*keys, *order], fields)
-            ]
-        )
+    key_hashes: Sequence[int]
+
+    @property
+    def has_ties(self) -> bool:
+        return len(set(self.points)) < len(self.points)
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return passed + F.when(F.get(points, passed + stride - 1) < row, stride).otherwise(0)
+    def is_heavy(self, keys: Sequence[str]) -> Column:
+        return F.xxhash64(*keys).isin(*self.key_hashes)
 
-        strides = F.lit([2**power for power in reversed(range(self.count.bit_length()))])
-        is_heavy = _key_hash(keys).isin(*self.key_hashes)
-        return F.when(is_heavy, F.aggregate(strides, F.lit(0), advance))
+    def with_slice(self, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+        """Add `SLICE`: how many cut points precede the row, or null if its key is not heavy.
+
+        A binary search, with one projection for each halving so that it stays in generated code.
+        """
+        pairs = list(zip([*keys, *order], self.schema))
+        row = F.struct(*[F.col(name).cast(like.dataType).alias(like.name) for name, like in pairs])
+        pivots_type = ArrayType(StructType([like for _, like in pairs]))
+        df = df.withColumn(SLICE, F.when(self.is_heavy(keys), 0))
+        for power in reversed(range(len(self.points).bit_length())):
+            pivots = ",".join(self.points[2**power - 1 :: 2 ** (power + 1)])
+            pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), pivots_type), F.col(SLICE))
+            df = df.withColumn(SLICE, 2 * F.col(SLICE) + F.when(pivot < row, 1).otherwise(0))
+        return df
 
 
 def find_cut_points(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> CutPoints | None:
@@ -69,26 +71,28 @@ def find_cut_points(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     spark = df.sparkSession
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
     rate = min(1.0, SAMPLES_PER_SLICE / min_rows)
-    sizes = df.select(*keys).sample(rate, SAMPLE_SEED).groupBy(*keys).count()
-    [(total, largest)] = sizes.agg(F.sum("count"), F.max("count")).collect()
+    # The two greatest counts of a rollup are the total and that of the heaviest key.
+    sizes = df.select(F.xxhash64(*keys).alias("key")).sample(rate, SAMPLE_SEED).rollup("key").count()
+    top = sizes.orderBy(F.desc("count")).take(2)
+    total, heaviest = [row["count"] / rate for row in top] or (0, 0)
     slices = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
-    slice_rows = max(min_rows, (total or 0) / rate / slices)
-    if (largest or 0) / rate <= slice_rows:
+    slice_rows = max(min_rows, total / slices)
+    if heaviest <= slice_rows:
         return None
 
     rate = min(1.0, SAMPLES_PER_SLICE / slice_rows)
     sample = df.select(*keys, *order).sample(rate, SAMPLE_SEED)
-    point = F.struct(*keys, *order)
-    [(json, count, distinct, key_hashes)] = (
+    cuts = (
         sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(F.col("_rank") % round(slice_rows * rate) == 0)
-        .agg(F.collect_list(point).alias("points"), F.collect_set(_key_hash(keys)).alias("hashes"))
-        .select(F.to_json("points"), F.size("points"), F.size(F.array_distinct("points")), "hashes")
-        .collect()
+        .orderBy(*keys, *order)
+        .select(F.to_json(F.struct(*keys, *order)), F.xxhash64(*keys))
+        .take(2 * MAX_SLICES)
     )
-    if not count:
+    if not cuts:
         return None
-    return CutPoints(json, sample.schema, count, tuple(key_hashes), has_ties=distinct < count)
+    points, key_hashes = zip(*cuts)
+    return CutPoints(points, sample.schema, sorted(set(key_hashes)))
 
 
 @dataclass(frozen=True)
@@ -114,11 +118,19 @@ class Sequences:
         """The same slicing for a derived table whose order columns have other names."""
         return replace(self, order=order)
 
+    @property
+    def is_sliced(self) -> bool:
+        return bool(self.cuts or self.chunks)
+
     @property
     def has_heavy_ties(self) -> bool:
         """Whether rows that are equal in keys and order fill more than a slice."""
         return self.cuts is not None and self.cuts.has_ties
 
+    def gather(self, df: DataFrame) -> DataFrame:
+        """Bring each key's rows together if that is safe, so later groupings need no shuffle."""
+        return df if self.is_sliced else df.repartition(*self.keys)
+
     def reduce(self, df: DataFrame, *aggregates: Column) -> DataFrame:
         """Aggregate the rows that tie in the order, on the shuffle that the windows will use."""
         if self.has_heavy_ties:
@@ -135,6 +147,14 @@ class Sequences:
             return df.groupBy(df.columns).agg(F.count("*").alias("copies"))
         return df.withColumn("copies", F.lit(1).cast("long"))
 
+    def unweighted(self, df: DataFrame) -> DataFrame:
+        """Undo `weighted`. The rows that this brings back are marked with `is_repeat`."""
+        rows = df.withColumn("is_repeat", F.lit(False))
+        if self.has_heavy_ties:
+            repeats = repeat_rows(df, F.col("copies") - 1)
+            rows = rows.union(repeats.withColumn("is_repeat", F.lit(True)))
+        return rows.drop("copies")
+
     def previous(self, df: DataFrame, *columns: str) -> DataFrame:
         """Add the struct `previous`: these columns of the row before, or null on a first row."""
         value = F.struct(*columns)
@@ -170,16 +190,21 @@ class Sequences:
         start = starts_run.cast("long")
         return self.total_before(df, name, start).withColumn(name, F.col(name) + start)
 
+    def with_piece(self, df: DataFrame, rows: int) -> DataFrame:
+        """Add `piece`, which numbers each key's rows in consecutive groups of a bounded size."""
+        numbered = self.total_before(df, "piece", F.lit(1))
+        return numbered.withColumn("piece", F.floor(F.col("piece") / rows))
+
     @property
     def _group(self) -> list[str]:
         return [SLICE, *self.keys] if self.chunks else [*self.keys, *([SLICE] if self.cuts else [])]
 
     def _sliced(self, df: DataFrame) -> DataFrame:
-        if SLICE in df.columns or SLICE not in self._group:
+        if SLICE in df.columns or not self.is_sliced:
             return df
         if self.chunks:
             return df.withColumn(SLICE, F.xxhash64(*self.chunks))
-        return df.withColumn(SLICE, self.cuts.slice_of(self.keys, self.order))
+        return self.cuts.with_slice(df, self.keys, self.order)
 
     def _apply(
         self,
@@ -195,16 +220,13 @@ class Sequences:
         df = self._sliced(df)
         within = Window.partitionBy(*self._group).orderBy(*map(direction, self.order))
         scanned = df.withColumn(name, scan(value, within))
-        if SLICE not in self._group:
+        if not self.is_sliced:
             return scanned
 
         slice_order = self.chunks or [SLICE]
         across = Window.partitionBy(*self.keys).orderBy(*map(direction, slice_order))
-        summaries = (
-            df.where(F.col(SLICE).isNotNull())
-            .groupBy(*self.keys, *slice_order)
-            .agg(summary.alias(_SUMMARY))
-        )
+        split = df.where(self.cuts.is_heavy(self.keys)) if self.cuts else df
+        summaries = split.groupBy(*self.keys, *slice_order).agg(summary.alias(_SUMMARY))
         carried = self._sliced(summaries).select(
             *[F.col(column).alias(f"{_CARRIED}{column}") for column in self._group],
             scan(F.col(_SUMMARY), across).alias(_CARRIED),
@@ -226,12 +248,9 @@ def with_previous(
     """
     order = [*order, *[name for name in df.columns if name not in (*keys, *order)]]
     sequences = Sequences.of(df, keys, order)
-    rows = sequences.weighted(df)
-    result = sequences.previous(rows, *columns).select(*df.columns, "previous")
-    if not sequences.has_heavy_ties:
-        return result
-    repeats = repeat_rows(rows, F.col("copies") - 1)
-    return result.unionByName(repeats.select(*df.columns, F.struct(*columns).alias("previous")))
+    rows = sequences.unweighted(sequences.previous(sequences.weighted(df), *columns))
+    previous = F.when(F.col("is_repeat"), F.struct(*columns)).otherwise(F.col("previous"))
+    return rows.select(*df.columns, previous.alias("previous"))
 
 
 def repeat_rows(df: DataFrame, times: Column) -> DataFrame:
@@ -250,10 +269,6 @@ def by_line_no(lines: DataFrame, key: str) -> tuple[DataFrame, Sequences]:
     return chunked, Sequences([key], ["line_no"], chunks=["_chunk"])
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(0), *keys)
-
-
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

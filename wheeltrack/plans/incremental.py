@@ -72,9 +72,9 @@ class GapFindings:
         Stores and returns the findings that changed, with `n_before` and `n_after`.
         """
         resent = materialize(tracked(resends).select(SAMPLE_KEY).distinct())
-        vehicles = resent.select("id").distinct()
+        vehicles = materialize(resent.select("id").distinct())
         theirs = samples.select(SAMPLE_KEY).join(vehicles, "id", "left_semi")
-        corrected = theirs.join(resent, SAMPLE_KEY, "left_anti").unionByName(resent)
+        corrected = materialize(theirs.join(resent, SAMPLE_KEY, "left_anti").unionByName(resent))
         before = self.table.read(matching=vehicles).withColumnRenamed("n_findings", "n_before")
         after = _counted_gaps(corrected).withColumnRenamed("n_findings", "n_after")
         changes = materialize(

@@ -70,14 +70,13 @@ class SampleStore:
         touched = usable.select(F.concat(F.lit("hour_no="), hour_of())).distinct().collect()
         stored = self._read_hours({name for (name,) in touched})
         was_resent = F.col("resend_id").isNotNull()
-        winners = (
+        winners = storage.materialize(
             usable.unionByName(stored.where(was_resent))
             .groupBy(SAMPLE_KEY)
             .agg(F.max(F.struct("resend_id", *MEASURES, "lane")).alias("winner"))
             .select(*SAMPLE_KEY, "winner.*")
         )
-        replaced = usable.select(SAMPLE_KEY).distinct()
-        untouched = stored.where(~was_resent).join(replaced, SAMPLE_KEY, "left_anti")
+        untouched = stored.where(~was_resent).join(winners, SAMPLE_KEY, "left_anti")
         self.quarantine.write(untracked(resends), version)
         self._write(untouched.unionByName(winners), version)
 

@@ -8,8 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wheeltrack.session import shuffle_partitions
-
 LINES_PER_PAGE = 8192
 
 
@@ -40,7 +38,7 @@ def restore_xml_files(lines: DataFrame, folder: str) -> None:
 def _write_segments(lines: DataFrame, keys: Sequence[str], unit: str, folder: str) -> None:
     """Lines that share a value of `unit` stay in one segment."""
     (
-        lines.repartitionByRange(shuffle_partitions(lines.sparkSession), *keys, unit)
+        lines.repartitionByRange(*keys, unit)
         .sortWithinPartitions(*keys, "line_no")
         .select(*keys, "line")
         .write.partitionBy(*keys)

@@ -1,11 +1,13 @@
 """Stuck and jump alerts on a live feed whose deliveries land in ascending `batch_no`."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wheeltrack.functions.geo import haversine_m
 from wheeltrack.operators.occupancy import POSITION, STUCK_SAMPLES, tally
 from wheeltrack.operators.samples import tracked
-from wheeltrack.operators.trajectory import MOTION_ORDER, is_jump, step_distances
+from wheeltrack.operators.sequences import Sequences
+from wheeltrack.operators.trajectory import MOTION_ORDER, is_jump
 from wheeltrack.session import run_together
 from wheeltrack.sources.versioned import AppendTable, KeyedTable
 from wheeltrack.streaming.job import StreamJob, cached
@@ -28,22 +30,26 @@ class LiveStuckAlerts(StreamJob):
         )
         return AppendTable(self.spark, f"{self.output}/alerts", schema)
 
+    @property
+    def _crossings(self) -> AppendTable:
+        schema = "id string, x double, y double, lane string, since int, until int"
+        return AppendTable(self.spark, f"{self.output}/crossings", schema)
+
     def transform(self, feed: DataFrame) -> DataFrame:
         deliveries = [F.min("batch_no").alias("since"), F.max("batch_no").alias("until")]
         counts = tracked(feed).groupBy(*POSITION).agg(F.count("*").alias("count"), *deliveries)
         return counts.where(F.col("count") >= self.min_samples)
 
     def write(self, batch: DataFrame, version: int) -> None:
-        raised = _keyed(self.alerts.read(before=version))
-        with cached(_keyed(batch)) as reached:
-            fresh = reached.join(raised, "position", "left_anti")
-            [(since, until)] = fresh.agg(F.min("since"), F.max("until")).collect()
-            landed = self.spark.read.schema(self.input_schema).parquet(
-                self.source, recursiveFileLookup=True
-            )
-            samples = tracked(landed.where(F.col("batch_no").between(since, until)))
-            theirs = _keyed(samples).join(fresh, "position", "left_semi")
-            self.alerts.write(self._first_crossings(theirs), version)
+        known = _keyed(self._crossings.read(before=version))
+        self._crossings.write(_keyed(batch).join(known, "position", "left_anti"), version)
+        fresh = _keyed(self._crossings.read_versions([version]))
+        [(since, until)] = fresh.agg(F.min("since"), F.max("until")).collect()
+        reader = self.spark.read.schema(self.input_schema)
+        landed = reader.parquet(self.source, recursiveFileLookup=True)
+        samples = tracked(landed.where(F.col("batch_no").between(since, until)))
+        theirs = _keyed(samples).join(fresh, "position", "left_semi")
+        self.alerts.write(self._first_crossings(theirs), version)
 
     def _first_crossings(self, samples: DataFrame) -> DataFrame:
         # One row per delivery, however many samples a position has.
@@ -95,28 +101,39 @@ class LiveJumpAlerts(StreamJob):
         return KeyedTable(self.spark, f"{self.output}/last_samples", schema, ["id"])
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        return tracked(feed).drop("tick")
+        return tracked(feed)
 
     def write(self, batch: DataFrame, version: int) -> None:
         known = self.last_samples.read(version, matching=batch.select("id").distinct())
+        order = Sequences.of(batch, ["id"], ["batch_no", *MOTION_ORDER, "angle", "pos", "lane"])
         # The stored samples have no batch_no, and so come before every delivery.
-        rows = known.unionByName(batch, allowMissingColumns=True)
-        earlier_deliveries = (
-            Window.partitionBy("id").orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
-        )
-        fronts = rows.groupBy("id", "batch_no").agg(
-            F.max(F.max("time_s")).over(earlier_deliveries).alias("front_s")
+        rows = order.weighted(known.unionByName(batch, allowMissingColumns=True))
+        front = F.col("front")
+        is_late = F.coalesce(front > _progress(), F.lit(False))
+        origin = F.when(F.col("is_repeat"), _progress()).otherwise(front)
+        findings = (
+            order.unweighted(order.greatest_before(rows, "front", _progress()))
+            .withColumn("distance_m", haversine_m("x", "y", origin["x"], origin["y"]))
+            .where(is_late | is_jump())
         )
-        is_late = F.coalesce(F.col("time_s") <= F.col("front_s"), F.lit(False))
-        with cached(rows.join(fronts, ["id", "batch_no"], "left")) as judged:
-            self.late.write(judged.where(is_late), version)
-            accepted = judged.where(~is_late).select("id", *MOTION_ORDER, "batch_no")
-            last = accepted.groupBy("id").agg(F.max(F.struct(*MOTION_ORDER)).alias("last"))
+        last = rows.groupBy("id").agg(F.max(_progress()).alias("last")).select("id", "last.*")
+        with cached(findings):
             run_together(
                 self.spark,
-                lambda: self.alerts.write(step_distances(accepted).where(is_jump()), version),
-                lambda: self.last_samples.upsert(last.select("id", "last.*"), version),
+                lambda: self.late.write(findings.where(is_late), version),
+                lambda: self.last_samples.upsert(last, version),
             )
+            self.alerts.write(findings.where(~is_late), version)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
+
+
+def _progress() -> Column:
+    """Orders samples by time, with earlier deliveries winning ties.
+
+    In order of arrival, a sample is late if an earlier one is greater. If it is not late, the
+    greatest earlier one is its predecessor.
+    """
+    seniority = F.coalesce(-F.col("batch_no").cast("double"), F.lit(float("inf")))
+    return F.struct("time_s", seniority.alias("seniority"), "x", "y", "speed")
