@@ -23,14 +23,16 @@ def held_out(vehicle):
     return zlib.crc32(vehicle.encode()) % 4 == 0
 
 
-def test_the_forecast_beats_each_lanes_own_mean(spark, medium_dir):
-    cells = database(medium_dir).sql(f"""
+@pytest.mark.parametrize("folder", ["small_dir", "medium_dir"])
+def test_the_forecast_beats_each_lanes_own_mean(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    cells = database(data_dir).sql(f"""
         SELECT lane, floor(time_s / 300)::BIGINT * 300 AS start_s, avg(speed) AS speed
         FROM vehicle_samples WHERE lane != '' AND {sql.VALID_TIME} AND speed BETWEEN 0 AND 70
         GROUP BY ALL""").df()
     starts = sorted(set(cells.start_s))
     is_test = cells.start_s >= starts[-math.ceil(len(starts) / 4)]
-    forecast = learning.lane_speed_forecast(spark, medium_dir).toPandas()
+    forecast = learning.lane_speed_forecast(spark, data_dir).toPandas()
     assert_same_rows(
         forecast.iloc[:, :3].itertuples(index=False), cells[is_test].itertuples(index=False)
     )

@@ -2,6 +2,7 @@
 
 import math
 import re
+from collections import Counter
 from xml.parsers import expat
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import person_tag, vehicle_tag, write_lines, written_lines
 from tests.compare import assert_same_rows, database, rows_of
 from wheeltrack import fcd_to_csv, read_fcd_persons, read_fcd_timesteps, read_fcd_vehicles
+from wheeltrack.plans.convert import compare_conversions
 from wheeltrack.plans.load import load_xml
 from wheeltrack.queries import ingest
 from wheeltrack.schemas import MEASURES, ROAD_COLUMN
@@ -150,3 +152,35 @@ def test_timesteps_match_a_plain_xml_parser(spark, data_dir):
         for key, at, children in good_blocks(data_dir)
     ]
     assert_same_rows(ingest.xml_timesteps(spark, data_dir), expected)
+
+
+def test_attribute_text_survives_the_way_through_csv(spark, odd_dir):
+    expected = [
+        (name, *[tag.get(field) or None for field in ("id", *MEASURES, ROAD_COLUMN[name])], at)
+        for _, at, children in good_blocks(odd_dir)
+        for name, tag in children
+        if name in ROAD_COLUMN
+    ]
+    found = ingest.xml_parsed_to_csv(spark, odd_dir)
+    assert_same_rows(found.withColumn("time_s", F.col("time_s").cast("double")), expected)
+
+
+def test_the_two_conversions_lose_different_samples(spark, tmp_path):
+    # Made-up faults: a tag with single quotes, then a timestep that is never closed.
+    unusual = ['<timestep time="4">', vehicle_tag("2").replace('"', "'"), "</timestep>"]
+    broken = ['<timestep time="5">', vehicle_tag("1"), vehicle_tag("2"), person_tag("p1")]
+    source = write_lines(tmp_path / "day.xml", [*TRACE[:-1], *unusual, *broken])
+    assert_same_rows(
+        compare_conversions(spark, source),
+        [("day.xml", "vehicle", 2, 2, 2), ("day.xml", "person", 2, 1, 0)],
+    )
+
+
+def test_the_comparison_accounts_for_every_sample(spark, odd_dir):
+    records = database(odd_dir).sql(ingest.TRACE_TO_CSV_SQL).fetchall()
+    by_line = Counter((key, kind) for key, kind, _ in records if kind in ROAD_COLUMN)
+    parsed = Counter((key, name) for key, _, tags in good_blocks(odd_dir) for name, _ in tags)
+    totals = ingest.conversion_comparison(spark, odd_dir).selectExpr(
+        "trace_id", "kind", "n_both + n_lines_only", "n_both + n_parser_only"
+    )
+    assert_same_rows(totals, [(*key, count, parsed[key]) for key, count in by_line.items()])

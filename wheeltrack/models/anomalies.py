@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wheeltrack.functions.geo import on_globe
-from wheeltrack.functions.numbers import is_finite, non_negative
+from wheeltrack.functions.geo import haversine_m
+from wheeltrack.functions.numbers import non_negative
 from wheeltrack.operators.repair import MAX_SPEED
-from wheeltrack.operators.trajectory import MOTION_ORDER, step_distances
+from wheeltrack.operators.samples import located
+from wheeltrack.operators.sequences import with_previous
+from wheeltrack.operators.traffic import HALT_SPEED
+from wheeltrack.operators.trajectory import MOTION_ORDER
 from wheeltrack.sources.storage import materialize
 
 # Each symptom, and the smallest spread that counts as normal even in a flawless fleet.
@@ -21,6 +24,7 @@ SYMPTOMS = {
 # Shares are taken over this many more steps than a vehicle has, which calms short trajectories.
 PRIOR_STEPS = 20
 MOVING_SPEED = 2.0
+CLOCK_JITTER_S = 0.25
 # Turns the distance from the median to the upper quartile into a standard deviation.
 QUARTILE_TO_DEVIATION = 1.4826
 ANOMALY_SCORE = 6.0
@@ -60,24 +64,30 @@ def score_vehicles(samples: DataFrame) -> DataFrame:
 
 
 def _symptoms(samples: DataFrame) -> DataFrame:
-    steps = step_distances(samples.where(on_globe()).select("id", *MOTION_ORDER, "angle"))
-    elapsed, distance, speed = F.expr("tick - prev_tick"), F.col("distance_m"), non_negative("speed")
-    is_driving = (elapsed == 1) & distance.between(MOVING_SPEED, MAX_SPEED)
-    course = F.atan2(F.expr("x - prev_x") * F.cos(F.radians("y")), F.expr("y - prev_y"))
-    is_off_course = is_finite("angle") & (F.cos(course - F.radians("angle")) < 0.5)
-    log_ratio = F.when(is_driving, F.log(F.greatest(speed, F.lit(0.1)) / distance))
-    scale = F.percentile_approx(F.when(speed.isNotNull(), log_ratio), 0.5, 100)
+    rows = located(samples).select("id", *MOTION_ORDER, "angle")
+    steps = with_previous(rows, ["id"], MOTION_ORDER, ["time_s", "x", "y"]).withColumn(
+        "distance_m", haversine_m("x", "y", "previous.x", "previous.y")
+    )
+    elapsed, distance = F.expr("time_s - previous.time_s"), F.col("distance_m")
+    speed = non_negative("speed")
+    is_step = elapsed.isNotNull()
+    is_prompt = (elapsed > 0) & (elapsed <= 1 + CLOCK_JITTER_S)
+    true_speed = F.try_divide(distance, elapsed)
+    is_driving = is_prompt & true_speed.between(MOVING_SPEED, MAX_SPEED)
+    course = F.atan2(F.expr("x - previous.x") * F.cos(F.radians("y")), F.expr("y - previous.y"))
+    is_off_course = F.cos(course - F.radians("angle")) < 0.5
+    log_ratio = F.when(is_driving, F.log((speed + HALT_SPEED) / (true_speed + HALT_SPEED)))
+    scale = F.abs(F.percentile_approx(log_ratio, 0.5, 100))
 
     def share(condition: Column, among: Column) -> Column:
         return F.count_if(condition & among) / (F.count_if(among) + PRIOR_STEPS)
 
-    any_step = elapsed.isNotNull()
     return steps.groupBy("id").agg(
         F.count("*").alias("n_samples"),
-        F.coalesce(F.abs(scale) * share(is_driving, is_driving), F.lit(0.0)).alias("speed_scale"),
-        share(distance > MAX_SPEED * (elapsed + 1), any_step).alias("two_places"),
+        F.coalesce(scale * share(is_driving, is_driving), F.lit(0.0)).alias("speed_scale"),
+        share(distance > MAX_SPEED * (elapsed + 1), is_step).alias("two_places"),
         share(is_off_course, is_driving).alias("heading"),
-        share(distance == 0, (elapsed == 1) & (speed > MOVING_SPEED)).alias("frozen_position"),
-        share(elapsed == 0, any_step).alias("oversampled"),
-        share(elapsed > 1, any_step).alias("dropouts"),
+        share(distance == 0, is_prompt & (speed > MOVING_SPEED)).alias("frozen_position"),
+        share(elapsed < 1 - CLOCK_JITTER_S, is_step).alias("oversampled"),
+        share(elapsed > 1 + CLOCK_JITTER_S, is_step).alias("dropouts"),
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wheeltrack.functions.clock import TRIP_BREAK_S
 from wheeltrack.functions.geo import haversine_m
 from wheeltrack.functions.numbers import nan_to_null, single_precision
 from wheeltrack.operators.occupancy import POSITION, STUCK_SAMPLES, stuck_vehicles, tally
@@ -17,12 +18,16 @@ from wheeltrack.operators.trajectory import (
     is_jump,
     speed_error,
     step_distances,
+    time_gaps,
 )
 from wheeltrack.sources.storage import materialize
 
 STUCK_THRESHOLDS = (60, 120, 300, 600, 1200)
 JUMP_THRESHOLDS = (1, 2, 5, 10, 20, 50)
 
+# Fewer vehicles may fall silent in the same second by chance.
+MIN_OUTAGE_VEHICLES = 3
+
 
 def _steps_with_lane(samples: DataFrame) -> DataFrame:
     return step_distances(samples.select("id", *MOTION_ORDER, "lane"))
@@ -129,6 +134,33 @@ def threshold_sweep(
     return vehicles.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
+def gap_causes(samples: DataFrame) -> DataFrame:
+    """Every gap with the first cause that explains it.
+
+    `repeat`: the tick came twice. `switched_off`: the silence is long enough to end a trip.
+    `outage`: most vehicles that reported at its start fell silent with it. `dropout`: this
+    vehicle alone lost samples.
+    """
+    gaps = materialize(time_gaps(samples))
+    silence = F.col("tick") - F.col("prev_tick")
+    reporting = tracked(samples).groupBy(F.col("tick").alias("prev_tick"))
+    outages = materialize(
+        gaps.where(silence.between(2, TRIP_BREAK_S))
+        .groupBy("prev_tick")
+        .agg(F.count("*").alias("n_silent"))
+        .where(F.col("n_silent") >= MIN_OUTAGE_VEHICLES)
+        .join(reporting.agg(F.count_distinct("id").alias("n_reporting")), "prev_tick")
+        .where("2 * n_silent > n_reporting")
+    )
+    cause = (
+        F.when(silence == 0, "repeat")
+        .when(silence > TRIP_BREAK_S, "switched_off")
+        .when(F.col("n_silent").isNotNull(), "outage")
+        .otherwise("dropout")
+    )
+    return gaps.join(outages, "prev_tick", "left").select(*gaps.columns, cause.alias("cause"))
+
+
 def jump_causes(samples: DataFrame) -> DataFrame:
     """Every jump with the first cause that explains it.
 

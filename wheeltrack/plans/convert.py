@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wheeltrack.operators.conversion import QUARANTINE, trace_records
 from wheeltrack.operators.sequences import Sequences
+from wheeltrack.schemas import ROAD_COLUMN
 from wheeltrack.session import run_together
 from wheeltrack.sources import storage
 from wheeltrack.sources.fcd_xml import read_fcd_persons, read_fcd_vehicles
@@ -24,9 +25,13 @@ def convert_traces(spark: SparkSession, source: str, output: str) -> None:
     each with a folder per trace. The records of an earlier run are replaced.
     """
     mode = storage.save_mode(spark, output, replace=True, source=source)
+    writer = _line_records(spark, source).write.mode(mode)
+    writer.partitionBy("kind", "trace").text(records_folder(output))
+
+
+def _line_records(spark: SparkSession, source: str) -> DataFrame:
     order = Sequences(["trace"], ["position"], chunks=SPLIT_COLUMNS)
-    records = trace_records(read_lines(spark, source), order).select("kind", "trace", "record")
-    records.write.mode(mode).partitionBy("kind", "trace").text(records_folder(output))
+    return trace_records(read_lines(spark, source), order).select("kind", "trace", "record")
 
 
 def read_records(spark: SparkSession, output: str) -> DataFrame:
@@ -51,3 +56,37 @@ def fcd_to_csv(
         lambda: write_trace_csv(vehicles, f"{output}/vehicles", mode),
         lambda: write_trace_csv(persons, f"{output}/persons", mode),
     )
+
+
+def compare_conversions(spark: SparkSession, source: str) -> DataFrame:
+    """How many samples both conversions get from each trace, and how many only one of them.
+
+    Line by line survives broken timesteps; the XML parser survives unusual tags. Samples count
+    as the same if they agree in kind, id and time, all as text.
+    """
+    record = F.col("record")
+    by_line = _line_records(spark, source).where(F.col("kind").isin(*ROAD_COLUMN))
+    found = by_line.select(
+        "trace",
+        "kind",
+        F.substring_index(record, ",", 1).alias("id"),
+        F.substring_index(record, ",", -1).alias("time_s"),
+        F.lit(False).alias("is_parsed"),
+    )
+    for kind, read in (("vehicle", read_fcd_vehicles), ("person", read_fcd_persons)):
+        parsed = read(spark, source, raw=True, skip_bad=True)
+        found = found.union(parsed.select("trace", F.lit(kind), "id", "time_s", F.lit(True)))
+    in_both = F.least("n_lines", "n_parsed")
+    return (
+        found.groupBy("trace", "kind", "id", "time_s")
+        .agg(
+            F.count_if(~F.col("is_parsed")).alias("n_lines"),
+            F.count_if("is_parsed").alias("n_parsed"),
+        )
+        .groupBy("trace", "kind")
+        .agg(
+            F.sum(in_both).alias("n_both"),
+            F.sum(F.col("n_lines") - in_both).alias("n_lines_only"),
+            F.sum(F.col("n_parsed") - in_both).alias("n_parser_only"),
+        )
+    )

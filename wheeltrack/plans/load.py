@@ -57,9 +57,9 @@ def export_csv(vehicles: DataFrame, persons: DataFrame, output: str, replace: bo
     )
 
 
-def read_export(spark: SparkSession, output: str) -> DataFrame:
+def read_export(spark: SparkSession, output: str, raw: bool = False) -> DataFrame:
     """Both folders of an export as one table. Empty text comes back as null."""
     return both_kinds(
-        read_trace_csv(spark, f"{output}/vehicles", "vehicle", multiline=True),
-        read_trace_csv(spark, f"{output}/persons", "person", multiline=True),
+        read_trace_csv(spark, f"{output}/vehicles", "vehicle", raw, multiline=True),
+        read_trace_csv(spark, f"{output}/persons", "person", raw, multiline=True),
     )

@@ -118,6 +118,25 @@ SELECT *, 1000 * (n_gaps + n_jumps + n_stuck) / n_samples AS faults_per_1000 FRO
 """
 
 
+def gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps sorted into repeats, pauses between trips, common outages and lone dropouts."""
+    return diagnosis.gap_causes(inputs.vehicles(spark, data_dir))
+
+
+GAP_CAUSES_SQL = f"""
+WITH counted AS (
+    SELECT *, count(*) FILTER (tick - prev_tick BETWEEN 2 AND 300)
+            OVER (PARTITION BY prev_tick) AS n_silent,
+        (SELECT count(DISTINCT id) FROM {sql.TRACKED} s WHERE s.tick = g.prev_tick) AS n_reporting
+    FROM {sql.gaps(sql.TRACKED)} g
+)
+SELECT id, prev_tick, tick,
+    CASE WHEN tick = prev_tick THEN 'repeat' WHEN tick - prev_tick > 300 THEN 'switched_off'
+         WHEN n_silent >= 3 AND 2 * n_silent > n_reporting THEN 'outage' ELSE 'dropout' END AS cause
+FROM counted
+"""
+
+
 def jump_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jumps sorted into timing faults, wrong speeds, outliers and teleports."""
     return diagnosis.jump_causes(inputs.vehicles(spark, data_dir))

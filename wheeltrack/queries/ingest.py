@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wheeltrack.plans.convert import convert_traces, read_records
+from wheeltrack.plans.convert import compare_conversions, convert_traces, fcd_to_csv, read_records
 from wheeltrack.plans.load import export_csv, load_csv, load_xml, read_export
 from wheeltrack.queries import inputs
 from wheeltrack.queries import sql_parts as sql
@@ -66,6 +66,20 @@ def xml_timesteps(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_xml(spark, data_dir, "timestep")
 
 
+def xml_parsed_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert the traces to quoted CSV with the XML parser, and read its fields back as text."""
+    output = inputs.new_output(spark)
+    source = inputs.trace_files(spark, data_dir, whole_timesteps=True)
+    fcd_to_csv(spark, source, output, skip_bad=True)
+    return read_export(spark, output, raw=True)
+
+
+def conversion_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trace, the samples that only the line-by-line conversion or only the parser finds."""
+    source = inputs.trace_files(spark, data_dir, whole_timesteps=True)
+    return inputs.with_trace_id(compare_conversions(spark, source))
+
+
 def csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the vehicle CSV files into a typed table, keeping bad lines apart."""
     loaded = load_csv(spark, inputs.csv_files(spark, data_dir), inputs.new_output(spark))
