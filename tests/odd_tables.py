@@ -213,7 +213,8 @@ def _trace(rng: random.Random, seconds: int) -> list[str]:
         children += rng.sample(ODD_XML_LINES, rng.choice([0, 0, 1]))
         children += rng.sample(BROKEN_XML_LINES, rng.random() < 0.04)
         lines += [f'  <timestep time="{time}">', *[f"    {tag}" for tag in children]]
-        lines += rng.choices([["  </timestep>"], ["</timestep>", person_tag("p2")], []], [96, 2, 2])[0]
+        endings = [["  </timestep>"], ["</timestep>", person_tag("p2")], []]
+        lines += rng.choices(endings, [96, 2, 2])[0]
     return "\n".join(lines).split("\n")
 
 

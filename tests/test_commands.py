@@ -37,7 +37,8 @@ def test_convert_writes_a_folder_per_kind(tmp_path):
             "0,6.100000,49.600000,0.00,0.00,5.10,e1_0,empty",
             "1,6.100000,49.600000,0.00,0.00,5.10,e1_0,7.00",
         ]
-    assert written_lines(records / "kind=person") == ["p,6.200000,49.700000,90.00,1.20,0.00,e9,7.00"]
+    persons = written_lines(records / "kind=person")
+    assert persons == ["p,6.200000,49.700000,90.00,1.20,0.00,e9,7.00"]
     assert written_lines(records / "kind=timestep") == ["7.00"]
     assert written_lines(records / "kind=quarantine")[0].startswith("vehicle\ta,b,6.1")
 

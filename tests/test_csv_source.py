@@ -56,7 +56,8 @@ def test_every_line_is_loaded_or_quarantined(spark, tmp_path):
     assert loaded.count() + len(quarantine) == len(ODD_CSV_LINES)
     assert all(row.path.endswith("/monday.csv") for row in quarantine)
     reasons = {row.line: row.problem for row in quarantine}
-    assert reasons[""] == reasons['"open,6.1,49.6,0,0,5,e1_0,1'] == "too few fields or broken quoting"
+    for line in ("", '"open,6.1,49.6,0,0,5,e1_0,1'):
+        assert reasons[line] == "too few fields or broken quoting"
     assert reasons["id,x,y,angle,speed,pos,lane,time"] == "bad x"
     assert reasons["1,6.1,49.6,0,0,5,e1_0,empty"] == "bad time_s"
     quoted = loaded.where("id = 'a,b'").select("x", "y", "lane")

@@ -98,7 +98,8 @@ def test_windows_take_late_samples_until_they_are_overdue(spark, tmp_path):
 def test_conversion_remembers_the_timestep_across_a_crash(spark, tmp_path):
     feed = Feed(spark, tmp_path, LiveConversion)
     feed.deliver([(1, 1, '<timestep time="4.00">')])
-    feed.land([(1, 2, vehicle_tag("a")), (1, 3, '<timestep time="5.00">'), (2, 1, vehicle_tag("b"))])
+    feed.land([(1, 2, vehicle_tag("a")), (1, 3, '<timestep time="5.00">')])
+    feed.land([(2, 1, vehicle_tag("b"))])
     feed.crash_after_writing()
     records = feed.deliver([(1, 4, vehicle_tag("c")), (1, 5, vehicle_tag("d,e"))])
     fields = F.split("record", ",")

@@ -103,7 +103,8 @@ def test_vehicle_types_beat_the_commonest_type(spark, medium_dir):
         WITH typed AS (
             SELECT trace_id, string_split(line, '"')[2] AS id, string_split(line, '"')[10] AS kind,
                 count(*) AS n
-            FROM trace_lines WHERE regexp_full_match(line, replace(' *<vehicle id=# x=# y=# angle=# '
+            FROM trace_lines
+            WHERE regexp_full_match(line, replace(' *<vehicle id=# x=# y=# angle=# '
                 || 'type=# speed=# pos=# lane=# slope=#/> *', '#', '"[^"]+"')) GROUP BY ALL)
         SELECT trace_id, id, first(kind ORDER BY n DESC, kind) FROM typed
         GROUP BY trace_id, id HAVING sum(n) >= 30""").fetchall()

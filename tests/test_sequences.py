@@ -91,7 +91,8 @@ def test_even_keys_are_left_whole(spark):
 
 @pytest.mark.parametrize("at", ["id", "0", "id * id"], ids=["steady", "one instant", "sparse"])
 def test_a_key_with_a_third_of_the_rows_is_spread(spark, at):
-    df = spark.range(900_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key", f"{at} AS at", "id")
+    key = "if(id % 3 = 0, -1, id % 1000) AS key"
+    df = spark.range(900_000).selectExpr(key, f"{at} AS at", "id")
     sliced = Sequences.of(df, ["key"], ["at", "id"]).previous(df, "at")
     [(largest,)] = sliced.groupBy("key", SLICE).count().agg(F.max("count")).collect()
     assert largest < 900_000 / 8

@@ -7,12 +7,12 @@ import pytest
 
 from tests.builders import frame, sample
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from wheeltrack import lane_counts, time_gaps
+from wheeltrack import lane_counts, storage, time_gaps
 from wheeltrack.plans.derive import write_despiked_trace
 from wheeltrack.plans.incremental import GAP, GapFindings, LaneCountLedger
 from wheeltrack.plans.store import SampleStore, build_trace_store
 from wheeltrack.queries import inputs, stores
-from wheeltrack.sources import storage, versioned
+from wheeltrack.sources import versioned
 from wheeltrack.sources.tables import read_table
 from wheeltrack.sources.versioned import AppendTable, KeyedTable
 
@@ -22,8 +22,9 @@ def stopping_in(table, monkeypatch):
     """The next write to the table leaves some rows behind, but does not finish."""
 
     def write_some(rows, version, partition_by=()):
-        writer = rows.limit(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.partitionBy(*partition_by).parquet(table.folder(version))
+        writer = rows.limit(5).write.partitionBy(*partition_by)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.parquet(table.folder(version))
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -54,7 +55,7 @@ def test_an_unfinished_version_is_invisible(spark, tmp_path, monkeypatch):
     assert (table.read().count(), table.next_version()) == (2, 1)
 
 
-def test_resends_may_come_in_any_order_twice_and_after_a_stop(spark, odd_dir, tmp_path, monkeypatch):
+def test_resends_in_any_order_twice_and_after_a_stop(spark, odd_dir, tmp_path, monkeypatch):
     resends = read_table(spark, odd_dir, "vehicle_resends")
     store = SampleStore(spark, str(tmp_path))
     store.create(inputs.vehicles(spark, odd_dir))
@@ -71,7 +72,8 @@ def test_resends_may_come_in_any_order_twice_and_after_a_stop(spark, odd_dir, tm
 def test_unusable_resends_are_quarantined(spark, tmp_path):
     store = SampleStore(spark, str(tmp_path))
     store.create(frame(spark, [sample(None, 0)]))
-    store.merge(frame(spark, [sample(None, 0), sample("a", None)]).selectExpr("1L AS resend_id", "*"))
+    resends = frame(spark, [sample(None, 0), sample("a", None)])
+    store.merge(resends.selectExpr("1L AS resend_id", "*"))
     assert_same_rows(store.quarantine.read().select("problem"), [("no id",), ("bad time",)])
     assert rows_of(store.read().select("id", "resend_id")) == [(None, None)]
 
@@ -90,7 +92,8 @@ def test_each_delivery_is_counted_once(spark, odd_dir, tmp_path, monkeypatch):
 
 
 def test_updated_gap_findings_equal_a_full_audit(spark, odd_dir, tmp_path):
-    samples, resends = inputs.vehicles(spark, odd_dir), read_table(spark, odd_dir, "vehicle_resends")
+    samples = inputs.vehicles(spark, odd_dir)
+    resends = read_table(spark, odd_dir, "vehicle_resends")
     findings = GapFindings(spark, str(tmp_path))
     findings.create(samples)
     assert not findings.reaudit(samples, resends).isEmpty()

@@ -121,7 +121,8 @@ def parse_block(block):
 
 
 def good_blocks(data_dir):
-    joined = "SELECT trace_id, string_agg(line, chr(10) ORDER BY line_no) FROM trace_lines GROUP BY 1"
+    joined = """
+        SELECT trace_id, string_agg(line, chr(10) ORDER BY line_no) FROM trace_lines GROUP BY 1"""
     for trace_id, text in database(data_dir).sql(joined).fetchall():
         for rest in text.split("<timestep ")[1:]:
             time_s, children = parse_block(f"<timestep {rest}")
@@ -137,8 +138,9 @@ def data_dir(request, as_if_huge, monkeypatch):
 
 @pytest.mark.parametrize("kind", ROAD_COLUMN)
 def test_samples_match_a_plain_xml_parser(spark, data_dir, kind):
+    road = ROAD_COLUMN[kind]
     expected = [
-        (key, tag.get("id"), *[number(tag.get(m)) for m in MEASURES], tag.get(ROAD_COLUMN[kind]), at)
+        (key, tag.get("id"), *[number(tag.get(m)) for m in MEASURES], tag.get(road), at)
         for key, at, children in good_blocks(data_dir)
         for name, tag in children
         if name == kind

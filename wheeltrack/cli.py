@@ -12,7 +12,7 @@ from wheeltrack.plans.convert import convert_traces, fcd_to_csv
 from wheeltrack.plans.load import load_csv, load_xml
 from wheeltrack.queries import catalog
 from wheeltrack.session import build_session
-from wheeltrack.sources.storage import save_mode
+from wheeltrack.storage import save_mode
 from wheeltrack.streaming.alerts import LiveJumpAlerts, LiveStuckAlerts
 from wheeltrack.streaming.conversion import LiveConversion
 from wheeltrack.streaming.counts import LiveLaneCounts, LiveLaneWindows

@@ -10,7 +10,7 @@ from wheeltrack.operators.samples import located
 from wheeltrack.operators.sequences import with_previous
 from wheeltrack.operators.traffic import HALT_SPEED
 from wheeltrack.operators.trajectory import MOTION_ORDER
-from wheeltrack.sources.storage import materialize
+from wheeltrack.storage import materialize
 
 # Each symptom, and the smallest spread that counts as normal even in a flawless fleet.
 SYMPTOMS = {

@@ -12,7 +12,7 @@ from wheeltrack.operators.repair import MAX_SPEED
 from wheeltrack.operators.samples import has_lane
 from wheeltrack.operators.traffic import HALT_SPEED
 from wheeltrack.session import run_together
-from wheeltrack.sources.storage import materialize, materialize_counting
+from wheeltrack.storage import materialize, materialize_counting
 
 MIN_LANE_SAMPLES = 100
 CLUSTERS = 4

@@ -12,7 +12,7 @@ from wheeltrack.operators.repair import MAX_SPEED
 from wheeltrack.operators.samples import has_lane
 from wheeltrack.operators.sequences import Sequences
 from wheeltrack.operators.traffic import HALT_SPEED, INTERVAL_S
-from wheeltrack.sources.storage import materialize, materialize_counting
+from wheeltrack.storage import materialize, materialize_counting
 
 # How fast a lane's last reading stops saying anything about its next.
 MEMORY_S = 900.0

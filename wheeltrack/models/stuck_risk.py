@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from wheeltrack.functions.geo import METRES_PER_DEGREE, on_globe
 from wheeltrack.models.holdout import is_held_out
+from wheeltrack.operators.lookups import look_up
 from wheeltrack.operators.occupancy import POSITION, STUCK_SAMPLES, stuck_vehicles
-from wheeltrack.sources.storage import materialize
+from wheeltrack.storage import materialize
 
 HALT_SAMPLES = 10
 
@@ -76,9 +77,9 @@ def _with_area_odds(halts: DataFrame, base_rate: float) -> DataFrame:
         F.expr("halts - fold_halts") + PRIOR_HALTS
     )
     by_grid = [F.max(F.when(F.col("grid") == grid, F.col("odds"))) for grid in range(len(areas))]
+    with_totals = look_up(placed, totals, ["grid", "area"], "left")
     return (
-        placed.join(totals, ["grid", "area"], "left")
-        .join(folds, ["grid", "area", "fold"], "left")
+        look_up(with_totals, folds, ["grid", "area", "fold"], "left")
         .fillna(0, ["stuck", "halts", "fold_stuck", "fold_halts"])
         .withColumn("odds", F.log(rate / (1 - rate)))
         .groupBy(halts.columns)

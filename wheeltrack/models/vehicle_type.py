@@ -12,7 +12,7 @@ from wheeltrack.models.holdout import is_held_out
 from wheeltrack.operators.repair import MAX_SPEED
 from wheeltrack.operators.sequences import Sequences
 from wheeltrack.operators.traffic import HALT_SPEED
-from wheeltrack.sources.storage import materialize, materialize_counting
+from wheeltrack.storage import materialize, materialize_counting
 
 MIN_VEHICLE_SAMPLES = 30
 QUANTILES = [0.25, 0.5, 0.75, 0.9, 0.97]

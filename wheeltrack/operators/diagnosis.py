@@ -20,7 +20,7 @@ from wheeltrack.operators.trajectory import (
     step_distances,
     time_gaps,
 )
-from wheeltrack.sources.storage import materialize
+from wheeltrack.storage import materialize
 
 STUCK_THRESHOLDS = (60, 120, 300, 600, 1200)
 JUMP_THRESHOLDS = (1, 2, 5, 10, 20, 50)

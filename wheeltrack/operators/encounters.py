@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wheeltrack.functions.numbers import is_finite
+from wheeltrack.operators.lookups import look_up, present_in
 from wheeltrack.operators.nearest import nearest_candidates
 from wheeltrack.operators.samples import located, on_lanes, points
 from wheeltrack.operators.sequences import Sequences
-from wheeltrack.sources.storage import materialize, materialize_counting
+from wheeltrack.storage import materialize, materialize_counting
 
 NEARBY_M = 10.0
 
@@ -42,13 +43,13 @@ def nearest_vehicles(
     traffic = points(vehicles).withColumnRenamed("id", "site")
     distance_mm = F.floor(F.col("distance_m") * 1000 + 0.5)
     choice = F.struct(distance_mm.alias("distance_mm"), F.col("site").alias("vehicle_id"))
-    nearest = materialize(
+    nearest = (
         nearest_candidates(walkers, traffic, ["tick"], radius_m)
         .groupBy(SPOT)
         .agg(F.min(choice).alias("best"))
         .where(F.col("best.distance_mm") <= radius_m * 1000)
     )
-    return walkers.join(nearest, SPOT).select(
+    return look_up(walkers, nearest, SPOT).select(
         F.col("id").alias("person_id"), "tick", "best.vehicle_id", "best.distance_mm"
     )
 
@@ -88,7 +89,7 @@ def _shared_spots(riders: DataFrame, carriers: DataFrame, min_positions: int) ->
     spots are then looked up for those pairs alone.
     """
     riders = materialize(riders)
-    carriers = materialize(carriers.join(riders, SPOT, "left_semi").distinct())
+    carriers = materialize(present_in(carriers, riders, SPOT).distinct())
     sizes = carriers.groupBy(SPOT).count()
     crowds, n_crowds = materialize_counting(sizes.where(F.col("count") > MAX_SPOT_VEHICLES))
     if not n_crowds:

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wheeltrack.sources.storage import materialize, materialize_counting
+from wheeltrack.storage import materialize, materialize_counting
 
 TILE_EDGES_SETTING = "spark.wheeltrack.edgesPerTile"
 TILE_EDGES = 100_000
@@ -178,7 +178,8 @@ def page_rank(tiles: DataFrame) -> DataFrame:
         seeds, n_unsettled = materialize_counting(
             totals.where("waiting > 0").join(entries, "node"), F.col("waiting") > RANK_TOLERANCE
         )
-    return totals.select("node", (F.col("flow") / totals.agg(F.sum("flow")).scalar()).alias("score"))
+    all_flow = totals.agg(F.sum("flow")).scalar()
+    return totals.select("node", (F.col("flow") / all_flow).alias("score"))
 
 
 def _flow_in_tile(edges: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from wheeltrack.functions.columns import once
 from wheeltrack.functions.geo import METRES_PER_DEGREE, on_globe, segment_projection
 from wheeltrack.functions.numbers import is_finite
-from wheeltrack.sources.storage import materialize
+from wheeltrack.operators.lookups import look_up
+from wheeltrack.storage import materialize
 
 LANE_RADIUS_M = 10.0
 CELL_M = 25.0
@@ -95,9 +96,9 @@ def recover_lanes(
     lost = materialize(lost.select("id", "time_s", "x", "y"))
     # Equal positions, and lanes drawn on top of each other, are compared once.
     shapes = lanes.groupBy("x0", "y0", "x1", "y1").agg(F.min("lane").alias("lane"))
-    nearest = materialize(
+    nearest = (
         nearby_lanes(lost.select("x", "y").distinct(), shapes, radius_m)
         .groupBy("x", "y")
         .agg(F.min(F.struct("offset_mm", "lane"))["lane"].alias("nearest_lane"))
     )
-    return lost.join(nearest, ["x", "y"], "left").select(*lost.columns, "nearest_lane")
+    return look_up(lost, nearest, ["x", "y"], "left").select(*lost.columns, "nearest_lane")

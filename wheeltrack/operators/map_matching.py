@@ -25,7 +25,7 @@ from wheeltrack.operators.repair import MAX_SPEED, PIECE_POINTS
 from wheeltrack.operators.routes import starts_trip
 from wheeltrack.operators.samples import ordered_points
 from wheeltrack.operators.sequences import Sequences
-from wheeltrack.sources.storage import materialize
+from wheeltrack.storage import materialize
 
 SEARCH_RADIUS_M = 10.0
 POSITION_NOISE_M = 1.0
@@ -65,7 +65,7 @@ def match_routes(samples: DataFrame, lanes: DataFrame) -> DataFrame:
     points, order = ordered_points(samples)
     pieces = _scored_candidates(points, order, lanes).groupBy("id", "trip_no", "piece")
     visits = materialize(pieces.applyInArrow(_likeliest_visits, from_arrow_schema(VISIT_SCHEMA)))
-    ends = lanes.selectExpr("lane", "edge", "from_node", "to_node", "x0 AS x", "y0 AS y")
+    ends = lanes.select("lane", "edge", "from_node", "to_node", "x0", "y0", "x1", "y1")
     order = order.by("first_tick")
     return _connect(materialize(_rejoin(visits, order).join(ends, "lane")), order, lanes)
 
@@ -161,13 +161,16 @@ def _connect(visits: DataFrame, order: Sequences, lanes: DataFrame) -> DataFrame
     """Close the holes between matched lanes, and number the legs and steps."""
     same_trip = F.col("trip_no").eqNullSafe(F.col("previous.trip_no"))
     touches = F.expr("from_node = previous.to_node OR edge = previous.edge")
-    linked = order.previous(visits, "trip_no", "edge", "to_node", "last_tick").withColumns(
-        {"start": F.when(same_trip & ~touches, F.col("previous.to_node")), "goal": F.col("from_node")}
+    reach_m = F.least(DETOUR_SPEED * F.expr("first_tick - previous.last_tick"), F.lit(MAX_DETOUR_M))
+    is_near = haversine_m("x0", "y0", "previous.x1", "previous.y1") <= reach_m
+    linked = (
+        order.previous(visits, "trip_no", "edge", "to_node", "x1", "y1", "last_tick")
+        .withColumn("start", F.when(same_trip & ~touches & is_near, F.col("previous.to_node")))
+        .withColumn("goal", F.col("from_node"))
     )
     detours = _detours(linked.where(F.col("start").isNotNull()), lanes)
-    in_time = F.col("detour_m") <= DETOUR_SPEED * F.expr("first_tick - previous.last_tick")
     routed = linked.join(detours, ["start", "goal"], "left").withColumn(
-        "detour", F.when(in_time, F.col("detour")).otherwise(F.array())
+        "detour", F.when(F.col("detour_m") <= reach_m, F.col("detour")).otherwise(F.array())
     )
     legs = order.number_runs(routed, "leg_no", ~same_trip | ~(touches | (F.size("detour") > 0)))
     counted = order.total_before(legs, "steps_before", F.size("detour") + 1)
@@ -191,8 +194,8 @@ def _connect(visits: DataFrame, order: Sequences, lanes: DataFrame) -> DataFrame
 
 def _detours(holes: DataFrame, lanes: DataFrame) -> DataFrame:
     """The shortest `detour` for each distinct hole, searched among the streets around its goal."""
-    goals = holes.groupBy("start", "goal").agg(F.min(F.struct("x", "y")).alias("place"))
-    requests = with_cell(goals.select("start", "goal", "place.*"), MAX_DETOUR_M)
+    goals = holes.groupBy("start", "goal").agg(F.min(F.struct("x0", "y0")).alias("at"))
+    requests = with_cell(goals.selectExpr("start", "goal", "at.x0 x", "at.y0 y"), MAX_DETOUR_M)
     streets = lanes_by_cell(lanes.where("from_node != to_node"), MAX_DETOUR_M, MAX_DETOUR_M).select(
         *CELL, "lane", "from_node", "to_node", haversine_m("x0", "y0", "x1", "y1").alias("metres")
     )

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wheeltrack.functions.geo import cartesian_m, haversine_m
-from wheeltrack.sources.storage import materialize, materialize_counting
+from wheeltrack.operators.lookups import present_in
+from wheeltrack.storage import materialize, materialize_counting
 
 # A cell with more sites than this is divided instead of being joined.
 MAX_CELL_SITES = 32
@@ -40,7 +41,7 @@ def nearest_candidates(
             "_cell", F.explode(F.array_distinct(F.array(*corners)))
         )
     )
-    wanted = _in_space(sites).withColumn("_cell", _cell(side_m)).join(visits, cell, "left_semi")
+    wanted = present_in(_in_space(sites).withColumn("_cell", _cell(side_m)), visits, cell)
     sites = materialize(
         _in_space(wanted.groupBy(*keys, "x", "y").agg(F.min("site").alias("site")))
         .withColumn("_cell", _cell(side_m))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from wheeltrack.functions.geo import cartesian_m, on_globe, z_order
 from wheeltrack.operators.graphs import connected_components, into_tiles, page_rank, shortest_paths
+from wheeltrack.operators.lookups import look_up, present_in
 from wheeltrack.operators.nearest import nearest_candidates
 from wheeltrack.operators.occupancy import STUCK_SAMPLES, stuck_vehicles
 from wheeltrack.operators.routes import lane_moves, lane_transitions, move_counts
 from wheeltrack.operators.samples import on_lanes
-from wheeltrack.sources.storage import materialize
+from wheeltrack.storage import materialize
 
 # A move that only one vehicle ever made is more likely a fault than a road.
 MIN_MOVE_VEHICLES = 2
@@ -45,7 +46,7 @@ def lane_components(samples: DataFrame) -> DataFrame:
     pieces = lanes.groupBy("label").agg(
         F.min("lane").alias("component"), F.count("*").alias("n_lanes")
     )
-    return lanes.join(pieces, "label").drop("label")
+    return look_up(lanes, pieces, ["label"]).drop("label")
 
 
 def lane_travel_times(samples: DataFrame, min_vehicles: int = MIN_MOVE_VEHICLES) -> DataFrame:
@@ -113,13 +114,13 @@ def _linked_cubes(positions: DataFrame) -> DataFrame:
     offsets = (_cube_number(*shift) for shift in product(range(-2, 3), repeat=3))
     forward = F.array(*[F.lit(offset) for offset in offsets if offset > 0])
     sites = positions.select(F.col("cube").alias("target"), "x", "y", F.lit(0).alias("site"))
-    neighbours = (
+    nearby = (
         positions.select("cube")
         .distinct()
         .withColumn("offset", F.explode(forward))
         .select("cube", (F.col("cube") + F.col("offset")).alias("target"))
-        .join(sites, "target", "left_semi")
     )
+    neighbours = present_in(nearby, sites, ["target"])
     probes = positions.select("cube", "x", "y").distinct().join(neighbours, "cube")
     links = nearest_candidates(probes, sites, ["target"], HOTSPOT_LINK_M).where(
         F.col("distance_m") <= HOTSPOT_LINK_M

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from wheeltrack.functions.clock import TRIP_BREAK_S, is_valid_time
 from wheeltrack.functions.numbers import is_finite
 from wheeltrack.functions.tags import is_lone_tag
+from wheeltrack.operators.lookups import look_up
 from wheeltrack.operators.samples import tracked
 from wheeltrack.operators.sequences import Sequences, by_line_no
 from wheeltrack.schemas import MEASURES, sample_columns
-from wheeltrack.sources.storage import materialize
+from wheeltrack.storage import materialize
 
 VALID_RANGES = {
     "x": (-180, 180),
@@ -86,7 +87,7 @@ def delivery_lateness(samples: DataFrame) -> DataFrame:
         return F.sum(F.when(lateness > seconds, F.col("count")).otherwise(0))
 
     return (
-        times.join(fronts, "batch_no")
+        look_up(times, fronts, ["batch_no"])
         .groupBy("batch_no", "front_s")
         .agg(
             F.sum("count").alias("n_rows"),

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from wheeltrack.functions.clock import TRIP_BREAK_S, hour_of
 from wheeltrack.functions.geo import haversine_m
 from wheeltrack.functions.numbers import non_negative
+from wheeltrack.operators.lookups import look_up
 from wheeltrack.operators.samples import on_lanes, tracked
 from wheeltrack.operators.sequences import Sequences
 from wheeltrack.operators.trajectory import MOTION_ORDER, is_jump
-from wheeltrack.sources.storage import materialize
+from wheeltrack.storage import materialize
 
 
 def starts_trip(break_s: int = TRIP_BREAK_S) -> Column:
@@ -82,7 +83,7 @@ def lane_transitions(samples: DataFrame) -> DataFrame:
     moves = materialize(move_counts(samples))
     departures = moves.groupBy("from_lane").agg(F.sum("n_moves").alias("n_departures"))
     share = F.col("n_moves") / F.col("n_departures")
-    return moves.join(departures, "from_lane").select(*moves.columns, share.alias("share"))
+    return look_up(moves, departures, ["from_lane"]).select(*moves.columns, share.alias("share"))
 
 
 def impossible_lane_moves(samples: DataFrame, lanes: DataFrame) -> DataFrame:

@@ -71,9 +71,9 @@ def find_cut_points(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     spark = df.sparkSession
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
     rate = min(1.0, SAMPLES_PER_SLICE / min_rows)
+    sampled_keys = df.select(F.xxhash64(*keys).alias("key")).sample(rate, SAMPLE_SEED)
     # The two greatest counts of a rollup are the total and that of the heaviest key.
-    sizes = df.select(F.xxhash64(*keys).alias("key")).sample(rate, SAMPLE_SEED).rollup("key").count()
-    top = sizes.orderBy(F.desc("count")).take(2)
+    top = sampled_keys.rollup("key").count().orderBy(F.desc("count")).take(2)
     total, heaviest = [row["count"] / rate for row in top] or (0, 0)
     slices = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
     slice_rows = max(min_rows, total / slices)

@@ -12,7 +12,7 @@ from wheeltrack.functions.geo import on_globe
 from wheeltrack.functions.numbers import is_finite, non_negative
 from wheeltrack.operators.occupancy import lane_counts
 from wheeltrack.operators.samples import both_kinds, has_lane
-from wheeltrack.sources.storage import materialize
+from wheeltrack.storage import materialize
 
 INTERVAL_S = 300
 HALT_SPEED = 0.1

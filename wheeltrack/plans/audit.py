@@ -7,10 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wheeltrack import storage
 from wheeltrack.operators.line_audits import LINE_AUDITS
 from wheeltrack.plans.convert import convert_traces, records_folder
 from wheeltrack.session import run_together
-from wheeltrack.sources import storage
 from wheeltrack.sources.reports import write_report
 from wheeltrack.sources.text_files import read_lines
 

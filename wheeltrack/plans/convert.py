@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wheeltrack import storage
 from wheeltrack.operators.conversion import QUARANTINE, trace_records
 from wheeltrack.operators.sequences import Sequences
 from wheeltrack.schemas import ROAD_COLUMN
 from wheeltrack.session import run_together
-from wheeltrack.sources import storage
 from wheeltrack.sources.fcd_xml import read_fcd_persons, read_fcd_vehicles
 from wheeltrack.sources.sample_csv import write_trace_csv
 from wheeltrack.sources.tables import read_partitions

@@ -13,7 +13,7 @@ from wheeltrack.schemas import sample_columns
 from wheeltrack.session import run_together
 from wheeltrack.sources.reports import write_report
 from wheeltrack.sources.sample_csv import write_trace_csv
-from wheeltrack.sources.storage import materialize
+from wheeltrack.storage import materialize
 
 TRIAL_FRACTION = 0.1
 

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wheeltrack.operators.lookups import present_in
 from wheeltrack.operators.occupancy import lane_counts
 from wheeltrack.operators.samples import tracked
 from wheeltrack.operators.trajectory import time_gaps
 from wheeltrack.plans.store import SAMPLE_KEY
-from wheeltrack.sources.storage import materialize
 from wheeltrack.sources.versioned import AppendTable, KeyedTable
+from wheeltrack.storage import materialize
 
 GAP = ["id", "prev_tick", "tick"]
 
@@ -72,10 +73,10 @@ class GapFindings:
         Stores and returns the findings that changed, with `n_before` and `n_after`.
         """
         resent = materialize(tracked(resends).select(SAMPLE_KEY).distinct())
-        vehicles = materialize(resent.select("id").distinct())
-        theirs = samples.select(SAMPLE_KEY).join(vehicles, "id", "left_semi")
+        theirs = present_in(samples.select(SAMPLE_KEY), resent, ["id"])
         corrected = materialize(theirs.join(resent, SAMPLE_KEY, "left_anti").unionByName(resent))
-        before = self.table.read(matching=vehicles).withColumnRenamed("n_findings", "n_before")
+        stored = self.table.read(matching=resent.select("id"))
+        before = stored.withColumnRenamed("n_findings", "n_before")
         after = _counted_gaps(corrected).withColumnRenamed("n_findings", "n_after")
         changes = materialize(
             before.join(after, GAP, "full")

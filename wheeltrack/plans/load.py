@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wheeltrack import storage
 from wheeltrack.operators.samples import both_kinds
 from wheeltrack.session import run_together
-from wheeltrack.sources import storage
 from wheeltrack.sources.fcd_xml import scan_samples, scan_timesteps
 from wheeltrack.sources.sample_csv import read_trace_csv, scan_trace_csv, write_trace_csv
 

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wheeltrack import storage
 from wheeltrack.functions.clock import hour_of, is_valid_time
 from wheeltrack.functions.columns import nulls_last
 from wheeltrack.operators.samples import both_kinds, tracked, untracked
 from wheeltrack.schemas import MEASURES, TABLE_SCHEMAS, sample_columns, sample_schema
 from wheeltrack.session import run_together
-from wheeltrack.sources import storage
 from wheeltrack.sources.versioned import AppendTable
 
 SAMPLE_KEY = ["id", "time_s"]

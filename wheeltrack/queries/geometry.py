@@ -13,8 +13,7 @@ LANE_OFFSETS_SQL = """(
     SELECT *, 111195 * cos(radians(y)) AS scale,
         (x - x0) * scale AS px, (y - y0) * 111195 AS py,
         (x1 - x0) * scale AS dx, (y1 - y0) * 111195 AS dy,
-        if(dx * dx + dy * dy = 0, 0, least(greatest((px * dx + py * dy) / (dx * dx + dy * dy), 0), 1))
-            AS along,
+        least(greatest((px * dx + py * dy) / nullif(dx * dx + dy * dy, 0), 0), 1) AS along,
         sqrt(pow(px - along * dx, 2) + pow(py - along * dy, 2)) AS offset_m
     FROM pairs
 )"""

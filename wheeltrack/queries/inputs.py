@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wheeltrack.sources.line_tables import restore_files, restore_xml_files
-from wheeltrack.sources.storage import scratch_folder
 from wheeltrack.sources.tables import read_table
+from wheeltrack.storage import scratch_folder
 
 
 def vehicles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,8 @@ fields AS (
 ), stuck AS (
     SELECT trace_id, row_number() OVER (PARTITION BY trace_id
             ORDER BY concat_ws(',', f[1], f[2], f[3], f[7])) AS line_no,
-        printf('id: %s count = %d, min = %d, max = %d', f[1], count(*), min(tick), max(tick)) AS line
+        printf('id: %s count = %d, min = %d, max = %d',
+            f[1], count(*), min(tick), max(tick)) AS line
     FROM timed GROUP BY trace_id, f[1], f[2], f[3], f[7] HAVING count(*) >= 300
 ), gaps AS (
     SELECT trace_id, row_number() OVER (PARTITION BY trace_id ORDER BY id, prev, tick) AS line_no,

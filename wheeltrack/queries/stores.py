@@ -18,7 +18,8 @@ def trace_store_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TRACE_STORE_BUILD_SQL = f"""
 WITH samples AS (
-    SELECT 'vehicle' AS kind, * FROM vehicle_samples UNION ALL SELECT 'person', * FROM person_samples
+    SELECT 'vehicle' AS kind, * FROM vehicle_samples
+    UNION ALL SELECT 'person', * FROM person_samples
 )
 SELECT kind, id, time_s, x, y, angle, speed, pos, lane AS road, batch_no, {sql.HOUR} AS hour_no
 FROM {sql.tracked("samples")}

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wheeltrack import storage
 from wheeltrack.operators.sequences import Sequences
-from wheeltrack.sources import storage
 from wheeltrack.sources.text_files import SPLIT_COLUMNS, read_lines
 
 logger = logging.getLogger(__name__)
@@ -52,7 +52,10 @@ def format_report(findings: DataFrame, kind: str, per: Sequence[str] = ()) -> Da
     if "lane" not in findings.columns:
         findings = findings.withColumnRenamed("edge", "lane")
     template, columns = LINE_FORMATS[kind]
-    ordered = findings.orderBy(*per, *_report_order(findings, kind))
+    # Sorting samples its input first; the shuffle keeps that from running the audit twice. Their
+    # task tells equal findings apart, or a mass of them would be sorted into a single part.
+    shuffled = findings.withColumn("_task", F.spark_partition_id()).hint("rebalance")
+    ordered = shuffled.orderBy(*per, *_report_order(findings, kind), "_task")
     return ordered.select(*per, F.format_string(template, *columns).alias("line"))
 
 
@@ -71,9 +74,7 @@ def write_report(
     """
     if single_file and per:
         raise ValueError("reports per group cannot be written as a single file")
-    # Sorting samples its input first. The shuffle keeps that from running the audit twice.
-    lines = format_report(findings.hint("rebalance"), kind, per)
-    lines.write.mode(mode).partitionBy(*per).text(path)
+    format_report(findings, kind, per).write.mode(mode).partitionBy(*per).text(path)
     if single_file:
         _merge_parts(findings.sparkSession, path)
 

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wheeltrack import storage
 from wheeltrack.schemas import TABLE_SCHEMAS
-from wheeltrack.sources import storage
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

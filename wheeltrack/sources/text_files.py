@@ -7,7 +7,7 @@ continue each other in the order of their names (shorter names first, so 9 prece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wheeltrack.sources import storage
+from wheeltrack import storage
 
 # Together these order the splits of a trace or folder; `position` orders the lines of a split.
 SPLIT_COLUMNS = ("name_length", "file", "split_start")

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wheeltrack.sources import storage
+from wheeltrack import storage
+from wheeltrack.operators.lookups import present_in
 from wheeltrack.sources.tables import read_partitions
 
 # Every so many versions a keyed table is written whole, which bounds what a read has to merge.
@@ -30,15 +31,12 @@ class AppendTable:
         return f"{self.path}/version={version}"
 
     def versions(self, before: int | None = None) -> list[int]:
-        """The finished versions, in ascending order."""
+        """The finished versions, in ascending order. Only the newest folder can be unfinished."""
         names = storage.list_names(self.spark, self.path)
-        found = (int(name.partition("=")[2]) for name in names if name.startswith("version="))
-        return sorted(
-            version
-            for version in found
-            if (before is None or version < before)
-            and storage.is_complete(self.spark, self.folder(version))
-        )
+        found = sorted(int(name.partition("=")[2]) for name in names if name.startswith("version="))
+        if found and not storage.is_complete(self.spark, self.folder(found[-1])):
+            found.pop()
+        return [version for version in found if before is None or version < before]
 
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
@@ -78,7 +76,7 @@ class KeyedTable:
         """The current rows; with `matching`, those equal to one of its rows in its columns."""
         history = self._history(before)
         if matching is not None:
-            history = history.join(matching, matching.columns, "left_semi")
+            history = present_in(history, matching, matching.columns)
         return self._current(history).select(self.columns)
 
     def _history(self, before: int | None) -> DataFrame:
@@ -88,5 +86,7 @@ class KeyedTable:
 
     def _current(self, history: DataFrame) -> DataFrame:
         values = F.struct(*[name for name in self.columns if name not in self.keys], "deleted")
-        latest = history.groupBy(self.keys).agg(F.max_by(values, "version").alias("latest"))
-        return latest.select(*self.keys, "latest.*").where(~F.col("deleted"))
+        # As one struct the key gets its own shuffle, instead of that of a join on part of it.
+        by_key = history.groupBy(F.struct(*self.keys).alias("key"))
+        latest = by_key.agg(F.max_by(values, "version").alias("latest"))
+        return latest.select("key.*", "latest.*").where(~F.col("deleted"))

@@ -104,7 +104,7 @@ class LiveJumpAlerts(StreamJob):
         return tracked(feed)
 
     def write(self, batch: DataFrame, version: int) -> None:
-        known = self.last_samples.read(version, matching=batch.select("id").distinct())
+        known = self.last_samples.read(version, matching=batch.select("id"))
         order = Sequences.of(batch, ["id"], ["batch_no", *MOTION_ORDER, "angle", "pos", "lane"])
         # The stored samples have no batch_no, and so come before every delivery.
         rows = order.weighted(known.unionByName(batch, allowMissingColumns=True))

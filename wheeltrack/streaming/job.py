@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wheeltrack.schemas import TABLE_SCHEMAS
+from wheeltrack.session import is_local
 
 # Used unless the session chooses otherwise. RocksDB keeps large state off the heap.
 STREAM_SETTINGS = {
@@ -27,7 +28,7 @@ class StreamJob(ABC):
     one again, and it overwrites that version, so no row is lost or doubled.
 
     Publish a delivery by renaming its finished folder into `source`. A micro-batch takes all
-    deliveries that are waiting, and results do not depend on how many that is.
+    deliveries that are waiting, so the jobs are written for any number of them at once.
     """
 
     input_schema = TABLE_SCHEMAS["vehicle_samples"]
@@ -80,6 +81,9 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 def _stream_session(spark: SparkSession) -> SparkSession:
     """A sibling session, so that the stream's defaults leave the caller's settings alone."""
     session = spark.newSession()
+    if is_local(spark):
+        # State partitions are never coalesced, and the default of 200 is too many for one machine.
+        session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     for key, value in {**STREAM_SETTINGS, **spark.conf.getAll}.items():
         if key in STREAM_SETTINGS or session.conf.get(key, None) != value:
             session.conf.set(key, value)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wheeltrack.sources import storage
+from wheeltrack import storage
 from wheeltrack.sources.line_tables import restore_files
 from wheeltrack.streaming.job import StreamJob
 

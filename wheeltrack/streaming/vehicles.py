@@ -85,7 +85,7 @@ class _LiveSpans(StreamJob):
     def write(self, batch: DataFrame, version: int) -> None:
         table = self.spans
         values = F.struct("last_tick", "n_samples", "prev_tick")
-        with cached(table.read(version, matching=batch.select("id").distinct())) as stored:
+        with cached(table.read(version, matching=batch.select("id"))) as stored:
             merged = merge_spans(stored.drop("prev_tick").unionByName(batch), ["id"], self.max_step)
             changes = (
                 merged.select(*table.keys, values.alias("new"))
