@@ -65,6 +65,18 @@ def test_convert_reads_compressed_files_with_windows_line_ends(tmp_path):
     assert written_lines(timesteps) == ["1.00", "2.00"]
 
 
+@pytest.mark.parametrize("pattern", ["", "*/fcd.xml"])
+def test_files_of_the_same_name_are_separate_traces(spark, tmp_path, pattern):
+    source = tmp_path / "straße 5%"
+    for folder, times in (("run+1", [0, 2]), ("run=2%41", [1, 4])):
+        write_lines(source / folder / "fcd.xml", trace(times, vehicle_tag("1")))
+    assert run("audit", source / pattern, tmp_path / "out") == 0
+    assert sorted(rows_of(read_report(spark, str(tmp_path / "out/gaps/report"), True))) == [
+        ("run+1/fcd.xml", 1, "id: 1 0-2"),
+        ("run=2%41/fcd.xml", 1, "id: 1 1-4"),
+    ]
+
+
 def test_a_report_is_ordered_across_its_parts(spark, tmp_path, configure):
     write_lines(tmp_path / "in/a.csv", [*CSV_LINES[::2], "bus,6.1,49.6,0,0,5,e1_0,1"])
     write_lines(tmp_path / "in/b.csv", CSV_LINES[1::2])
@@ -154,6 +166,23 @@ def test_xml_to_csv_to_table_gives_what_loading_the_xml_gives(spark, tmp_path):
         assert sorted(rows_of(loaded)) == [('a,"b', 49.61, 0.0), ('a,"b', 49.61, 1.0)]
 
 
+@pytest.mark.parametrize(
+    ("command", "dataset"),
+    [
+        ("export", "persons"),
+        ("store", "samples/kind=person"),
+        ("despike", "points/status=accepted"),
+        ("trial", "sample"),
+        ("merge-resends", "samples/version=1"),
+        ("reaudit-gaps", "version=1"),
+        ("count-deliveries", "totals/version=0"),
+    ],
+)
+def test_table_jobs_write_their_datasets(tmp_path, tiny_dir, command, dataset):
+    assert run(command, tiny_dir, tmp_path / "out") == 0
+    assert list((tmp_path / "out" / dataset).rglob("part-*"))
+
+
 def test_queries_can_be_listed_and_run(spark, tmp_path, tiny_dir, capsys):
     assert run("queries") == 0
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(catalog())

@@ -42,8 +42,11 @@ def test_distinct_vehicles_on_a_busy_lane(spark):
     samples = spark.range(400_000).selectExpr(
         "string(id % 200000) AS id", "'bridge_0' AS lane", "id / 40 AS time_s"
     )
-    [overall] = estimates.lane_vehicles(samples).where("hour_no IS NULL").collect()
+    estimated = estimates.lane_vehicles(samples)
+    [overall] = estimated.where("hour_no IS NULL").collect()
     assert overall.n_vehicles == pytest.approx(200_000, rel=0.03)
+    repeated = estimates.lane_vehicles(samples.union(samples).repartition(3))
+    assert_same_rows(repeated.drop("n_samples"), estimated.drop("n_samples"))
 
 
 def test_speed_quantiles(spark, data_dir):

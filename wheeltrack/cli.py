@@ -5,13 +5,17 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wheeltrack.plans.audit import audit_csv, audit_traces
 from wheeltrack.plans.convert import convert_traces, fcd_to_csv
-from wheeltrack.plans.load import load_csv, load_xml
+from wheeltrack.plans.derive import TRIAL_FRACTION, trial_audit, write_despiked_trace
+from wheeltrack.plans.incremental import GapFindings, LaneCountLedger
+from wheeltrack.plans.load import export_csv, load_csv, load_xml
+from wheeltrack.plans.store import SampleStore, build_trace_store
 from wheeltrack.queries import catalog
 from wheeltrack.session import build_session
+from wheeltrack.sources.tables import read_table
 from wheeltrack.storage import save_mode
 from wheeltrack.streaming.alerts import LiveJumpAlerts, LiveStuckAlerts
 from wheeltrack.streaming.conversion import LiveConversion
@@ -65,6 +69,47 @@ def _load_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     load_csv(spark, args.input, args.output, args.kind, args.replace)
 
 
+def _tables(spark: SparkSession, args: argparse.Namespace, *names: str) -> list[DataFrame]:
+    return [read_table(spark, args.input, name) for name in names]
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    vehicles, persons = _tables(spark, args, "vehicle_samples", "person_samples")
+    export_csv(vehicles, persons, args.output, args.replace)
+
+
+def _store(spark: SparkSession, args: argparse.Namespace) -> None:
+    build_trace_store(*_tables(spark, args, "vehicle_samples", "person_samples"), args.output)
+
+
+def _despike(spark: SparkSession, args: argparse.Namespace) -> None:
+    write_despiked_trace(*_tables(spark, args, "vehicle_samples"), args.output)
+
+
+def _trial(spark: SparkSession, args: argparse.Namespace) -> None:
+    trial_audit(*_tables(spark, args, "vehicle_samples"), args.output, args.fraction)
+
+
+def _merge_resends(spark: SparkSession, args: argparse.Namespace) -> None:
+    samples, resends = _tables(spark, args, "vehicle_samples", "vehicle_resends")
+    store = SampleStore(spark, args.output)
+    if not store.exists():
+        store.create(samples)
+    store.merge(resends)
+
+
+def _reaudit_gaps(spark: SparkSession, args: argparse.Namespace) -> None:
+    samples, resends = _tables(spark, args, "vehicle_samples", "vehicle_resends")
+    findings = GapFindings(spark, args.output)
+    if not findings.exists():
+        findings.create(samples)
+    print(f"{findings.reaudit(samples, resends).count()} findings changed")
+
+
+def _count_deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
+    LaneCountLedger(spark, args.output).apply(*_tables(spark, args, "vehicle_samples"))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     mode = save_mode(spark, args.output, args.replace, args.input)
     catalog()[args.name](spark, args.input).write.parquet(f"{args.output}/{args.name}", mode)
@@ -111,7 +156,18 @@ def _parser() -> argparse.ArgumentParser:
     add("load-csv", _load_csv, "load CSV files into a Parquet table").add_argument(
         "--kind", choices=["vehicle", "person"], default="vehicle"
     )
+
+    add("export", _export, "write the sample tables as CSV folders")
+    add("store", _store, "store one sample per id and time, by kind and hour", guarded=False)
+    add("despike", _despike, "write the vehicle samples without outliers", guarded=False)
+    add("trial", _trial, "audit a sample of whole vehicles", guarded=False).add_argument(
+        "--fraction", type=float, default=TRIAL_FRACTION, help="share of the vehicles to take"
+    )
+    add("merge-resends", _merge_resends, "merge resends into a stored trace", guarded=False)
+    add("reaudit-gaps", _reaudit_gaps, "update stored gap findings after resends", guarded=False)
+    add("count-deliveries", _count_deliveries, "add new deliveries to lane counts", guarded=False)
     add("query", _query, "run a query over a folder of Parquet tables", list(catalog()))
+
     watch = add("watch", _watch, "run a live job on a folder", list(LIVE_JOBS), guarded=False)
     watch.add_argument("--every", default="1 minute", help="time between micro-batches")
     watch.add_argument("--once", action="store_true", help="process what has landed, then stop")

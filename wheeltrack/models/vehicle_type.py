@@ -17,8 +17,12 @@ from wheeltrack.storage import materialize, materialize_counting
 MIN_VEHICLE_SAMPLES = 30
 QUANTILES = [0.25, 0.5, 0.75, 0.9, 0.97]
 QUANTILE_ACCURACY = 1000
+# Speed wavers by about this much, so only two greater gains in a row count as accelerating.
+CRUISING_NOISE = 0.3
 # Below this speed a vehicle that speeds up does so as hard as it can.
 LAUNCH_SPEED = 6.0
+TREES = 40
+TREE_DEPTH = 6
 
 VEHICLE = ["trace_id", "id"]
 
@@ -26,8 +30,8 @@ VEHICLE = ["trace_id", "id"]
 def predict_vehicle_types(lines: DataFrame) -> DataFrame:
     """`actual_type` and `predicted_type` of the held-out vehicles in numbered trace lines.
 
-    A random forest learns from quantiles of speed, acceleration and braking, which faulty
-    samples hardly move.
+    A random forest learns from quantiles of speed and acceleration, which faulty samples
+    hardly move.
     """
     vehicles, n_training = materialize_counting(_driving_styles(lines), ~is_held_out())
     held_out = vehicles.where(is_held_out())
@@ -36,7 +40,8 @@ def predict_vehicle_types(lines: DataFrame) -> DataFrame:
 
     training = vehicles.where(~is_held_out())
     indexer = StringIndexer(inputCol="actual_type", outputCol="label").fit(training)
-    forest = RandomForestClassifier(numTrees=40, maxDepth=6, seed=1)
+    # Without bootstrap samples, the forest does not depend on the order of the rows.
+    forest = RandomForestClassifier(numTrees=TREES, maxDepth=TREE_DEPTH, bootstrap=False, seed=1)
     predicted = F.get(F.lit(indexer.labels), F.col("prediction").cast("int"))
     return (
         forest.fit(indexer.transform(training))
@@ -57,16 +62,16 @@ def _driving_styles(lines: DataFrame) -> DataFrame:
             F.when(speed.between(0, MAX_SPEED), speed).alias("speed"),
         )
     )
-    change = F.col("speed") - F.col("previous.speed")
+    gain = F.col("speed") - F.col("previous.speed")
+    is_sustained = F.least(gain, F.col("following.speed") - F.col("speed")) > CRUISING_NOISE
     measures = [
         F.when(F.col("speed") >= HALT_SPEED, F.col("speed")),
-        F.when(change > 0, change),
-        F.when((change > 0) & (F.col("previous.speed") < LAUNCH_SPEED), change),
-        F.when(change < 0, -change),
+        F.when(is_sustained, gain),
+        F.when(is_sustained & (F.col("previous.speed") < LAUNCH_SPEED), gain),
     ]
+    order = Sequences.of(samples, VEHICLE, ["line_no"])
     return (
-        Sequences.of(samples, VEHICLE, ["line_no"])
-        .previous(samples, "speed")
+        order.following(order.previous(samples, "speed"), "speed")
         .groupBy(VEHICLE)
         .agg(
             F.count("*").alias("n_samples"),

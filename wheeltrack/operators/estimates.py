@@ -1,4 +1,4 @@
-"""Distinct counts and quantiles from mergeable sketches, whose size does not grow with a group."""
+"""Distinct counts and quantiles from mergeable sketches, whose size is bounded."""
 
 from collections.abc import Mapping
 
@@ -10,8 +10,9 @@ from wheeltrack.functions.numbers import is_finite
 from wheeltrack.operators.samples import has_lane, on_lanes
 from wheeltrack.operators.trajectory import MOTION_ORDER, speed_error, step_distances
 
-# 2**14 HyperLogLog registers give a standard error of 0.8%.
-SKETCH_BITS = 14
+# A theta sketch keeps the 2**13 least hashes: exact up to that many ids, and with a standard
+# error of 1.1% beyond. Unlike a HyperLogLog sketch's, its estimate does not depend on row order.
+SKETCH_BITS = 13
 
 SPEED_QUANTILES = {"p15": 0.15, "p50": 0.5, "p85": 0.85}
 SPEED_RANK_ERROR = 0.002
@@ -25,7 +26,7 @@ def lane_vehicles(samples: DataFrame) -> DataFrame:
     The overall figure merges the hourly sketches instead of reading the samples again.
     """
     # Hashing first makes the sketch count an empty id, which it would otherwise skip.
-    sketch = F.hll_sketch_agg(F.xxhash64("id"), SKETCH_BITS)
+    sketch = F.theta_sketch_agg(F.xxhash64("id"), SKETCH_BITS)
     hourly = (
         on_lanes(samples)
         .groupBy("lane", hour_of().alias("hour_no"))
@@ -33,7 +34,7 @@ def lane_vehicles(samples: DataFrame) -> DataFrame:
     )
     return hourly.groupingSets([["lane", "hour_no"], ["lane"]], "lane", "hour_no").agg(
         F.sum("n_samples").alias("n_samples"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_vehicles"),
+        F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS)).alias("n_vehicles"),
     )
 
 

@@ -197,7 +197,10 @@ class Sequences:
 
     @property
     def _group(self) -> list[str]:
-        return [SLICE, *self.keys] if self.chunks else [*self.keys, *([SLICE] if self.cuts else [])]
+        """What a window is partitioned by; the more selective column first, which sorts faster."""
+        if self.chunks:
+            return [SLICE, *self.keys]
+        return [*self.keys, SLICE] if self.cuts else [*self.keys]
 
     def _sliced(self, df: DataFrame) -> DataFrame:
         if SLICE in df.columns or not self.is_sliced:
@@ -227,16 +230,23 @@ class Sequences:
         across = Window.partitionBy(*self.keys).orderBy(*map(direction, slice_order))
         split = df.where(self.cuts.is_heavy(self.keys)) if self.cuts else df
         summaries = split.groupBy(*self.keys, *slice_order).agg(summary.alias(_SUMMARY))
-        carried = self._sliced(summaries).select(
-            *[F.col(column).alias(f"{_CARRIED}{column}") for column in self._group],
-            scan(F.col(_SUMMARY), across).alias(_CARRIED),
-        )
-        pairs = [(F.col(column), F.col(f"{_CARRIED}{column}")) for column in self._group]
+        carried = self._sliced(summaries).select(*self._group, scan(F.col(_SUMMARY), across))
+        joined = self._with_carried(scanned, carried)
+        return joined.withColumn(name, merge(F.col(name), F.col(_CARRIED))).drop(_CARRIED)
+
+    def _with_carried(self, df: DataFrame, carried: DataFrame) -> DataFrame:
+        """Give each row the value that `carried` holds for its slice."""
+        theirs = [f"{_CARRIED}_{column}" for column in self._group]
+        carried = carried.toDF(*theirs, _CARRIED)
+        pairs = [(F.col(ours), F.col(other)) for ours, other in zip(self._group, theirs)]
         if self.cuts:
-            joined = scanned.join(F.broadcast(carried), [a.eqNullSafe(b) for a, b in pairs], "left")
-        else:
-            joined = scanned.join(carried, [a == b for a, b in pairs], "left")
-        return joined.withColumn(name, merge(F.col(name), F.col(_CARRIED))).drop(*carried.columns)
+            joined = df.join(F.broadcast(carried), [a.eqNullSafe(b) for a, b in pairs], "left")
+            return joined.drop(*theirs)
+        # Rows and summaries come from two scans. Should their chunks ever differ, fail loudly.
+        missing = F.raise_error("the input changed while it was being read; run the job again")
+        checked = F.when(F.isnull(theirs[0]), missing).otherwise(F.col(_CARRIED))
+        joined = df.join(carried, [a == b for a, b in pairs], "left")
+        return joined.withColumn(_CARRIED, checked).drop(*theirs)
 
 
 def with_previous(

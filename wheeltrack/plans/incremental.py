@@ -62,8 +62,12 @@ class GapFindings:
         schema = "id string, prev_tick bigint, tick bigint, n_findings bigint"
         self.table = KeyedTable(spark, path, schema, GAP)
 
+    def exists(self) -> bool:
+        return bool(self.table.changes.versions())
+
     def create(self, samples: DataFrame) -> None:
-        if self.table.changes.versions():
+        """Audit all samples and store the findings."""
+        if self.exists():
             raise FileExistsError(f"{self.table.changes.path} already holds findings")
         self.table.upsert(_counted_gaps(samples), version=0)
 

@@ -57,9 +57,12 @@ class SampleStore:
             spark, f"{path}/quarantine", f"{TABLE_SCHEMAS['vehicle_resends']}, problem string"
         )
 
+    def exists(self) -> bool:
+        return bool(self.hours.versions())
+
     def create(self, samples: DataFrame) -> None:
         """Store all samples as they are."""
-        if self.hours.versions():
+        if self.exists():
             raise FileExistsError(f"{self.hours.path} already holds a store")
         self._write(samples.withColumn("resend_id", F.lit(None).cast("long")), version=0)
 

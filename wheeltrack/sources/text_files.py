@@ -1,36 +1,48 @@
 """Text files read in parallel without losing the order of their lines.
 
-A *trace* is either one file, named after it, or a folder `trace=NAME` of segment files that
-continue each other in the order of their names (shorter names first, so 9 precedes 10).
+A *trace* is either one file, named by its path below the input folder, or a folder `trace=NAME`
+of segment files that continue each other in the order of their names (shorter names first, so
+9 precedes 10).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wheeltrack import storage
 
+SEGMENT_FOLDER = "trace="
+
 # Together these order the splits of a trace or folder; `position` orders the lines of a split.
-SPLIT_COLUMNS = ("name_length", "file", "split_start")
+SPLIT_COLUMNS = ("path_length", "path", "split_start")
 
 
 def read_lines(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
-    """One row per line, with its `trace`, its `SPLIT_COLUMNS` and its `position`."""
-    in_segments = storage.has_match(spark, f"{path}/trace=*")
-    schema = "value string, trace string" if in_segments else "value string"
-    file = F.col("_metadata.file_name")
-    # Spark gives file names as they stand in a URL.
-    decoded = F.url_decode(F.replace(file, F.lit("+"), F.lit("%2B")))
-    name = F.when(file.contains("%"), decoded).otherwise(file)
+    """The lines of a file, or of all files below a folder or glob pattern.
+
+    Each comes with its `trace`, its `SPLIT_COLUMNS` and its `position`.
+    """
+    root = storage.url_root(spark, path)
+    file = F.col("_metadata.file_path")
+    below_root = F.substr(file, F.instr(file, root) + len(root))
+    name = F.col("name")
+    folder = F.substr(F.substring_index(name, "/", 1), F.lit(len(SEGMENT_FOLDER) + 1))
+    trace = F.when(name.startswith(SEGMENT_FOLDER), _unescaped(folder)).otherwise(name)
     return (
-        spark.read.schema(schema)
-        .text(path, lineSep=separator)
+        spark.read.text(path, lineSep=separator, recursiveFileLookup=True)
         .select(
-            (F.col("trace") if in_segments else name).alias("trace"),
-            F.octet_length(file).alias("name_length"),
-            file.alias("file"),
+            _unescaped(below_root).alias("name"),
+            F.octet_length(file).alias("path_length"),
+            file.alias("path"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("position"),
-            F.col("_metadata.file_path").alias("path"),
             F.col("value").alias("line"),
         )
+        .withColumn("trace", trace)
+        .drop("name")
     )
+
+
+def _unescaped(text: Column) -> Column:
+    """Undo the `%XX` escapes of URLs and partition folders. A plus sign is not a space there."""
+    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(text.contains("%"), decoded), text)

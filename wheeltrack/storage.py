@@ -22,6 +22,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def url_root(spark: SparkSession, path: str) -> str:
+    """The folder that a file, folder or glob pattern lies in, as it stands in the files' URLs."""
+    file_system, location = _locate(spark, qualified(spark, path))
+    while not file_system.isDirectory(location):
+        location = location.getParent()
+    return location.toUri().getRawPath().rstrip("/") + "/"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -48,7 +56,8 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    matches = file_system.globStatus(location) or ()
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
