@@ -48,6 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     node_type = edges.schema["source"].dataType.simpleString()
     schema = f"node {node_type}, component {node_type}"
+    # The loop has left no more edges than one tile holds.
     labels = materialize(edges.groupBy(F.lit(True)).applyInPandas(_label_tile, schema))
     for merged_into in reversed(merges):
         inherited = merged_into.join(labels.withColumnRenamed("node", "into"), "into", "left")

@@ -10,7 +10,7 @@ from wheeltrack.operators.graphs import connected_components, into_tiles, page_r
 from wheeltrack.operators.lookups import look_up, present_in
 from wheeltrack.operators.nearest import nearest_candidates
 from wheeltrack.operators.occupancy import STUCK_SAMPLES, stuck_vehicles
-from wheeltrack.operators.routes import lane_moves, lane_transitions, move_counts
+from wheeltrack.operators.routes import lane_moves, lane_transitions, lane_usage
 from wheeltrack.operators.samples import on_lanes
 from wheeltrack.storage import materialize
 
@@ -27,9 +27,10 @@ _AS_EDGE = {"from_lane": "source", "to_lane": "target"}
 
 
 def _lane_places(samples: DataFrame) -> DataFrame:
-    """Roughly where each lane lies. The median ignores displaced samples."""
-    medians = [F.percentile_approx(axis, 0.5, 10).alias(axis) for axis in "xy"]
-    centres = samples.where(on_globe()).groupBy(F.col("lane").alias("source")).agg(*medians)
+    """Roughly where each lane lies: the median of one sample per vehicle, which ignores strays."""
+    sightings = samples.where(on_globe()).dropDuplicates(["lane", "id"])
+    medians = [F.percentile_approx(axis, 0.5, 100).alias(axis) for axis in "xy"]
+    centres = sightings.groupBy(F.col("lane").alias("source")).agg(*medians)
     return centres.select("source", z_order().alias("place"))
 
 
@@ -51,25 +52,20 @@ def lane_components(samples: DataFrame) -> DataFrame:
 
 def lane_travel_times(samples: DataFrame, min_vehicles: int = MIN_MOVE_VEHICLES) -> DataFrame:
     """Least seconds from the busiest lane to each other; a lane costs its mean time per vehicle."""
-    lanes = materialize(
-        on_lanes(samples)
-        .groupBy(F.col("lane").alias("source"), "id")
-        .agg(F.count("*").alias("n_samples"), F.count_distinct("tick").alias("seconds"))
-        .groupBy("source")
-        .agg(F.sum("n_samples").alias("n_samples"), F.avg("seconds").alias("cost"))
+    usage = materialize(lane_usage(samples))
+    lanes = usage.groupBy(F.col("lane").alias("source")).agg(
+        F.sum("n_samples").alias("n_samples"),
+        (F.sum("seconds") / F.count_distinct("id")).alias("cost"),
     )
     busiest = lanes.orderBy(F.desc("n_samples"), "source").limit(1)
     edges = (
-        move_counts(samples)
-        .where(F.col("n_vehicles") >= min_vehicles)
-        .withColumnsRenamed(_AS_EDGE)
-        .join(lanes, "source")
-        .select("source", "target", "cost")
-    )
-    origins = busiest.select(F.col("source").alias("node"))
-    return shortest_paths(into_tiles(edges, _lane_places(samples)), origins).toDF(
-        "lane", "travel_s"
+        usage.groupBy(F.col("from_lane").alias("source"), F.col("lane").alias("target"))
+        .count()
+        .where(F.col("count") >= min_vehicles)
     )
+    costed = look_up(edges, lanes, ["source"]).select("source", "target", "cost")
+    tiles = into_tiles(costed, _lane_places(samples))
+    return shortest_paths(tiles, busiest.selectExpr("source AS node")).toDF("lane", "travel_s")
 
 
 def lane_flow_rank(samples: DataFrame) -> DataFrame:

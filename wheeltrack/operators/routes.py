@@ -62,25 +62,38 @@ def lane_visits(samples: DataFrame, break_s: int = TRIP_BREAK_S) -> DataFrame:
     return visits.groupBy("id", "visit_no", "lane").agg(*_extent())
 
 
+def _is_move() -> Column:
+    return F.expr("tick = previous.tick + 1 AND lane != previous.lane")
+
+
 def lane_moves(samples: DataFrame) -> DataFrame:
     """Changes of lane from one second to the next: `id, tick, from_lane, to_lane`."""
     steps, _ = _lane_steps(samples)
-    return steps.where("tick = previous.tick + 1 AND lane != previous.lane").select(
+    return steps.where(_is_move()).select(
         "id", "tick", F.col("previous.lane").alias("from_lane"), F.col("lane").alias("to_lane")
     )
 
 
-def move_counts(samples: DataFrame) -> DataFrame:
-    """The road graph as it is driven: `from_lane, to_lane, n_moves, n_vehicles`."""
-    per_vehicle = lane_moves(samples).groupBy("id", "from_lane", "to_lane").count()
-    return per_vehicle.groupBy("from_lane", "to_lane").agg(
-        F.sum("count").alias("n_moves"), F.count("*").alias("n_vehicles")
+def lane_usage(samples: DataFrame) -> DataFrame:
+    """`n_samples` and distinct `seconds` per id, lane and `from_lane`, which marks a move."""
+    steps, _ = _lane_steps(samples)
+    from_lane = F.when(_is_move(), F.col("previous.lane"))
+    seconds = steps.groupBy("id", "tick", "lane").agg(
+        F.sum("copies").alias("n_samples"), F.max(from_lane).alias("from_lane")
+    )
+    return seconds.groupBy("id", "lane", "from_lane").agg(
+        F.sum("n_samples").alias("n_samples"), F.count("*").alias("seconds")
     )
 
 
 def lane_transitions(samples: DataFrame) -> DataFrame:
-    """`move_counts`, and each move's `share` of all moves out of its lane."""
-    moves = materialize(move_counts(samples))
+    """The road graph as it is driven, with each move's `share` of all moves out of its lane."""
+    per_vehicle = lane_moves(samples).groupBy("id", "from_lane", "to_lane").count()
+    moves = materialize(
+        per_vehicle.groupBy("from_lane", "to_lane").agg(
+            F.sum("count").alias("n_moves"), F.count("*").alias("n_vehicles")
+        )
+    )
     departures = moves.groupBy("from_lane").agg(F.sum("n_moves").alias("n_departures"))
     share = F.col("n_moves") / F.col("n_departures")
     return look_up(moves, departures, ["from_lane"]).select(*moves.columns, share.alias("share"))
