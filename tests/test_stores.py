@@ -12,6 +12,7 @@ from wheeltrack.plans.derive import write_despiked_trace
 from wheeltrack.plans.incremental import GAP, GapFindings, LaneCountLedger
 from wheeltrack.plans.store import SampleStore, build_trace_store
 from wheeltrack.queries import inputs, stores
+from wheeltrack.schemas import TABLE_SCHEMAS
 from wheeltrack.sources import versioned
 from wheeltrack.sources.tables import read_table
 from wheeltrack.sources.versioned import AppendTable, KeyedTable
@@ -72,8 +73,9 @@ def test_resends_in_any_order_twice_and_after_a_stop(spark, odd_dir, tmp_path, m
 def test_unusable_resends_are_quarantined(spark, tmp_path):
     store = SampleStore(spark, str(tmp_path))
     store.create(frame(spark, [sample(None, 0)]))
-    resends = frame(spark, [sample(None, 0), sample("a", None)])
-    store.merge(resends.selectExpr("1L AS resend_id", "*"))
+    resends = [sample(None, 0, resend_id=1), sample("a", None, resend_id=2)]
+    for _ in range(2):
+        store.merge(frame(spark, resends, TABLE_SCHEMAS["vehicle_resends"]))
     assert_same_rows(store.quarantine.read().select("problem"), [("no id",), ("bad time",)])
     assert rows_of(store.read().select("id", "resend_id")) == [(None, None)]
 

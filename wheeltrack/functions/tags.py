@@ -25,6 +25,23 @@ def tag_pattern(kind: str, value: str) -> str:
     return f"<{kind} {attributes}/>"
 
 
+def greedy_tag_pattern(kind: str) -> str:
+    """A whole line that contains `tag_pattern(kind, ".+")`, with the same groups.
+
+    That pattern tries every combination of attributes before it fails, which never ends on a
+    line with many tags. Here each value is settled once: as the longest after which the rest of
+    the tag can still follow.
+    """
+    names = TAG_ATTRIBUTES[kind]
+    endings = [*(f'" {name}="' for name in names[1:]), '"/>']
+    pattern = rf'(?s)\A(?>.*?<{kind} {names[0]}=")'
+    for at, name in enumerate(names):
+        value = ".+" if name in UNRECORDED_ATTRIBUTES else "(.+)"
+        rest = "".join(f"(?>.+?{ending})" for ending in endings[at + 1 :])
+        pattern += f"(?>{value}{endings[at]}(?={rest}))"
+    return rf"{pattern}.*\z"
+
+
 def is_lone_tag(line: Column, kind: str, value: str = '[^"]++', padding: str = " ") -> Column:
     """Whether the line is exactly one sample tag, apart from `padding` characters around it."""
     return matches(line, f"[{padding}]*+{tag_pattern(kind, value)}[{padding}]*+")
@@ -39,15 +56,14 @@ def tag_values(line: Column, kind: str) -> Column:
     """The recorded attributes of a sample tag on the line, joined by commas; else null.
 
     Values are matched greedily, so an unexpected attribute ends up inside the value before it.
-    Nearly every line is one regular tag, for which a pattern that never backtracks gives the
-    same values several times faster.
+    Nearly every line is one regular tag, for which a simpler pattern gives the same values
+    several times faster.
     """
     joined = "$1,$2,$3,$4,$5,$6,$7"
     regular = r"\A *+" + tag_pattern(kind, '[^"]++') + r" *+\z"
-    greedy = tag_pattern(kind, ".+")
+    greedy = greedy_tag_pattern(kind)
     return F.when(is_lone_tag(line, kind), F.regexp_replace(line, regular, joined)).when(
-        line.contains(f"<{kind} ") & line.rlike(f"(?s){greedy}"),
-        F.regexp_replace(line, rf"(?s)\A.*?{greedy}.*\z", joined),
+        line.contains(f"<{kind} ") & line.rlike(greedy), F.regexp_replace(line, greedy, joined)
     )
 
 
@@ -55,5 +71,5 @@ def timestep_text(line: Column) -> Column:
     """The time of a line that opens a timestep and holds no sample tag; else null."""
     opens = line.contains("<timestep ") & line.rlike(TIMESTEP_TAG)
     for kind in TAG_ATTRIBUTES:
-        opens &= ~line.rlike(f"(?s){tag_pattern(kind, '.+')}")
+        opens &= ~line.rlike(greedy_tag_pattern(kind))
     return F.when(opens, F.regexp_extract(line, TIMESTEP_TAG, 1))

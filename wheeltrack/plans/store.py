@@ -80,7 +80,8 @@ class SampleStore:
             .select(*SAMPLE_KEY, "winner.*")
         )
         untouched = stored.where(~was_resent).join(winners, SAMPLE_KEY, "left_anti")
-        self.quarantine.write(untracked(resends), version)
+        set_aside = self.quarantine.read(before=version)
+        self.quarantine.write(untracked(resends).join(set_aside, "resend_id", "left_anti"), version)
         self._write(untouched.unionByName(winners), version)
 
     def read(self) -> DataFrame:

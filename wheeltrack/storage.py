@@ -72,8 +72,9 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 def concatenate(spark: SparkSession, sources: Iterable[str], target: str) -> None:
-    """Copy files, one after the other, into a new file."""
-    file_system, location = _locate(spark, target)
+    """Copy files, one after the other, into a new file that appears only once it is whole."""
+    unfinished = f"{target}.unfinished"
+    file_system, location = _locate(spark, unfinished)
     output = file_system.create(location, False)
     try:
         for source in sources:
@@ -84,6 +85,7 @@ def concatenate(spark: SparkSession, sources: Iterable[str], target: str) -> Non
                 stream.close()
     finally:
         output.close()
+    rename(spark, unfinished, target)
 
 
 def save_mode(spark: SparkSession, output: str, replace: bool, source: str | None = None) -> str:
