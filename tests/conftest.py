@@ -10,6 +10,16 @@ from wheeltrack import build_session
 from wheeltrack.operators.graphs import TILE_EDGES_SETTING
 from wheeltrack.operators.sequences import MIN_SLICE_ROWS_SETTING
 
+# Makes small data take the paths of large data: sliced keys, tiled graphs, split files and
+# joins by shuffle.
+AS_IF_HUGE = {
+    MIN_SLICE_ROWS_SETTING: 8,
+    TILE_EDGES_SETTING: 40,
+    "spark.sql.files.maxPartitionBytes": 16_384,
+    "spark.sql.files.openCostInBytes": 1,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 # Each example is a Spark job, so there are few, and the same ones on every run.
 hypothesis.settings.register_profile(
     "spark",
@@ -48,12 +58,16 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def as_if_huge(configure: Callable[[str, object], None]) -> None:
-    """Makes small data take the paths of large data: sliced keys, tiled graphs, split files."""
-    configure(MIN_SLICE_ROWS_SETTING, 8)
-    configure(TILE_EDGES_SETTING, 40)
-    configure("spark.sql.files.maxPartitionBytes", 16_384)
-    configure("spark.sql.files.openCostInBytes", 1)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    for key, value in AS_IF_HUGE.items():
+        configure(key, value)
+
+
+@pytest.fixture(scope="session")
+def spark_as_if_huge(spark: SparkSession) -> SparkSession:
+    session = spark.newSession()
+    for key, value in AS_IF_HUGE.items():
+        session.conf.set(key, value)
+    return session
 
 
 @pytest.fixture(scope="session")

@@ -75,10 +75,10 @@ def test_jump_error_quantiles(spark, data_dir):
 
 def test_live_windows_drop_only_overdue_samples(spark, data_dir):
     bounds = database(data_dir).sql(f"""
-        WITH timed AS (
-            SELECT lane, time_s, max(time_s) OVER (ORDER BY batch_no
-                RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - time_s >= 600 AS is_overdue
-            FROM vehicle_samples WHERE lane != '' AND {sql.VALID_TIME})
+        WITH valid AS (FROM vehicle_samples WHERE lane != '' AND {sql.VALID_TIME}), timed AS (
+            SELECT *, (SELECT max(time_s) FROM valid e WHERE e.batch_no < v.batch_no)
+                - time_s >= 600 AS is_overdue
+            FROM valid v)
         SELECT lane, floor(time_s / 60)::BIGINT * 60, count(*) FILTER (is_overdue IS NOT TRUE),
             count(*) FROM timed GROUP BY ALL""")
     found = {row[:2]: row[2] for row in rows_of(live.stream_lane_windows(spark, data_dir))}

@@ -1,5 +1,7 @@
 """Every query that SQL can state is compared with that statement, run in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql, query_sql
@@ -8,14 +10,28 @@ from wheeltrack.queries import catalog, reports
 STATEMENTS = query_sql()
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_a_recording(spark, small_dir, name):
-    assert_matches_sql(catalog()[name](spark, small_dir), STATEMENTS[name], small_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, spark_as_if_huge, small_dir, odd_dir):
+    """The outcomes of the selected comparisons, run side by side because each uses few cores."""
+    inputs = {"recording": (spark, small_dir), "odd_and_skewed": (spark_as_if_huge, odd_dir)}
+
+    def compare(name, rows):
+        session, data_dir = inputs[rows]
+        assert_matches_sql(catalog()[name](session, data_dir), STATEMENTS[name], data_dir)
+
+    selected = [
+        (test.callspec.params["name"], test.callspec.params["rows"])
+        for test in request.session.items
+        if "comparisons" in test.fixturenames
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(compare, *case) for case in selected}
 
 
+@pytest.mark.parametrize("rows", ["recording", "odd_and_skewed"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_and_skewed_rows(spark, odd_dir, as_if_huge, name):
-    assert_matches_sql(catalog()[name](spark, odd_dir), STATEMENTS[name], odd_dir)
+def test_query_matches_its_sql(comparisons, name, rows):
+    comparisons[name, rows].result()
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])

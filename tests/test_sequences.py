@@ -100,7 +100,7 @@ def test_a_key_with_a_third_of_the_rows_is_spread(spark, at):
 
 def test_copies_of_one_row_are_made_by_several_tasks(spark):
     counts = frame(spark, [("many", 200_001), ("one", 1), ("none", 0)], "name string, n bigint")
-    copies = repeat_rows(counts, F.col("n")).withColumn("task", F.spark_partition_id())
+    copies = repeat_rows(counts, F.col("n"), ["name"]).withColumn("task", F.spark_partition_id())
     found = copies.groupBy("name").agg(F.count("*"), F.count_distinct("task") > 1)
     assert_same_rows(found, [("many", 200_001, True), ("one", 1, False)])
 

@@ -10,7 +10,7 @@ from wheeltrack.functions.geo import haversine_m
 from wheeltrack.functions.numbers import nan_to_null, single_precision
 from wheeltrack.operators.occupancy import POSITION, STUCK_SAMPLES, stuck_vehicles, tally
 from wheeltrack.operators.samples import located, tracked
-from wheeltrack.operators.sequences import Sequences, repeat_rows
+from wheeltrack.operators.sequences import Sequences
 from wheeltrack.operators.trajectory import (
     JUMP_TOLERANCE,
     MOTION_ORDER,
@@ -169,12 +169,11 @@ def jump_causes(samples: DataFrame) -> DataFrame:
     """
     rows = tracked(samples).select("id", "tick", *MOTION_ORDER)
     order = Sequences.of(rows, ["id"], MOTION_ORDER)
-    weighted = order.weighted(rows)
     # A row may stand for several equal samples. All but the first of those follow themselves.
     has_repeats = F.col("copies") > 1
     repeat_distance = haversine_m("x", "y", "x", "y")
     steps = (
-        order.previous(weighted, "tick", "x", "y")
+        order.previous(order.weighted(rows), "tick", "x", "y")
         .withColumn("prev_tick", F.col("previous.tick"))
         .withColumn("distance_m", haversine_m("x", "y", "previous.x", "previous.y"))
         .withColumn("first_jumps", _disagrees(F.col("distance_m")))
@@ -184,21 +183,19 @@ def jump_causes(samples: DataFrame) -> DataFrame:
         )
     )
     next_jumps = F.when(has_repeats, F.col("last_jumps")).otherwise(F.col("following.first_jumps"))
+    is_repeat = F.col("is_repeat")
     cause = (
-        F.when(is_gap(), "timing")
+        F.when(is_repeat | is_gap(), "timing")
         .when(F.col("speed") > F.col("distance_m"), "speed")
         .when(F.col("previous.last_jumps") | next_jumps, "outlier")
         .otherwise("teleport")
     )
-    jumps = (
-        order.following(order.previous(steps, "last_jumps"), "first_jumps")
-        .where("first_jumps")
-        .select("id", "tick", "distance_m", "speed", cause.alias("cause"))
+    distance_m = F.when(is_repeat, repeat_distance).otherwise(F.col("distance_m"))
+    return (
+        order.unweighted(order.following(order.previous(steps, "last_jumps"), "first_jumps"))
+        .where("if(is_repeat, last_jumps, first_jumps)")
+        .select("id", "tick", distance_m.alias("distance_m"), "speed", cause.alias("cause"))
     )
-    if not order.has_heavy_ties:
-        return jumps
-    repeats = repeat_rows(weighted.where(_disagrees(repeat_distance)), F.col("copies") - 1)
-    return jumps.union(repeats.select("id", "tick", repeat_distance, "speed", F.lit("timing")))
 
 
 def jump_precision_drift(samples: DataFrame) -> DataFrame:

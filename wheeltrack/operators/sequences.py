@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from wheeltrack.session import shuffle_partitions
+from wheeltrack.storage import materialize
 
 MIN_SLICE_ROWS_SETTING = "spark.wheeltrack.minSliceRows"
 MIN_SLICE_ROWS = 20_000
@@ -151,9 +152,9 @@ class Sequences:
         """Undo `weighted`. The rows that this brings back are marked with `is_repeat`."""
         rows = df.withColumn("is_repeat", F.lit(False))
         if self.has_heavy_ties:
-            repeats = repeat_rows(df, F.col("copies") - 1)
+            repeats = repeat_rows(df, F.col("copies") - 1, [*self.keys, *self.order])
             rows = rows.union(repeats.withColumn("is_repeat", F.lit(True)))
-        return rows.drop("copies")
+        return rows
 
     def previous(self, df: DataFrame, *columns: str) -> DataFrame:
         """Add the struct `previous`: these columns of the row before, or null on a first row."""
@@ -240,8 +241,9 @@ class Sequences:
         carried = carried.toDF(*theirs, _CARRIED)
         pairs = [(F.col(ours), F.col(other)) for ours, other in zip(self._group, theirs)]
         if self.cuts:
-            joined = df.join(F.broadcast(carried), [a.eqNullSafe(b) for a, b in pairs], "left")
-            return joined.drop(*theirs)
+            # Computed now, or each call in a chain would repeat the summaries of those before it.
+            carried = F.broadcast(materialize(carried))
+            return df.join(carried, [a.eqNullSafe(b) for a, b in pairs], "left").drop(*theirs)
         # Rows and summaries come from two scans. Should their chunks ever differ, fail loudly.
         missing = F.raise_error("the input changed while it was being read; run the job again")
         checked = F.when(F.isnull(theirs[0]), missing).otherwise(F.col(_CARRIED))
@@ -263,13 +265,13 @@ def with_previous(
     return rows.select(*df.columns, previous.alias("previous"))
 
 
-def repeat_rows(df: DataFrame, times: Column) -> DataFrame:
-    """Each row `times` times. The copies of one row are produced by many tasks."""
+def repeat_rows(df: DataFrame, times: Column, keys: Sequence[str]) -> DataFrame:
+    """Each row, identified by `keys`, `times` times. Many tasks share the copies of one row."""
     chunks = df.where(times > 0).withColumn(
         "_done", F.explode(F.sequence(F.lit(0), times - 1, F.lit(COPIES_PER_CHUNK)))
     )
     in_chunk = F.least(times - F.col("_done"), F.lit(COPIES_PER_CHUNK))
-    spread = chunks.repartition(shuffle_partitions(df.sparkSession), *chunks.columns)
+    spread = chunks.repartition(shuffle_partitions(df.sparkSession), *keys, "_done")
     return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), in_chunk))).select(df.columns)
 
 

@@ -78,10 +78,10 @@ def stream_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_JUMP_ALERTS_SQL = f"""
-WITH on_time AS (
-    SELECT * FROM {sql.TRACKED}
-    QUALIFY (time_s <= max(time_s) OVER (PARTITION BY id ORDER BY batch_no
-        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) IS NOT TRUE
+WITH samples AS {sql.TRACKED}, on_time AS (
+    SELECT * FROM samples s
+    WHERE (time_s <= (SELECT max(time_s) FROM samples e
+        WHERE e.id = s.id AND e.batch_no < s.batch_no)) IS NOT TRUE
 )
 SELECT id, tick, batch_no, distance_m, speed FROM {sql.steps("on_time")} WHERE is_jump
 """

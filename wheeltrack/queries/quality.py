@@ -90,10 +90,11 @@ def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DELIVERY_LATENESS_SQL = f"""
-WITH timed AS (
-    SELECT batch_no, time_s, max(time_s) OVER (ORDER BY batch_no
-        RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS front_s
-    FROM vehicle_samples WHERE {sql.VALID_TIME}
+WITH valid AS (
+    SELECT batch_no, time_s FROM vehicle_samples WHERE {sql.VALID_TIME}
+), timed AS (
+    SELECT *, (SELECT max(time_s) FROM valid e WHERE e.batch_no < v.batch_no) AS front_s
+    FROM valid v
 )
 SELECT batch_no, front_s, count(*) AS n_rows, count(*) FILTER (time_s < front_s) AS n_late,
     count(*) FILTER (front_s - time_s > 600) AS n_over_600,
