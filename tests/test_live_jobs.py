@@ -117,4 +117,16 @@ def test_each_csv_file_is_counted_once(spark, tmp_path):
         assert main(["watch", "lane-counts", feed.job.source, feed.job.output, "--once"]) == 0
     assert_same_rows(feed.job.result(), [("a", 2), ("", 1)])
     assert rows_of(feed.job.quarantine.read().select("line")) == [("1,6.1",)]
-    assert not STREAM_SETTINGS.keys() & spark.conf.getAll.keys()
+
+
+def test_a_job_runs_in_the_callers_session_but_keeps_its_settings_to_itself(spark, tmp_path):
+    feed = Feed(spark, tmp_path, LivePositions)
+    feed.land([sample("a", 0)])
+    query = feed.job.start()
+    try:
+        assert not STREAM_SETTINGS.keys() & spark.conf.getAll.keys()
+        assert [active.id for active in spark.streams.active] == [query.id]
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert "RocksDB" in (tmp_path / "out/checkpoint/offsets/0").read_text()

@@ -1,5 +1,6 @@
 """What all live jobs share: a watched folder, a checkpoint and repeatable writes."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """Watches `source` and keeps tables below `output` current.
@@ -53,7 +56,7 @@ class StreamJob(ABC):
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume. The arguments are those of `DataStreamWriter.trigger`."""
-        reader = _stream_session(self.spark).readStream.option("recursiveFileLookup", "true")
+        reader = self.spark.readStream.option("recursiveFileLookup", "true")
         feed = reader.load(self.source, self.input_format, self.input_schema)
         writer = (
             self.transform(feed)
@@ -61,7 +64,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .foreachBatch(self.write)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _stream_defaults(self.spark):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Process everything that has landed, then stop."""
@@ -78,13 +82,19 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def _stream_session(spark: SparkSession) -> SparkSession:
-    """A sibling session, so that the stream's defaults leave the caller's settings alone."""
-    session = spark.newSession()
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in unset settings only while a query starts, which is when it takes its own copy."""
+    defaults = dict(STREAM_SETTINGS)
     if is_local(spark):
         # State partitions are never coalesced, and the default of 200 is too many for one machine.
-        session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
-    for key, value in {**STREAM_SETTINGS, **spark.conf.getAll}.items():
-        if key in STREAM_SETTINGS or session.conf.get(key, None) != value:
-            session.conf.set(key, value)
-    return session
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _STARTING:
+        unset = defaults.keys() - spark.conf.getAll.keys()
+        try:
+            for key in unset:
+                spark.conf.set(key, defaults[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
