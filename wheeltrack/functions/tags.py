@@ -1,5 +1,8 @@
 """Patterns that recognise trace tags on a single line, without parsing XML."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,7 +51,7 @@ def is_lone_tag(line: Column, kind: str, value: str = '[^"]++', padding: str = "
 
 
 def lone_tag_attribute(line: Column, kind: str, name: str) -> Column:
-    """The text of one attribute, on a line that passed `is_lone_tag`."""
+    """The text of one attribute, on a line that holds one regular tag and no other quotes."""
     return F.get(F.split(line, '"'), 2 * TAG_ATTRIBUTES[kind].index(name) + 1)
 
 
@@ -56,14 +59,25 @@ def tag_values(line: Column, kind: str) -> Column:
     """The recorded attributes of a sample tag on the line, joined by commas; else null.
 
     Values are matched greedily, so an unexpected attribute ends up inside the value before it.
-    Nearly every line is one regular tag, for which a simpler pattern gives the same values
-    several times faster.
+    Nearly every line has no quotes but those of one regular tag. Splitting it at them gives the
+    same values several times faster.
     """
-    joined = "$1,$2,$3,$4,$5,$6,$7"
-    regular = r"\A *+" + tag_pattern(kind, '[^"]++') + r" *+\z"
+    names = TAG_ATTRIBUTES[kind]
+    parts = F.split(line, '"')
+    *labels, closing = [F.get(parts, 2 * at) for at in range(len(names) + 1)]
+    values = {name: lone_tag_attribute(line, kind, name) for name in names}
+    checks = [
+        F.size(parts) == 2 * len(names) + 1,
+        labels[0].endswith(f"<{kind} {names[0]}="),
+        *[label == f" {name}=" for label, name in zip(labels[1:], names[1:])],
+        *[value != "" for value in values.values()],
+        closing.startswith("/>"),
+    ]
+    recorded = [value for name, value in values.items() if name not in UNRECORDED_ATTRIBUTES]
     greedy = greedy_tag_pattern(kind)
-    return F.when(is_lone_tag(line, kind), F.regexp_replace(line, regular, joined)).when(
-        line.contains(f"<{kind} ") & line.rlike(greedy), F.regexp_replace(line, greedy, joined)
+    return F.when(reduce(and_, checks), F.concat_ws(",", *recorded)).when(
+        line.contains(f"<{kind} ") & line.rlike(greedy),
+        F.regexp_replace(line, greedy, "$1,$2,$3,$4,$5,$6,$7"),
     )
 
 
