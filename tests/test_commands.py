@@ -111,6 +111,23 @@ def test_output_is_replaced_only_on_request_and_other_files_stay(tmp_path, capsy
     assert "lies inside the output" in capsys.readouterr().err
 
 
+def test_a_folder_of_other_files_is_never_overwritten(tmp_path, capsys):
+    source = write_lines(tmp_path / "in/day.xml", trace([0], vehicle_tag("1")))
+    notes = Path(write_lines(tmp_path / "out/records/notes.txt", ["keep me"]))
+    assert run("convert", source, tmp_path / "out") == 1
+    assert notes.exists() and "not output of an earlier run" in capsys.readouterr().err
+    assert run("convert", tmp_path / "in", tmp_path / "in/out") == 1
+    assert "lies inside the input" in capsys.readouterr().err
+
+
+def test_a_rerun_leaves_no_stale_partitions(tmp_path, configure):
+    configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    for name in ("a.xml", "b.xml"):
+        source = write_lines(tmp_path / name, trace([0], vehicle_tag("1")))
+        assert run("convert", source, tmp_path / "out") == 0
+    assert written_lines(tmp_path / "out/records/kind=timestep") == ["0.00"]
+
+
 def test_an_audit_without_findings_writes_an_empty_report(tmp_path):
     assert run("stuck", write_lines(tmp_path / "v.csv", CSV_LINES), tmp_path / "out") == 0
     assert (tmp_path / "out/report/_report.txt").read_text() == ""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import person_tag, vehicle_tag, write_lines, written_lines
 from tests.compare import assert_same_rows, database, rows_of
 from wheeltrack import fcd_to_csv, read_fcd_persons, read_fcd_timesteps, read_fcd_vehicles
+from wheeltrack.operators.occupancy import stuck_vehicles
 from wheeltrack.plans.convert import compare_conversions
 from wheeltrack.plans.load import load_xml
 from wheeltrack.queries import ingest
@@ -68,8 +69,10 @@ def test_a_bad_block_is_never_lost_silently(spark, tmp_path):
     # Made-up damage: a time that is no number, and a file that ends inside a tag.
     damaged = [*TRACE[:6], '<timestep time="soon"/>', '<timestep time="9">', '<vehicle id="1']
     path = write_lines(tmp_path / "cut.xml", damaged)
-    with pytest.raises(PySparkException, match="bad time in trace cut.xml"):
-        read_fcd_vehicles(spark, path).collect()
+    samples = read_fcd_vehicles(spark, path)
+    for use in (samples, samples.where("id = '1' AND time_s < 5"), stuck_vehicles(samples)):
+        with pytest.raises(PySparkException, match="bad time in trace cut.xml"):
+            use.count()
     assert read_fcd_vehicles(spark, path, skip_bad=True).count() == 1
 
     assert load_xml(spark, path, str(tmp_path / "out")).count() == 1

@@ -16,7 +16,7 @@ from wheeltrack.plans.store import SampleStore, build_trace_store
 from wheeltrack.queries import catalog
 from wheeltrack.session import build_session
 from wheeltrack.sources.tables import read_table
-from wheeltrack.storage import save_mode
+from wheeltrack.storage import save, save_mode
 from wheeltrack.streaming.alerts import LiveJumpAlerts, LiveStuckAlerts
 from wheeltrack.streaming.conversion import LiveConversion
 from wheeltrack.streaming.counts import LiveLaneCounts, LiveLaneWindows
@@ -112,7 +112,7 @@ def _count_deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     mode = save_mode(spark, args.output, args.replace, args.input)
-    catalog()[args.name](spark, args.input).write.parquet(f"{args.output}/{args.name}", mode)
+    save(catalog()[args.name](spark, args.input), f"{args.output}/{args.name}", mode)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:

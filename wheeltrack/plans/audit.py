@@ -53,7 +53,7 @@ def _audit_lines(
     parsed = audit.parse(lines).select(*per, *audit.fields, rejected.alias("rejected")).persist()
     try:
         quarantined = parsed.where(F.col("rejected").isNotNull()).select(*per, "rejected.*")
-        quarantined.write.mode(mode).json(f"{output}/quarantine")
+        storage.save(quarantined, f"{output}/quarantine", mode, "json")
         findings = audit.find(parsed.where(F.col("rejected").isNull()), per=per)
         write_report(findings, kind, report_folder(output), single_file, mode, per)
     finally:
@@ -87,7 +87,7 @@ def audit_traces(spark: SparkSession, source: str, output: str) -> list[str]:
 
 def _bind_output(spark: SparkSession, source: str, output: str) -> None:
     """Refuse to resume in a folder whose finished stages came from other input."""
-    storage.save_mode(spark, output, replace=True, source=source)
+    storage.check_input(spark, source, output)
     identity = f"{storage.qualified(spark, source)} {storage.size_in_bytes(spark, source)}"
     marker = INPUT_MARKER + hashlib.sha256(identity.encode()).hexdigest()[:16]
     names = storage.list_names(spark, output)

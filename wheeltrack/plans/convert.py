@@ -24,9 +24,9 @@ def convert_traces(spark: SparkSession, source: str, output: str) -> None:
     One pass writes `records/kind=vehicle`, `kind=person`, `kind=timestep` and `kind=quarantine`,
     each with a folder per trace. The records of an earlier run are replaced.
     """
-    mode = storage.save_mode(spark, output, replace=True, source=source)
-    writer = _line_records(spark, source).write.mode(mode)
-    writer.partitionBy("kind", "trace").text(records_folder(output))
+    storage.check_input(spark, source, output)
+    records = _line_records(spark, source)
+    storage.save(records, records_folder(output), "overwrite", "text", ["kind", "trace"])
 
 
 def _line_records(spark: SparkSession, source: str) -> DataFrame:

@@ -13,7 +13,7 @@ from wheeltrack.schemas import sample_columns
 from wheeltrack.session import run_together
 from wheeltrack.sources.reports import write_report
 from wheeltrack.sources.sample_csv import write_trace_csv
-from wheeltrack.storage import materialize
+from wheeltrack.storage import materialize, save
 
 TRIAL_FRACTION = 0.1
 
@@ -29,7 +29,7 @@ def write_despiked_trace(samples: DataFrame, output: str) -> DataFrame:
 def write_person_findings(persons: DataFrame, output: str) -> DataFrame:
     """Run the stuck, gap and jump audits on persons and write `findings/`."""
     findings = all_findings(persons.withColumnRenamed("edge", "lane"))
-    findings.write.parquet(f"{output}/findings", "overwrite")
+    save(findings, f"{output}/findings", "overwrite")
     return persons.sparkSession.read.schema(findings.schema).parquet(f"{output}/findings")
 
 

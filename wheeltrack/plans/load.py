@@ -17,7 +17,7 @@ def write_with_quarantine(rows: DataFrame, path: str, mode: str) -> DataFrame:
     """
     status = F.when(F.col("problem").isNull(), "accepted").otherwise("quarantine")
     marked = rows.withColumn("status", status)
-    marked.write.mode(mode).partitionBy("status").parquet(path)
+    storage.save(marked, path, mode, partition_by=["status"])
     written = rows.sparkSession.read.schema(marked.schema).parquet(path)
     return written.where(F.col("status") == "accepted").drop("status", "problem")
 

@@ -34,8 +34,8 @@ def build_trace_store(vehicles: DataFrame, persons: DataFrame, output: str) -> D
     table = f"{output}/samples"
     run_together(
         spark,
-        lambda: chosen.write.parquet(table, "overwrite", partitionBy=["kind", "hour_no"]),
-        lambda: untracked(samples).write.parquet(f"{output}/quarantine", "overwrite"),
+        lambda: storage.save(chosen, table, "overwrite", partition_by=["kind", "hour_no"]),
+        lambda: storage.save(untracked(samples), f"{output}/quarantine", "overwrite"),
     )
     return spark.read.schema(chosen.schema).parquet(table).select(chosen.columns)
 

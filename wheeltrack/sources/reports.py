@@ -74,7 +74,7 @@ def write_report(
     """
     if single_file and per:
         raise ValueError("reports per group cannot be written as a single file")
-    format_report(findings, kind, per).write.mode(mode).partitionBy(*per).text(path)
+    storage.save(format_report(findings, kind, per), path, mode, "text", per)
     if single_file:
         _merge_parts(findings.sparkSession, path)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wheeltrack import storage
 from wheeltrack.functions.numbers import parse_number
 from wheeltrack.schemas import is_numeric_field, sample_columns, sample_schema
 from wheeltrack.sources.text_files import read_lines
@@ -26,8 +27,8 @@ _NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
 def write_trace_csv(samples: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the eight fields of vehicle samples, or of person samples if there is no `lane`."""
     kind = "vehicle" if "lane" in samples.columns else "person"
-    writer = samples.select(sample_columns(kind)).write.mode(mode)
-    writer.options(**CSV_OPTIONS, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    options = {**CSV_OPTIONS, "emptyValue": "", "maxRecordsPerFile": ROWS_PER_FILE}
+    storage.save(samples.select(sample_columns(kind)), path, mode, "csv", **options)
 
 
 def read_trace_csv(

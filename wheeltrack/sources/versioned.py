@@ -42,8 +42,8 @@ class AppendTable:
         return max(self.versions(), default=-1) + 1
 
     def write(self, rows: DataFrame, version: int, partition_by: Sequence[str] = ()) -> None:
-        writer = rows.select(StructType.fromDDL(self.schema).names).write
-        writer.partitionBy(*partition_by).save(self.folder(version), self.file_format, "overwrite")
+        rows = rows.select(StructType.fromDDL(self.schema).names)
+        storage.save(rows, self.folder(version), "overwrite", self.file_format, partition_by)
 
     def read(self, before: int | None = None) -> DataFrame:
         return self.read_versions(self.versions(before)).drop("version")

@@ -1,8 +1,9 @@
 """Paths on any Hadoop file system, and working space that all executors share."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -10,6 +11,9 @@ from wheeltrack.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Part files, partition folders, markers and checksums.
+_WRITTEN_BY_SPARK = re.compile(r"part-\d|\w+=|_|\..*\.crc$")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -88,21 +92,48 @@ def concatenate(spark: SparkSession, sources: Iterable[str], target: str) -> Non
     rename(spark, unfinished, target)
 
 
+def check_input(spark: SparkSession, source: str, output: str) -> None:
+    """The input must exist, and a job must neither overwrite it nor read its own output."""
+    if not has_match(spark, source):
+        raise FileNotFoundError(f"{source} does not exist")
+    reads, writes = (f"{qualified(spark, path)}/" for path in (source, output))
+    if reads.startswith(writes):
+        raise ValueError(f"the input {source} lies inside the output folder {output}")
+    if writes.startswith(reads):
+        raise ValueError(f"the output {output} lies inside the input folder {source}")
+
+
 def save_mode(spark: SparkSession, output: str, replace: bool, source: str | None = None) -> str:
     """The mode for the datasets that a job writes below `output`.
 
     An existing folder is refused unless `replace` is set. Even then only the job's own datasets
     are overwritten: the folder itself, and anything else in it, stays.
     """
-    if source and not has_match(spark, source):
-        raise FileNotFoundError(f"{source} does not exist")
-    if source and f"{qualified(spark, source)}/".startswith(f"{qualified(spark, output)}/"):
-        raise ValueError(f"the input {source} lies inside the output folder {output}")
+    if source:
+        check_input(spark, source, output)
     if not replace and exists(spark, output):
         raise FileExistsError(f"{output} already exists; ask for it to be replaced")
     return "overwrite" if replace else "errorifexists"
 
 
+def save(
+    df: DataFrame,
+    path: str,
+    mode: str,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+    **options: object,
+) -> None:
+    """Write a dataset. Only a folder that holds nothing but Spark's output is ever overwritten."""
+    if mode.lower() == "overwrite":
+        for name in list_names(df.sparkSession, path):
+            if not _WRITTEN_BY_SPARK.match(name):
+                raise FileExistsError(f"{path} holds {name}, which is not output of an earlier run")
+    # A session in dynamic mode would keep stale partitions, and not mark the write as complete.
+    writer = df.write.options(partitionOverwriteMode="static", **options)
+    writer.partitionBy(*partition_by).save(path, file_format, mode)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
     context = spark.sparkContext
