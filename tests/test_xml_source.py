@@ -17,7 +17,7 @@ from wheeltrack.plans.convert import compare_conversions
 from wheeltrack.plans.load import load_xml
 from wheeltrack.queries import ingest
 from wheeltrack.schemas import MEASURES, ROAD_COLUMN
-from wheeltrack.sources import line_tables
+from wheeltrack.sources import fcd_xml, line_tables
 
 TRACE = [
     '<?xml version="1.0" encoding="UTF-8"?>',
@@ -94,6 +94,14 @@ def test_one_file_is_read_by_many_tasks(spark, tmp_path, configure):
     assert samples.select(F.spark_partition_id()).distinct().count() > 30
 
 
+def test_a_timestep_with_many_samples(spark, tmp_path):
+    tags = [tag(str(n)) for n in range(3000) for tag in (vehicle_tag, person_tag)]
+    hidden = ["<!--", *tags[:600], "-->", "<container>", *tags[:600], "</container>"]
+    block = ['<timestep time="1">', *tags, *hidden, vehicle_tag("a/>b"), "</timestep>", *tags]
+    steps = read_fcd_timesteps(spark, write_lines(tmp_path / "rush.xml", block))
+    assert rows_of(steps) == [("rush.xml", 1.0, 3001, 3000)]
+
+
 def number(text):
     is_decimal = re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", text or "", re.ASCII)
     return float(text) if is_decimal and math.isfinite(float(text)) else None
@@ -133,10 +141,13 @@ def good_blocks(data_dir):
                 yield trace_id, time_s, children
 
 
-@pytest.fixture(params=["small_dir", "odd_dir"])
+@pytest.fixture(params=[("small_dir", False), ("odd_dir", False), ("odd_dir", True)], ids=str)
 def data_dir(request, as_if_huge, monkeypatch):
+    folder, all_blocks_are_large = request.param
     monkeypatch.setattr(line_tables, "LINES_PER_PAGE", 4)
-    return request.getfixturevalue(request.param)
+    if all_blocks_are_large:
+        monkeypatch.setattr(fcd_xml, "LARGE_BLOCK_BYTES", 0)
+    return request.getfixturevalue(folder)
 
 
 @pytest.mark.parametrize("kind", ROAD_COLUMN)

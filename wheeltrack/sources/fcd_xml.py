@@ -30,6 +30,10 @@ _CAPITALISED_ATTRIBUTE = (
     rf"((?:<[a-z]++|\G)(?:\s++[^\sA-Z=<>]++{_ASSIGNMENT})*+\s++)([^\s=<>]++)({_ASSIGNMENT})"
 )
 
+LARGE_BLOCK_BYTES = 200_000
+_RUN = "wheeltrack-run"
+_SELF_CLOSING_RUN = r"""(?:\s*+<\w(?:[^<>"']++|"[^<>"]*+")*+(?<=/)>){1,256}+"""
+
 
 def _case_sensitive(block: Column) -> Column:
     """Rename elements and attributes with capitals, which `from_xml` would take for ours."""
@@ -41,23 +45,39 @@ def _case_sensitive(block: Column) -> Column:
     return F.when(block.rlike("[A-Z]"), renamed).otherwise(block)
 
 
+def _in_runs(body: Column) -> Column:
+    """Wrap the runs of self-closing tags in a large block into elements of their own.
+
+    `from_xml` copies an array for every element that it adds, so one long array takes quadratic
+    time. The wrappers do not affect whether a block is well-formed, and `_children` undoes them.
+    """
+    wrapped = F.regexp_replace(body, _SELF_CLOSING_RUN, f"<{_RUN}>$0</{_RUN}>")
+    return F.when(F.octet_length(body) > LARGE_BLOCK_BYTES, wrapped).otherwise(body)
+
+
+def _children(parsed: Column, element: str) -> Column:
+    arrays = F.array_prepend(F.coalesce(parsed[_RUN][element], F.array()), parsed[element])
+    return F.flatten(F.array_compact(arrays))
+
+
 def _read_blocks(
     spark: SparkSession, path: str, attributes: Mapping[str, Sequence[str]]
 ) -> DataFrame:
     """One row per block: its `trace`, time, `problem`, text and an array per wanted element."""
     elements = ", ".join(
-        f"{element} array<struct<{', '.join(f'`@{name}`: string' for name in names)}>>"
+        f"{element} array<struct<{', '.join(f'`@{name}` string' for name in names)}>>"
         for element, names in attributes.items()
     )
-    schema = f"`@time` string, {elements}, `#malformed` string"
+    schema = f"`@time` string, {elements}, `{_RUN}` array<struct<{elements}>>, `#malformed` string"
     text = F.col("line")
     is_prolog = text.rlike(r"\A\s*(?:<|\z)") & ~text.rlike("<vehicle|<person|</timestep")
     block = F.concat(F.lit(BLOCK_START), text)
+    prepared = _case_sensitive(F.concat(F.lit(BLOCK_START), _in_runs(text)))
     parsed = F.col("parsed")
     return (
         read_lines(spark, path, separator=BLOCK_START)
         .where(~is_prolog)
-        .withColumn("parsed", once(F.from_xml(_case_sensitive(block), schema, XML_OPTIONS)))
+        .withColumn("parsed", once(F.from_xml(prepared, schema, XML_OPTIONS)))
         .withColumn("time_s", parse_decimal(parsed["@time"]))
         .select(
             "trace",
@@ -67,7 +87,7 @@ def _read_blocks(
             .when(F.col("time_s").isNull(), "bad time")
             .alias("problem"),
             block.alias("block"),
-            *[parsed[element].alias(element) for element in attributes],
+            *[_children(parsed, element).alias(element) for element in attributes],
         )
     )
 
@@ -101,11 +121,10 @@ def scan_samples(spark: SparkSession, path: str, kind: str, raw: bool = False) -
 
 def scan_timesteps(spark: SparkSession, path: str) -> DataFrame:
     """A row per block with its numbers of samples; bad blocks have `problem` and `block` set."""
-    counts = [F.coalesce(F.array_size(kind), F.lit(0)).cast("long") for kind in ROAD_COLUMN]
     return _read_blocks(spark, path, {kind: ["id"] for kind in ROAD_COLUMN}).select(
         "trace",
         "time_s",
-        *[count.alias(f"n_{kind}s") for kind, count in zip(ROAD_COLUMN, counts)],
+        *[F.array_size(kind).cast("long").alias(f"n_{kind}s") for kind in ROAD_COLUMN],
         *_problem_columns(),
     )
 
