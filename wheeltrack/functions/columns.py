@@ -1,6 +1,6 @@
 """Small general helpers for building expressions."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,3 +25,11 @@ def once(value: Column) -> Column:
 def nulls_last(*names: str) -> list[Column]:
     """Struct fields that order by these columns with nulls last; structs put them first."""
     return [field for name in names for field in (F.isnull(name).alias(f"no_{name}"), F.col(name))]
+
+
+def unused_name(df: DataFrame, wanted: str) -> str:
+    """A name for a working column that no column of the DataFrame has, in any letter case."""
+    taken = {name.lower() for name in df.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted

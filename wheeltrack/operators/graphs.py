@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wheeltrack.storage import materialize, materialize_counting
+from wheeltrack.storage import materialize, materialize_counting, release
 
 TILE_EDGES_SETTING = "spark.wheeltrack.edgesPerTile"
 TILE_EDGES = 100_000
@@ -34,25 +34,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """A `component` label for each `node` that has an edge to another; direction is ignored.
 
     Each pass merges every node into the neighbour with the least hash (Bögeholz, Brand and
-    Todor, "In-database connected component analysis", ICDE 2020), until one tile is left.
+    Todor, "In-database connected component analysis", ICDE 2020), until no edge is left. The
+    first pass goes by the nodes' own order, so a star around its least node takes only that one.
     """
     merges = []
-    edges, n_edges = materialize_counting(_undirected(edges))
-    while n_edges > _tile_edges(edges.sparkSession):
+    edges = materialize(_undirected(edges))
+    while not merges or not edges.isEmpty():
         merged_into = materialize(_least_neighbours(edges, salt=len(merges)))
         merges.append(merged_into)
+        contracted = edges
         for end in ("source", "target"):
-            renamed = edges.join(merged_into.withColumnRenamed("node", end), end)
-            edges = renamed.drop(end).withColumnRenamed("into", end)
-        edges, n_edges = materialize_counting(_undirected(edges))
-
-    node_type = edges.schema["source"].dataType.simpleString()
-    schema = f"node {node_type}, component {node_type}"
-    # The loop has left no more edges than one tile holds.
-    labels = materialize(edges.groupBy(F.lit(True)).applyInPandas(_label_tile, schema))
-    for merged_into in reversed(merges):
+            renamed = contracted.join(merged_into.withColumnRenamed("node", end), end)
+            contracted = renamed.drop(end).withColumnRenamed("into", end)
+        superseded, edges = edges, materialize(_undirected(contracted))
+        release(superseded)
+
+    labels = merges[-1].withColumnRenamed("into", "component")
+    for merged_into in reversed(merges[:-1]):
         inherited = merged_into.join(labels.withColumnRenamed("node", "into"), "into", "left")
-        labels = materialize(inherited.selectExpr("node", "coalesce(component, into) AS component"))
+        labels = inherited.selectExpr("node", "coalesce(component, into) AS component")
+    labels = materialize(labels)
+    release(edges, *merges)
     return labels
 
 
@@ -63,7 +65,8 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 def _least_neighbours(edges: DataFrame, salt: int) -> DataFrame:
     def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(end, F.lit(salt)).alias("hash"), F.col(end).alias("node"))
+        rank = F.xxhash64(end, F.lit(salt)) if salt else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
 
     choices = edges.select(
         F.explode(F.array("source", "target")).alias("node"),
@@ -72,20 +75,6 @@ def _least_neighbours(edges: DataFrame, salt: int) -> DataFrame:
     return choices.groupBy("node").agg(F.min("choice")["node"].alias("into"))
 
 
-def _label_tile(edges: pd.DataFrame) -> pd.DataFrame:
-    parent = {}
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for source, target in zip(edges["source"], edges["target"]):
-        parent[root(source)] = root(target)
-    return pd.DataFrame({"node": list(parent), "component": [root(node) for node in parent]})
-
-
 def into_tiles(edges: DataFrame, places: DataFrame) -> DataFrame:
     """Give each edge a `tile`. `places` has a `place` per `source` that sorts neighbours together.
 

@@ -4,6 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -14,6 +15,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Part files, partition folders, markers and checksums.
 _WRITTEN_BY_SPARK = re.compile(r"part-\d|\w+=|_|\..*\.crc$")
 
+# The folder of each table that `materialize` has made in this process.
+_SCRATCH_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -155,18 +159,29 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = (), **options: object) -> DataFrame:
     """Compute a DataFrame once, into a scratch table.
 
     The result has no lineage and survives the loss of executors. Spark also knows its true
     size, and so broadcasts it in a join exactly when it is small.
     """
-    path = f"{scratch_folder(df.sparkSession)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = scratch_folder(df.sparkSession)
+    df.write.options(**options).partitionBy(*partition_by).parquet(f"{folder}/rows")
+    table = df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+    _SCRATCH_TABLES[table] = folder
+    return table
 
 
 def materialize_counting(df: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
     """Like `materialize`, and also return how many rows there are, or satisfy `where`."""
     table = materialize(df)
     return table, (table if where is None else table.where(where)).count()
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of `materialize` that nothing will read again. Others are left alone."""
+    for table in tables:
+        if folder := _SCRATCH_TABLES.pop(table, None):
+            file_system, location = _locate(table.sparkSession, folder)
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
