@@ -15,7 +15,10 @@ from wheeltrack.llm.inputs import (
     read_embeddings,
     read_labels,
 )
+from wheeltrack.llm.katz import score_documents
 from wheeltrack.llm.language import identify_languages, learn_profiles
+from wheeltrack.llm.minhash import Similarity
+from wheeltrack.llm.near_duplicates import group_near_duplicates
 from wheeltrack.llm.packing import SEQUENCE_LENGTH, pack_documents
 from wheeltrack.llm.quality import learn_quality, score_quality
 from wheeltrack.llm.search import finite_vectors, top_k
@@ -27,6 +30,7 @@ from wheeltrack.storage import scratch_folder
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 END_OF_DOCUMENT_ID = 2
+QUALITY_TEST_FOLD = (1, 3)
 
 
 def _predictions(scored: DataFrame, held_out: Column, *more: str) -> DataFrame:
@@ -46,6 +50,17 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of each document under a trigram model of four fifths of them."""
+    return score_documents(read_documents(spark, data_dir), ~in_fold(1, 5))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, where a link is 85% of three-word shingles in common."""
+    similarity = Similarity(shingle_words=3, min_percent=85)
+    return group_near_duplicates(read_documents(spark, data_dir), similarity)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic each document is, by a lexicon learned from four fifths of the labels."""
     docs, held_out = read_documents(spark, data_dir), in_fold(0, 5)
@@ -78,7 +93,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good each document is, by a line model learned from two thirds of the labels."""
-    docs, held_out = read_documents(spark, data_dir), in_fold(1, 3)
+    docs, held_out = read_documents(spark, data_dir), in_fold(*QUALITY_TEST_FOLD)
     model = learn_quality(docs, read_labels(spark, data_dir, "quality").where(~held_out))
     return _predictions(score_quality(docs, model), held_out)
 
