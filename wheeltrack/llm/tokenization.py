@@ -4,8 +4,10 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import cached_property
 from importlib.metadata import version
 from pathlib import Path
 
@@ -59,9 +61,8 @@ _SPECIAL_TOKEN = re.compile(r"<[\w|/]+>")
 # The first bytes of special tokens and of combining accents, which are handled before case is.
 _CASE_SENSITIVE = b"<\xcc\xcd"
 _IS_SMALL_LETTER = np.array([chr(point).islower() for point in range(256)])
-
-_MARKER = b" \x00 "
-_WORDS_PER_CALL = 500
+_SMALL_LETTERS = "".join(map(chr, np.flatnonzero(_IS_SMALL_LETTER)))
+_PLAIN_WORD = re.compile(f"[{_SMALL_LETTERS}]+")
 
 
 @dataclass(frozen=True)
@@ -88,14 +89,17 @@ class TokenizerFile:
         """A function from texts to their ids, without added tokens, truncation or padding."""
         if self.library == "sentencepiece":
             return SentencePieceProcessor(model_proto=self.content, num_threads=1).encode
+        encode = self.steps.encode_batch_fast
+        return lambda texts: [found.ids for found in encode(texts, add_special_tokens=False)]
+
+    @cached_property
+    def steps(self) -> Tokenizer:
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda texts: [
-            found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ]
+        return tokenizer
 
     def is_wordwise(self) -> bool:
         """Whether the ids of any text are those of its words, one word after the other."""
@@ -116,12 +120,17 @@ class Encoder:
     def __init__(self, tokenizer: TokenizerFile) -> None:
         self._encode = tokenizer.load()
         self._is_wordwise = tokenizer.is_wordwise()
+        if self._is_wordwise:
+            # A word of small letters needs no preparation but the spelling of its bytes.
+            spell = tokenizer.steps.pre_tokenizer.pre_tokenize_str
+            self._byte_spelling = {ord(letter): spell(letter)[0][0] for letter in _SMALL_LETTERS}
+            self._merge = tokenizer.steps.model.tokenize
         self._forget()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the texts' offsets among them."""
         if not self._is_wordwise:
-            return self._encode_each(texts.to_pylist())
+            return _end_to_end(self._encode([text])[0] for text in texts.to_pylist())
         if len(self._hashes) > MAX_REMEMBERED_WORDS:
             self._forget()
         data, text_starts, starts, ends = _cut_into_words(texts)
@@ -132,13 +141,10 @@ class Encoder:
 
         new = np.flatnonzero(codes >= n_known)
         new = new[changes(np.maximum.accumulate(codes[new]))]
-        spelled = [data[start:end] for start, end in zip(starts[new].tolist(), ends[new].tolist())]
-        learned = [
-            binary_column(*self._encode_words(spelled[at : at + _WORDS_PER_CALL]))
-            for at in range(0, len(spelled), _WORDS_PER_CALL)
-        ]
+        spans = zip(starts[new].tolist(), ends[new].tolist())
+        learned = _end_to_end(self._word_ids(data[start:end].decode()) for start, end in spans)
         self._hashes = words.dictionary.to_numpy()
-        self._ids = pa.concat_arrays([self._ids, *learned])
+        self._ids = pa.concat_arrays([self._ids, binary_column(*learned)])
 
         ids, word_offsets = binary_values(self._ids.take(codes), ID_TYPE)
         return ids, word_offsets[np.searchsorted(starts, text_starts)]
@@ -146,17 +152,18 @@ class Encoder:
     def _forget(self) -> None:
         self._hashes, self._ids = np.empty(0, np.uint64), pa.array([], pa.binary())
 
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [np.array(self._encode([text])[0], ID_TYPE) for text in texts]
-        return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
-
-    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Like `_encode_each`, but as one text with a marker after each word, which is faster."""
-        ids, _ = self._encode_each([_MARKER.join([*words, b""]).decode()])
-        markers = np.flatnonzero(ids == ids[-1])
-        if len(markers) != len(words) or len(self._encode([_MARKER.decode()])[0]) != 1:
-            return self._encode_each([word.decode() for word in words])
-        return np.delete(ids, markers), np.append(0, markers - np.arange(len(words)))
+    def _word_ids(self, word: str) -> list[int]:
+        if _PLAIN_WORD.fullmatch(word):
+            return [token.id for token in self._merge(word.translate(self._byte_spelling))]
+        return self._encode([word])[0]
+
+
+def _end_to_end(encoded: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, offsets = array("I"), [0]
+    for own in encoded:
+        ids.fromlist(own)
+        offsets.append(len(ids))
+    return np.array(ids, ID_TYPE), np.array(offsets)
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
