@@ -82,7 +82,8 @@ def _group(
     nodes = store(nodes.select("set", "n_rows", "first.*"))
 
     posted = _prefixes(nodes, similarity.min_collisions)
-    needed = texts.join(posted, "key").drop("key").dropDuplicates(["row"])
+    # The posted nodes grow with the corpus, so they are merged and never broadcast.
+    needed = texts.join(posted.hint("merge"), "key").drop("key").dropDuplicates(["row"])
     profiled = _instead_of_text(needed, "shingles binary, coordinates binary, parity binary")
     profiles = store(needed.mapInArrow(similarity.profile, profiled))
     labels = _link(profiles, similarity, tile_side)
