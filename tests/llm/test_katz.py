@@ -94,7 +94,7 @@ def test_good_turing_frees_the_mass_of_the_singletons():
     counts = np.arange(1, 7)
     freed = counts - Discounts.good_turing(n_with_count).kept(counts)
     assert freed @ n_with_count == pytest.approx(1000)
-    assert Discounts.good_turing([0] * 6).kept(counts) == pytest.approx([0.5, 1.5, 2.5, 3.5, 4.5, 6])
+    assert Discounts.good_turing([0] * 6).kept(counts) == pytest.approx([*counts[:5] - 0.5, 6])
 
 
 def test_the_stored_probabilities_after_any_context_add_up_to_one(model):
@@ -131,7 +131,7 @@ def test_a_trained_model_scores_other_documents(spark, model):
 def test_odd_rows_at_other_orders(spark, order):
     rows = skewed_rows() + ODD_ROWS
     found = score_documents(documents(spark, rows), F.col("doc_id") % 3 != 0, order)
-    assert_same_rows(found, expected_scores(rows, lambda doc_id: bool(doc_id and doc_id % 3), order))
+    assert_same_rows(found, expected_scores(rows, lambda doc_id: doc_id and doc_id % 3, order))
 
 
 def test_empty_tables(spark):

@@ -73,7 +73,8 @@ def test_odd_rows_short_texts_and_the_exact_threshold(spark):
 
 def test_the_filter_keeps_one_row_of_each_group(spark):
     text = prose(random.Random(3), 100)
-    rows = [(3, text), (3, text), (4, f"{text} more"), (None, text), (4, "other"), (5, None), (6, "")]
+    rows = [(3, text), (3, text), (4, f"{text} more"), (None, text)]
+    rows += [(4, "other"), (5, None), (6, "")]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert_columns_survive(kept, docs)
