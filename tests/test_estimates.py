@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import frame, sample, written_lines
 from tests.compare import assert_same_rows, database, metres, rows_of
@@ -119,6 +120,15 @@ def test_compression_keeps_every_point_within_reach(spark, data_dir, monkeypatch
     assert len(set(compressed)) == len(compressed) <= 1.15 * needed
 
 
+@pytest.mark.parametrize(("moves_at", "kept"), [(None, [0]), (60_000, [0, 59_999, 60_000])])
+def test_a_long_stay_is_reduced_to_its_ends(spark, moves_at, kept):
+    x = F.when(F.col("id") >= moves_at, 6.2).otherwise(6.1).alias("x")
+    samples = spark.range(160_000).select(x, F.col("id").cast("double").alias("time_s"))
+    found = repair.compress(samples.withColumns({"id": F.lit("parked"), "y": F.lit(49.6)}))
+    ticks = [row.tick for row in found.collect()]
+    assert set(ticks) >= {*kept, 159_999} and len(ticks) <= 2 * len(kept)
+
+
 def test_a_trial_audits_whole_vehicles(spark, data_dir, tmp_path):
     scorecards = database(data_dir).sql(VEHICLE_SCORECARD_SQL)
     everyone = set(scorecards.select("id, n_samples, n_stuck, n_gaps").fetchall())

@@ -6,7 +6,7 @@ from itertools import groupby, pairwise
 from pyspark.sql import functions as F
 
 from tests.builders import frame, sample
-from tests.compare import database
+from tests.compare import assert_same_rows, database, rows_of
 from tests.odd_tables import drive, street_grid
 from wheeltrack.operators import map_matching
 from wheeltrack.operators.map_matching import match_routes
@@ -16,9 +16,13 @@ from wheeltrack.queries.geometry import trajectory_map_matching
 from wheeltrack.schemas import TABLE_SCHEMAS
 
 
-def route_of(spark, rows):
-    lanes = frame(spark, street_grid(), TABLE_SCHEMAS["road_lanes"])
-    return match_routes(frame(spark, rows).drop("lane"), lanes).orderBy("step_no").collect()
+def matches_of(spark, rows, lanes=None, **options):
+    lanes = frame(spark, lanes or street_grid(), TABLE_SCHEMAS["road_lanes"])
+    return match_routes(frame(spark, rows).drop("lane"), lanes, **options)
+
+
+def route_of(spark, rows, lanes=None, **options):
+    return matches_of(spark, rows, lanes, **options).dropna().orderBy("step_no").collect()
 
 
 def eastward(ticks, y=49.6, start_s=0):
@@ -28,7 +32,8 @@ def eastward(ticks, y=49.6, start_s=0):
 
 def assert_connected(spark, data_dir, routes):
     lanes = {row.lane: row for row in inputs.lanes(spark, data_dir).collect()}
-    for _, steps in groupby(routes.orderBy("id", "step_no").collect(), lambda row: row.id):
+    ordered = routes.where("lane IS NOT NULL").orderBy("id", "step_no")
+    for _, steps in groupby(ordered.collect(), lambda row: row.id):
         steps = list(steps)
         assert [step.step_no for step in steps] == list(range(1, len(steps) + 1))
         for one, other in pairwise(steps):
@@ -60,6 +65,41 @@ def test_a_gap_is_closed_by_the_shortest_way(spark):
     ]
 
 
+def test_a_hole_of_kilometres_is_closed_if_it_could_be_driven(spark):
+    ends = [6.1, 6.101, 6.12, 6.145, 6.146]
+    road = [
+        {"lane": f"{n}_0", "edge": str(n), "from_node": n, "to_node": n + 1, "y0": 49.6, "y1": 49.6}
+        | {"x0": x0, "x1": x1}
+        for n, (x0, x1) in enumerate(pairwise(ends))
+    ]
+    route = route_of(spark, eastward(range(8)) + eastward(range(451, 459), start_s=-300), road)
+    assert [(s.leg_no, s.lane, s.is_inferred) for s in route] == [
+        (1, "0_0", False),
+        (1, "1_0", True),
+        (1, "2_0", True),
+        (1, "3_0", False),
+    ]
+
+
+def test_points_beside_the_road_are_counted_and_match_with_a_wider_radius(spark):
+    rows = eastward(range(2, 8), y=49.6 - 12 / 111_195)
+    assert rows_of(matches_of(spark, rows)) == [("v", None, None, None, 2, 7, 6, False)]
+    assert [(s.lane, s.n_points) for s in route_of(spark, rows, radius_m=30)] == [("e0to1_0", 6)]
+
+
+def test_noisy_routes_are_the_same_for_any_piece_size(spark, monkeypatch):
+    rng = random.Random(4)
+    rows = [row for name in "abc" for row in drive(rng, name, 0, 148)]
+    # Made-up noise, strong enough to make lanes ambiguous and to push points off the map.
+    for row in rows:
+        row["x"], row["y"] = rng.gauss(row["x"], 6e-5), rng.gauss(row["y"], 4e-5)
+    whole = rows_of(matches_of(spark, rows))
+    assert sum(row[6] for row in whole) == len(rows) and any(row[3] is None for row in whole)
+    for piece_points in (3, 49):
+        monkeypatch.setattr(map_matching, "PIECE_POINTS", piece_points)
+        assert_same_rows(matches_of(spark, rows), whole)
+
+
 def test_a_teleport_and_a_new_trip_start_new_legs(spark):
     far_away = eastward(range(8), y=49.6021, start_s=8)
     route = route_of(spark, eastward(range(8)) + far_away + eastward(range(8), start_s=900))
@@ -70,7 +110,8 @@ def test_routes_agree_with_the_reported_lanes(spark, small_dir):
     routes = trajectory_map_matching(spark, small_dir)
     assert_connected(spark, small_dir, routes)
     tables = database(small_dir)
-    tables.register("routes", routes.where(~F.col("is_inferred")).toArrow())
+    tables.register("routes", routes.dropna().where(~F.col("is_inferred")).toArrow())
+    assert rows_of(routes.agg(F.sum("n_points"))) == tables.sql(sql.points()).count("*").fetchall()
     [(agreement,)] = tables.sql(f"""
         SELECT avg((s.lane IS NOT DISTINCT FROM r.lane)::INT)
         FROM {sql.LOCATED} s SEMI JOIN road_lanes USING (lane)

@@ -21,7 +21,7 @@ ROUNDING_MARGIN_M = 0.001
 CELL = ["cell_row", "cell_column"]
 
 
-def _column_width(cell_m: float) -> Column:
+def _column_width(cell_m: Column | float) -> Column:
     """Degrees of longitude that span at least `cell_m` everywhere in a row of the grid."""
     height = cell_m / METRES_PER_DEGREE
     row = F.col("cell_row")
@@ -29,13 +29,13 @@ def _column_width(cell_m: float) -> Column:
     return height / F.greatest(F.cos(F.radians(poleward_edge)), F.lit(1e-9))
 
 
-def with_cell(positions: DataFrame, cell_m: float) -> DataFrame:
+def with_cell(positions: DataFrame, cell_m: Column | float) -> DataFrame:
     """Add the `CELL` of each position, on a grid whose cells are about square everywhere."""
     in_rows = positions.withColumn("cell_row", F.floor(F.col("y") / (cell_m / METRES_PER_DEGREE)))
     return in_rows.withColumn("cell_column", F.floor(F.col("x") / _column_width(cell_m)))
 
 
-def lanes_by_cell(lanes: DataFrame, cell_m: float, radius_m: float) -> DataFrame:
+def lanes_by_cell(lanes: DataFrame, cell_m: Column | float, radius_m: Column | float) -> DataFrame:
     """Each lane once for every `CELL` that comes within `radius_m` of it.
 
     The lane is clipped to each row, so its cells grow with its length, not its bounding box.

@@ -2,149 +2,124 @@
 
 A hidden Markov model chooses the lanes (after Newson and Krumm, "Hidden Markov Map Matching
 Through Noise and Sparseness", ACM SIGSPATIAL 2009). Spark finds and scores the lanes near each
-point; a task then picks the cheapest sequence for each bounded piece of a trip; and holes that
-gaps leave in a route are closed by the shortest way through the surrounding streets.
+point. Tasks pick the cheapest sequence through bounded pieces of a trajectory, whose borders are
+settled so that the route is the cheapest as a whole. Holes that gaps leave in a route are closed
+by the shortest way through the surrounding streets.
 """
 
 import heapq
 from collections import defaultdict
-from collections.abc import Iterable
-from itertools import groupby
-from operator import itemgetter
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
+from wheeltrack.functions.clock import TRIP_BREAK_S
 from wheeltrack.functions.columns import once
 from wheeltrack.functions.geo import haversine_m
+from wheeltrack.operators import lattice
 from wheeltrack.operators.lane_geometry import CELL, lanes_by_cell, nearby_lanes, with_cell
-from wheeltrack.operators.repair import MAX_SPEED, PIECE_POINTS
+from wheeltrack.operators.lookups import present_in
+from wheeltrack.operators.repair import MAX_SPEED, PIECE
 from wheeltrack.operators.routes import starts_trip
 from wheeltrack.operators.samples import ordered_points
 from wheeltrack.operators.sequences import Sequences
-from wheeltrack.storage import materialize
+from wheeltrack.storage import materialize, release
 
 SEARCH_RADIUS_M = 10.0
-POSITION_NOISE_M = 1.0
+# Positions are taken to be off by about this share of the search radius.
+NOISE_SHARE = 0.1
 
-# Costs are negative log-likelihoods. The cost per metre driven makes detours unlikely.
+# The cost per metre driven makes detours unlikely.
 METRE_COST = 0.1
 WRONG_WAY_COST = 8.0
-TURN_COST = 0.5
-LANE_CHANGE_COST = 3.0
-OUTLIER_COST = 10.0
-BREAK_COST = 22.0
 
-# A hole is closed only by a way that can be driven in the time, and is not too long to guess.
+# A hole is closed only by a way that can be driven in its time.
 DETOUR_SPEED = 40.0
-MAX_DETOUR_M = 2000.0
 
-CANDIDATE = ("tick", "lane", "edge", "from_node", "to_node", "cost", "entry_cost", "exit_cost")
-VISIT_SCHEMA = pa.schema(
-    {
-        "id": pa.string(),
-        "trip_no": pa.int64(),
-        "lane": pa.string(),
-        "first_tick": pa.int64(),
-        "last_tick": pa.int64(),
-        "n_points": pa.int64(),
-    }
-)
+# How the work is shared out; none of this changes a route.
+PIECE_POINTS = 10_000
+SMALLEST_AREA_M = 500
+GOALS_PER_TASK = 500
 
+_NODE = "step trip_no tick lane edge from_node to_node cost entry_cost exit_cost".split()
 
-def match_routes(samples: DataFrame, lanes: DataFrame) -> DataFrame:
-    """Each vehicle's most likely lanes, in the order of `step_no`.
+
+def match_routes(
+    samples: DataFrame, lanes: DataFrame, radius_m: float = SEARCH_RADIUS_M
+) -> DataFrame:
+    """Each vehicle's most likely lanes within `radius_m` of its points, in the order of `step_no`.
 
     Within a `leg_no` each lane leads to the next or lies beside it. A new leg starts with a new
     trip and after a move that cannot have been driven. A lane that closes a hole `is_inferred`:
     it has no points, and its ticks are those around the hole.
+
+    Each stretch of outliers or of points off the map is a row without lane, step and leg. So every
+    point is counted in the `n_points` of exactly one row.
     """
     points, order = ordered_points(samples)
-    pieces = _scored_candidates(points, order, lanes).groupBy("id", "trip_no", "piece")
-    visits = materialize(pieces.applyInArrow(_likeliest_visits, from_arrow_schema(VISIT_SCHEMA)))
-    ends = lanes.select("lane", "edge", "from_node", "to_node", "x0", "y0", "x1", "y1")
+    observed = materialize(_observations(points, order, radius_m))
+    visits = materialize(_likeliest_visits(observed, lanes, radius_m))
     order = order.by("first_tick")
-    return _connect(materialize(_rejoin(visits, order).join(ends, "lane")), order, lanes)
-
-
-def _scored_candidates(points: DataFrame, order: Sequences, lanes: DataFrame) -> DataFrame:
-    """Each point with the lanes near it, and the `cost` of their distance and direction."""
-    steps = order.number_runs(order.previous(points, "tick", "x", "y"), "trip_no", starts_trip())
-    east_scale = F.cos(F.radians("y"))
-    heading = F.atan2(F.expr("x - previous.x") * east_scale, F.expr("y - previous.y"))
-    moved_m = haversine_m("x", "y", "previous.x", "previous.y")
-    is_driving = F.expr("tick = previous.tick + 1") & moved_m.between(POSITION_NOISE_M, MAX_SPEED)
-    observed = order.with_piece(steps, PIECE_POINTS).select(
-        "id", "trip_no", "piece", "tick", "x", "y", F.when(is_driving, heading).alias("heading")
+    unmatched = _rejoin(visits, order).where(F.isnull("lane")).drop("visit_no", "trip_no")
+    matched = _rejoin(visits.where(F.col("lane").isNotNull()), order)
+    ends = lanes.select("lane", "edge", "from_node", "to_node", "x0", "y0", "x1", "y1")
+    routes = _connect(materialize(matched.join(ends, "lane")), order, lanes)
+    release(observed)
+    return routes.unionByName(unmatched.withColumn("is_inferred", F.lit(False)), True)
+
+
+def _observations(points: DataFrame, order: Sequences, radius_m: float) -> DataFrame:
+    """Each point with its `heading`, once for every `piece` that it belongs to."""
+    trips = order.number_runs(order.previous(points, "tick", "x", "y"), "trip_no", starts_trip())
+    heading = F.atan2(F.expr("(x - previous.x) * cos(radians(y))"), F.expr("y - previous.y"))
+    moves = haversine_m("x", "y", "previous.x", "previous.y").between(
+        NOISE_SHARE * radius_m, MAX_SPEED
     )
-    lane_heading = F.atan2(F.expr("x1 - x0") * east_scale, F.expr("y1 - y0"))
+    first, last = (F.expr(f"(step + {n}) div {PIECE_POINTS}") for n in (0, lattice.OVERLAP))
+    return order.total_before(trips, "step", F.lit(1)).select(
+        *("id", "trip_no", "step", "tick", "x", "y"),
+        F.when(F.expr("tick = previous.tick + 1") & moves, heading).alias("heading"),
+        F.explode(F.sequence(first, last)).alias("piece"),
+    )
+
+
+def _nodes(observed: DataFrame, lanes: DataFrame, radius_m: float) -> DataFrame:
+    """Each point with each lane near it and with none, at the `cost` of distance and direction."""
+    lane_heading = F.atan2(F.expr("(x1 - x0) * cos(radians(y))"), F.expr("y1 - y0"))
     wrong_way = F.coalesce((1 - F.cos(F.col("heading") - lane_heading)) / 2, F.lit(0.0))
-    cost = F.col("offset_mm") / (1000 * POSITION_NOISE_M) + WRONG_WAY_COST * wrong_way
+    cost = F.col("offset_mm") / (1000 * NOISE_SHARE * radius_m) + WRONG_WAY_COST * wrong_way
     priced = lanes.withColumn("lane_cost", METRE_COST * haversine_m("x0", "y0", "x1", "y1"))
     return (
-        nearby_lanes(observed, priced, SEARCH_RADIUS_M)
+        nearby_lanes(observed, priced, radius_m)
         .withColumn("cost", once(cost))
-        .where(F.col("cost") < OUTLIER_COST)
+        .where(F.col("cost") < lattice.OUTLIER_COST)
         .withColumn("entry_cost", F.col("lane_cost") * F.col("along"))
         .withColumn("exit_cost", F.col("lane_cost") - F.col("entry_cost"))
-        .select("id", "trip_no", "piece", *CANDIDATE)
+        .unionByName(observed.withColumn("cost", F.lit(lattice.OUTLIER_COST)), True)
+        .select(*PIECE, *_NODE, F.xxhash64("tick", "lane").alias("node"))
     )
 
 
-def _likeliest_visits(piece: pa.Table) -> pa.Table:
-    """The stays on lanes along the cheapest route through one piece of a trip."""
-    ordered = piece.sort_by([("tick", "ascending"), ("lane", "ascending")])
-    rows = zip(*(ordered[name].to_numpy().tolist() for name in CANDIDATE))
-    states = {}
-    for _, candidates in groupby(rows, itemgetter(0)):
-        states = _advance(states, candidates)
-
-    trip = (piece["id"][0].as_py(), piece["trip_no"][0].as_py())
-    visits = []
-    route = min(states.values(), key=itemgetter(0))[1]
-    while route:
-        *visit, route = route
-        visits.append((*trip, *visit))
-    return pa.table(list(zip(*visits)), schema=VISIT_SCHEMA)
+def _likeliest_visits(observed: DataFrame, lanes: DataFrame, radius_m: float) -> DataFrame:
+    """The stays along each cheapest route. Of a long trajectory, one task sees only the borders."""
 
+    def in_pieces(nodes: DataFrame) -> DataFrame:
+        return nodes.repartition(*PIECE).sortWithinPartitions(*PIECE, "step", "node")
 
-def _advance(states: dict[str, tuple], candidates: Iterable[tuple]) -> dict[str, tuple]:
-    """One Viterbi step, linear in its candidates because only one way to a junction can win.
-
-    A lane's state is `(total cost, route, edge, to_node, entry_cost, exit_cost)`, and a route is
-    `(lane, first_tick, last_tick, n_points, route before)`. A state may also sit out the point
-    as an outlier, for as long as that is cheaper than breaking off the best route.
-    """
-    best = min(states.values(), key=itemgetter(0), default=(0.0, None))
-    restart = (best[0] + BREAK_COST, best[1])
-    advanced, at_node, on_edge = {}, {}, defaultdict(list)
-    for lane, (total, route, edge, node, entry_cost, exit_cost) in states.items():
-        if total < restart[0]:
-            advanced[lane] = (total + OUTLIER_COST, route, edge, node, entry_cost, exit_cost)
-            on_edge[edge].append((total, route, entry_cost))
-            if total + exit_cost < at_node.get(node, restart)[0]:
-                at_node[node] = (total + exit_cost, route)
-
-    for tick, lane, edge, from_node, to_node, cost, entry_cost, exit_cost in candidates:
-        total, route = at_node.get(from_node, restart)
-        options = [restart, (total + TURN_COST + entry_cost, route)]
-        for total, route, was_at in on_edge.get(edge, ()):
-            change = 0.0 if route[0] == lane else LANE_CHANGE_COST
-            options.append((total + change + abs(entry_cost - was_at), route))
-        total, route = min(options, key=itemgetter(0))
-        if lane not in advanced or total + cost <= advanced[lane][0]:
-            stays = route and route[0] == lane
-            first_tick, _, n_points, before = route[1:] if stays else (tick, tick, 0, route)
-            route = (lane, first_tick, tick, n_points + 1, before)
-            advanced[lane] = (total + cost, route, edge, to_node, entry_cost, exit_cost)
-    return advanced
+    cut = present_in(observed, observed.where(F.col("piece") > 0), ["id"])
+    borders = materialize(
+        in_pieces(_nodes(cut, lanes, radius_m))
+        .mapInArrow(lattice.piece_crossings, lattice.CROSSING_SCHEMA)
+        .groupBy("id")
+        .applyInPandas(lattice.cheapest_borders, lattice.BORDER_SCHEMA)
+    )
+    nodes = _nodes(observed, lanes, radius_m).join(borders, PIECE, "left")
+    return in_pieces(nodes).mapInArrow(lattice.piece_visits, lattice.VISIT_SCHEMA)
 
 
 def _rejoin(visits: DataFrame, order: Sequences) -> DataFrame:
-    """Put a stay back together where the border between two pieces cut it."""
+    """Put a stay back together where outliers or the border between two pieces cut it."""
     continues = F.col("previous").eqNullSafe(F.struct("trip_no", "lane"))
     return (
         order.number_runs(order.previous(visits, "trip_no", "lane"), "visit_no", ~continues)
@@ -159,14 +134,15 @@ def _rejoin(visits: DataFrame, order: Sequences) -> DataFrame:
 
 def _connect(visits: DataFrame, order: Sequences, lanes: DataFrame) -> DataFrame:
     """Close the holes between matched lanes, and number the legs and steps."""
-    same_trip = F.col("trip_no").eqNullSafe(F.col("previous.trip_no"))
+    # Being off the map for long ends a trip just as silence does.
+    same_trip = F.coalesce(F.expr("first_tick - previous.last_tick") <= TRIP_BREAK_S, F.lit(False))
     touches = F.expr("from_node = previous.to_node OR edge = previous.edge")
-    reach_m = F.least(DETOUR_SPEED * F.expr("first_tick - previous.last_tick"), F.lit(MAX_DETOUR_M))
+    reach_m = DETOUR_SPEED * F.expr("first_tick - previous.last_tick")
     is_near = haversine_m("x0", "y0", "previous.x1", "previous.y1") <= reach_m
     linked = (
-        order.previous(visits, "trip_no", "edge", "to_node", "x1", "y1", "last_tick")
+        order.previous(visits, "edge", "to_node", "x1", "y1", "last_tick")
         .withColumn("start", F.when(same_trip & ~touches & is_near, F.col("previous.to_node")))
-        .withColumn("goal", F.col("from_node"))
+        .withColumns({"goal": F.col("from_node"), "reach_m": reach_m})
     )
     detours = _detours(linked.where(F.col("start").isNotNull()), lanes)
     routed = linked.join(detours, ["start", "goal"], "left").withColumn(
@@ -193,15 +169,36 @@ def _connect(visits: DataFrame, order: Sequences, lanes: DataFrame) -> DataFrame
 
 
 def _detours(holes: DataFrame, lanes: DataFrame) -> DataFrame:
-    """The shortest `detour` for each distinct hole, searched among the streets around its goal."""
-    goals = holes.groupBy("start", "goal").agg(F.min(F.struct("x0", "y0")).alias("at"))
-    requests = with_cell(goals.selectExpr("start", "goal", "at.x0 x", "at.y0 y"), MAX_DETOUR_M)
-    streets = lanes_by_cell(lanes.where("from_node != to_node"), MAX_DETOUR_M, MAX_DETOUR_M).select(
-        *CELL, "lane", "from_node", "to_node", haversine_m("x0", "y0", "x1", "y1").alias("metres")
+    """The shortest `detour` for each distinct hole, searched among the streets around its goal.
+
+    Goals lie on the finest of several grids whose cells are as wide as their hole's reach. Only
+    cells with goals get their streets, once for each `share` of those goals.
+    """
+    goals = holes.groupBy("start", "goal").agg(
+        F.min(F.struct("x0", "y0")).alias("at"), F.max("reach_m").alias("reach_m")
+    )
+    doublings = F.ceil(F.log2(F.greatest(F.col("reach_m") / SMALLEST_AREA_M, F.lit(1))))
+    goals = goals.selectExpr("start", "goal", "reach_m", "at.x0 AS x", "at.y0 AS y")
+    area, area_m = ["area_m", *CELL], F.col("area_m")
+    goals = goals.withColumn("area_m", SMALLEST_AREA_M * 2**doublings)
+    goals = materialize(with_cell(goals, area_m))
+    areas = goals.groupBy(area).agg(F.ceil(F.count("*") / GOALS_PER_TASK).alias("n_shares"))
+    requests = goals.join(areas, area).withColumn("share", F.pmod(F.xxhash64("goal"), "n_shares"))
+
+    grids = F.explode(goals.agg(F.collect_set("area_m")).scalar())
+    streets = lanes.where("from_node != to_node").withColumn("area_m", grids)
+    streets = lanes_by_cell(streets, area_m, area_m).join(areas, area)
+    streets = streets.select(
+        *area,
+        *("lane", "from_node", "to_node"),
+        haversine_m("x0", "y0", "x1", "y1").alias("metres"),
+        F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)).alias("share"),
     )
+    tasks = requests.groupBy(*area, "share").cogroup(streets.groupBy(*area, "share"))
     schema = "start bigint, goal bigint, detour array<string>, detour_m double"
-    areas = requests.groupBy(CELL).cogroup(streets.groupBy(CELL))
-    return materialize(areas.applyInPandas(_shortest_detours, schema))
+    detours = materialize(tasks.applyInPandas(_shortest_detours, schema))
+    release(goals)
+    return detours
 
 
 def _shortest_detours(requests: pd.DataFrame, streets: pd.DataFrame) -> pd.DataFrame:
@@ -210,11 +207,12 @@ def _shortest_detours(requests: pd.DataFrame, streets: pd.DataFrame) -> pd.DataF
     for street in streets.itertuples():
         incoming[street.to_node].append(street)
     found = []
-    for goal, starts in requests.groupby("goal")["start"]:
-        missing, seen, queue = set(starts), set(), [(0.0, goal, [])]
+    for goal, holes in requests.groupby("goal"):
+        missing, seen, queue = set(holes["start"]), set(), [(0.0, goal, [])]
+        reach_m = holes["reach_m"].max()
         while queue and missing:
             metres, node, way = heapq.heappop(queue)
-            if node in seen or metres > MAX_DETOUR_M:
+            if node in seen or metres > reach_m:
                 continue
             seen.add(node)
             if node in missing:

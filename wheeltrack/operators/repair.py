@@ -1,45 +1,58 @@
-"""Cleans, completes and shrinks trajectories. All of these work on one point per id and tick."""
+"""Cleans, completes and shrinks trajectories. All of these work on one point per id and tick.
 
-from collections.abc import Iterator
+`carried` names further columns that a point takes from its sample.
+"""
+
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wheeltrack.functions.geo import EARTH_RADIUS_KM, haversine_m
-from wheeltrack.operators.samples import ordered_points
+from wheeltrack.operators.pieces import whole_pieces
+from wheeltrack.operators.samples import located, ordered_points
+from wheeltrack.storage import materialize
 
 # No vehicle moves more metres in a second.
 MAX_SPEED = 70.0
 MAX_FILLED_GAP_S = 30
 COMPRESSION_TOLERANCE_M = 10.0
 
-# Longer trajectories are handed to Python in pieces of this many points.
+# A hair of room for rounding, so that no error ends up just above the tolerance.
+_ROOM = 1 - 1e-7
+
+# No task is handed a longer piece of a trajectory.
 PIECE_POINTS = 50_000
 
 POINT = ("tick", "x", "y")
+PIECE = ["id", "piece"]
 
 
-def mark_spikes(samples: DataFrame, max_speed: float = MAX_SPEED) -> DataFrame:
+def mark_spikes(
+    samples: DataFrame, max_speed: float = MAX_SPEED, carried: Sequence[str] = ()
+) -> DataFrame:
     """All points with `is_spike`: out of reach of both neighbours, which can reach each other."""
 
     def too_far(start: Column, end: Column) -> Column:
         metres = haversine_m(end["x"], end["y"], start["x"], start["y"])
         return metres > max_speed * (end["tick"] - start["tick"])
 
-    points, order = ordered_points(samples)
+    points, order = ordered_points(samples, *carried)
     before, here, after = F.col("previous"), F.struct(*POINT), F.col("following")
     is_spike = too_far(before, here) & too_far(here, after) & ~too_far(before, after)
     return order.following(order.previous(points, *POINT), *POINT).select(
-        "id", *POINT, F.coalesce(is_spike, F.lit(False)).alias("is_spike")
+        "id", *POINT, *carried, F.coalesce(is_spike, F.lit(False)).alias("is_spike")
     )
 
 
-def fill_gaps(samples: DataFrame, max_gap_s: int = MAX_FILLED_GAP_S) -> DataFrame:
+def fill_gaps(
+    samples: DataFrame, max_gap_s: int = MAX_FILLED_GAP_S, carried: Sequence[str] = ()
+) -> DataFrame:
     """All points, plus interpolated ones (`is_filled`) in gaps of up to `max_gap_s` seconds."""
-    points, order = ordered_points(samples)
+    points, order = ordered_points(samples, *carried)
     elapsed = F.col("tick") - F.col("previous.tick")
     first_tick = F.when(elapsed <= max_gap_s, F.col("previous.tick") + 1).otherwise(F.col("tick"))
     is_filled = F.col("at") < F.col("tick")
@@ -53,7 +66,11 @@ def fill_gaps(samples: DataFrame, max_gap_s: int = MAX_FILLED_GAP_S) -> DataFram
         order.previous(points, *POINT)
         .withColumn("at", F.explode(F.sequence(first_tick, "tick")))
         .select(
-            "id", F.col("at").alias("tick"), *map(coordinate, "xy"), is_filled.alias("is_filled")
+            "id",
+            F.col("at").alias("tick"),
+            *map(coordinate, "xy"),
+            *[F.when(~is_filled, F.col(name)).alias(name) for name in carried],
+            is_filled.alias("is_filled"),
         )
     )
 
@@ -66,32 +83,60 @@ def compress(samples: DataFrame, tolerance_m: float = COMPRESSION_TOLERANCE_M) -
     """
 
     def simplify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, starts in _whole_pieces(batches):
+        for rows, starts in whole_pieces(batches):
             keep = _essential(*(rows[name].to_numpy() for name in POINT), starts, tolerance_m)
             yield from rows.filter(keep).drop_columns("piece").to_batches()
 
+    def simplified(pieces: DataFrame) -> DataFrame:
+        ordered = pieces.select("id", *POINT, "piece").sortWithinPartitions(*PIECE, "tick")
+        return ordered.mapInArrow(simplify, "id string, tick bigint, x double, y double")
+
     points, order = ordered_points(samples)
-    pieces = order.with_piece(points, PIECE_POINTS).select("id", *POINT, "piece")
-    if order.is_sliced:
-        pieces = pieces.repartition("id", "piece")
-    schema = "id string, tick bigint, x double, y double"
-    return pieces.sortWithinPartitions("id", "tick").mapInArrow(simplify, schema)
-
-
-def _whole_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Regroup batches so that none ends inside a piece. Also gives the rows that start one."""
-    unfinished = None
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        if unfinished is not None:
-            rows = pa.concat_tables([unfinished, rows])
-        changes = [pc.not_equal(rows[key][1:], rows[key][:-1]) for key in ("id", "piece")]
-        starts = np.flatnonzero(np.r_[True, pc.or_(*changes).to_numpy()])
-        if len(starts) > 1:
-            yield rows[: starts[-1]], starts[:-1]
-        unfinished = rows[starts[-1] :]
-    if unfinished is not None:
-        yield unfinished, np.array([0])
+    points = points.select("id", *POINT, F.lit(0).cast("long").alias("piece"))
+    sizes = located(samples).groupBy("id").count()
+    long_ids = materialize(sizes.where(F.col("count") > PIECE_POINTS))
+    if long_ids.isEmpty():
+        return simplified(points.repartition("id") if order.is_sliced else points)
+    short, long = (points.join(long_ids, "id", how) for how in ("left_anti", "left_semi"))
+    pieces = short.unionByName(_bounded_pieces(long, tolerance_m))
+    return simplified(pieces.repartition(*PIECE)).distinct()
+
+
+def _bounded_pieces(points: DataFrame, tolerance_m: float) -> DataFrame:
+    """Make the first splits of long trajectories in Spark, until each piece fits into a task.
+
+    A long piece that needs no split is reduced to its ends. Any other is cut at its worst point,
+    and also in the middle if that would leave most of it whole. Neighbours share the cut point.
+    """
+    tick, first, last = F.col("tick"), F.col("first"), F.col("last")
+    share = (tick - first["tick"]) / (last["tick"] - first["tick"])
+    guess = [first[axis] + share * (last[axis] - first[axis]) for axis in "xy"]
+    error = F.struct(haversine_m("x", "y", *guess).alias("metres"), "tick")
+    is_coarse, worst = F.col("worst.metres") > tolerance_m * _ROOM, F.col("worst.tick")
+    lower, middle, upper = (F.col("quartiles")[at] for at in range(3))
+    balance = F.when(worst.between(lower, upper), worst).otherwise(middle)
+    cuts = F.array_distinct(F.sort_array(F.array(first["tick"], worst, balance)))
+    ends = F.array_append(F.slice(cuts, 2, 2), last["tick"])
+    own = F.zip_with(cuts, ends, lambda start, end: F.when(tick.between(start, end), start))
+
+    finished, columns = [], points.columns
+    while True:
+        points = materialize(points)
+        frames = points.groupBy(*PIECE).agg(
+            F.min(F.struct(*POINT)).alias("first"),
+            F.max(F.struct(*POINT)).alias("last"),
+            F.percentile_approx("tick", [0.25, 0.5, 0.75], 100).alias("quartiles"),
+            F.count("*").alias("n_points"),
+        )
+        frames = materialize(frames.where(F.col("n_points") > PIECE_POINTS))
+        if frames.isEmpty():
+            return reduce(DataFrame.unionByName, finished, points)
+        worst_points = points.join(frames, PIECE).groupBy(*PIECE).agg(F.max(error).alias("worst"))
+        frames = materialize(frames.join(worst_points, PIECE))
+        finished.append(points.join(frames, PIECE, "left_anti"))
+        finished.append(frames.where(~is_coarse).select(*PIECE, F.inline(F.array(first, last))))
+        coarse = points.join(frames.where(is_coarse), PIECE)
+        points = coarse.withColumn("piece", F.explode(F.array_compact(own))).select(columns)
 
 
 def _essential(
@@ -101,8 +146,8 @@ def _essential(
     keep = np.zeros(len(tick), dtype=bool)
     keep[starts] = keep[starts - 1] = True
     lon, lat = np.radians(x), np.radians(y)
-    # Errors are compared as haversines, with a hair of room for rounding.
-    limit = np.sin(tolerance_m / (2000 * EARTH_RADIUS_KM)) ** 2 * (1 - 1e-7)
+    # Errors are compared as haversines.
+    limit = np.sin(tolerance_m / (2000 * EARTH_RADIUS_KM)) ** 2 * _ROOM
     undecided = np.flatnonzero(~keep)
     while len(undecided):
         kept = np.flatnonzero(keep)

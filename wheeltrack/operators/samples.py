@@ -53,8 +53,8 @@ def both_kinds(vehicles: DataFrame, persons: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _earliest_position() -> Column:
-    return F.min(F.struct("time_s", "x", "y")).alias("earliest")
+def _earliest_position(*carried: str) -> Column:
+    return F.min(F.struct("time_s", "x", "y", *carried)).alias("earliest")
 
 
 def points(samples: DataFrame) -> DataFrame:
@@ -63,9 +63,12 @@ def points(samples: DataFrame) -> DataFrame:
     return earliest.select("id", "tick", "earliest.x", "earliest.y")
 
 
-def ordered_points(samples: DataFrame) -> tuple[DataFrame, Sequences]:
-    """`points`, and their order per id. Windows over that order need no further shuffle."""
-    rows = located(samples).select("id", "tick", "time_s", "x", "y")
+def ordered_points(samples: DataFrame, *carried: str) -> tuple[DataFrame, Sequences]:
+    """`points` with the `carried` columns of their samples, and their order per id.
+
+    Windows over that order need no further shuffle.
+    """
+    rows = located(samples).select("id", "tick", "time_s", "x", "y", *carried)
     sequences = Sequences.of(rows, ["id"], ["tick"])
-    earliest = sequences.reduce(rows, _earliest_position())
-    return earliest.select("*", "earliest.x", "earliest.y").drop("earliest"), sequences
+    earliest = sequences.reduce(rows, _earliest_position(*carried))
+    return earliest.select("*", "earliest.*").drop("earliest", "time_s"), sequences
