@@ -1,4 +1,4 @@
-"""The graph algorithms against plain in-memory versions, in one tile and in several."""
+"""The graph algorithms against plain in-memory versions, in few tiles and in many."""
 
 import math
 import random
@@ -41,9 +41,7 @@ def least_costs(origin, edges):
     return costs.items()
 
 
-@pytest.mark.parametrize("tile_edges", [20, 10_000])
-def test_components_of_a_chain_a_star_and_pairs(spark, configure, tile_edges):
-    configure(TILE_EDGES_SETTING, tile_edges)
+def test_components_of_a_chain_a_star_and_pairs(spark):
     links = [(n, n + 1) for n in range(600)] + [(-1, n) for n in range(1000, 1300)]
     links += [(2000, 2001), (2001, 2000), (2000, 2000), (3000, 3001)]
     labels = connected_components(frame(spark, links, "source bigint, target bigint"))

@@ -20,6 +20,7 @@ from wheeltrack.storage import materialize, materialize_counting, release
 
 TILE_EDGES_SETTING = "spark.wheeltrack.edgesPerTile"
 TILE_EDGES = 100_000
+MIN_TILES = 3
 
 DAMPING = 0.85
 # Bounds the relative error of every score.
@@ -81,12 +82,12 @@ def into_tiles(edges: DataFrame, places: DataFrame) -> DataFrame:
     Places only decide how many passes an algorithm needs, never its result.
     """
     edges, n_edges = materialize_counting(edges)
-    n_tiles = math.ceil(n_edges / _tile_edges(edges.sparkSession))
-    if n_tiles <= 1:
-        return edges.withColumn("tile", F.lit(0))
+    n_tiles = max(math.ceil(n_edges / _tile_edges(edges.sparkSession)), MIN_TILES)
     placed = edges.join(places, "source", "left")
-    tiled = placed.repartitionByRange(n_tiles, "place", "source", "target")
-    return materialize(tiled.select(*edges.columns, F.spark_partition_id().alias("tile")))
+    ranged = placed.repartitionByRange(n_tiles, "place", "source", "target")
+    tiles = materialize(ranged.select(*edges.columns, F.spark_partition_id().alias("tile")))
+    release(edges)
+    return tiles
 
 
 def _entries(tiles: DataFrame) -> DataFrame:
@@ -115,6 +116,7 @@ def shortest_paths(tiles: DataFrame, origins: DataFrame) -> DataFrame:
     best = materialize(origins.select("node", F.lit(0.0).alias("cost")))
     seeds, n_seeds = materialize_counting(best.join(entries, "node"))
     while n_seeds:
+        superseded = best, seeds
         offers = _settle(tiles, seeds, _paths_in_tile, "node string, cost double, found_in int")
         # Null sorts first, so a known cost beats an equal offer and only gains are passed on.
         best = materialize(
@@ -125,6 +127,8 @@ def shortest_paths(tiles: DataFrame, origins: DataFrame) -> DataFrame:
             .select("node", "least.*")
         )
         seeds, n_seeds = materialize_counting(best.join(entries, "node").where("tile != found_in"))
+        release(*superseded)
+    release(seeds)
     return best.select("node", "cost")
 
 
@@ -158,6 +162,7 @@ def page_rank(tiles: DataFrame) -> DataFrame:
     totals = nodes.withColumn("flow", F.lit(1.0))
     seeds, n_unsettled = entries.withColumn("waiting", F.lit(1.0)), 1
     while n_unsettled:
+        superseded = totals, seeds
         arrivals = _settle(tiles, seeds, _flow_in_tile, "node string, flow double, waiting double")
         totals = materialize(
             totals.withColumn("waiting", F.lit(0.0))
@@ -168,6 +173,8 @@ def page_rank(tiles: DataFrame) -> DataFrame:
         seeds, n_unsettled = materialize_counting(
             totals.where("waiting > 0").join(entries, "node"), F.col("waiting") > RANK_TOLERANCE
         )
+        release(*superseded)
+    release(seeds)
     all_flow = totals.agg(F.sum("flow")).scalar()
     return totals.select("node", (F.col("flow") / all_flow).alias("score"))
 
