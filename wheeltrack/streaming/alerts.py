@@ -10,14 +10,15 @@ from wheeltrack.operators.sequences import Sequences
 from wheeltrack.operators.trajectory import MOTION_ORDER, is_jump
 from wheeltrack.session import run_together
 from wheeltrack.sources.versioned import AppendTable, KeyedTable
+from wheeltrack.storage import materialize, release
 from wheeltrack.streaming.job import StreamJob, cached
 
 
 class LiveStuckAlerts(StreamJob):
     """Raises one alert per position, with the delivery that brings it to `min_samples`.
 
-    Spark's state holds a count per position. Only when a count crosses the threshold are that
-    position's own deliveries read again, to tell which of them did it.
+    The state is a table with the count and the first and last tick of each position. A micro-batch
+    adds its totals delivery by delivery, so no delivery is ever read again.
     """
 
     min_samples = STUCK_SAMPLES
@@ -31,54 +32,44 @@ class LiveStuckAlerts(StreamJob):
         return AppendTable(self.spark, f"{self.output}/alerts", schema)
 
     @property
-    def _crossings(self) -> AppendTable:
-        schema = "id string, x double, y double, lane string, since int, until int"
-        return AppendTable(self.spark, f"{self.output}/crossings", schema)
+    def positions(self) -> KeyedTable:
+        schema = (
+            "id string, x double, y double, lane string, "
+            "n_samples bigint, first_tick bigint, last_tick bigint"
+        )
+        return KeyedTable(self.spark, f"{self.output}/positions", schema, POSITION)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        deliveries = [F.min("batch_no").alias("since"), F.max("batch_no").alias("until")]
-        counts = tracked(feed).groupBy(*POSITION).agg(F.count("*").alias("count"), *deliveries)
-        return counts.where(F.col("count") >= self.min_samples)
+        return tracked(feed)
 
     def write(self, batch: DataFrame, version: int) -> None:
-        known = _keyed(self._crossings.read(before=version))
-        self._crossings.write(_keyed(batch).join(known, "position", "left_anti"), version)
-        fresh = _keyed(self._crossings.read_versions([version]))
-        [(since, until)] = fresh.agg(F.min("since"), F.max("until")).collect()
-        reader = self.spark.read.schema(self.input_schema)
-        landed = reader.parquet(self.source, recursiveFileLookup=True)
-        samples = tracked(landed.where(F.col("batch_no").between(since, until)))
-        theirs = _keyed(samples).join(fresh, "position", "left_semi")
-        self.alerts.write(self._first_crossings(theirs), version)
-
-    def _first_crossings(self, samples: DataFrame) -> DataFrame:
-        # One row per delivery, however many samples a position has.
+        delivery = F.col("batch_no").alias("alert_batch")
+        added = materialize(batch.groupBy(*POSITION, delivery).agg(*tally()))
+        known = self.positions.read(version, matching=added.select("id"))
+        # One row per delivery, after the stored totals, which have none.
         so_far = Window.partitionBy(*POSITION).orderBy("alert_batch")
         total = F.sum("n_samples").over(so_far)
-        crosses = (total >= self.min_samples) & (total - F.col("n_samples") < self.min_samples)
-        return (
-            samples.groupBy(*POSITION, F.col("batch_no").alias("alert_batch"))
-            .agg(*tally())
-            .withColumns(
-                {
-                    "crosses": crosses,
-                    "n_samples": total,
-                    "first_tick": F.min("first_tick").over(so_far),
-                    "last_tick": F.max("last_tick").over(so_far),
-                }
-            )
-            .where("crosses")
+        running = {
+            "n_before": total - F.col("n_samples"),
+            "n_samples": total,
+            "first_tick": F.min("first_tick").over(so_far),
+            "last_tick": F.max("last_tick").over(so_far),
+            "is_latest": F.lead("alert_batch").over(so_far).isNull(),
+        }
+        totals = added.unionByName(known, allowMissingColumns=True).withColumns(running)
+        totals = materialize(totals.where(F.col("alert_batch").isNotNull()))
+        crosses = F.lit(self.min_samples).between(F.col("n_before") + 1, F.col("n_samples"))
+        run_together(
+            self.spark,
+            lambda: self.alerts.write(totals.where(crosses), version),
+            lambda: self.positions.upsert(totals.where("is_latest"), version),
         )
+        release(added, totals)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
 
-def _keyed(rows: DataFrame) -> DataFrame:
-    """Inside a struct, null coordinates and lanes are equal in a join."""
-    return rows.withColumn("position", F.struct(*POSITION))
-
-
 class LiveJumpAlerts(StreamJob):
     """Raises jump alerts at once. Samples not newer than a vehicle's last one go to `late`.
 
