@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,6 @@ from wheeltrack import read_report
 from wheeltrack.cli import main
 from wheeltrack.plans import audit
 from wheeltrack.queries import catalog
-from wheeltrack.sources.reports import MAX_MERGED_BYTES_SETTING
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -90,10 +90,23 @@ def test_a_report_is_ordered_across_its_parts(spark, tmp_path, configure):
     assert rejected["problem"] == "missing or bad id" and rejected["path"].endswith("a.csv")
 
 
-def test_a_large_report_stays_in_parts(tmp_path, configure):
+def test_the_single_file_equals_many_parts_in_order(tmp_path, configure):
+    lanes = [f"lane {n:05}" for n in range(3000)]
+    source = write_lines(tmp_path / "v.csv", [f"1,6.1,49.6,0,0,5,{lane},0" for lane in lanes[::-1]])
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.shuffle.partitions", 12)
+    configure("spark.sql.files.maxPartitionBytes", 2000)
+    assert run("lanes", source, tmp_path / "out") == 0
+    report = tmp_path / "out/report"
+    parts = sorted(report.glob("part-*"))
+    assert len(parts) == 12 and not any(path.is_dir() for path in report.iterdir())
+    assert (report / "_report.txt").read_bytes() == b"".join(map(Path.read_bytes, parts))
+    assert written_lines(report) == [f"{lane}\t1" for lane in lanes]
+
+
+def test_only_a_request_leaves_a_report_in_parts(tmp_path):
     source = write_lines(tmp_path / "v.csv", CSV_LINES)
-    configure(MAX_MERGED_BYTES_SETTING, 10)
-    assert run("gaps", source, tmp_path / "out") == 0
+    assert run("gaps", source, tmp_path / "out", "--parts-only") == 0
     assert written_lines(tmp_path / "out/report") == GAP_LINES
     assert not (tmp_path / "out/report/_report.txt").exists()
 
@@ -162,6 +175,26 @@ def test_the_full_audit_fails_then_resumes(tmp_path, monkeypatch, capsys):
     assert "other input" in capsys.readouterr().err
 
 
+def test_the_full_audit_refuses_edited_input_of_the_same_size(tmp_path, capsys):
+    source = write_lines(tmp_path / "day.xml", trace([0, 5], vehicle_tag("1")))
+    os.utime(source, (1000, 1000))
+    assert run("audit", source, tmp_path / "out") == 0
+    write_lines(tmp_path / "day.xml", trace([0, 1], vehicle_tag("1")))
+    assert run("audit", source, tmp_path / "out") == 1
+    assert "other input" in capsys.readouterr().err
+
+
+def test_timesteps_are_listed_in_file_order_across_splits(tmp_path, configure):
+    times = [(7 * n) % 50 for n in range(200)]
+    lines = [*trace(times, vehicle_tag("1")), '<timestep time="9"/>', '<timestep time="a,b">']
+    source = write_lines(tmp_path / "day.xml", lines)
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    assert run("timesteps", source, tmp_path / "out") == 0
+    listed = written_lines(tmp_path / "out/timesteps/trace=day.xml")
+    assert listed == [*(f"{t}.00" for t in times), "a,b"]
+
+
 def test_the_full_audit_accepts_a_trace_without_vehicles(tmp_path):
     source = write_lines(tmp_path / "walk.xml", trace([0], person_tag("p")))
     assert run("audit", source, tmp_path / "out") == 0
@@ -176,7 +209,7 @@ def test_missing_input_is_a_failure(tmp_path):
 def test_xml_to_csv_to_table_gives_what_loading_the_xml_gives(spark, tmp_path):
     source = write_lines(tmp_path / "day.xml", trace([0, 1], vehicle_tag("a,&quot;b", y=49.61)))
     assert run("convert-xml", source, tmp_path / "csv") == 0
-    assert run("load-csv", tmp_path / "csv/vehicles", tmp_path / "from_csv") == 0
+    assert run("load-csv", tmp_path / "csv/records/kind=vehicle", tmp_path / "from_csv") == 0
     assert run("load-xml", source, tmp_path / "from_xml") == 0
     for table in ("from_csv", "from_xml"):
         loaded = spark.read.parquet(str(tmp_path / table / "vehicles")).select("id", "y", "time_s")
@@ -190,7 +223,8 @@ def test_xml_to_csv_to_table_gives_what_loading_the_xml_gives(spark, tmp_path):
         ("store", "samples/kind=person"),
         ("despike", "points/status=accepted"),
         ("trial", "sample"),
-        ("merge-resends", "samples/version=1"),
+        ("repair", "repaired"),
+        ("merge-resends", "resends/version=1"),
         ("reaudit-gaps", "version=1"),
         ("count-deliveries", "totals/version=0"),
     ],

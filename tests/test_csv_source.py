@@ -30,6 +30,13 @@ def test_an_export_reads_back_exactly(spark, tmp_path_factory, rows):
     assert sorted(map(repr, rows_of(read_export(spark, output)))) == sorted(map(repr, expected))
 
 
+def test_a_byte_order_mark_at_the_start_of_a_file_survives(spark, tmp_path):
+    marked = "\N{BYTE ORDER MARK}1"
+    vehicles = frame(spark, [sample(marked, 0)])
+    export_csv(vehicles, vehicles.withColumnRenamed("lane", "edge"), str(tmp_path / "csv"))
+    assert rows_of(read_export(spark, str(tmp_path / "csv")).select("id")) == [(marked,)] * 2
+
+
 def test_an_export_replaces_only_when_asked(spark, tmp_path):
     vehicles = frame(spark, [sample("1", 0)])
     persons, output = vehicles.withColumnRenamed("lane", "edge"), str(tmp_path / "csv")

@@ -1,5 +1,7 @@
 """Live jobs that are stopped, crash and resume end with what a batch run gives."""
 
+from itertools import pairwise
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from wheeltrack.cli import main
 from wheeltrack.queries import inputs, live
 from wheeltrack.sources import versioned
 from wheeltrack.streaming.alerts import LiveJumpAlerts, LiveStuckAlerts
+from wheeltrack.streaming.audit import LiveTraceAudit
 from wheeltrack.streaming.conversion import LiveConversion
 from wheeltrack.streaming.counts import LiveLaneCounts, LiveLaneWindows
 from wheeltrack.streaming.job import STREAM_SETTINGS
@@ -57,6 +60,7 @@ class Feed:
         (LiveDeduplication, live.STREAM_DEDUPLICATE_SQL),
         (LivePositions, live.STREAM_LATEST_POSITIONS_SQL),
         (LiveTrips, live.STREAM_TRIPS_SQL),
+        (LiveGaps, live.STREAM_OPEN_GAPS_SQL),
         (LiveStuckAlerts, live.STREAM_STUCK_ALERTS_SQL),
         (LiveJumpAlerts, live.STREAM_JUMP_ALERTS_SQL),
     ],
@@ -95,6 +99,67 @@ def test_windows_take_late_samples_until_they_are_overdue(spark, tmp_path):
     assert_same_rows(windows.drop("lane"), [(-60, 2), (480, 1), (1380, 1), (1980, 2)])
 
 
+def test_a_crash_does_not_count_a_window_twice(spark, tmp_path):
+    feed = Feed(spark, tmp_path, LiveLaneWindows)
+    feed.deliver([sample("a", 1)])
+    feed.land([sample("a", 2), sample("a", 61)])
+    feed.crash_after_writing()
+    assert_same_rows(feed.deliver([sample("a", 3)]).drop("lane"), [(0, 3), (60, 1)])
+
+
+def test_stuck_alerts_need_no_delivery_after_it_was_read(spark, tmp_path):
+    feed = Feed(spark, tmp_path, LiveStuckAlerts)
+    for batch_no, ticks in enumerate([range(200), range(200, 350), range(350, 700)]):
+        alerts = feed.deliver([sample("a", t, lane=None, batch_no=batch_no) for t in ticks])
+        (tmp_path / f"landing/{batch_no}").rename(tmp_path / f"archived-{batch_no}")
+    assert rows_of(alerts) == [("a", 6.1, 49.6, None, 1, 350, 0, 349)]
+
+
+def test_the_live_audit_joins_segments_cut_anywhere_and_withdraws_findings(
+    spark, tmp_path, configure
+):
+    def timesteps(*times):
+        tags = f"{vehicle_tag('007', lane=lane)}\n{vehicle_tag('bus')}"
+        return "".join(f'<timestep time="{t}">\n{tags}\n</timestep>\n' for t in times).encode()
+
+    def land(trace, first_number, *segments):
+        folder = tmp_path / f"landing/trace={trace}"
+        folder.mkdir(parents=True, exist_ok=True)
+        for number, segment in enumerate(segments, first_number):
+            (folder / f"{number}.xml").write_bytes(segment)
+
+    configure("spark.sql.files.maxPartitionBytes", 150)
+    feed, lane = Feed(spark, tmp_path, LiveTraceAudit), "straße\N{BYTE ORDER MARK}"
+    text = timesteps(0, 2, 5)
+    # In a tag, after a line, twice in one line, in a character, before a mark, before a line feed.
+    cuts = [0, 5, text.index(b"\n") + 1, 30, 40, text.index("ß".encode()) + 1]
+    cuts += [text.index(lane[-1].encode()), text.rindex(b"\n</"), len(text)]
+    *early, last = (text[start:end] for start, end in pairwise(cuts))
+    land("a", 6, *early[:5])
+    land("b", 0, timesteps(0, 3))
+    feed.job.catch_up()
+    land("a", 11, *early[5:])
+    feed.crash_after_writing()
+    assert written_lines(tmp_path / "out/gaps/report/trace=a") == ["id: 7 0-2", "id: 7 2-5"]
+
+    land("a", 13, last, timesteps(1).replace(b"007", b"7"))
+    feed.job.catch_up()
+    assert_same_rows(
+        feed.job.result(),
+        [
+            ("a", "lanes", 1, "e1_0\t4"),
+            ("a", "lanes", 2, f"{lane}\t4"),
+            ("a", "gaps", 1, "id: 7 2-5"),
+            ("b", "lanes", 1, "e1_0\t2"),
+            ("b", "lanes", 2, f"{lane}\t2"),
+            ("b", "gaps", 1, "id: 7 0-3"),
+        ],
+    )
+    lists = sorted(tmp_path.glob("out/records/*/kind=timestep/trace=a"))
+    assert [time for folder in lists for time in written_lines(folder)] == ["0", "2", "5", "1"]
+    assert feed.job.quarantine("gaps").read().count() == 6
+
+
 def test_conversion_remembers_the_timestep_across_a_crash(spark, tmp_path):
     feed = Feed(spark, tmp_path, LiveConversion)
     feed.deliver([(1, 1, '<timestep time="4.00">')])

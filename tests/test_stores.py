@@ -2,12 +2,14 @@
 
 from contextlib import contextmanager
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
 from tests.builders import frame, sample
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from wheeltrack import lane_counts, storage, time_gaps
+from wheeltrack.plans import repair
 from wheeltrack.plans.derive import write_despiked_trace
 from wheeltrack.plans.incremental import GAP, GapFindings, LaneCountLedger
 from wheeltrack.plans.store import SampleStore, build_trace_store
@@ -61,7 +63,7 @@ def test_resends_in_any_order_twice_and_after_a_stop(spark, odd_dir, tmp_path, m
     store = SampleStore(spark, str(tmp_path))
     store.create(inputs.vehicles(spark, odd_dir))
     store.merge(resends.where("resend_id >= 50"))
-    with stopping_in(store.hours, monkeypatch):
+    with stopping_in(store.resends, monkeypatch):
         store.merge(resends.where("resend_id < 70"))
     store.merge(resends.where("resend_id < 70"))
     assert_matches_sql(store.read(), stores.RESEND_UPSERT_SQL, odd_dir)
@@ -70,6 +72,27 @@ def test_resends_in_any_order_twice_and_after_a_stop(spark, odd_dir, tmp_path, m
         store.create(inputs.vehicles(spark, odd_dir))
 
 
+def test_a_merge_writes_only_its_resends_until_they_are_compacted(spark, tmp_path, monkeypatch):
+    def resend(resend_id, time_s):
+        row = sample("a", time_s, resend_id=resend_id)
+        return frame(spark, [row], TABLE_SCHEMAS["vehicle_resends"])
+
+    store = SampleStore(spark, str(tmp_path))
+    store.create(frame(spark, [sample("a", t) for t in range(500)]))
+    store.merge(resend(7, 1))
+    assert (store.snapshots.versions(), store.resends.read().count()) == ([0], 1)
+
+    monkeypatch.setattr("wheeltrack.plans.store.MIN_COMPACTION_BYTES", 0)
+    for resend_id in (8, 9):
+        with stopping_in(store.snapshots, monkeypatch):
+            store.merge(resend(resend_id, 2))
+    store.merge(resend(3, 1))
+    assert all("samples/version=4" in file for file in store.read().inputFiles())
+    store.merge(resend(4, 1))
+    assert store.read().count() == 500
+    assert_same_rows(store.read().select("time_s", "resend_id").dropna(), [(1.0, 7), (2.0, 9)])
+
+
 def test_unusable_resends_are_quarantined(spark, tmp_path):
     store = SampleStore(spark, str(tmp_path))
     store.create(frame(spark, [sample(None, 0)]))
@@ -104,6 +127,43 @@ def test_updated_gap_findings_equal_a_full_audit(spark, odd_dir, tmp_path):
     assert_same_rows(findings.table.read(), afresh)
 
 
+def test_resends_in_portions_do_not_reopen_closed_gaps(spark, tmp_path):
+    samples = frame(spark, [sample("a", t) for t in (0, 2, 3, 5)])
+    GapFindings(spark, str(tmp_path)).create(samples)
+    for time_s, closed in ((1, (0, 2)), (4, (3, 5))):
+        findings = GapFindings(spark, str(tmp_path))
+        changes = findings.reaudit(samples, frame(spark, [sample("a", time_s)]))
+        assert rows_of(changes) == [("a", *closed, 1, 0)]
+    assert findings.table.read().isEmpty()
+
+
+def test_a_delivery_that_was_skipped_is_counted_when_it_comes(spark, tmp_path):
+    samples = frame(spark, [sample("a", n, batch_no=n) for n in range(3)])
+    ledger = LaneCountLedger(spark, str(tmp_path))
+    ledger.apply(samples.where("batch_no != 1"))
+    ledger.apply(samples)
+    assert rows_of(ledger.totals()) == [("e1_0", 3)]
+
+
+def test_a_repair_tells_origins_and_resumes_after_a_stop(spark, tmp_path, monkeypatch):
+    # Made-up faults: a wrong position that is resent, a spike, a hole and two unusable rows.
+    samples = [sample("a", 0), sample("a", 1, y=50.0), sample("a", 2, y=51.0), sample("a", 4)]
+    resends = [sample("a", 1, resend_id=1), sample(None, 1, resend_id=2)]
+    paths = [str(tmp_path / name) for name in ("samples", "resends", "out")]
+    frame(spark, [*samples, sample("a", 35), sample("a", 5, x=999.0)]).write.parquet(paths[0])
+    frame(spark, resends, TABLE_SCHEMAS["vehicle_resends"]).write.parquet(paths[1])
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(repair, "fill_gaps", Mock(side_effect=InterruptedError))
+        repair.repair_trace(spark, *paths)
+    assert repair.repair_trace(spark, *paths) == ["repaired"]
+    origins = {0: "recorded", 1: "resent", 2: "filled", 3: "filled", 4: "recorded", 35: "recorded"}
+    expected = [("a", tick, 6.1, 49.6, origin) for tick, origin in origins.items()]
+    assert_same_rows(repair.read_repaired_trace(spark, paths[2]), expected)
+    problems = spark.read.schema("problem string").parquet(f"{paths[2]}/*/status=quarantine")
+    assert_same_rows(problems, [("no id",), ("spike",), ("bad position",)])
+
+
 def test_the_trace_store_is_replaced_and_can_be_read_by_hour(spark, tmp_path):
     vehicles = frame(spark, [sample("a", 1), sample("a", 3600), sample("a", 3600, batch_no=1)])
     persons = frame(spark, [sample("p", -1), sample(None, 1)]).withColumnRenamed("lane", "edge")
@@ -128,6 +188,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert storage.qualified(spark, file).startswith(f"{shared}/")
 
 
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "mine"))
+    mine = spark.read.parquet(str(tmp_path / "mine"))
+    scratch = storage.materialize(mine)
+    files = [table.inputFiles()[0] for table in (mine, scratch)]
+    storage.release(mine, scratch)
+    assert [storage.exists(spark, file) for file in files] == [True, False]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -13,7 +13,8 @@ from tests.builders import person_tag, vehicle_tag, write_lines, written_lines
 from tests.compare import assert_same_rows, database, rows_of
 from wheeltrack import fcd_to_csv, read_fcd_persons, read_fcd_timesteps, read_fcd_vehicles
 from wheeltrack.operators.occupancy import stuck_vehicles
-from wheeltrack.plans.convert import compare_conversions
+from wheeltrack.operators.trajectory import time_gaps
+from wheeltrack.plans.convert import compare_conversions, read_parsed_records
 from wheeltrack.plans.load import load_xml
 from wheeltrack.queries import ingest
 from wheeltrack.schemas import MEASURES, ROAD_COLUMN
@@ -54,15 +55,16 @@ def test_samples_get_the_time_of_their_timestep(spark, tmp_path):
 def test_conversion_keeps_number_text_and_quotes_commas(spark, tmp_path):
     source, output = write_lines(tmp_path / "day.xml", TRACE), str(tmp_path / "csv")
     fcd_to_csv(spark, source, output)
-    assert written_lines(f"{output}/vehicles")[1:] == [
+    assert written_lines(f"{output}/records/kind=vehicle")[1:] == [
         "1,6.100000,49.600100,0.00,11.10,5.10,e1_0,1.00",
         '"a,b",6.100000,49.600000,0.00,0.00,5.10,:j3_0_0,1.00',
     ]
-    assert written_lines(f"{output}/persons")[0] == "p1,6.200000,49.700000,90.00,1.20,0.00,e9,0.00"
+    persons = written_lines(f"{output}/records/kind=person")
+    assert persons[0] == "p1,6.200000,49.700000,90.00,1.20,0.00,e9,0.00"
     with pytest.raises(FileExistsError):
         fcd_to_csv(spark, source, output)
     fcd_to_csv(spark, source, output, replace=True)
-    assert len(written_lines(f"{output}/vehicles")) == 3
+    assert len(written_lines(f"{output}/records/kind=vehicle")) == 3
 
 
 def test_a_bad_block_is_never_lost_silently(spark, tmp_path):
@@ -86,6 +88,32 @@ def test_a_bad_block_is_never_lost_silently(spark, tmp_path):
     )
 
 
+def test_conversion_keeps_traces_apart_and_quarantines_bad_blocks(spark, tmp_path):
+    steps = [f'<timestep time="{t}">{vehicle_tag("1")}</timestep>' for t in range(3)]
+    write_lines(tmp_path / "in/a.xml", steps)
+    write_lines(tmp_path / "in/b.xml", [*steps, "<timestep time='soon'/>"])
+    fcd_to_csv(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    records = read_parsed_records(spark, str(tmp_path / "out"))
+    assert records.count() == 6 and time_gaps(records, per=["trace"]).isEmpty()
+    set_aside = written_lines(tmp_path / "out/records/kind=quarantine/trace=b.xml")
+    assert set_aside[0] == "bad time,\"<timestep time='soon'/>"
+
+
+def test_a_block_that_breaks_off_at_once_is_not_taken_for_a_prolog(spark, tmp_path):
+    write_lines(tmp_path / "in/whole.xml", TRACE)
+    write_lines(tmp_path / "in/cut.xml", [*TRACE[:6], "<timestep "])
+    with pytest.raises(PySparkException, match="malformed XML in trace cut.xml"):
+        read_fcd_vehicles(spark, str(tmp_path / "in")).count()
+    problems = fcd_xml.scan_timesteps(spark, str(tmp_path / "in")).dropna(subset="problem")
+    assert rows_of(problems.select("trace", "block")) == [("cut.xml", "<timestep \n")]
+
+
+def test_tags_nested_in_any_element_are_no_samples(spark, tmp_path):
+    nested = ["<wheeltrack-run>", vehicle_tag("hidden"), "</wheeltrack-run>"]
+    path = write_lines(tmp_path / "day.xml", [*TRACE[:4], *nested, "</timestep>"])
+    assert rows_of(read_fcd_vehicles(spark, path).select("id")) == [("1",)]
+
+
 def test_one_file_is_read_by_many_tasks(spark, tmp_path, configure):
     blocks = [f'<timestep time="{t}">\n{vehicle_tag(str(t))}\n</timestep>' for t in range(500)]
     configure("spark.sql.files.maxPartitionBytes", 1999)
@@ -172,8 +200,8 @@ def test_timesteps_match_a_plain_xml_parser(spark, data_dir):
 
 def test_attribute_text_survives_the_way_through_csv(spark, odd_dir):
     expected = [
-        (name, *[tag.get(field) or None for field in ("id", *MEASURES, ROAD_COLUMN[name])], at)
-        for _, at, children in good_blocks(odd_dir)
+        (key, name, *[tag.get(field) or None for field in ("id", *MEASURES, ROAD_COLUMN[name])], at)
+        for key, at, children in good_blocks(odd_dir)
         for name, tag in children
         if name in ROAD_COLUMN
     ]

@@ -8,16 +8,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from wheeltrack.plans.audit import audit_csv, audit_traces
-from wheeltrack.plans.convert import convert_traces, fcd_to_csv
+from wheeltrack.plans.convert import convert_traces, fcd_to_csv, write_timestep_lists
 from wheeltrack.plans.derive import TRIAL_FRACTION, trial_audit, write_despiked_trace
 from wheeltrack.plans.incremental import GapFindings, LaneCountLedger
 from wheeltrack.plans.load import export_csv, load_csv, load_xml
+from wheeltrack.plans.repair import repair_trace
 from wheeltrack.plans.store import SampleStore, build_trace_store
 from wheeltrack.queries import catalog
 from wheeltrack.session import build_session
 from wheeltrack.sources.tables import read_table
 from wheeltrack.storage import save, save_mode
 from wheeltrack.streaming.alerts import LiveJumpAlerts, LiveStuckAlerts
+from wheeltrack.streaming.audit import LiveTraceAudit
 from wheeltrack.streaming.conversion import LiveConversion
 from wheeltrack.streaming.counts import LiveLaneCounts, LiveLaneWindows
 from wheeltrack.streaming.vehicles import LiveDeduplication, LiveGaps, LivePositions, LiveTrips
@@ -30,6 +32,7 @@ AUDITS = {
 }
 
 LIVE_JOBS = {
+    "audit": LiveTraceAudit,
     "convert": LiveConversion,
     "lane-counts": LiveLaneCounts,
     "lane-windows": LiveLaneWindows,
@@ -49,18 +52,30 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _convert_xml(spark: SparkSession, args: argparse.Namespace) -> None:
-    fcd_to_csv(spark, args.input, args.output, args.replace, args.skip_bad)
+    fcd_to_csv(spark, args.input, args.output, args.replace)
+
+
+def _timesteps(spark: SparkSession, args: argparse.Namespace) -> None:
+    write_timestep_lists(spark, args.input, args.output)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     audit_csv(spark, args.command, args.input, args.output, args.replace, not args.parts_only)
 
 
-def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
-    stages = audit_traces(spark, args.input, args.output)
+def _tell_stages(stages: Sequence[str]) -> None:
     print(f"ran: {', '.join(stages)}" if stages else "all stages were already finished")
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    _tell_stages(audit_traces(spark, args.input, args.output))
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    tables = (f"{args.input}/{name}.parquet" for name in ("vehicle_samples", "vehicle_resends"))
+    _tell_stages(repair_trace(spark, *tables, args.output))
+
+
 def _load_xml(spark: SparkSession, args: argparse.Namespace) -> None:
     load_xml(spark, args.input, args.output, args.kind, args.replace)
 
@@ -142,9 +157,8 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add("convert", _convert, "convert XML traces to CSV, line by line", guarded=False)
-    add("convert-xml", _convert_xml, "convert XML traces to CSV with an XML parser").add_argument(
-        "--skip-bad", action="store_true", help="skip malformed timesteps instead of failing"
-    )
+    add("convert-xml", _convert_xml, "convert XML traces to CSV with an XML parser")
+    add("timesteps", _timesteps, "list each XML trace's timesteps in file order", guarded=False)
     for name, summary in AUDITS.items():
         add(name, _report, summary).add_argument(
             "--parts-only", action="store_true", help="do not join the report into one file"
@@ -160,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     add("export", _export, "write the sample tables as CSV folders")
     add("store", _store, "store one sample per id and time, by kind and hour", guarded=False)
     add("despike", _despike, "write the vehicle samples without outliers", guarded=False)
+    add("repair", _repair, "merge resends, remove outliers and fill gaps; resumes", guarded=False)
     add("trial", _trial, "audit a sample of whole vehicles", guarded=False).add_argument(
         "--fraction", type=float, default=TRIAL_FRACTION, help="share of the vehicles to take"
     )

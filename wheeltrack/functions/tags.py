@@ -75,10 +75,10 @@ def tag_values(line: Column, kind: str) -> Column:
     ]
     recorded = [value for name, value in values.items() if name not in UNRECORDED_ATTRIBUTES]
     greedy = greedy_tag_pattern(kind)
-    return F.when(reduce(and_, checks), F.concat_ws(",", *recorded)).when(
-        line.contains(f"<{kind} ") & line.rlike(greedy),
-        F.regexp_replace(line, greedy, "$1,$2,$3,$4,$5,$6,$7"),
+    found = F.when(reduce(and_, checks), F.concat_ws(",", *recorded)).when(
+        line.rlike(greedy), F.regexp_replace(line, greedy, "$1,$2,$3,$4,$5,$6,$7")
     )
+    return F.when(line.contains(f"<{kind} "), found)
 
 
 def timestep_text(line: Column) -> Column:

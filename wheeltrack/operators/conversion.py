@@ -4,6 +4,9 @@ Unlike the XML reader this keeps every intact line of a damaged timestep, and le
 exactly as it was written. It only recognises tags in their usual one-line form.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,13 +29,14 @@ def trace_records(lines: DataFrame, order: Sequences) -> DataFrame:
     """
     line = F.col("line")
     kinds = ("vehicle", "person", "timestep")
-    tags = lines.withColumns(
+    has_tag = reduce(or_, [line.contains(f"<{name} ") for name in kinds])
+    tags = lines.where(has_tag).withColumns(
         {
             "vehicle": tag_values(line, "vehicle"),
             "person": tag_values(line, "person"),
             "timestep": timestep_text(line),
         }
-    ).drop("line")
+    )
     kind = F.coalesce(*[F.when(F.col(name).isNotNull(), name) for name in kinds])
     sample = F.concat(
         F.coalesce("vehicle", "person"), F.lit(","), F.coalesce("time", F.lit(NO_TIME))
@@ -41,7 +45,7 @@ def trace_records(lines: DataFrame, order: Sequences) -> DataFrame:
     value = '[^,"]*+'
     is_clean = F.coalesce(matches("timestep", value), matches(sample, ",".join([value] * 8)))
     return (
-        order.latest_before(tags, "time", F.col("timestep"))
+        order.latest_before(tags.drop("line"), "time", F.col("timestep"))
         .where(kind.isNotNull())
         .withColumns(
             {

@@ -4,7 +4,7 @@ Lines are split at every comma; quotes mean nothing. Each audit checks only the
 uses, so a line with a bad speed still counts for lanes, stuck vehicles and gaps.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -39,35 +39,65 @@ def _counted_lane(name: str) -> Column:
     return F.when((_text(name) != "") | has_later_value, _text(name))
 
 
+# The ways to read a field. Null means that it is unreadable.
+_READERS = {"text": _text, "number": _number, "integer": _integer, "counted": _counted_lane}
+
+
 @dataclass(frozen=True)
 class LineAudit:
-    """`fields` says how to read each field that `find` needs; null means unreadable."""
+    """`fields` says in which way to read each field that `find` needs."""
 
-    fields: dict[str, Callable[[str], Column]]
+    fields: dict[str, str]
     find: Callable[..., DataFrame]
 
-    def parse(self, lines: DataFrame) -> DataFrame:
-        """Add the fields, and the `problem` for which a line has to be set aside."""
-        problems = [F.when(F.col(name).isNull(), f"missing or bad {name}") for name in self.fields]
-        if "time_s" in self.fields:
-            problems.append(F.when(F.abs("time_s") >= MAX_REPORT_TIME_S, "time_s out of range"))
-        return (
-            lines.withColumn("fields", once(F.split("line", ",", len(sample_columns()) + 1)))
-            .withColumns({name: read(name) for name, read in self.fields.items()})
-            .withColumn("problem", F.coalesce(*problems))
-            .drop("fields")
-        )
+    def problem(self) -> Column:
+        """Why a line from `parse_lines` has to be set aside; null if it is usable."""
+        values = self._values()
+        problems = [F.when(values[name].isNull(), f"missing or bad {name}") for name in values]
+        if "time_s" in values:
+            too_large = F.abs(values["time_s"]) >= MAX_REPORT_TIME_S
+            problems.append(F.when(too_large, "time_s out of range"))
+        return F.coalesce(*problems)
+
+    def samples(self, parsed: DataFrame, *more: str) -> DataFrame:
+        """The fields of the usable lines, after `more` of their columns."""
+        values = [value.alias(name) for name, value in self._values().items()]
+        return parsed.where(self.problem().isNull()).select(*more, *values)
+
+    def rejects(self, parsed: DataFrame, *more: str) -> DataFrame:
+        """The `problem` and `line` of the others."""
+        rejected = parsed.where(self.problem().isNotNull())
+        return rejected.select(*more, self.problem().alias("problem"), "line")
+
+    def _values(self) -> dict[str, Column]:
+        return {name: F.col(f"{name}_{way}") for name, way in self.fields.items()}
 
 
 LINE_AUDITS = {
-    "lanes": LineAudit({"lane": _counted_lane}, lane_counts),
+    "lanes": LineAudit({"lane": "counted"}, lane_counts),
     "stuck": LineAudit(
-        {"id": _text, "x": _text, "y": _text, "lane": _text, "time_s": _number},
+        {"id": "text", "x": "text", "y": "text", "lane": "text", "time_s": "number"},
         partial(stuck_vehicles, compat=True),
     ),
-    "gaps": LineAudit({"id": _integer, "time_s": _number}, partial(time_gaps, compat=True)),
+    "gaps": LineAudit({"id": "integer", "time_s": "number"}, partial(time_gaps, compat=True)),
     "jumps": LineAudit(
-        {"id": _integer, "x": _number, "y": _number, "speed": _number, "time_s": _number},
+        {"id": "integer", "x": "number", "y": "number", "speed": "number", "time_s": "number"},
         partial(position_jumps, compat=True),
     ),
 }
+
+
+def parse_lines(lines: DataFrame, kinds: Iterable[str] = tuple(LINE_AUDITS)) -> DataFrame:
+    """Split each `line` once, and add a column for each field and way in which these audits read.
+
+    The text of a line is kept only if one of them sets it aside.
+    """
+    audits = [LINE_AUDITS[kind] for kind in kinds]
+    fields = [field for audit in audits for field in audit.fields.items()]
+    has_problem = F.coalesce(*[audit.problem() for audit in audits]).isNotNull()
+    return (
+        lines.withColumn("fields", once(F.split("line", ",", len(sample_columns()) + 1)))
+        .withColumns({f"{name}_{way}": _READERS[way](name) for name, way in fields})
+        .withColumn("line", F.when(has_problem, F.col("line")))
+        .drop("fields")
+    )

@@ -1,21 +1,19 @@
 """From CSV folders, or straight from XML traces, to the four text reports."""
 
-import hashlib
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wheeltrack import storage
-from wheeltrack.operators.line_audits import LINE_AUDITS
+from wheeltrack.operators.line_audits import LINE_AUDITS, parse_lines
 from wheeltrack.plans.convert import convert_traces, records_folder
+from wheeltrack.plans.resume import bind_output
 from wheeltrack.session import run_together
-from wheeltrack.sources.reports import write_report
+from wheeltrack.sources.reports import read_report, write_report
 from wheeltrack.sources.text_files import read_lines
 
-INPUT_MARKER = "_input-"
-
 
 def report_folder(output: str) -> str:
     return f"{output}/report"
@@ -35,29 +33,32 @@ def audit_csv(
     could not use to `quarantine/`.
     """
     mode = storage.save_mode(spark, output, replace, source)
-    _audit_lines(read_lines(spark, source), kind, output, mode, single_file=single_file)
+    _audit_lines(read_lines(spark, source), {kind: output}, mode, single_file)
 
 
 def _audit_lines(
     lines: DataFrame,
-    kind: str,
-    output: str,
+    outputs: Mapping[str, str],
     mode: str,
     single_file: bool = False,
     per: Sequence[str] = (),
 ) -> None:
-    """The report is written last, so a finished report means a finished audit."""
-    audit = LINE_AUDITS[kind]
-    rejected = F.when(F.col("problem").isNotNull(), F.struct("path", "problem", "line"))
-    # Only the few parsed fields are cached, so the text is read and split once.
-    parsed = audit.parse(lines).select(*per, *audit.fields, rejected.alias("rejected")).persist()
-    try:
-        quarantined = parsed.where(F.col("rejected").isNotNull()).select(*per, "rejected.*")
-        storage.save(quarantined, f"{output}/quarantine", mode, "json")
-        findings = audit.find(parsed.where(F.col("rejected").isNull()), per=per)
+    """Run each kind of audit into its folder, from one scratch table of the parsed lines.
+
+    The report is written last, so a finished report means a finished audit.
+    """
+    parsed = storage.materialize(parse_lines(lines.select(*per, "path", "line"), outputs))
+
+    def run(kind: str, output: str) -> None:
+        audit = LINE_AUDITS[kind]
+        storage.save(audit.rejects(parsed, *per, "path"), f"{output}/quarantine", mode, "json")
+        findings = audit.find(audit.samples(parsed, *per), per=per)
         write_report(findings, kind, report_folder(output), single_file, mode, per)
+
+    try:
+        run_together(lines.sparkSession, *[partial(run, *audit) for audit in outputs.items()])
     finally:
-        parsed.unpersist()
+        storage.release(parsed)
 
 
 def audit_traces(spark: SparkSession, source: str, output: str) -> list[str]:
@@ -67,7 +68,7 @@ def audit_traces(spark: SparkSession, source: str, output: str) -> list[str]:
     stages that have not finished; their names are returned. A failed stage raises its error
     once the others are done.
     """
-    _bind_output(spark, source, output)
+    bind_output(spark, [source], output)
     stages = []
     if not storage.is_complete(spark, records_folder(output)):
         convert_traces(spark, source, output)
@@ -77,20 +78,20 @@ def audit_traces(spark: SparkSession, source: str, output: str) -> list[str]:
         for kind in LINE_AUDITS
         if not storage.is_complete(spark, report_folder(f"{output}/{kind}"))
     ]
-    vehicles = records_folder(output, "vehicle")
-    storage.make_folder(spark, vehicles)
-    lines = read_lines(spark, vehicles)
-    audit = partial(_audit_lines, lines, mode="overwrite", per=["trace"])
-    run_together(spark, *[partial(audit, kind, f"{output}/{kind}") for kind in pending])
+    if pending:
+        vehicles = records_folder(output, "vehicle")
+        storage.make_folder(spark, vehicles)
+        outputs = {kind: f"{output}/{kind}" for kind in pending}
+        _audit_lines(read_lines(spark, vehicles), outputs, "overwrite", per=["trace"])
     return stages + pending
 
 
-def _bind_output(spark: SparkSession, source: str, output: str) -> None:
-    """Refuse to resume in a folder whose finished stages came from other input."""
-    storage.check_input(spark, source, output)
-    identity = f"{storage.qualified(spark, source)} {storage.size_in_bytes(spark, source)}"
-    marker = INPUT_MARKER + hashlib.sha256(identity.encode()).hexdigest()[:16]
-    names = storage.list_names(spark, output)
-    if any(name.startswith(INPUT_MARKER) and name != marker for name in names):
-        raise FileExistsError(f"{output} holds a run over other input; choose a new folder")
-    storage.make_folder(spark, f"{output}/{marker}")
+def read_trace_reports(spark: SparkSession, output: str) -> DataFrame:
+    """The four reports of every trace as `trace, report, line_no, line`."""
+    reports = (
+        read_report(spark, report_folder(f"{output}/{kind}"), per_trace=True).select(
+            "trace", F.lit(kind).alias("report"), "line_no", "line"
+        )
+        for kind in LINE_AUDITS
+    )
+    return reduce(DataFrame.union, reports)

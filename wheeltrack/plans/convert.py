@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wheeltrack import storage
+from wheeltrack.functions.tags import timestep_text
 from wheeltrack.operators.conversion import QUARANTINE, trace_records
 from wheeltrack.operators.sequences import Sequences
-from wheeltrack.schemas import ROAD_COLUMN
-from wheeltrack.session import run_together
-from wheeltrack.sources.fcd_xml import read_fcd_persons, read_fcd_vehicles
-from wheeltrack.sources.sample_csv import write_trace_csv
+from wheeltrack.schemas import MEASURES, ROAD_COLUMN
+from wheeltrack.sources.fcd_xml import scan_all_samples
+from wheeltrack.sources.sample_csv import CSV_OPTIONS, CSV_WRITE_OPTIONS
 from wheeltrack.sources.tables import read_partitions
-from wheeltrack.sources.text_files import SPLIT_COLUMNS, read_lines
+from wheeltrack.sources.text_files import LINE_ORDER, SPLIT_COLUMNS, read_lines
+
+_FOLDERS = ("kind", "trace")
+_PARSED_FIELDS = ("id", *MEASURES, "road", "time_s")
 
 
 def records_folder(output: str, kind: str | None = None) -> str:
@@ -26,7 +29,7 @@ def convert_traces(spark: SparkSession, source: str, output: str) -> None:
     """
     storage.check_input(spark, source, output)
     records = _line_records(spark, source)
-    storage.save(records, records_folder(output), "overwrite", "text", ["kind", "trace"])
+    storage.save(records, records_folder(output), "overwrite", "text", _FOLDERS)
 
 
 def _line_records(spark: SparkSession, source: str) -> DataFrame:
@@ -41,21 +44,46 @@ def read_records(spark: SparkSession, output: str) -> DataFrame:
     return records.where(F.col("kind") != QUARANTINE).select("trace", "kind", "record")
 
 
-def fcd_to_csv(
-    spark: SparkSession, source: str, output: str, replace: bool = False, skip_bad: bool = False
-) -> None:
-    """Convert through the XML reader into `vehicles/` and `persons/`, with standard quoting.
+def write_timestep_lists(spark: SparkSession, source: str, output: str) -> str:
+    """Write the time text of each trace's timestep lines, in file order and one per line.
+
+    Each trace has a folder of parts that follow each other, below the folder that is returned.
+    The lists of an earlier run are replaced.
+    """
+    storage.check_input(spark, source, output)
+    lines = read_lines(spark, source).withColumn("line", timestep_text(F.col("line")))
+    # Sorting samples its input first, which should not be the whole text.
+    steps = storage.materialize(lines.where(F.col("line").isNotNull()))
+    ordered = steps.orderBy("trace", *LINE_ORDER).select("trace", "line")
+    storage.save(ordered, f"{output}/timesteps", "overwrite", "text", ["trace"])
+    storage.release(steps)
+    return f"{output}/timesteps"
+
+
+def fcd_to_csv(spark: SparkSession, source: str, output: str, replace: bool = False) -> None:
+    """Convert through the XML reader into the folders of `convert_traces`, with standard quoting.
 
     Use this for traces whose tags are not in the usual one-line form. Numbers keep their text.
+    There is no list of timesteps. A quarantined record is the problem and text of a bad block.
     """
     mode = storage.save_mode(spark, output, replace, source)
-    vehicles = read_fcd_vehicles(spark, source, raw=True, skip_bad=skip_bad)
-    persons = read_fcd_persons(spark, source, raw=True, skip_bad=skip_bad)
-    run_together(
-        spark,
-        lambda: write_trace_csv(vehicles, f"{output}/vehicles", mode),
-        lambda: write_trace_csv(persons, f"{output}/persons", mode),
+    records = scan_all_samples(spark, source).withColumns(
+        {
+            "kind": F.coalesce("kind", F.lit(QUARANTINE)),
+            "id": F.coalesce("problem", "id"),
+            "x": F.coalesce("block", "x"),
+        }
     )
+    fields = records.select(*_PARSED_FIELDS, *_FOLDERS)
+    storage.save(fields, records_folder(output), mode, "csv", _FOLDERS, **CSV_WRITE_OPTIONS)
+
+
+def read_parsed_records(spark: SparkSession, output: str) -> DataFrame:
+    """What `fcd_to_csv` wrote, without the quarantine: `trace, kind` and eight fields as text."""
+    schema = ", ".join(f"{name} string" for name in (*_PARSED_FIELDS, *_FOLDERS))
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, lineSep="\n")
+    records = reader.csv(records_folder(output)).where(F.col("kind") != QUARANTINE)
+    return records.select("trace", "kind", *_PARSED_FIELDS)
 
 
 def compare_conversions(spark: SparkSession, source: str) -> DataFrame:
@@ -73,9 +101,8 @@ def compare_conversions(spark: SparkSession, source: str) -> DataFrame:
         F.substring_index(record, ",", -1).alias("time_s"),
         F.lit(False).alias("is_parsed"),
     )
-    for kind, read in (("vehicle", read_fcd_vehicles), ("person", read_fcd_persons)):
-        parsed = read(spark, source, raw=True, skip_bad=True)
-        found = found.union(parsed.select("trace", F.lit(kind), "id", "time_s", F.lit(True)))
+    parsed = scan_all_samples(spark, source).where(F.col("problem").isNull())
+    found = found.union(parsed.select("trace", "kind", "id", "time_s", F.lit(True)))
     in_both = F.least("n_lines", "n_parsed")
     return (
         found.groupBy("trace", "kind", "id", "time_s")

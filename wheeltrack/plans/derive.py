@@ -1,5 +1,7 @@
 """Jobs that write a dataset derived from typed samples. Each replaces its earlier output."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +20,17 @@ from wheeltrack.storage import materialize, save
 TRIAL_FRACTION = 0.1
 
 
+def despiked_points(samples: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """One point per vehicle and second, and all unusable rows. They and spikes have a `problem`."""
+    points = mark_spikes(samples, carried=carried)
+    judged = points.withColumn("problem", F.when(F.col("is_spike"), "spike")).drop("is_spike")
+    unusable = untracked(samples.select("id", "time_s", "x", "y", *carried), need_position=True)
+    return judged.unionByName(unusable, allowMissingColumns=True)
+
+
 def write_despiked_trace(samples: DataFrame, output: str) -> DataFrame:
     """Write one point per vehicle and second to `points/`, quarantining spikes and bad rows."""
-    points = mark_spikes(samples).withColumn("problem", F.when(F.col("is_spike"), "spike"))
-    unusable = untracked(samples.select("id", "time_s", "x", "y"), need_position=True)
-    rows = points.drop("is_spike").unionByName(unusable, allowMissingColumns=True)
+    rows = despiked_points(samples)
     return write_with_quarantine(rows, f"{output}/points", "overwrite").drop("time_s")
 
 

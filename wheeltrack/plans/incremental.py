@@ -9,7 +9,7 @@ from wheeltrack.operators.samples import tracked
 from wheeltrack.operators.trajectory import time_gaps
 from wheeltrack.plans.store import SAMPLE_KEY
 from wheeltrack.sources.versioned import AppendTable, KeyedTable
-from wheeltrack.storage import materialize
+from wheeltrack.storage import materialize, release
 
 GAP = ["id", "prev_tick", "tick"]
 
@@ -31,9 +31,12 @@ class LaneCountLedger:
     def apply(self, samples: DataFrame) -> None:
         """Add the deliveries in `samples` that are new, in ascending order of `batch_no`."""
         version = self.applied.next_version()
-        # One number per delivery. As a literal list it lets the scan skip applied deliveries.
-        applied = [batch_no for (batch_no,) in self.applied.read().collect()]
-        added = lane_counts(samples.where(~F.col("batch_no").isin(applied)), per=["batch_no"])
+        applied = self.applied.read()
+        [(first, last, n)] = applied.agg(F.min("batch_no"), F.max("batch_no"), F.count("*")).take(1)
+        if n and n == last - first + 1:
+            # As a literal range, the usual unbroken run of applied deliveries is not even read.
+            samples = samples.where(~F.col("batch_no").between(first, last))
+        added = lane_counts(samples, per=["batch_no"]).join(applied, "batch_no", "left_anti")
         opening = self.totals().withColumnRenamed("n_total", "n_samples")
         so_far = Window.partitionBy("lane").orderBy(F.asc_nulls_first("batch_no"))
         self._history.write(
@@ -56,11 +59,15 @@ class LaneCountLedger:
 
 
 class GapFindings:
-    """A stored table of gap findings, with `n_findings` counting equal ones."""
+    """A stored table of gap findings, with `n_findings` counting equal ones.
+
+    The ids and times of all resends so far are stored beside it, so they may come in portions.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "id string, prev_tick bigint, tick bigint, n_findings bigint"
         self.table = KeyedTable(spark, path, schema, GAP)
+        self._resent = AppendTable(spark, f"{path}/resent", "id string, time_s double")
 
     def exists(self) -> bool:
         return bool(self.table.changes.versions())
@@ -72,14 +79,17 @@ class GapFindings:
         self.table.upsert(_counted_gaps(samples), version=0)
 
     def reaudit(self, samples: DataFrame, resends: DataFrame) -> DataFrame:
-        """Audit only the vehicles with resends again, on `samples` as the resends correct it.
+        """Audit only the vehicles with resends again, on `samples` as all resends correct it.
 
         Stores and returns the findings that changed, with `n_before` and `n_after`.
         """
-        resent = materialize(tracked(resends).select(SAMPLE_KEY).distinct())
-        theirs = present_in(samples.select(SAMPLE_KEY), resent, ["id"])
+        version = self.table.changes.next_version()
+        self._resent.write(tracked(resends).select(SAMPLE_KEY).distinct(), version)
+        vehicles = self._resent.read_versions([version]).select("id")
+        resent = present_in(self._resent.read(), vehicles, ["id"]).distinct()
+        theirs = present_in(samples.select(SAMPLE_KEY), vehicles, ["id"])
         corrected = materialize(theirs.join(resent, SAMPLE_KEY, "left_anti").unionByName(resent))
-        stored = self.table.read(matching=resent.select("id"))
+        stored = self.table.read(matching=vehicles)
         before = stored.withColumnRenamed("n_findings", "n_before")
         after = _counted_gaps(corrected).withColumnRenamed("n_findings", "n_after")
         changes = materialize(
@@ -88,7 +98,8 @@ class GapFindings:
             .where("n_before != n_after")
         )
         updates = changes.selectExpr(*GAP, "n_after AS n_findings", "n_after = 0 AS deleted")
-        self.table.upsert(updates, self.table.changes.next_version())
+        self.table.upsert(updates, version)
+        release(corrected)
         return changes
 
 

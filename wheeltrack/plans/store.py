@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wheeltrack import storage
 from wheeltrack.functions.clock import hour_of, is_valid_time
 from wheeltrack.functions.columns import nulls_last
+from wheeltrack.operators.lookups import look_up
 from wheeltrack.operators.samples import both_kinds, tracked, untracked
 from wheeltrack.schemas import MEASURES, TABLE_SCHEMAS, sample_columns, sample_schema
 from wheeltrack.session import run_together
@@ -13,6 +14,9 @@ from wheeltrack.sources.versioned import AppendTable
 
 SAMPLE_KEY = ["id", "time_s"]
 
+COMPACTION_SHARE = 0.2
+MIN_COMPACTION_BYTES = 2**23
+
 
 def build_trace_store(vehicles: DataFrame, persons: DataFrame, output: str) -> DataFrame:
     """Store one sample per kind, id and time in `samples/`, partitioned by kind and hour.
@@ -40,66 +44,94 @@ def build_trace_store(vehicles: DataFrame, persons: DataFrame, output: str) -> D
     return spark.read.schema(chosen.schema).parquet(table).select(chosen.columns)
 
 
+def last_resends(resends: DataFrame) -> DataFrame:
+    """Of the usable resends, the last for each id and time."""
+    last = F.max(F.struct("resend_id", *MEASURES, "lane")).alias("last")
+    return tracked(resends).groupBy(SAMPLE_KEY).agg(last).select(*SAMPLE_KEY, "last.*")
+
+
+def as_recorded(samples: DataFrame) -> DataFrame:
+    """The fields of the samples, with a null `resend_id`."""
+    return samples.select(*sample_columns(), F.lit(None).cast("long").alias("resend_id"))
+
+
+def apply_resends(stored: DataFrame, resends: DataFrame) -> DataFrame:
+    """Let the last resend of each id and time replace the stored rows, or add it.
+
+    Stored rows that have a `resend_id` compete with the new ones.
+    """
+    was_resent = F.col("resend_id").isNotNull()
+    winners = last_resends(resends.select(stored.columns).union(stored.where(was_resent)))
+    untouched = look_up(stored.where(~was_resent), winners, SAMPLE_KEY, "left_anti")
+    return untouched.unionByName(winners).select(stored.columns)
+
+
 class SampleStore:
     """Vehicle samples, partitioned by hour, into which resent samples are merged.
 
-    A merge rewrites only the hours that it touches, as a new version; an hour is read from the
-    last finished version that has it. Stored rows remember their `resend_id`, so resends may be
-    offered twice, in portions, and in any order.
+    A merge writes only its own resends, and reads apply those to the last snapshot. Once they have
+    grown to `COMPACTION_SHARE` of it, a new snapshot takes them in. So what is written grows with
+    the resends, not with the store. Rows remember their `resend_id`, so resends may be offered
+    twice, in portions, and in any order.
     """
 
     SCHEMA = f"{sample_schema()}, resend_id bigint"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.hours = AppendTable(spark, f"{path}/samples", f"{self.SCHEMA}, hour_no bigint")
+        self.snapshots = AppendTable(spark, f"{path}/samples", f"{self.SCHEMA}, hour_no bigint")
+        self.resends = AppendTable(spark, f"{path}/resends", self.SCHEMA)
         self.quarantine = AppendTable(
             spark, f"{path}/quarantine", f"{TABLE_SCHEMAS['vehicle_resends']}, problem string"
         )
 
     def exists(self) -> bool:
-        return bool(self.hours.versions())
+        return bool(self.snapshots.versions())
 
     def create(self, samples: DataFrame) -> None:
         """Store all samples as they are."""
         if self.exists():
-            raise FileExistsError(f"{self.hours.path} already holds a store")
-        self._write(samples.withColumn("resend_id", F.lit(None).cast("long")), version=0)
+            raise FileExistsError(f"{self.snapshots.path} already holds a store")
+        self._write_snapshot(as_recorded(samples), version=0)
 
     def merge(self, resends: DataFrame) -> None:
-        """Let the last resend of each id and time replace the stored rows, or add it."""
-        version = self.hours.next_version()
-        usable = tracked(resends).select(*sample_columns(), "resend_id")
-        touched = usable.select(F.concat(F.lit("hour_no="), hour_of())).distinct().collect()
-        stored = self._read_hours({name for (name,) in touched})
-        was_resent = F.col("resend_id").isNotNull()
-        winners = storage.materialize(
-            usable.unionByName(stored.where(was_resent))
-            .groupBy(SAMPLE_KEY)
-            .agg(F.max(F.struct("resend_id", *MEASURES, "lane")).alias("winner"))
-            .select(*SAMPLE_KEY, "winner.*")
-        )
-        untouched = stored.where(~was_resent).join(winners, SAMPLE_KEY, "left_anti")
+        """Store resends, so that `read` shows them as `apply_resends` does."""
+        version = max(self.resends.next_version(), 1)
         set_aside = self.quarantine.read(before=version)
         self.quarantine.write(untracked(resends).join(set_aside, "resend_id", "left_anti"), version)
-        self._write(untouched.unionByName(winners), version)
+        self.resends.write(last_resends(resends), version)
+        snapshot, pending = self._current_versions()
+        limit = max(COMPACTION_SHARE * self._size(self.snapshots, [snapshot]), MIN_COMPACTION_BYTES)
+        if self._size(self.resends, pending) > limit:
+            self.compact()
+
+    def compact(self) -> None:
+        """Write a snapshot with all resends so far, which makes reading a plain scan again."""
+        if pending := self._current_versions()[1]:
+            self._write_snapshot(self.read(), pending[-1])
 
     def read(self) -> DataFrame:
-        return self._read_hours()
+        snapshot, pending = self._current_versions()
+        stored = self.snapshots.read_versions([snapshot]).drop("hour_no", "version")
+        return apply_resends(stored, self.resends.read_versions(pending)) if pending else stored
+
+    def _current_versions(self) -> tuple[int, list[int]]:
+        """The last snapshot, and the versions of the resends that came after it."""
+        # A compaction that stopped is not repeated under the same number.
+        snapshot = next(
+            version
+            for version in reversed(self.snapshots.versions())
+            if storage.is_complete(self.spark, self.snapshots.folder(version))
+        )
+        return snapshot, [version for version in self.resends.versions() if version > snapshot]
 
-    def _write(self, rows: DataFrame, version: int) -> None:
-        self.hours.write(rows.withColumn("hour_no", _stored_hour()), version, ["hour_no"])
+    def _size(self, table: AppendTable, versions: list[int]) -> int:
+        return sum(storage.size_in_bytes(self.spark, table.folder(one)) for one in versions)
 
-    def _read_hours(self, wanted: set[str] | None = None) -> DataFrame:
-        current = {
-            name: f"{folder}/{name}"
-            for folder in map(self.hours.folder, self.hours.versions())
-            for name in storage.list_names(self.spark, folder)
-            if name.startswith("hour_no=") and (wanted is None or name in wanted)
-        }
-        return self.spark.read.schema(self.SCHEMA).parquet(*current.values())
+    def _write_snapshot(self, rows: DataFrame, version: int) -> None:
+        self.snapshots.write(rows.withColumn("hour_no", _stored_hour()), version, ["hour_no"])
 
 
 def _stored_hour() -> Column:
-    """Rows without a valid time share the null partition, which no resend ever touches."""
+    """Rows without a valid time share the null partition."""
     return F.when(is_valid_time(), hour_of())

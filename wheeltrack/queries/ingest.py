@@ -3,10 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wheeltrack.plans.convert import compare_conversions, convert_traces, fcd_to_csv, read_records
+from wheeltrack.plans.convert import (
+    compare_conversions,
+    convert_traces,
+    fcd_to_csv,
+    read_parsed_records,
+    read_records,
+    write_timestep_lists,
+)
 from wheeltrack.plans.load import export_csv, load_csv, load_xml, read_export
 from wheeltrack.queries import inputs
 from wheeltrack.queries import sql_parts as sql
+from wheeltrack.sources.reports import read_report
 
 
 def trace_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +24,7 @@ def trace_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.with_trace_id(read_records(spark, output))
 
 
-TRACE_TO_CSV_SQL = """
+_CLASSIFIED_LINES = """
 WITH matched AS (
     SELECT trace_id, line_no,
         regexp_extract(line, '<vehicle id="(.+)" x="(.+)" y="(.+)" angle="(.+)" type=".+" '
@@ -32,7 +40,9 @@ WITH matched AS (
         CASE WHEN vehicle.id != '' THEN 'vehicle' WHEN person.id != '' THEN 'person'
              WHEN step != '' THEN 'timestep' END AS kind
     FROM matched
-), timed AS (
+)"""
+
+TRACE_TO_CSV_SQL = f"""{_CLASSIFIED_LINES}, timed AS (
     SELECT *, last_value(if(kind = 'timestep', step, NULL) IGNORE NULLS)
         OVER (PARTITION BY trace_id ORDER BY line_no) AS time_text
     FROM classified
@@ -46,6 +56,20 @@ WHERE NOT regexp_matches(array_to_string(fields, ''), '[,"]')
 """
 
 
+def ordered_timestep_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written list of each trace's timestep values, in the order of its lines."""
+    source = inputs.trace_files(spark, data_dir)
+    lists = read_report(spark, write_timestep_lists(spark, source, inputs.new_output(spark)), True)
+    return inputs.with_trace_id(lists.toDF("trace", "step_no", "time_text"))
+
+
+ORDERED_TIMESTEP_LIST_SQL = f"""{_CLASSIFIED_LINES}
+SELECT trace_id, row_number() OVER (PARTITION BY trace_id ORDER BY line_no) AS step_no,
+    step AS time_text
+FROM classified WHERE kind = 'timestep'
+"""
+
+
 def _load_xml(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     source = inputs.trace_files(spark, data_dir, whole_timesteps=True)
     return inputs.with_trace_id(load_xml(spark, source, inputs.new_output(spark), kind))
@@ -67,11 +91,11 @@ def xml_timesteps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def xml_parsed_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert the traces to quoted CSV with the XML parser, and read its fields back as text."""
+    """Convert each trace to quoted CSV with the XML parser, and read its fields back as text."""
     output = inputs.new_output(spark)
     source = inputs.trace_files(spark, data_dir, whole_timesteps=True)
-    fcd_to_csv(spark, source, output, skip_bad=True)
-    return read_export(spark, output, raw=True)
+    fcd_to_csv(spark, source, output)
+    return inputs.with_trace_id(read_parsed_records(spark, output))
 
 
 def conversion_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,12 @@ def with_trace_id(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("trace").cast("long").alias("trace_id"), "*").drop("trace")
 
 
+def as_findings(reports: DataFrame) -> DataFrame:
+    """The reports of traces by their ids, each line as a `finding` that ends before a distance."""
+    finding = F.when(F.col("report") == "jumps", F.substring_index("line", " d: ", 1))
+    return with_trace_id(reports.withColumn("finding", F.coalesce(finding, "line")).drop("line"))
+
+
 def csv_files(spark: SparkSession, data_dir: str) -> str:
     """A new folder with the files of `vehicle_csv_lines`, under `file_id=N`."""
     folder = f"{scratch_folder(spark)}/csv"

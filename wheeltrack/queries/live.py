@@ -5,11 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from wheeltrack.queries import inputs
 from wheeltrack.queries import sql_parts as sql
 from wheeltrack.queries.ingest import TRACE_TO_CSV_SQL
+from wheeltrack.queries.reports import TRACE_AUDIT_END_TO_END_SQL
 from wheeltrack.sources.tables import read_table
 from wheeltrack.streaming.alerts import LiveJumpAlerts, LiveStuckAlerts
+from wheeltrack.streaming.audit import LiveTraceAudit
 from wheeltrack.streaming.conversion import LiveConversion
 from wheeltrack.streaming.counts import LiveLaneCounts, LiveLaneWindows
-from wheeltrack.streaming.replay import replay_deliveries, replay_files, replay_trace_lines
+from wheeltrack.streaming.replay import (
+    replay_deliveries,
+    replay_files,
+    replay_text,
+    replay_trace_lines,
+)
 from wheeltrack.streaming.vehicles import LiveDeduplication, LiveGaps, LivePositions, LiveTrips
 
 
@@ -21,6 +28,15 @@ def stream_trace_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_TRACE_TO_CSV_SQL = TRACE_TO_CSV_SQL
 
 
+def stream_trace_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow raw XML text as it lands, convert it, and keep each trace's four reports current."""
+    lines = read_table(spark, data_dir, "trace_lines")
+    return inputs.as_findings(replay_text(LiveTraceAudit, lines))
+
+
+STREAM_TRACE_AUDIT_SQL = TRACE_AUDIT_END_TO_END_SQL
+
+
 def stream_lane_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep lane counts current as CSV files land."""
     return replay_files(LiveLaneCounts, read_table(spark, data_dir, "vehicle_csv_lines"))

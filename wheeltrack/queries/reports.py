@@ -1,12 +1,9 @@
 """The four text reports, from a folder of CSV files or straight from XML traces."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wheeltrack.operators.line_audits import LINE_AUDITS
-from wheeltrack.plans.audit import audit_csv, audit_traces, report_folder
+from wheeltrack.plans.audit import audit_csv, audit_traces, read_trace_reports, report_folder
 from wheeltrack.plans.derive import trial_audit
 from wheeltrack.queries import inputs
 from wheeltrack.queries import sql_parts as sql
@@ -107,14 +104,7 @@ def trace_audit_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert each XML trace and run all four audits on it. Jumps are given as `ID - TICK`."""
     output = inputs.new_output(spark)
     audit_traces(spark, inputs.trace_files(spark, data_dir), output)
-
-    def findings(kind: str) -> DataFrame:
-        finding = F.substring_index("line", " d: ", 1) if kind == "jumps" else F.col("line")
-        lines = read_report(spark, report_folder(f"{output}/{kind}"), per_trace=True)
-        return lines.select("trace", F.lit(kind), "line_no", finding)
-
-    reports = reduce(DataFrame.union, map(findings, LINE_AUDITS))
-    return inputs.with_trace_id(reports.toDF("trace", "report", "line_no", "finding"))
+    return inputs.as_findings(read_trace_reports(spark, output))
 
 
 TRACE_AUDIT_END_TO_END_SQL = f"""

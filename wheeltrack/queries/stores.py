@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wheeltrack.plans.incremental import GapFindings, LaneCountLedger
+from wheeltrack.plans.repair import read_repaired_trace, repair_trace
 from wheeltrack.plans.store import SampleStore, build_trace_store
 from wheeltrack.queries import inputs
 from wheeltrack.queries import sql_parts as sql
+from wheeltrack.queries.geometry import DESPIKED_TRACE_SQL, GAP_INTERPOLATION_SQL
 from wheeltrack.sources.tables import read_table
 
 
@@ -48,6 +50,29 @@ SELECT * EXCLUDE (batch_no), NULL FROM vehicle_samples ANTI JOIN winners USING (
 """
 
 
+def trace_repair_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recording with resends merged, spikes removed and short gaps filled, in one run."""
+    output = inputs.new_output(spark)
+    tables = (f"{data_dir}/{name}.parquet" for name in ("vehicle_samples", "vehicle_resends"))
+    repair_trace(spark, *tables, output)
+    return read_repaired_trace(spark, output)
+
+
+TRACE_REPAIR_END_TO_END_SQL = f"""
+WITH merged AS ({RESEND_UPSERT_SQL}), despiked AS (
+    WITH vehicle_samples AS (FROM merged) FROM ({DESPIKED_TRACE_SQL})
+), filled AS (
+    WITH vehicle_samples AS (SELECT id, x, y, tick::DOUBLE AS time_s FROM despiked)
+    FROM ({GAP_INTERPOLATION_SQL})
+), origins AS (
+    SELECT id, tick, arg_min(if(resend_id IS NULL, 'recorded', 'resent'), time_s) AS origin
+    FROM {sql.tracked("merged", sql.ON_GLOBE)} GROUP BY id, tick
+)
+SELECT id, tick, x, y, if(is_filled, 'filled', origin) AS origin
+FROM filled LEFT JOIN origins USING (id, tick)
+"""
+
+
 def gap_reaudit_after_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored gap findings that the resends closed or opened."""
     samples = inputs.vehicles(spark, data_dir)

@@ -7,13 +7,14 @@ one large file uses many tasks, nothing is shuffled, and a broken block costs on
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wheeltrack.functions.columns import once
 from wheeltrack.functions.numbers import parse_decimal
-from wheeltrack.schemas import ROAD_COLUMN, is_numeric_field, sample_columns
-from wheeltrack.sources.text_files import read_lines
+from wheeltrack.schemas import MEASURES, ROAD_COLUMN, is_numeric_field, sample_columns
+from wheeltrack.sources.text_files import LINE_ORDER, read_lines
+from wheeltrack.storage import materialize
 
 BLOCK_START = "<timestep "
 
@@ -32,7 +33,7 @@ _CAPITALISED_ATTRIBUTE = (
 
 LARGE_BLOCK_BYTES = 200_000
 _RUN = "wheeltrack-run"
-_SELF_CLOSING_RUN = r"""(?:\s*+<\w(?:[^<>"']++|"[^<>"]*+")*+(?<=/)>){1,256}+"""
+_SELF_CLOSING_RUN = r"""(?:\s*+<\w(?:[^<>"']++|"[^<>"]*+"|'[^<>']*+')*+(?<=/)>){1,256}+"""
 
 
 def _case_sensitive(block: Column) -> Column:
@@ -51,6 +52,8 @@ def _in_runs(body: Column) -> Column:
     `from_xml` copies an array for every element that it adds, so one long array takes quadratic
     time. The wrappers do not affect whether a block is well-formed, and `_children` undoes them.
     """
+    for opening in ("<", "</"):
+        body = F.replace(body, F.lit(f"{opening}{_RUN}"), F.lit(f"{opening}other-{_RUN}"))
     wrapped = F.regexp_replace(body, _SELF_CLOSING_RUN, f"<{_RUN}>$0</{_RUN}>")
     return F.when(F.octet_length(body) > LARGE_BLOCK_BYTES, wrapped).otherwise(body)
 
@@ -60,6 +63,19 @@ def _children(parsed: Column, element: str) -> Column:
     return F.flatten(F.array_compact(arrays))
 
 
+def _block_texts(spark: SparkSession, path: str) -> DataFrame:
+    """What follows each `BLOCK_START`, as `line`. This runs one job that only scans the text.
+
+    A block that breaks off at once looks like the prolog before a file's first block. The few
+    records of that look are put in order by themselves, so that no other has to be shuffled.
+    """
+    records, text = read_lines(spark, path, separator=BLOCK_START), F.col("line")
+    like_prolog = text.rlike(r"\A\s*(?:<|\z)") & ~text.rlike("<vehicle|<person|</timestep")
+    rank = F.row_number().over(Window.partitionBy("path").orderBy(*LINE_ORDER))
+    broken_off = records.where(like_prolog).withColumn("rank", rank).where("rank > 1").drop("rank")
+    return records.where(~like_prolog).unionByName(materialize(broken_off))
+
+
 def _read_blocks(
     spark: SparkSession, path: str, attributes: Mapping[str, Sequence[str]]
 ) -> DataFrame:
@@ -70,13 +86,11 @@ def _read_blocks(
     )
     schema = f"`@time` string, {elements}, `{_RUN}` array<struct<{elements}>>, `#malformed` string"
     text = F.col("line")
-    is_prolog = text.rlike(r"\A\s*(?:<|\z)") & ~text.rlike("<vehicle|<person|</timestep")
     block = F.concat(F.lit(BLOCK_START), text)
     prepared = _case_sensitive(F.concat(F.lit(BLOCK_START), _in_runs(text)))
     parsed = F.col("parsed")
     return (
-        read_lines(spark, path, separator=BLOCK_START)
-        .where(~is_prolog)
+        _block_texts(spark, path)
         .withColumn("parsed", once(F.from_xml(prepared, schema, XML_OPTIONS)))
         .withColumn("time_s", parse_decimal(parsed["@time"]))
         .select(
@@ -119,6 +133,28 @@ def scan_samples(spark: SparkSession, path: str, kind: str, raw: bool = False) -
     )
 
 
+def scan_all_samples(spark: SparkSession, path: str) -> DataFrame:
+    """Like `scan_samples` with `raw`, for vehicles and persons in one parse: see `both_kinds`."""
+    attributes = {kind: sample_columns(kind)[:-1] for kind in ROAD_COLUMN}
+    shape = ", ".join(f"{name} string" for name in ("id", *MEASURES, "road"))
+    tags = F.concat(*[F.col(kind).cast(f"array<struct<{shape}>>") for kind in attributes])
+    is_good = F.col("problem").isNull()
+    kind = F.when(F.col("place") < F.col("n_vehicles"), "vehicle").when(is_good, "person")
+    return (
+        _read_blocks(spark, path, attributes)
+        .select(
+            "trace",
+            F.col("time_text").alias("time_s"),
+            *_problem_columns(),
+            F.size("vehicle").alias("n_vehicles"),
+            F.when(is_good, tags).alias("tags"),
+        )
+        .select("*", F.posexplode_outer("tags").alias("place", "tag"))
+        .where(F.col("place").isNotNull() | ~is_good)
+        .select("trace", kind.alias("kind"), "tag.*", "time_s", "problem", "block")
+    )
+
+
 def scan_timesteps(spark: SparkSession, path: str) -> DataFrame:
     """A row per block with its numbers of samples; bad blocks have `problem` and `block` set."""
     return _read_blocks(spark, path, {kind: ["id"] for kind in ROAD_COLUMN}).select(

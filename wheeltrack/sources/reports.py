@@ -1,6 +1,5 @@
 """Findings as ordered text reports: one line each, in part files that follow each other."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,9 +7,7 @@ from pyspark.sql import functions as F
 
 from wheeltrack import storage
 from wheeltrack.operators.sequences import Sequences
-from wheeltrack.sources.text_files import SPLIT_COLUMNS, read_lines
-
-logger = logging.getLogger(__name__)
+from wheeltrack.sources.text_files import LINE_ORDER, SPLIT_COLUMNS, read_lines
 
 # The line format of each report, and the columns that fill it.
 LINE_FORMATS = {
@@ -25,8 +22,6 @@ LINE_FORMATS = {
 
 # The underscore hides the merged copy from Spark and Hadoop jobs that read the folder.
 MERGED_FILE = "_report.txt"
-MAX_MERGED_BYTES_SETTING = "spark.wheeltrack.maxMergedReportBytes"
-MAX_MERGED_BYTES = 2**30
 
 
 def _report_order(findings: DataFrame, kind: str) -> list[Column | str]:
@@ -69,24 +64,14 @@ def write_report(
 ) -> None:
     """Write a report in parallel; with `per`, one report for each group, in its own folder.
 
-    `single_file` also joins the finished parts into `_report.txt`. One file has one writer, so
-    that is left out for reports above `spark.wheeltrack.maxMergedReportBytes`.
+    `single_file` also joins the finished parts into `_report.txt`, in one last task.
     """
     if single_file and per:
         raise ValueError("reports per group cannot be written as a single file")
     storage.save(format_report(findings, kind, per), path, mode, "text", per)
     if single_file:
-        _merge_parts(findings.sparkSession, path)
-
-
-def _merge_parts(spark: SparkSession, path: str) -> None:
-    limit = int(spark.conf.get(MAX_MERGED_BYTES_SETTING, str(MAX_MERGED_BYTES)))
-    if storage.size_in_bytes(spark, path) > limit:
-        logger.warning("%s exceeds %s and stays in parts", path, MAX_MERGED_BYTES_SETTING)
-        return
-    parts = [name for name in storage.list_names(spark, path) if name.startswith("part-")]
-    parts.sort(key=lambda name: (len(name), name))
-    storage.concatenate(spark, [f"{path}/{name}" for name in parts], f"{path}/{MERGED_FILE}")
+        lines = read_lines(findings.sparkSession, path, separator="\n")
+        storage.save_as_one_file(lines, LINE_ORDER, f"{path}/{MERGED_FILE}")
 
 
 def read_report(spark: SparkSession, path: str, per_trace: bool = False) -> DataFrame:

@@ -20,6 +20,14 @@ CSV_OPTIONS = {
 # Keeps files small enough for one task each, should they be read with `multiline`.
 ROWS_PER_FILE = 2_000_000
 
+# The writer quotes a first field that starts with its comment sign. An unquoted byte order mark
+# would be dropped by readers if it came to stand at the start of a file.
+CSV_WRITE_OPTIONS = CSV_OPTIONS | {
+    "emptyValue": "",
+    "comment": "\N{BYTE ORDER MARK}",
+    "maxRecordsPerFile": ROWS_PER_FILE,
+}
+
 # The next field and its comma: either quoted, or not starting with a quote.
 _NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
 
@@ -27,8 +35,7 @@ _NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
 def write_trace_csv(samples: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the eight fields of vehicle samples, or of person samples if there is no `lane`."""
     kind = "vehicle" if "lane" in samples.columns else "person"
-    options = {**CSV_OPTIONS, "emptyValue": "", "maxRecordsPerFile": ROWS_PER_FILE}
-    storage.save(samples.select(sample_columns(kind)), path, mode, "csv", **options)
+    storage.save(samples.select(sample_columns(kind)), path, mode, "csv", **CSV_WRITE_OPTIONS)
 
 
 def read_trace_csv(

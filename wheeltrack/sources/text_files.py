@@ -14,6 +14,7 @@ SEGMENT_FOLDER = "trace="
 
 # Together these order the splits of a trace or folder; `position` orders the lines of a split.
 SPLIT_COLUMNS = ("path_length", "path", "split_start")
+LINE_ORDER = (*SPLIT_COLUMNS, "position")
 
 
 def read_lines(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
@@ -21,16 +22,13 @@ def read_lines(spark: SparkSession, path: str, separator: str | None = None) ->
 
     Each comes with its `trace`, its `SPLIT_COLUMNS` and its `position`.
     """
-    root = storage.url_root(spark, path)
-    file = F.col("_metadata.file_path")
-    below_root = F.substr(file, F.instr(file, root) + len(root))
-    name = F.col("name")
+    file, name = F.col("_metadata.file_path"), F.col("name")
     folder = F.substr(F.substring_index(name, "/", 1), F.lit(len(SEGMENT_FOLDER) + 1))
-    trace = F.when(name.startswith(SEGMENT_FOLDER), _unescaped(folder)).otherwise(name)
+    trace = F.when(name.startswith(SEGMENT_FOLDER), unescaped(folder)).otherwise(name)
     return (
         spark.read.text(path, lineSep=separator, recursiveFileLookup=True)
         .select(
-            _unescaped(below_root).alias("name"),
+            file_name_below(spark, path).alias("name"),
             F.octet_length(file).alias("path_length"),
             file.alias("path"),
             F.col("_metadata.file_block_start").alias("split_start"),
@@ -42,7 +40,13 @@ def read_lines(spark: SparkSession, path: str, separator: str | None = None) ->
     )
 
 
-def _unescaped(text: Column) -> Column:
+def file_name_below(spark: SparkSession, path: str) -> Column:
+    """The path of a row's file, from the folder on that was read."""
+    root, file = storage.url_root(spark, path), F.col("_metadata.file_path")
+    return unescaped(F.substr(file, F.instr(file, root) + len(root)))
+
+
+def unescaped(text: Column) -> Column:
     """Undo the `%XX` escapes of URLs and partition folders. A plus sign is not a space there."""
     decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
     return F.coalesce(F.when(text.contains("%"), decoded), text)

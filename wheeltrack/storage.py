@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,21 +79,15 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def concatenate(spark: SparkSession, sources: Iterable[str], target: str) -> None:
-    """Copy files, one after the other, into a new file that appears only once it is whole."""
-    unfinished = f"{target}.unfinished"
+def save_as_one_file(lines: DataFrame, order: Sequence[str], target: str) -> None:
+    """Let one task write the column `line` to a new file, which appears only once it is whole."""
+    spark, unfinished = lines.sparkSession, f"{target}.{uuid.uuid4().hex}"
+    ordered = lines.repartition(1).sortWithinPartitions(*order).select("line")
+    ordered.write.options(compression="none", maxRecordsPerFile=0).text(unfinished)
+    [part] = [name for name in list_names(spark, unfinished) if name.startswith("part-")]
+    rename(spark, f"{unfinished}/{part}", target)
     file_system, location = _locate(spark, unfinished)
-    output = file_system.create(location, False)
-    try:
-        for source in sources:
-            stream = file_system.open(_locate(spark, source)[1])
-            try:
-                stream.transferTo(output)
-            finally:
-                stream.close()
-    finally:
-        output.close()
-    rename(spark, unfinished, target)
+    file_system.delete(location, True)
 
 
 def check_input(spark: SparkSession, source: str, output: str) -> None:

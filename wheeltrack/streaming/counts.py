@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wheeltrack.functions.clock import is_valid_time
-from wheeltrack.operators.line_audits import LINE_AUDITS
+from wheeltrack.operators.line_audits import LINE_AUDITS, parse_lines
 from wheeltrack.operators.occupancy import lane_counts
 from wheeltrack.operators.quality import ALLOWED_LATENESS_S
 from wheeltrack.operators.samples import has_lane
@@ -34,9 +34,9 @@ class LiveLaneCounts(StreamJob):
         return AppendTable(self.spark, f"{self.output}/quarantine", schema)
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        lines = LINE_AUDITS["lanes"].parse(feed.withColumn("path", F.col("_metadata.file_path")))
-        rejected = lines.where("problem IS NOT NULL").select("path", "problem", "line")
-        counts = lane_counts(lines.select("lane"))
+        audit = LINE_AUDITS["lanes"]
+        lines = parse_lines(feed.withColumn("path", F.col("_metadata.file_path")), ["lanes"])
+        counts, rejected = lane_counts(audit.samples(lines)), audit.rejects(lines, "path")
         return counts.unionByName(rejected, allowMissingColumns=True)
 
     def write(self, batch: DataFrame, version: int) -> None:

@@ -2,8 +2,9 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -36,6 +37,7 @@ class StreamJob(ABC):
 
     input_schema = TABLE_SCHEMAS["vehicle_samples"]
     input_format = "parquet"
+    input_options: Mapping[str, str] = MappingProxyType({})
 
     def __init__(self, spark: SparkSession, source: str, output: str):
         self.spark = spark
@@ -56,7 +58,7 @@ class StreamJob(ABC):
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume. The arguments are those of `DataStreamWriter.trigger`."""
-        reader = self.spark.readStream.option("recursiveFileLookup", "true")
+        reader = self.spark.readStream.options(recursiveFileLookup=True, **self.input_options)
         feed = reader.load(self.source, self.input_format, self.input_schema)
         writer = (
             self.transform(feed)

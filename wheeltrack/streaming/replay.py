@@ -2,15 +2,17 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wheeltrack import storage
+from wheeltrack.operators.lookups import look_up
 from wheeltrack.sources.line_tables import restore_files
 from wheeltrack.streaming.job import StreamJob
 
 # A replay lands its input in this many portions, each of which becomes a micro-batch.
 WAVES = 3
+MAX_SEGMENT_LINES = 100_000
 
 
 def replay_deliveries(job: type[StreamJob], samples: DataFrame, waves: int = WAVES) -> DataFrame:
@@ -31,6 +33,49 @@ def replay_files(job: type[StreamJob], lines: DataFrame, waves: int = WAVES) ->
     )
 
 
+def replay_text(job: type[StreamJob], lines: DataFrame, waves: int = WAVES) -> DataFrame:
+    """Land the text of each archived trace in segments, and return the job's result.
+
+    Like the buffers of a recorder, segments are about equally long and end inside a tag.
+    """
+    spans = lines.groupBy("trace_id").agg(
+        F.min("line_no").alias("first"), (F.max("line_no") + 1).alias("end")
+    )
+    per_wave = F.ceil((F.col("end") - F.col("first")) / (waves * MAX_SEGMENT_LINES))
+    segment = F.width_bucket("line_no", "first", "end", waves * per_wave) - 1
+    pages = storage.materialize(
+        look_up(lines, spans, ["trace_id"])
+        .groupBy(
+            F.floor(segment / per_wave).alias("wave"),
+            F.col("trace_id").alias("trace"),
+            segment.alias("segment"),
+        )
+        .agg(
+            F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"].alias("lines"),
+            F.expr("bool_or(line_no + 1 = end)").alias("is_last"),
+        )
+        .withColumn("text", F.array_join("lines", "\n"))
+        .withColumn("is_cut", ~F.col("is_last") & F.col("text").contains('"'))
+        .drop("lines")
+    )
+    # What follows the last quote of a page is moved to the next one.
+    rest = F.when(F.col("is_cut"), F.concat(F.substring_index("text", '"', -1), F.lit("\n")))
+    moved = F.lag("rest").over(Window.partitionBy("trace").orderBy("segment")).alias("moved")
+    rests = pages.withColumn("rest", rest).select("trace", "segment", "rest", moved)
+    own = F.left("text", F.length("text") - F.coalesce(F.length("rest"), F.lit(0)))
+    segments = pages.join(rests, ["trace", "segment"])
+
+    def stage(folder: str) -> None:
+        # Spark ends each file with its line separator, so the quote has to be that.
+        for ending, rows in (('"', segments.where("is_cut")), ("\n", segments.where("NOT is_cut"))):
+            files = rows.select("wave", "trace", "segment", F.concat_ws("", "moved", own))
+            writer = files.write.mode("append").partitionBy("wave", "trace", "segment")
+            writer.text(folder, lineSep=ending)
+        storage.release(pages)
+
+    return _replay(job, lines.sparkSession, stage)
+
+
 def _replay_in_order(job: type[StreamJob], rows: DataFrame, order: Column, waves: int) -> DataFrame:
     [(first, last)] = rows.agg(F.min(order), F.max(order)).fillna(0).collect()
     wave = F.width_bucket(order, F.lit(first), F.lit(last + 1), waves)
