@@ -13,6 +13,8 @@ import pyarrow as pa
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+_CHUNK_RECORDS = 2**15
+_LEAST_TABLE_BITS = 14
 _LOW_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
 
 
@@ -45,6 +47,12 @@ def bounded_slices(weights: Sequence[int] | np.ndarray, limit: int) -> Iterator[
     return (slice(*ends) for ends in pairwise([*starts.tolist(), len(weights)]))
 
 
+def in_chunks(columns: Sequence[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """The columns in portions that fit the processor's cache, where NumPy is much faster."""
+    for start in range(0, len(columns[0]), _CHUNK_RECORDS):
+        yield [column[start : start + _CHUNK_RECORDS] for column in columns]
+
+
 def first_of_each(groups: np.ndarray, order_by: Sequence[np.ndarray], n: int) -> np.ndarray:
     """The indices of the first `n` elements of each group, by group and then in that order."""
     order = np.lexsort([*reversed(order_by), groups])
@@ -63,6 +71,66 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+class HashIndex:
+    """Finds hashes among `known` ones, which need not be distinct.
+
+    It is a table with one entry per slot. The hashes that lose their slot get a further table.
+    """
+
+    def __init__(self, known: np.ndarray) -> None:
+        bits = max(len(known).bit_length() + 1, _LEAST_TABLE_BITS)
+        self._known, self._shift, self._table = known, 64 - bits, np.full(2**bits, -1, np.int32)
+        slots = (known >> self._shift).view(np.int64)
+        self._table[slots] = np.arange(len(known), dtype=np.int32)
+        # What `find` gives for the known hashes themselves.
+        self.owners = self._table.take(slots).astype(np.int64)
+        self._displaced = np.flatnonzero(known.take(self.owners) != known)
+        if len(self._displaced):
+            self._further = HashIndex(mix(known[self._displaced]))
+            self.owners[self._displaced] = self._displaced[self._further.owners]
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """For each hash a place where it is known, or -1. Equal hashes get the same place."""
+        found = self._table.take((hashes >> self._shift).view(np.int64)).astype(np.int64)
+        taken = np.flatnonzero(found >= 0)
+        unsure = taken[self._known.take(found[taken]) != hashes[taken]]
+        found[unsure] = -1
+        if len(unsure) and len(self._displaced):
+            further = self._further.find(mix(hashes[unsure]))
+            found[unsure[further >= 0]] = self._displaced[further[further >= 0]]
+        return found
+
+
+def sum_by_hash(hashes: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One index for each distinct hash, in ascending order, and the sums of its values."""
+    owners = HashIndex(hashes).owners
+    is_owner = owners == np.arange(len(owners))
+    distinct, repeats = np.flatnonzero(is_owner), np.flatnonzero(~is_owner)
+    sums = [one.copy() for one in values]
+    for one in sums:
+        np.add.at(one, owners[repeats], one[repeats])
+    return distinct, *(one[distinct] for one in sums)
+
+
+def sorting_order(keys: np.ndarray) -> np.ndarray:
+    """A stable `argsort` of non-negative integers, much faster if key and index fit one number."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(keys, kind="stable")
+    return np.sort(keys << bits | np.arange(len(keys))) & 2**bits - 1
+
+
+def hash_columns(columns: Sequence[np.ndarray], before: np.ndarray | None = None) -> np.ndarray:
+    """A hash of each record of 64-bit integers, which may continue that of columns `before`."""
+    hashes = np.full(len(columns[0]), _GOLDEN) if before is None else before.copy()
+    for own, *chunk in in_chunks([hashes, *columns]):
+        for column in chunk:
+            own += column.view(np.uint64)
+            own *= _MULTIPLIERS[0]
+            own ^= own >> 32
+    return hashes
+
+
 def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each `values[start:end]`, which is read eight bytes at a time."""
     padded = np.concatenate([values.view(np.uint8), np.zeros(8, np.uint8)])

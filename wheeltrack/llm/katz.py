@@ -15,7 +15,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wheeltrack.llm.arrays import expand, mix, offsets_of
+from wheeltrack.llm.arrays import (
+    HashIndex,
+    changes,
+    hash_columns,
+    in_chunks,
+    mix,
+    offsets_of,
+    sorting_order,
+    sum_by_hash,
+)
 from wheeltrack.llm.ngram_tables import (
     MAX_DISCOUNTED,
     Discounts,
@@ -23,18 +32,16 @@ from wheeltrack.llm.ngram_tables import (
     Grams,
     Level,
     Unigrams,
-    among,
     count_counts,
-    hash_grams,
-    sum_by_key,
     weigh_contexts,
 )
 from wheeltrack.llm.packets import (
     FAN_OUT,
     PACKET_COLUMNS,
-    PACKET_SCHEMA,
     Shards,
+    added_up,
     opened,
+    opened_whole,
     pack,
     unpack,
 )
@@ -85,8 +92,8 @@ class KatzModel:
         """Score other documents than the model's own; see `score_documents`."""
         return _scores(self, encode_corpus(docs, F.lit(False), self.vocabulary)[0])
 
-    def part(self) -> Column:
-        return F.expr(f"shard div {self.shards.first_range}") % self.n_parts
+    def part(self, shard: str = "shard") -> Column:
+        return F.expr(f"{shard} div {self.shards.first_range}") % self.n_parts
 
 
 def train_katz(docs: DataFrame, order: int = ORDER, layout: Layout = Layout()) -> KatzModel:
@@ -120,8 +127,17 @@ def score_documents(
 
 def _ngrams(tokens: np.ndarray, lengths: np.ndarray, order: int) -> Grams:
     """The n-gram that ends in each token. Before its text stands `START`, as often as needed."""
-    _, positions = expand(lengths)
-    return [np.where(positions < back, START, np.roll(tokens, back)) for back in range(order)][::-1]
+    grams, starts = [tokens], offsets_of(lengths)[:-1]
+    while len(grams) < order:
+        grams.insert(0, np.roll(grams[0], 1))
+        grams[0][starts] = START
+    return grams
+
+
+def _distinct_ngrams(grams: Grams) -> list[np.ndarray]:
+    """Each n-gram once, and then its count."""
+    distinct, counts = sum_by_hash(hash_columns(grams), np.ones_like(grams[0]))
+    return [*(words.take(distinct) for words in grams), counts]
 
 
 def _train(corpus: DataFrame, vocabulary: Vocabulary, order: int, layout: Layout) -> KatzModel:
@@ -136,35 +152,25 @@ def _train(corpus: DataFrame, vocabulary: Vocabulary, order: int, layout: Layout
 
     head_count = max(layout.shard_tokens / 10, words.n_tokens / layout.max_head)
     n_frequent = words.n_words[words.counts > head_count].sum()
-    frequent = hash_grams([FIRST_WORD + np.arange(n_frequent)])
+    frequent = hash_columns([FIRST_WORD + np.arange(n_frequent)])
     for n in range(2, order + 1):
         counted = _count(corpus, model, n)
         sums = [F.sum(F.col("count_counts")[r]) for r in range(MAX_DISCOUNTED + 1)]
         discounts = Discounts.good_turing([total or 0 for total in counted.agg(*sums).first()])
-        contexts = np.append(frequent, hash_grams(np.full((n - 1, 1), START)))
+        contexts = np.append(frequent, hash_columns(np.full((n - 1, 1), START)))
         head = _head(counted, contexts, head_count, discounts, model.top.discounts)
         level, frequent = Level(n, discounts, head, model.top), head.grams
-        table = store(_shards_of(counted, level, shards).withColumn("part", model.part()), ["part"])
+        built = _shards_of(counted, level, shards)
+        table = store(built.withColumn("part", model.part("home")), ["part"])
         release(counted)
         model = KatzModel(vocabulary, level, model.tables | {n: table}, shards, n_parts)
     return model
 
 
-def _visit(
-    packets: DataFrame,
-    table: DataFrame,
-    function: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Call a function with each shard's delivered packets and its row of a stored table."""
-    stored = table.withColumnRenamed("shard", "home").groupBy("home")
-    return packets.groupBy("shard").cogroup(stored).applyInArrow(function, schema)
-
-
 def _count(corpus: DataFrame, model: KatzModel, order: int) -> DataFrame:
     """Packed `records` of each n-gram, its count, and its count and total in the model so far.
 
-    N-grams are counted within each block, and then in the shard that knows their last words.
+    N-grams are counted where they are read, and then in the shard that knows their last words.
     """
     lower, shards = model.top, model.shards
 
@@ -172,25 +178,27 @@ def _count(corpus: DataFrame, model: KatzModel, order: int) -> DataFrame:
         for block in read_blocks(batches):
             tokens = block.tokens[block.training.repeat(block.lengths)]
             grams = _ngrams(tokens, block.lengths[block.training], order)
-            distinct, counts = sum_by_key(hash_grams(grams), np.ones_like(tokens))
-            grams = [words[distinct] for words in grams]
-            yield shards.address([*grams, counts], lower.route(grams[1:], grams[0]))
+            counted = map(_distinct_ngrams, in_chunks(grams))
+            yield shards.address(counted, lambda first, *rest: lower.route(rest[:-1], first))
 
     def merge(packets: pa.Table, shard: Entries | None) -> pa.Table:
-        *grams, counts = np.hstack([np.empty((order + 1, 0), np.int64), *opened(packets)])
-        distinct, counts = sum_by_key(hash_grams(grams), counts)
+        *grams, counts = opened_whole(packets) if len(packets) else np.empty((order + 1, 0), int)
+        distinct, counts = sum_by_hash(hash_columns(grams), counts)
         # In this order, neighbouring records are alike and compress well.
-        alike = np.argsort(grams[1][distinct])
-        grams, counts = [words[distinct[alike]] for words in grams], counts[alike]
+        alike = sorting_order(grams[1].take(distinct))
+        distinct, counts = distinct.take(alike), counts.take(alike)
+        grams = [words.take(distinct) for words in grams]
         records = pack([*grams, counts, *lower.look_up(grams[1:], shard)[:2]])
         return pa.table({"records": [records], "count_counts": [count_counts(counts)]})
 
     schema = "records binary, count_counts array<long>"
-    packets = shards.deliver(corpus.mapInArrow(count_in_blocks, PACKET_COLUMNS))
+    packets = corpus.mapInArrow(count_in_blocks, PACKET_COLUMNS)
     if isinstance(lower, Unigrams):
-        return store(packets.groupBy("shard").applyInArrow(lambda own: merge(own, None), schema))
+        arrived = shards.deliver(packets).groupBy("shard")
+        return store(arrived.applyInArrow(lambda own: merge(own, None), schema))
     table = model.tables[lower.order]
-    return store(_visit(packets, table, lambda own, row: merge(own, lower.open_shard(row)), schema))
+    counted = shards.visit(packets, table, lambda own, at: merge(own, lower.open_shard(at)), schema)
+    return store(counted)
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -208,13 +216,16 @@ def _head(
     names = ["is_context", "key", "seen", "freed", "lower"]
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = HashIndex(contexts)
         for *grams, counts, lower_counts, lower_totals in _records(batches):
-            own = hash_grams(grams[:-1])
-            wanted = (hash_grams(grams[-1:], own), counts > min_count), (own, among(own, contexts))
-            for is_context, (keys, chosen) in enumerate(wanted):
+            own = hash_columns(grams[:-1])
+            whole = hash_columns(grams[-1:], own)
+            wanted = (whole, counts > min_count), (own, index.find(own) >= 0)
+            for is_context, (keys, is_wanted) in enumerate(wanted):
+                chosen = np.flatnonzero(is_wanted)
                 keys, seen = keys[chosen].view(np.int64), counts[chosen]
                 lower = lower_discounts.kept(lower_counts[chosen]) / lower_totals[chosen]
-                distinct, *sums = sum_by_key(keys, seen, seen - discounts.kept(seen), lower)
+                distinct, *sums = sum_by_hash(keys, seen, seen - discounts.kept(seen), lower)
                 kinds = np.full(len(distinct), bool(is_context))
                 yield pa.record_batch([kinds, keys[distinct], *sums], names)
 
@@ -232,38 +243,37 @@ def _shards_of(counted: DataFrame, level: Level, shards: Shards) -> DataFrame:
 
     def to_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in _records(batches):
-            yield shards.address(records, level.route(records[: level.order], records[0]))
+            yield shards.address([records], lambda *own: level.route(own[: level.order], own[0]))
 
     def build(packets: pa.Table) -> pa.Table:
-        contexts, followers = level.build_shard(np.hstack([*opened(packets)]))
-        shard = packets["shard"][:1]
-        return pa.table({"shard": shard, "contexts": [contexts], "followers": [followers]})
+        contexts, followers = level.build_shard(opened_whole(packets))
+        home = packets["shard"][:1]
+        return pa.table({"home": home, "contexts": [contexts], "followers": [followers]})
 
     packets = shards.deliver(counted.select("records").mapInArrow(to_contexts, PACKET_COLUMNS))
-    schema = "shard long, contexts binary, followers binary"
+    schema = "home long, contexts binary, followers binary"
     return packets.groupBy("shard").applyInArrow(build, schema)
 
 
 def _scores(model: KatzModel, corpus: DataFrame) -> DataFrame:
     """The result of `score_documents` for an encoded corpus, which is used up."""
-    top, shards = model.top, model.shards
+    top, shards, n_parts = model.top, model.shards, model.n_parts
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in read_blocks(batches):
-            grams = _ngrams(block.tokens, block.lengths, top.order)
-            rows = block.rows.repeat(block.lengths)
-            yield shards.address([*grams, rows], top.route(grams, rows))
+    def tokens_for(part: int) -> DataFrame:
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in read_blocks(batches):
+                grams = _ngrams(block.tokens, block.lengths, top.order)
+                rows = block.rows.repeat(block.lengths)
+                yield shards.address([(*grams, rows)], top.route_tokens, slice(part, None, n_parts))
+
+        return corpus.mapInArrow(ask, PACKET_COLUMNS)
 
     def add_up(packets: pa.Table) -> pa.Table:
-        rows, costs = np.empty((2, 0), np.int64)
-        for portion in opened(packets):
-            rows, costs = np.hstack([[rows, costs], portion])
-            distinct, costs = sum_by_key(rows, costs)
-            rows = rows[distinct]
+        rows, costs = added_up(packets)
         return pa.table({"row": rows, "score": -costs * _SCORE_UNIT})
 
     baselines = store(_baselines(corpus, model.vocabulary.counts))
-    answers = _evaluate(model, top, corpus.mapInArrow(ask, PACKET_COLUMNS), [corpus])
+    answers = _evaluate(model, top, tokens_for, [corpus])
     costs = reduce(DataFrame.union, answers).where(~F.col("backs_off")).drop("backs_off")
     totals = shards.deliver(costs).groupBy("shard").applyInArrow(add_up, "row long, score double")
     scores = store(baselines.join(totals, "row").drop("row"))
@@ -272,7 +282,7 @@ def _scores(model: KatzModel, corpus: DataFrame) -> DataFrame:
 
 
 def _evaluate(
-    model: KatzModel, level: Level, tokens: DataFrame, used_up: list[DataFrame]
+    model: KatzModel, level: Level, tokens_for: Callable[[int], DataFrame], used_up: list[DataFrame]
 ) -> list[DataFrame]:
     """Look tokens up at one order, and those that back off at the orders below.
 
@@ -282,32 +292,41 @@ def _evaluate(
     lower, shards = level.lower, model.shards
 
     def answer(packets: pa.Table, stored: pa.Table) -> pa.Table:
-        shard, replies = level.open_shard(stored), []
+        shard, costs, onward = level.open_shard(stored), [np.empty((2, 0), np.int64)], []
         for *grams, rows in opened(packets):
             factors, backs_off = level.factors(grams, shard)
-            shorter, asking = [words[backs_off] for words in grams[1:]], rows[backs_off]
+            unseen = np.flatnonzero(backs_off)
             if isinstance(lower, Unigrams):
-                factors[backs_off] *= lower.probabilities(*shorter)
+                factors[unseen] *= lower.probabilities(grams[1].take(unseen))
             else:
-                onward = shards.address([*shorter, asking], lower.route(shorter, asking))
-                replies.append(onward.append_column("backs_off", pa.repeat(True, len(onward))))
-            costs = np.rint(np.log10(factors) / -_SCORE_UNIT).astype(np.int64)
-            distinct, costs = sum_by_key(rows, costs)
-            settled = shards.address([rows[distinct], costs], mix(rows[distinct] >> 8))
-            replies.append(settled.append_column("backs_off", pa.repeat(False, len(settled))))
-        return pa.Table.from_batches(replies, PACKET_SCHEMA.append(pa.field("backs_off", "bool")))
+                onward.append([column.take(unseen) for column in (*grams[1:], rows)])
+            costs.append(_add_runs(rows, np.rint(np.log10(factors) / -_SCORE_UNIT).astype(int)))
+        costs = np.hstack(costs)
+        costs = _add_runs(*costs.take(sorting_order(costs[0]), axis=1))
+        replies = {False: shards.address([costs], lambda rows, _: mix(rows >> 8))}
+        if onward:
+            replies[True] = shards.address(onward, lower.route_tokens)
+        return pa.Table.from_batches(
+            own.append_column("backs_off", pa.repeat(backs_off, len(own)))
+            for backs_off, own in replies.items()
+        )
 
     answers = []
     for part in range(model.n_parts):
-        asking = shards.deliver(tokens.where(model.part() == part))
         table = model.tables[level.order].where(F.col("part") == part)
-        replies = _visit(asking, table, answer, f"{PACKET_COLUMNS}, backs_off boolean")
-        answers.append(store(replies))
+        schema = f"{PACKET_COLUMNS}, backs_off boolean"
+        answers.append(store(shards.visit(tokens_for(part), table, answer, schema)))
     release(*used_up)
     if isinstance(lower, Unigrams):
         return answers
     backing_off = reduce(DataFrame.union, answers).where("backs_off").drop("backs_off")
-    return answers + _evaluate(model, lower, backing_off, [])
+    return answers + _evaluate(model, lower, lambda at: backing_off.where(model.part() == at), [])
+
+
+def _add_runs(rows: np.ndarray, costs: np.ndarray) -> list[np.ndarray]:
+    """One row and cost for each run of equal rows."""
+    starts = np.flatnonzero(changes(rows))
+    return [rows.take(starts), np.add.reduceat(costs, starts)]
 
 
 def _baselines(corpus: DataFrame, words: WordCounts) -> DataFrame:

@@ -7,14 +7,14 @@ N-grams are given as one array of word ids per position. For a context h and a w
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from wheeltrack.llm.arrays import changes, mix
+from wheeltrack.llm.arrays import HashIndex, changes, hash_columns, sorting_order
 from wheeltrack.llm.packets import pack, unpack
 from wheeltrack.llm.vocabulary import WordCounts
 
@@ -24,28 +24,9 @@ MAX_DISCOUNTED = 5
 Grams = Sequence[np.ndarray]
 
 
-def hash_grams(grams: Grams, prefixes: np.ndarray | int = 0) -> np.ndarray:
-    """A hash of each n-gram, which may continue the hash of the words before it."""
-    for words in grams:
-        prefixes = mix(prefixes + words.view(np.uint64))
-    return prefixes
-
-
-def sum_by_key(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """One index for each distinct key, in the keys' order, and the sums of the values by key."""
-    order = np.argsort(keys)
-    starts = np.flatnonzero(changes(keys[order]))
-    return order[starts], *(np.add.reduceat(one[order], starts) for one in values)
-
-
-def _values_at(keys: np.ndarray, known: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
-    """For each key the values at its place among the known ones, or 0 if it has none."""
-    places = pc.index_in(keys, pa.array(known)).fill_null(-1).to_numpy()
-    return [np.append(one, 0)[places] for one in values]
-
-
-def among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
-    return pc.is_in(keys, pa.array(known)).to_numpy(zero_copy_only=False)
+def _values_at(places: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """The values at the places that an index found, or 0 where it found none."""
+    return [np.where(places < 0, 0, one.take(places) if len(one) else 0) for one in values]
 
 
 def count_counts(counts: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
@@ -89,7 +70,8 @@ def weigh_contexts(
     return totals, np.where(freed == 0, 1, freed) / totals / (1 - lower_mass)
 
 
-class Entries(NamedTuple):
+@dataclass(frozen=True)
+class Entries:
     """The hashes of some contexts and n-grams of one order, with their values."""
 
     contexts: np.ndarray
@@ -98,6 +80,14 @@ class Entries(NamedTuple):
     grams: np.ndarray
     counts: np.ndarray
 
+    @cached_property
+    def context_index(self) -> HashIndex:
+        return HashIndex(self.contexts)
+
+    @cached_property
+    def gram_index(self) -> HashIndex:
+        return HashIndex(self.grams)
+
 
 @dataclass(frozen=True)
 class Unigrams:
@@ -117,7 +107,7 @@ class Unigrams:
         return cls(words, discounts, int(total), float(unknown))
 
     def route(self, grams: Grams, salts: np.ndarray) -> np.ndarray:
-        return hash_grams([*grams, salts])
+        return hash_columns([*grams, salts])
 
     def look_up(self, grams: Grams, shard: Entries | None = None) -> list[np.ndarray]:
         return [self.words.of(grams[0]), np.full(len(grams[0]), self.total)]
@@ -142,31 +132,39 @@ class Level:
         A context and its n-grams share a shard. Those of a context in the head are spread over all
         shards, and an n-gram in the head can be looked up anywhere, so it is salted.
         """
-        contexts = hash_grams(grams[:-1])
-        spread = np.flatnonzero(among(contexts, self.head.contexts))
-        whole = hash_grams([grams[-1][spread]], contexts[spread])
-        salted = hash_grams([salts[spread]], whole)
-        contexts[spread] = np.where(among(whole, self.head.grams), salted, whole)
+        contexts = hash_columns(grams[:-1])
+        spread = np.flatnonzero(self.head.context_index.find(contexts) >= 0)
+        whole = hash_columns([grams[-1][spread]], contexts[spread])
+        contexts[spread] = whole
+        salted = spread[self.head.gram_index.find(whole) >= 0]
+        contexts[salted] = hash_columns([salts[salted]], contexts[salted])
         return contexts
 
+    def route_tokens(self, *columns: np.ndarray) -> np.ndarray:
+        """Like `route`, for records of an n-gram and the row of its document."""
+        return self.route(columns[:-1], columns[-1])
+
     def build_shard(self, records: np.ndarray) -> tuple[bytes, bytes]:
         """The packed contexts and followers of a shard.
 
         A record is an n-gram, its count, and its count and total one order below.
         """
-        order = np.lexsort(records[self.order - 2 :: -1])
-        *contexts, words, counts, lower_counts, lower_totals = (one[order] for one in records)
-        hashes = hash_grams(contexts)
-        starts = np.flatnonzero(changes(hashes))
+        *contexts, words, counts, lower_counts, lower_totals = records
+        hashes = hash_columns(contexts)
+        owners = HashIndex(hashes).owners
+        order = sorting_order(contexts[0] * len(owners) + owners)
+        starts = np.flatnonzero(changes(owners.take(order)))
+        distinct = owners.take(order[starts])
         freed = counts - self.discounts.kept(counts)
         lower = self.lower.discounts.kept(lower_counts) / lower_totals
-        sums = (np.add.reduceat(values, starts) for values in (counts, freed, lower))
+        sums = (np.bincount(owners, values).take(distinct) for values in (counts, freed, lower))
         totals, backoffs = weigh_contexts(*sums)
         # A shard sees only part of a context in the head, which has the true values.
-        is_spread = among(hashes[starts], self.head.contexts)
+        is_spread = self.head.context_index.find(hashes.take(distinct)) >= 0
         totals[is_spread], backoffs[is_spread] = 0, 0
-        values = np.diff(starts, append=len(words)), totals, backoffs.view(np.int64)
-        return pack([*(one[starts] for one in contexts), *values]), pack([words, counts])
+        values = np.diff(starts, append=len(words)), totals.astype(int), backoffs.view(np.int64)
+        followers = pack([words.take(order), counts.take(order)])
+        return pack([*(one.take(distinct) for one in contexts), *values]), followers
 
     def open_shard(self, stored: pa.Table) -> Entries:
         """The head, followed by the entries of a stored shard if there is one."""
@@ -174,16 +172,17 @@ class Level:
             return self.head
         *contexts, n_followers, totals, backoffs = unpack(stored["contexts"][0].as_py())
         words, counts = unpack(stored["followers"][0].as_py())
-        hashes = hash_grams(contexts)
-        grams = hash_grams([words], hashes.repeat(n_followers))
-        own = Entries(hashes, totals, backoffs.view(float), grams, counts)
-        return Entries(*map(np.concatenate, zip(self.head, own)))
+        hashes = hash_columns(contexts)
+        grams = hash_columns([words], hashes.repeat(n_followers))
+        whole = totals > 0
+        own = hashes[whole], totals[whole], backoffs[whole].view(float), grams, counts
+        return Entries(*map(np.concatenate, zip(astuple(self.head), own)))
 
     def look_up(self, grams: Grams, shard: Entries) -> list[np.ndarray]:
         """Each n-gram's count, and its context's total and backoff weight; 0 if never seen."""
-        contexts = hash_grams(grams[:-1])
-        counts = _values_at(hash_grams(grams[-1:], contexts), shard.grams, shard.counts)
-        return counts + _values_at(contexts, shard.contexts, shard.totals, shard.backoffs)
+        contexts = hash_columns(grams[:-1])
+        counts = _values_at(shard.gram_index.find(hash_columns(grams[-1:], contexts)), shard.counts)
+        return counts + _values_at(shard.context_index.find(contexts), shard.totals, shard.backoffs)
 
     def factors(self, grams: Grams, shard: Entries) -> tuple[np.ndarray, np.ndarray]:
         """This order's factor in each n-gram's probability, and whether it backs off."""

@@ -5,7 +5,8 @@ it costs less than its text. A packet is a row with the `shard` that it goes to
 """
 
 import struct
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -13,46 +14,59 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wheeltrack.llm.arrays import bounded_slices, changes
+from wheeltrack.llm.arrays import bounded_slices, in_chunks, mix, offsets_of, sum_by_hash
 
 PACKET_COLUMNS = "shard long, payload binary"
 PACKET_SCHEMA = pa.schema([("shard", pa.int64()), ("payload", pa.binary())])
 FAN_OUT = 256
 
-_PAYLOAD_BYTES_AT_ONCE = 2**22
+_CHUNK_BYTES = 2**17
+_BYTES_ADDED_AT_ONCE = 2**23
+# Ids are skewed but seldom repeat in a row, so looking for matches would only cost time.
+_ENTROPY_CODING = {"hash_log": 6, "min_match": 7}
 
+Columns = Sequence[np.ndarray]
+Route = Callable[..., np.ndarray]
 
-def pack(columns: Sequence[np.ndarray]) -> bytes:
+
+def pack(columns: Columns) -> bytes:
     """Compress equally long columns of integers, each less its minimum and byte by byte."""
     length = len(columns[0])
     bases = [int(column.min()) if length else 0 for column in columns]
     columns = [np.subtract(column, base, dtype=np.int64) for column, base in zip(columns, bases)]
     widths = [(int(column.max(initial=0)).bit_length() + 7) // 8 for column in columns]
     parts = [struct.pack(_header(len(columns)), len(columns), length, *bases, *widths)]
-    compressor = zstandard.ZstdCompressor(level=1).compressobj(sum(widths) * length)
+    tuning = zstandard.ZstdCompressionParameters.from_level(1, **_ENTROPY_CODING)
+    n_bytes = sum(widths) * length
+    compressor = zstandard.ZstdCompressor(compression_params=tuning).compressobj(n_bytes)
     for column, width in zip(columns, widths):
-        for plane in column.view(np.uint8).reshape(length, 8).T[:width]:
-            parts.append(compressor.compress(plane.copy()))
+        for _ in range(width):
+            parts.append(compressor.compress(column.astype(np.uint8)))
             parts.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+            column >>= 8
     return b"".join([*parts, compressor.flush()])
 
 
-def unpack(payload: bytes) -> np.ndarray:
-    """The columns that were packed, as the rows of a matrix."""
-    header = struct.Struct(_header(payload[0]))
-    n_columns, length, *layout = header.unpack_from(payload)
-    bases, widths = layout[:n_columns], layout[n_columns:]
-    data = zstandard.ZstdDecompressor().decompress(payload[header.size :])
-    planes = iter(np.frombuffer(data, np.uint8).reshape(sum(widths), length))
-    digits = np.zeros((n_columns, length, 8), np.uint8)
-    for column, width in zip(digits, widths):
-        for position in range(width):
-            column[:, position] = next(planes)
-    columns = digits.view(np.int64)[:, :, 0]
-    columns += np.array(bases)[:, None]
+def unpack(*payloads: bytes) -> np.ndarray:
+    """The columns that were packed, as the rows of a matrix, one payload after the other."""
+    n_columns = payloads[0][0]
+    header, decompressor = struct.Struct(_header(n_columns)), zstandard.ZstdDecompressor()
+    offsets = offsets_of([header.unpack_from(payload)[1] for payload in payloads])
+    columns = np.empty((n_columns, offsets[-1]), np.int64)
+    for payload, start in zip(payloads, offsets):
+        _, length, *layout = header.unpack_from(payload)
+        bases, widths = layout[:n_columns], layout[n_columns:]
+        data = np.frombuffer(decompressor.decompress(payload[header.size :]), np.uint8)
+        planes = np.split(data.reshape(sum(widths), length), np.cumsum(widths))
+        for column, base, own in zip(columns, bases, planes):
+            values = np.zeros(length, np.uint32 if len(own) <= 4 else np.int64)
+            for plane in own[::-1]:
+                values <<= 8
+                values |= plane
+            np.add(values, np.int64(base), out=column[start : start + length])
     return columns
 
 
@@ -60,11 +74,26 @@ def _header(n_columns: int) -> str:
     return f"<Bq{n_columns}q{n_columns}B"
 
 
-def opened(packets: pa.Table) -> Iterator[np.ndarray]:
+def opened(packets: pa.Table, max_bytes: int = _CHUNK_BYTES) -> Iterator[np.ndarray]:
     """The columns of the records in delivered packets, in portions of a bounded size."""
     payloads = packets["payload"]
-    for portion in bounded_slices(pc.binary_length(payloads).to_numpy(), _PAYLOAD_BYTES_AT_ONCE):
-        yield np.hstack([unpack(payload)[1:] for payload in payloads[portion].to_pylist()])
+    for portion in bounded_slices(pc.binary_length(payloads).to_numpy(), max_bytes):
+        yield unpack(*payloads[portion].to_pylist())[1:]
+
+
+def opened_whole(packets: pa.Table) -> np.ndarray:
+    """Like `opened`, in one portion."""
+    return unpack(*packets["payload"].to_pylist())[1:]
+
+
+def added_up(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys and their totals, for records of a key and an amount."""
+    keys, totals = np.empty((2, 0), np.int64)
+    for portion in opened(packets, _BYTES_ADDED_AT_ONCE):
+        keys, amounts = np.hstack([[keys, totals], portion])
+        distinct, totals = sum_by_hash(mix(keys), amounts)
+        keys = keys[distinct]
+    return keys, totals
 
 
 @dataclass(frozen=True)
@@ -78,6 +107,10 @@ class Shards:
     count: int
     fan_out: int = FAN_OUT
 
+    def __post_init__(self) -> None:
+        if not 2 <= self.fan_out <= FAN_OUT:
+            raise ValueError(f"fan_out must be between 2 and {FAN_OUT}")
+
     @property
     def first_range(self) -> int:
         """The number of shards for which a new packet is bound."""
@@ -86,9 +119,34 @@ class Shards:
             size *= self.fan_out
         return size
 
-    def address(self, columns: Sequence[np.ndarray], hashes: np.ndarray) -> pa.RecordBatch:
-        """Packets that take each record to the shard of its hash."""
-        return _split((hashes % self.count).view(np.int64), columns, 0, self.first_range)
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """The shard of each hash. Its low 32 bits decide, which leaves the others for look-ups."""
+        return hashes.astype(np.uint32).astype(np.int64) * self.count >> 32
+
+    def of_column(self, name: str) -> Column:
+        return F.shiftright(F.col(name).bitwiseAND(2**32 - 1) * self.count, 32)
+
+    def address(
+        self, records: Iterable[Columns], route: Route, wanted: slice = slice(None)
+    ) -> pa.RecordBatch:
+        """Packets that take each record to the shard of the hash that `route` gives its columns.
+
+        Only the `wanted` ones among the ranges of shards get theirs.
+        """
+        chunks = (chunk for columns in records for chunk in in_chunks(columns))
+        placed = ([self.of(route(*chunk)), *chunk] for chunk in chunks)
+        return _split(placed, 0, self.first_range, wanted)
+
+    def visit(
+        self,
+        packets: DataFrame,
+        table: DataFrame,
+        function: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """Call a function with each shard's packets and the rows that have it as their `home`."""
+        arrived = self.deliver(packets).groupBy("shard")
+        return arrived.cogroup(table.groupBy("home")).applyInArrow(function, schema)
 
     def deliver(self, packets: DataFrame) -> DataFrame:
         """The same records in packets that are each bound for one shard."""
@@ -101,9 +159,8 @@ class Shards:
 
 def _narrow(packets: DataFrame, size: int, new_size: int) -> DataFrame:
     def split_further(arrived: pa.Table) -> pa.Table:
-        places, *columns = np.hstack([unpack(one) for one in arrived["payload"].to_pylist()])
-        first_shard = arrived["shard"][0].as_py()
-        return pa.Table.from_batches([_split(places, columns, first_shard, new_size)])
+        chunks = in_chunks(unpack(*arrived["payload"].to_pylist()))
+        return pa.Table.from_batches([_split(chunks, arrived["shard"][0].as_py(), new_size)])
 
     # A range is handled by as many groups as it has shards.
     lanes = packets.withColumn("lane", F.pmod(F.xxhash64("payload"), F.lit(size)))
@@ -111,15 +168,19 @@ def _narrow(packets: DataFrame, size: int, new_size: int) -> DataFrame:
 
 
 def _split(
-    places: np.ndarray, columns: Sequence[np.ndarray], first_shard: int, size: int
+    chunks: Iterable[Columns], first_shard: int, size: int, wanted: slice = slice(None)
 ) -> pa.RecordBatch:
-    """One packet per range of `size` shards. Its first column is each record's place in it."""
-    ranges = (places // size).astype(np.uint16)
-    order = np.argsort(ranges, kind="stable")
-    shards, payloads = [], []
-    for start, end in pairwise([*np.flatnonzero(changes(ranges[order])), len(order)]):
-        chosen = order[start:end]
-        first_place = int(ranges[chosen[0]]) * size
-        shards.append(first_shard + first_place)
-        payloads.append(pack([places[chosen] - first_place, *(one[chosen] for one in columns)]))
-    return pa.record_batch([shards, payloads], PACKET_SCHEMA)
+    """One packet per range of `size` shards. A record's first column is its place in the range."""
+    pieces, is_wanted = defaultdict(list), np.zeros(FAN_OUT, bool)
+    is_wanted[wanted] = True
+    for places, *columns in chunks:
+        ranges = places // size
+        chosen = np.flatnonzero(is_wanted.take(ranges))
+        chosen = chosen.take(np.argsort(ranges.take(chosen).astype(np.uint8), kind="stable"))
+        records = np.stack([one.take(chosen) for one in (places - ranges * size, *columns)])
+        bounds = offsets_of(np.bincount(ranges, minlength=FAN_OUT) * is_wanted)
+        for at, (start, end) in enumerate(pairwise(bounds.tolist())):
+            if start < end:
+                pieces[first_shard + at * size].append(records[:, start:end])
+    payloads = [pack(np.concatenate(own, axis=1)) for own in pieces.values()]
+    return pa.record_batch([list(pieces), payloads], PACKET_SCHEMA)

@@ -5,6 +5,7 @@ Such ids compress well, and a word's count follows from its id, so no task needs
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -12,8 +13,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wheeltrack.llm.arrays import offsets_of
-from wheeltrack.llm.packets import pack, unpack
+from wheeltrack.llm.arrays import HashIndex, mix, offsets_of
+from wheeltrack.llm.packets import (
+    PACKET_COLUMNS,
+    Shards,
+    added_up,
+    opened,
+    opened_whole,
+    pack,
+    unpack,
+)
 from wheeltrack.llm.tables import store, with_running_total
 from wheeltrack.llm.texts import small_batches, whole_text, word_hashes
 from wheeltrack.storage import release
@@ -23,12 +32,15 @@ BLOCK_BYTES = 2**23
 
 # The hash that stands for the end of a text, which counts as a word.
 _END = 0
+# The counts of so many ids are looked up in a table instead of being searched for.
+_COMMON_IDS = 2**17
 _BLOCK_COLUMNS = (
     "block long, doc_ids array<long>, training array<boolean>, lengths array<long>, tokens binary"
 )
 
 
-class WordCounts(NamedTuple):
+@dataclass(frozen=True)
+class WordCounts:
     """The training count of every word id, as steps: the ids from `firsts[i]` on have `counts[i]`.
 
     Among N tokens there are fewer than sqrt(2 N) different counts, which bounds its size.
@@ -42,8 +54,15 @@ class WordCounts(NamedTuple):
     def n_tokens(self) -> int:
         return int(self.counts @ self.n_words)
 
+    @cached_property
+    def _common(self) -> np.ndarray:
+        return self.counts.repeat(np.diff(np.minimum(self.firsts, _COMMON_IDS), append=_COMMON_IDS))
+
     def of(self, ids: np.ndarray) -> np.ndarray:
-        return self.counts[np.searchsorted(self.firsts, ids, "right") - 1]
+        counts = self._common.take(ids, mode="clip")
+        rare = np.flatnonzero(ids >= _COMMON_IDS)
+        counts[rare] = self.counts[np.searchsorted(self.firsts, ids[rare], "right") - 1]
+        return counts
 
 
 @dataclass(frozen=True)
@@ -87,30 +106,50 @@ def encode_corpus(
         F.monotonically_increasing_id().alias("row"),
         whole_text(),
     )
-    local = store(texts.mapInArrow(_cut, f"{_BLOCK_COLUMNS}, words array<long>, counts array<int>"))
-    vocabulary = vocabulary or _count_words(local)
-    # A block asks once for each of its words, so the commonest word has one row per block.
-    ids = (
-        local.select(F.col("block").alias("asker"), F.posexplode("words").alias("code", "word"))
-        .join(vocabulary.ids, "word")
-        .drop("word")
-    )
-    blocks = local.drop("words", "counts").groupBy("block").cogroup(ids.groupBy("asker"))
-    encoded = store(blocks.applyInArrow(_renumber, _BLOCK_COLUMNS))
+    local = store(texts.mapInArrow(_cut, f"{_BLOCK_COLUMNS}, words binary, block_hash long"))
+    shards = Shards(max(local.count(), 1))
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, words, counts in _word_lists(batches):
+            yield shards.address([(words[counts > 0], counts[counts > 0])], _by_word)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, words, _ in _word_lists(batches):
+            records = words, np.full_like(words, block), np.arange(len(words))
+            yield shards.address([records], _by_word)
+
+    def reply(packets: pa.Table, known: pa.Table) -> pa.Table:
+        index = HashIndex(mix(known["word"].to_numpy()))
+        ids = np.append(known["id"].to_numpy(), UNKNOWN)
+        replies = ((*asker, ids[index.find(mix(words))]) for words, *asker in opened(packets))
+        return pa.Table.from_batches([shards.address(replies, lambda blocks, *_: mix(blocks))])
+
+    # A block names each of its words once, so the commonest word has one record per block.
+    lists = local.select("block", "words")
+    if vocabulary is None:
+        vocabulary = _number_words(shards.deliver(lists.mapInArrow(offer, PACKET_COLUMNS)))
+    ids = vocabulary.ids.withColumn("home", shards.of_column("word"))
+    replies = shards.visit(lists.mapInArrow(ask, PACKET_COLUMNS), ids, reply, PACKET_COLUMNS)
+    blocks = local.withColumn("home", shards.of_column("block_hash")).drop("words", "block_hash")
+    encoded = store(shards.visit(replies, blocks, _renumber, _BLOCK_COLUMNS))
     release(local)
     return encoded, vocabulary
 
 
+def _by_word(words: np.ndarray, *_: np.ndarray) -> np.ndarray:
+    return words
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks whose tokens point into their own list of `words`, with training `counts`."""
+    """Blocks whose tokens point into their own packed `words`: hashes and training counts."""
     for batch in small_batches(batches, BLOCK_BYTES):
         pieces = [word_hashes(piece["text"]) for piece in small_batches([batch])]
         hashes = np.concatenate([np.insert(words, offsets[1:], _END) for words, offsets in pieces])
         lengths = np.concatenate([np.diff(offsets) + 1 for _, offsets in pieces])
-        words = pa.array(hashes.view(np.int64)).dictionary_encode()
+        words = pa.array((hashes >> 1).view(np.int64)).dictionary_encode()
         codes = words.indices.to_numpy()
         is_training = batch["training"].to_numpy(zero_copy_only=False).repeat(lengths)
-        counts = np.bincount(codes[is_training], minlength=len(words.dictionary)).astype(np.int32)
+        counts = np.bincount(codes[is_training], minlength=len(words.dictionary))
         yield pa.record_batch(
             {
                 "block": batch["row"][:1],
@@ -118,8 +157,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "training": _one_list(batch["training"]),
                 "lengths": _one_list(lengths),
                 "tokens": [pack([codes])],
-                "words": _one_list(words.dictionary),
-                "counts": _one_list(counts),
+                "words": [pack([words.dictionary.to_numpy(), counts])],
+                "block_hash": mix(batch["row"][:1].to_numpy()).view(np.int64),
             }
         )
 
@@ -128,13 +167,18 @@ def _one_list(values: pa.Array | np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
 
-def _count_words(blocks: DataFrame) -> Vocabulary:
-    words = store(
-        blocks.select(F.inline(F.arrays_zip("words", "counts")))
-        .where(F.col("counts") > 0)
-        .groupBy(F.col("words").alias("word"))
-        .agg(F.sum("counts").alias("n"))
-    )
+def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for block, packed in zip(batch["block"], batch["words"]):
+            yield block.as_py(), *unpack(packed.as_py())
+
+
+def _add_counts(packets: pa.Table) -> pa.Table:
+    return pa.table(list(added_up(packets)), ["word", "n"])
+
+
+def _number_words(offers: DataFrame) -> Vocabulary:
+    words = store(offers.groupBy("shard").applyInArrow(_add_counts, "word long, n long"))
     steps = words.groupBy("n").count().toArrow().sort_by([("n", "descending")])
     counts, n_words = (np.append(0, column.to_numpy()) for column in steps.columns)
     firsts = np.append(UNKNOWN, FIRST_WORD + offsets_of(n_words[1:])[:-1])
@@ -144,8 +188,12 @@ def _count_words(blocks: DataFrame) -> Vocabulary:
     return Vocabulary(ids, WordCounts(firsts, counts, n_words))
 
 
-def _renumber(block: pa.Table, ids: pa.Table) -> pa.Table:
-    (codes,) = unpack(block["tokens"][0].as_py())
-    known = np.full(codes.max() + 1, UNKNOWN)
-    known[ids["code"].to_numpy()] = ids["id"].to_numpy()
-    return block.drop_columns("tokens").append_column("tokens", [[pack([known[codes]])]])
+def _renumber(replies: pa.Table, blocks: pa.Table) -> pa.Table:
+    owners, codes, ids = opened_whole(replies)
+    tokens = []
+    for block, packed in zip(blocks["block"], blocks["tokens"]):
+        own = np.flatnonzero(owners == block.as_py())
+        known = np.empty_like(own)
+        known[codes[own]] = ids[own]
+        tokens.append(pack(known.take(unpack(packed.as_py()))))
+    return blocks.drop_columns(["tokens", "home"]).append_column("tokens", [tokens])
