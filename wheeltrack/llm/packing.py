@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wheeltrack.llm.arrays import binary_column, mix
+from wheeltrack.llm.arrays import binary_column, bounded_slices, mix
 from wheeltrack.llm.hilbert import hilbert_keys
 from wheeltrack.llm.tables import store, with_running_total
 from wheeltrack.llm.texts import small_batches, whole_text
@@ -23,6 +23,7 @@ CURVE_BITS = 10
 
 # A larger slice repeats more of its words.
 _SLICE_BYTES = 2**22
+_IDS_AT_ONCE = 2**19
 
 
 def curve_keys(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -42,21 +43,27 @@ def curve_keys(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return hilbert_keys(np.minimum(evenly * 2**CURVE_BITS, 2**CURVE_BITS - 1), CURVE_BITS)
 
 
+def _documents(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, end: int) -> pa.RecordBatch:
+    ids, offsets = np.insert(ids, offsets[1:], end), offsets + np.arange(len(offsets))
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids,
+            "curve_key": curve_keys(ids, offsets),
+            "doc_tokens": np.diff(offsets),
+            "ids": binary_column(ids, offsets),
+        }
+    )
+
+
 def _encode(docs: DataFrame, tokenizer: TokenizerFile, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in small_batches(batches, _SLICE_BYTES):
             encoder = encoder or Encoder(tokenizer)
             ids, offsets = encoder(batch["text"])
-            ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "curve_key": curve_keys(ids, offsets),
-                    "doc_tokens": np.diff(offsets),
-                    "ids": binary_column(ids, offsets),
-                }
-            )
+            for rows in bounded_slices(np.diff(offsets) + 1, _IDS_AT_ONCE):
+                own = offsets[rows.start : rows.stop + 1]
+                yield _documents(batch["doc_id"][rows], ids[own[0] : own[-1]], own - own[0], end_id)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text())
     return texts.mapInArrow(encode, "doc_id long, curve_key long, doc_tokens long, ids binary")

@@ -16,8 +16,15 @@ import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from wheeltrack.llm.arrays import binary_column, binary_values, changes, hash_spans, offsets_of
-from wheeltrack.llm.texts import is_space
+from wheeltrack.llm.arrays import (
+    HashIndex,
+    binary_column,
+    binary_values,
+    changes,
+    hash_spans,
+    offsets_of,
+)
+from wheeltrack.llm.texts import is_space, small_batches
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 # Token ids are stored as little-endian unsigned 32-bit integers.
@@ -133,29 +140,46 @@ class Encoder:
             return _end_to_end(self._encode([text])[0] for text in texts.to_pylist())
         if len(self._hashes) > MAX_REMEMBERED_WORDS:
             self._forget()
-        data, text_starts, starts, ends = _cut_into_words(texts)
-        n_known = len(self._hashes)
-        hashes = hash_spans(np.frombuffer(data, np.uint8), starts, ends)
-        words = pa.array(np.concatenate([self._hashes, hashes])).dictionary_encode()
-        codes = words.indices.to_numpy()[n_known:]
-
-        new = np.flatnonzero(codes >= n_known)
-        new = new[changes(np.maximum.accumulate(codes[new]))]
-        spans = zip(starts[new].tolist(), ends[new].tolist())
-        learned = _end_to_end(self._word_ids(data[start:end].decode()) for start, end in spans)
-        self._hashes = words.dictionary.to_numpy()
-        self._ids = pa.concat_arrays([self._ids, binary_column(*learned)])
-
+        codes, n_words, unknown, spellings = [], [], [], []
+        for piece in small_batches([pa.record_batch({"text": texts})]):
+            data, text_starts, starts, ends = _cut_into_words(piece["text"])
+            hashes = hash_spans(data, starts, ends)
+            codes.append(self._index.find(hashes))
+            n_words.append(np.diff(np.searchsorted(starts, text_starts)))
+            missing = np.flatnonzero(codes[-1] < 0)
+            unknown.append(hashes[missing])
+            spellings.append(_spans(data, starts[missing], ends[missing]))
+        codes = np.concatenate(codes)
+        codes[codes < 0] = self._learn(np.concatenate(unknown), pa.concat_arrays(spellings))
         ids, word_offsets = binary_values(self._ids.take(codes), ID_TYPE)
-        return ids, word_offsets[np.searchsorted(starts, text_starts)]
+        return ids, word_offsets[offsets_of(np.concatenate(n_words))]
 
     def _forget(self) -> None:
         self._hashes, self._ids = np.empty(0, np.uint64), pa.array([], pa.binary())
+        self._index = HashIndex(self._hashes)
+
+    def _learn(self, hashes: np.ndarray, spellings: pa.Array) -> np.ndarray:
+        """Encode and remember each distinct one of these new words, and return their places."""
+        owners = HashIndex(hashes).owners
+        is_first = owners == np.arange(len(owners))
+        places = len(self._hashes) + np.cumsum(is_first) - 1
+        words = spellings.filter(is_first).cast(pa.string()).to_numpy(zero_copy_only=False)
+        learned = binary_column(*_end_to_end(map(self._word_ids, words)))
+        self._ids = pa.concat_arrays([self._ids, learned])
+        self._hashes = np.concatenate([self._hashes, hashes[is_first]])
+        self._index = HashIndex(self._hashes)
+        return places[owners]
 
     def _word_ids(self, word: str) -> list[int]:
-        if _PLAIN_WORD.fullmatch(word):
-            return [token.id for token in self._merge(word.translate(self._byte_spelling))]
-        return self._encode([word])[0]
+        if not _PLAIN_WORD.fullmatch(word):
+            return self._encode([word])[0]
+        spelled = word if word.isascii() else word.translate(self._byte_spelling)
+        return [token.id for token in self._merge(spelled)]
+
+
+def _spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    with_gaps = binary_column(data, np.append(np.column_stack([starts, ends]), len(data)))
+    return with_gaps.take(np.arange(0, len(with_gaps), 2))
 
 
 def _end_to_end(encoded: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -166,8 +190,8 @@ def _end_to_end(encoded: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.array(ids, ID_TYPE), np.array(offsets)
 
 
-def _cut_into_words(texts: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
-    """The joined texts, where each starts, and the starts and ends of their words.
+def _cut_into_words(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The bytes of all texts, where each starts, and the starts and ends of their words.
 
     So that `Road,` needs no encoding once `road` had one, a full stop or comma after a letter
     starts a word of its own, and A to Z are lower-cased in texts where that can change no id.
@@ -176,8 +200,7 @@ def _cut_into_words(texts: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray, np.
         text if any(byte in text for byte in _CASE_SENSITIVE) else text.lower()
         for text in texts.cast(pa.large_binary()).to_pylist()
     ]
-    joined = b" ".join([*encoded, b""])
-    data = np.frombuffer(joined, np.uint8)
+    data = np.frombuffer(b" ".join([*encoded, b""]), np.uint8)
     marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
     # In UTF-8, the characters from À to ÿ are the byte C3 and then their code point less 64.
     last = data[marks - 1]
@@ -187,4 +210,4 @@ def _cut_into_words(texts: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray, np.
     is_cut[marks[_IS_SMALL_LETTER[previous]]] = True
     cuts = np.flatnonzero(is_cut)
     words = np.flatnonzero(in_word[cuts])
-    return joined, offsets_of([len(text) + 1 for text in encoded]), cuts[words], cuts[words + 1]
+    return data, offsets_of([len(text) + 1 for text in encoded]), cuts[words], cuts[words + 1]
