@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, sample, vehicle_tag, write_lines, written_lines
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from wheeltrack import storage
 from wheeltrack.cli import main
 from wheeltrack.queries import inputs, live
 from wheeltrack.sources import versioned
@@ -115,6 +116,13 @@ def test_stuck_alerts_need_no_delivery_after_it_was_read(spark, tmp_path):
     assert rows_of(alerts) == [("a", 6.1, 49.6, None, 1, 350, 0, 349)]
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_micro_batch_with_a_heavy_vehicle_leaves_no_scratch_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path / "shared"))
+    Feed(spark, tmp_path, LiveJumpAlerts).deliver([sample("a", t) for t in range(200)])
+    assert list((tmp_path / "shared").iterdir()) == []
+
+
 def test_the_live_audit_joins_segments_cut_anywhere_and_withdraws_findings(
     spark, tmp_path, configure
 ):

@@ -3,7 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +19,7 @@ _WRITTEN_BY_SPARK = re.compile(r"part-\d|\w+=|_|\..*\.crc$")
 
 # The folder of each table that `materialize` has made in this process.
 _SCRATCH_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_TABLES_IN_SCOPE: ContextVar[list[DataFrame]] = ContextVar("tables_in_scope")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -163,6 +166,7 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = (), **options: obje
     df.write.options(**options).partitionBy(*partition_by).parquet(f"{folder}/rows")
     table = df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
     _SCRATCH_TABLES[table] = folder
+    _TABLES_IN_SCOPE.get([]).append(table)
     return table
 
 
@@ -179,3 +183,15 @@ def release(*tables: DataFrame) -> None:
             file_system, location = _locate(table.sparkSession, folder)
             file_system.cancelDeleteOnExit(location)
             file_system.delete(location, True)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release all tables that are materialized within a block, for jobs that never end."""
+    tables = []
+    outer = _TABLES_IN_SCOPE.set(tables)
+    try:
+        yield
+    finally:
+        _TABLES_IN_SCOPE.reset(outer)
+        release(*tables)

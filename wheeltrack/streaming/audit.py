@@ -17,7 +17,7 @@ from wheeltrack.sources.reports import write_report
 from wheeltrack.sources.segments import border_lines, finished_lines, segment_pieces
 from wheeltrack.sources.text_files import LINE_ORDER, SPLIT_COLUMNS
 from wheeltrack.sources.versioned import AppendTable, KeyedTable
-from wheeltrack.storage import make_folder, materialize, release
+from wheeltrack.storage import make_folder, materialize
 from wheeltrack.streaming.job import StreamJob
 
 VEHICLE = ["trace", "vehicle"]
@@ -108,7 +108,6 @@ class LiveTraceAudit(StreamJob):
             lambda: self.records.write(records.orderBy(*folders, *LINE_ORDER), version, folders),
             lambda: self.cursors.upsert(moved, version),
         )
-        release(pieces, borders)
 
     def _audit(self, version: int) -> None:
         written = self.records.read_versions([version]).where(F.col("kind") == "vehicle")

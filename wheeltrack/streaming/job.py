@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wheeltrack.schemas import TABLE_SCHEMAS
 from wheeltrack.session import is_local
+from wheeltrack.storage import scratch_scope
 
 # Used unless the session chooses otherwise. RocksDB keeps large state off the heap.
 STREAM_SETTINGS = {
@@ -64,7 +65,7 @@ class StreamJob(ABC):
             self.transform(feed)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.output}/checkpoint")
-            .foreachBatch(self.write)
+            .foreachBatch(scratch_scope()(self.write))
         )
         with _stream_defaults(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
