@@ -5,6 +5,8 @@ A stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the tab
 accepts nulls in any column, repeated rows, further columns of any name and an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +14,13 @@ from wheeltrack.llm.boilerplate import drop_boilerplate
 from wheeltrack.llm.decontamination import drop_contaminated
 from wheeltrack.llm.inputs import in_fold, read_benchmark, read_documents, read_labels
 from wheeltrack.llm.near_duplicates import drop_near_duplicates
-from wheeltrack.llm.packing import pack_documents
+from wheeltrack.llm.packing import assemble_sequences, pack_documents
 from wheeltrack.llm.quality import drop_low_quality, learn_quality
 from wheeltrack.llm.queries import END_OF_DOCUMENT_ID, PACKING_TOKENIZER, QUALITY_TEST_FOLD
 from wheeltrack.llm.tables import store
 from wheeltrack.llm.tokenization import TokenizerFile
-from wheeltrack.storage import release
+from wheeltrack.session import build_session
+from wheeltrack.storage import release, save, save_mode
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +65,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, store(stage(spark, docs, sf_dir))
         release(previous)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Write `sequences/` to train on, and `pieces/`, which says where each document went."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("input", help="folder with documents, labels and benchmark")
+    parser.add_argument("output", help="folder to write")
+    parser.add_argument("--replace", action="store_true", help="replace earlier output")
+    args = parser.parse_args(argv)
+    spark = build_session()
+    mode = save_mode(spark, args.output, args.replace, args.input)
+    pieces = run(spark, args.input)
+    save(pieces.drop("ids"), f"{args.output}/pieces", mode)
+    save(assemble_sequences(pieces), f"{args.output}/sequences", mode)
+
+
+if __name__ == "__main__":
+    main()
