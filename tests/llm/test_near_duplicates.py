@@ -50,6 +50,7 @@ def edited(rng: random.Random, text: str, n_edits: int) -> str:
 @pytest.mark.usefixtures("as_if_huge")
 def test_a_crowd_around_the_threshold_and_a_chain_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "FIRST_QUOTA", 1)
+    monkeypatch.setattr(near_duplicates, "QUOTA_GROWTH", 3)
     rng = random.Random(1)
     base, road = prose(rng, 120), prose(rng, 200).split()
     texts = [edited(rng, base, rng.choice([1, 2, 2, 2, 3, 3, 4])) for _ in range(150)]

@@ -16,13 +16,17 @@ from wheeltrack.llm.arrays import (
     changes,
     expand,
     first_of_each,
+    hash_columns,
     hash_windows,
     mix,
     offsets_of,
 )
 from wheeltrack.llm.texts import small_batches, word_hashes
+from wheeltrack.operators.pieces import whole_pieces
 
 PARITY_BITS = 4096
+N_PARITIES = 3
+TILE = ("bundle", "tile")
 
 _MERGE_STRIDE = 64
 _PAIRS_AT_ONCE = 2**15
@@ -69,7 +73,7 @@ class Similarity:
         starts = offsets_of([len(one) for one in sets if len(one)])[:-1]
         permutations = mix(np.arange(self.n_coordinates)) | 1
         minima = [np.minimum.reduceat(shingles * factor, starts) for factor in permutations]
-        return mix(np.column_stack(minima) + permutations).view(np.int64)
+        return (mix(np.column_stack(minima) + permutations) >> 1).astype("<i8")
 
     def may_link(self, sizes: np.ndarray, n_differing: np.ndarray) -> np.ndarray:
         """Whether two sets of `sizes` together are linked, if so many shingles are in only one."""
@@ -85,26 +89,24 @@ class Similarity:
                 batch,
                 n_shingles=sizes,
                 digest=[xxh3_128_digest(one.tobytes()) for one in sets],
-                signature=pa.ListArray.from_arrays(offsets, self.signatures(sets).ravel()),
+                signature=binary_column(self.signatures(sets).ravel(), offsets),
             )
 
     def profile(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Replace each `text`, which must have words, by what comparisons need.
 
         That is its `shingles`, the low 16 bits of its `coordinates`, and the `parity` of the number
-        of its shingles in each of `PARITY_BITS` buckets.
+        of its shingles in each of `PARITY_BITS` buckets, for `N_PARITIES` ways of bucketing.
         """
         for batch in small_batches(batches):
             sets = self.shingle_sets(batch["text"])
             coordinates = self.signatures(sets).astype("<u2")
             offsets = np.arange(len(sets) + 1) * self.n_coordinates
-            buckets = (one.view(np.int64) % PARITY_BITS for one in sets)
-            odd = (np.bincount(one, minlength=PARITY_BITS) % 2 for one in buckets)
             yield _instead_of_text(
                 batch,
                 shingles=[one.tobytes() for one in sets],
                 coordinates=binary_column(coordinates.ravel(), offsets),
-                parity=[np.packbits(one).tobytes() for one in odd],
+                parity=[_parities(one) for one in sets],
             )
 
     def colliding(self, coordinates: np.ndarray, pairs: np.ndarray) -> np.ndarray:
@@ -119,21 +121,33 @@ class Similarity:
             pairs, misses = pairs[misses <= allowed], misses[misses <= allowed]
         return pairs
 
-    def propose(self, batches: Iterator[pa.RecordBatch], n_best: int) -> Iterator[pa.RecordBatch]:
-        """For each probe among a tile's `members`, its `n_best` partners in other components."""
-        for batch in batches:
-            members = pa.RecordBatch.from_struct_array(batch["members"].flatten())
-            rows, sizes = members["row"].to_numpy(), members["n_shingles"].to_numpy()
+    def propose(self, batches: Iterator[pa.RecordBatch], quota: int) -> Iterator[pa.RecordBatch]:
+        """The closest possible partners of each probe, among members that are sorted by `TILE`.
+
+        They are at most `quota` in each other component, and at most its square in all.
+        """
+        for table, tile_starts in whole_pieces(batches, TILE):
+            [members] = table.combine_chunks().to_batches()
+            rows, sizes, components = (
+                members[name].to_numpy() for name in ("row", "n_shingles", "component")
+            )
             coordinates = _matrix(members["coordinates"], "<u2")
-            parity = _matrix(members["parity"], "<u8")
-            for pairs in _open_pairs(members, batch["members"].value_lengths().to_numpy()):
+            parities = np.hsplit(_matrix(members["parity"], "<u8"), N_PARITIES)
+            for pairs in _open_pairs(members, np.diff(tile_starts, append=len(members))):
                 one, other = self.colliding(coordinates, pairs).T
-                # A bucket whose parity differs holds a shingle that only one of the sets has.
-                distances = np.bitwise_count(parity[one] ^ parity[other]).sum(1, dtype=np.int64)
-                best = np.flatnonzero(self.may_link(sizes[one] + sizes[other], distances))
-                best = best[first_of_each(one[best], [distances[best], rows[other[best]]], n_best)]
-                found = [rows[one[best]], rows[other[best]], distances[best]]
-                yield pa.record_batch(found, ["row", "partner", "distance"])
+                best, distances = np.arange(len(one)), np.zeros_like(one)
+                for parity in parities:
+                    # A bucket whose parity differs holds a shingle that only one of the sets has.
+                    a, b = one[best], other[best]
+                    differing = np.bitwise_count(parity[a] ^ parity[b]).sum(1, dtype=np.int64)
+                    distances[best] = np.maximum(distances[best], differing)
+                    best = best[self.may_link(sizes[a] + sizes[b], differing)]
+                for groups, n in ((hash_columns([one, components[other]]), quota), (one, quota**2)):
+                    order = [distances[best], rows[other[best]]]
+                    best = best[first_of_each(groups[best], order, n)]
+                one, other = one[best], other[best]
+                found = [rows[one], rows[other], components[other], distances[best]]
+                yield pa.record_batch(found, ["row", "partner", "component", "distance"])
 
     def confirm(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The nodes of those profiles `one` and `other` that collide and whose sets are linked."""
@@ -152,21 +166,25 @@ class Similarity:
 
 
 def _open_pairs(members: pa.RecordBatch, tile_sizes: np.ndarray) -> Iterator[np.ndarray]:
-    """The probes and partners of each tile that are not connected and met in no earlier list.
-
-    A probe's pairs all come in one portion.
-    """
-    is_probe, is_partner, components, previous = (
+    """The probes and partners of each tile that are not connected, in portions of whole probes."""
+    is_probe, is_partner, components = (
         members[name].to_numpy(zero_copy_only=False)
-        for name in ("is_probe", "is_partner", "component", "previous")
+        for name in ("is_probe", "is_partner", "component")
     )
     probes = np.flatnonzero(is_probe)
     tiles, tile_starts = expand(tile_sizes)[0][probes], offsets_of(tile_sizes)
     for portion in bounded_slices(tile_sizes[tiles], _PAIRS_AT_ONCE):
         owners, places = expand(tile_sizes[tiles[portion]])
         one, other = probes[portion][owners], tile_starts[tiles[portion]][owners] + places
-        is_new = (components[one] != components[other]) & (previous[one] != previous[other])
-        yield np.column_stack([one, other])[is_partner[other] & is_new]
+        is_open = is_partner[other] & (components[one] != components[other])
+        yield np.column_stack([one[is_open], other[is_open]])
+
+
+def _parities(shingles: np.ndarray) -> bytes:
+    buckets = shingles.view(np.uint16).reshape(-1, 4)[:, :N_PARITIES] % PARITY_BITS
+    places = buckets + PARITY_BITS * np.arange(N_PARITIES)
+    counts = np.bincount(places.ravel(), minlength=N_PARITIES * PARITY_BITS)
+    return np.packbits(counts.astype(np.uint8) & 1).tobytes()
 
 
 def _matrix(column: pa.Array, dtype: str) -> np.ndarray:

@@ -7,27 +7,29 @@
 3. Each member of a list is first tried against the list's leader alone. That connects most of any
    group of near copies, however large, with one comparison per member.
 4. Lists that still span several components are cut into tiles, in which members outside the largest
-   component meet all others. Each proposes its closest few partners, and more in every pass, until
-   none is left untried. So no link between two components is lost, and none within one is listed.
+   component meet all others. Each proposes its closest few partners; one that may have more gets
+   further passes. So no link between two components is lost, and none within one is listed.
 
 Every link is confirmed on the full sets.
 """
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wheeltrack.functions.columns import unused_name
-from wheeltrack.llm.minhash import Similarity
-from wheeltrack.llm.tables import document_key, join_by_weight, store
+from wheeltrack.llm.minhash import TILE, Similarity
+from wheeltrack.llm.postings import prefixes
+from wheeltrack.llm.tables import document_key, join_by_weight, store, store_packed
 from wheeltrack.llm.texts import whole_text
 from wheeltrack.operators.graphs import connected_components
 from wheeltrack.session import shuffle_partitions
 from wheeltrack.storage import release
 
 TILE_SIDE = 1_000
-FIRST_QUOTA = 4
+FIRST_QUOTA = 16
+QUOTA_GROWTH = 64
 
 
 def group_near_duplicates(
@@ -69,21 +71,24 @@ def _group(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Stored tables: each row's `set`, each set's `component`, and each component's `survivor`."""
     texts = docs.select(document_key(), whole_text())
-    sketched = "n_shingles long, digest binary, signature array<long>"
+    sketched = "n_shingles long, digest binary, signature binary"
     # An empty set equals no other.
     identity = F.struct("digest", F.when(F.col("n_shingles") == 0, F.col("key")).alias("owner"))
-    sketches = store(
+    sketches = store_packed(
         texts.mapInArrow(similarity.sketch, _instead_of_text(texts, sketched))
         .withColumns({"set": identity, "row": F.monotonically_increasing_id()})
         .drop("digest")
     )
     first = F.min(F.struct(*_by_id(), "row", "n_shingles", "signature")).alias("first")
     nodes = sketches.groupBy("set").agg(first, F.count("*").alias("n_rows"))
-    nodes = store(nodes.select("set", "n_rows", "first.*"))
+    nodes = store_packed(nodes.select("set", "n_rows", "first.*"))
 
-    posted = _prefixes(nodes, similarity.min_collisions)
+    posted = prefixes(nodes, similarity.n_coordinates, similarity.min_collisions)
+    # The most typical member of a group sorts first, which makes it the leader.
+    node = F.struct((-F.col("typicality")).alias("rank"), "row").alias("node")
+    linkable = posted.join(nodes, "row").select("row", node, "prefix", "key", "n_shingles")
     # The posted nodes grow with the corpus, so they are merged and never broadcast.
-    needed = texts.join(posted.hint("merge"), "key").drop("key").dropDuplicates(["row"])
+    needed = texts.join(linkable.hint("merge"), "key").drop("key").dropDuplicates(["row"])
     profiled = _instead_of_text(needed, "shingles binary, coordinates binary, parity binary")
     profiles = store(needed.mapInArrow(similarity.profile, profiled))
     labels = _link(profiles, similarity, tile_side)
@@ -113,31 +118,6 @@ def _with_component(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("label", "row")).drop("label")
 
 
-def _prefixes(nodes: DataFrame, min_collisions: int) -> DataFrame:
-    """The `prefix` of each node that shares enough of its coordinates to have any link.
-
-    Its `node` sorts the most typical members of a group first, which makes them the leaders.
-    """
-    postings = nodes.select("row", F.explode("signature").alias("list"))
-    lists = postings.groupBy("list").agg(F.count("*").alias("length"))
-    shared = store(lists.where(F.col("length") > 1))
-    rarest_first = F.sort_array(F.collect_list(F.struct("length", "list")))["list"]
-    prefixes = store(
-        join_by_weight(postings, shared, "list", "length")
-        .groupBy("row")
-        .agg(rarest_first.alias("lists"), F.sum(F.log("length")).alias("typicality"))
-        .where(F.size("lists") >= min_collisions)
-        .select(
-            "row",
-            F.struct((-F.col("typicality")).alias("rank"), "row").alias("node"),
-            F.slice("lists", 1, F.size("lists") - min_collisions + 1).alias("prefix"),
-        )
-        .join(nodes.select("row", "key", "n_shingles"), "row")
-    )
-    release(shared)
-    return prefixes
-
-
 def _link(profiles: DataFrame, similarity: Similarity, tile_side: int) -> DataFrame:
     """The `component` of each `node` that has a link."""
     members = profiles.select("row", "node", F.explode("prefix").alias("list"))
@@ -145,74 +125,122 @@ def _link(profiles: DataFrame, similarity: Similarity, tile_side: int) -> DataFr
     leaders = store(members.groupBy("list").agg(leader, length).where(F.col("length") > 1))
     pairs = join_by_weight(members, leaders, "list", "length").select("row", "partner")
     pairs = store(pairs.where("row != partner").distinct())
-    links = [_confirmed(pairs, profiles, similarity)]
-    labels = connected_components(links[0])
-    release(leaders, pairs)
-
-    quota, any_untried = FIRST_QUOTA, True
-    while any_untried:
-        pairs = _proposals(profiles, labels, similarity, tile_side, quota)
-        most = pairs.agg(F.max("rank")).first()[0]
-        if most:
-            links.append(_confirmed(pairs, profiles, similarity))
-            release(labels)
-            labels = connected_components(reduce(DataFrame.union, links))
-        release(pairs)
-        quota, any_untried = quota * 4, most == quota
-    release(*links)
+    links = _confirmed(pairs.hint("merge"), profiles, similarity)
+    labels = connected_components(links)
+    release(leaders, pairs, links)
+
+    tiles = _tiles(profiles, labels, tile_side)
+    quota, open_tiles = FIRST_QUOTA, tiles
+    while not (pairs := _proposals(open_tiles, profiles, labels, similarity, quota)).isEmpty():
+        links = _confirmed(pairs, profiles, similarity)
+        labels, unfinished = _with_links(labels, links), _unfinished_rows(pairs, links, quota)
+        release(pairs, links)
+        if unfinished.isEmpty():
+            break
+        quota, open_tiles = quota * QUOTA_GROWTH, _probed_by(tiles, unfinished)
+    release(tiles)
     return labels
 
 
-def _proposals(
-    profiles: DataFrame, labels: DataFrame, similarity: Similarity, tile_side: int, quota: int
-) -> DataFrame:
-    """For each `row`, its `quota` closest possible partners in other components, by `rank`."""
-    # The first list of a prefix has none before it, and the row number equals nobody else's.
-    previous = F.coalesce(F.get("prefix", F.col("at") - 1), "row").alias("previous")
-    members = store(
-        _with_component(profiles.select("row", "prefix"), labels)
-        .select("*", F.posexplode("prefix").alias("at", "list"))
-        .select("row", "component", "list", previous)
-    )
+def _with_links(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The labels, which are used up, after further links have joined some of their components."""
+    if links.isEmpty():
+        return labels
+    for end in ("source", "target"):
+        labelled = links.join(labels.withColumnRenamed("node", end), end, "left")
+        links = labelled.withColumn(end, F.coalesce("component", end)).drop("component")
+    merged = connected_components(links)
+    relabelled = labels.join(merged.toDF("component", "into"), "component", "left")
+    relabelled = relabelled.select("node", F.coalesce("into", "component").alias("component"))
+    extended = store(relabelled.unionByName(merged.join(labels, "node", "left_anti")))
+    release(labels, merged)
+    return extended
+
+
+def _unfinished_rows(pairs: DataFrame, links: DataFrame, quota: int) -> DataFrame:
+    """Each `row` that used up its whole quota, or that for a component without reaching it."""
+    last = pairs.where(F.col("rank") == quota)
+    linked = links.selectExpr("source.row", "target.row AS partner")
+    in_vain = last.join(linked, ["row", "partner"], "left_anti")
+    exhausted = pairs.where(F.col("overall_rank") == quota**2)
+    return store(in_vain.unionByName(exhausted).select("row").distinct())
+
+
+def _tiles(profiles: DataFrame, labels: DataFrame, tile_side: int) -> DataFrame:
+    """Each `row` in the tiles of those lists that span several components.
+
+    Lists of similar length under one leader have mostly the same members, and are merged into a
+    `bundle`. Its outsiders are dealt into bands and all its members into columns. These cross in
+    tiles, where a row `is_probe`, `is_partner` or both.
+    """
+    labelled = _with_component(profiles.select("row", "node", "prefix"), labels)
+    members = labelled.select("row", "node", "component", F.explode("prefix").alias("list"))
+    together = Window.partitionBy("bundle")
     unsettled = store(
         members.groupBy("list", "component")
-        .agg(F.count("*").alias("n"))
+        .agg(F.count("*").alias("n"), F.min("node").alias("node"))
         .groupBy("list")
-        .agg(F.sum("n").alias("length"), F.max(F.struct("n", "component")).alias("largest"))
-        .where(F.col("length") > F.col("largest.n"))
-    )
-    compared = profiles.select("row", "n_shingles", "coordinates", "parity")
-    placed = _into_tiles(join_by_weight(members, unsettled, "list", "length"), tile_side)
-    member = F.struct("component", "previous", "is_probe", "is_partner", *compared.columns)
-    propose = partial(similarity.propose, n_best=quota)
-    closest = Window.partitionBy("row").orderBy("distance", "partner")
-    proposals = store(
-        placed.join(compared, "row")
-        .groupBy("list", "tile")
-        .agg(F.collect_list(member).alias("members"))
-        .mapInArrow(propose, "row long, partner long, distance long")
-        .distinct()
-        .select("row", "partner", F.row_number().over(closest).alias("rank"))
-        .where(F.col("rank") <= quota)
+        .agg(
+            F.sum("n").alias("length"),
+            (F.sum("n") - F.max("n")).alias("n_outsiders"),
+            F.max_by("component", "n").alias("largest"),
+            F.xxhash64(F.min("node"), F.floor(F.log(4.0, F.sum("n")))).alias("bundle"),
+        )
+        .where(F.col("n_outsiders") > 0)
+        .withColumn("n_bands", F.ceil(F.max("n_outsiders").over(together) / tile_side))
+        .withColumn("n_columns", F.ceil(F.max("length").over(together) / tile_side))
     )
-    release(members, unsettled)
-    return proposals
-
-
-def _into_tiles(members: DataFrame, tile_side: int) -> DataFrame:
-    """Deal a list's outsiders into bands and all members into columns. These cross in tiles."""
-    n_bands = F.ceil((F.col("length") - F.col("largest.n")) / tile_side)
-    n_columns = F.ceil(F.col("length") / tile_side)
+    n_bands, n_columns, is_outsider = F.col("n_bands"), F.col("n_columns"), F.col("is_outsider")
     band, column = (F.pmod(F.xxhash64("row"), n) for n in (n_bands, n_columns))
-    is_outsider = F.col("component") != F.col("largest.component")
     first, last = band * n_columns, (band + 1) * n_columns - 1
     down = F.sequence(column, n_bands * n_columns - 1, n_columns)
-    tiles = F.when(is_outsider, F.array_union(down, F.sequence(first, last))).otherwise(down)
-    return members.withColumn("tile", F.explode(tiles)).withColumns(
-        {
-            "is_probe": is_outsider & F.col("tile").between(first, last),
-            "is_partner": F.col("tile") % n_columns == column,
-        }
+    own = F.when(is_outsider, F.array_union(down, F.sequence(first, last))).otherwise(down)
+    tiles = store(
+        join_by_weight(members.drop("node"), unsettled, "list", "length")
+        .groupBy("bundle", "n_bands", "n_columns", "row")
+        .agg(F.bool_or(F.col("component") != F.col("largest")).alias("is_outsider"))
+        .withColumn("tile", F.explode(own))
+        .select(
+            *TILE,
+            "row",
+            (is_outsider & F.col("tile").between(first, last)).alias("is_probe"),
+            (F.col("tile") % n_columns == column).alias("is_partner"),
+        )
+    )
+    release(unsettled)
+    return tiles
+
+
+def _probed_by(tiles: DataFrame, rows: DataFrame) -> DataFrame:
+    """The tiles in which one of these rows is a probe, without any other probes."""
+    probes = tiles.where("is_probe").join(rows, "row", "left_semi")
+    partners = tiles.where("is_partner").join(probes.select(*TILE), list(TILE), "left_semi")
+    probes = probes.withColumn("is_partner", F.lit(False))
+    return probes.unionByName(partners.withColumn("is_probe", F.lit(False)))
+
+
+def _proposals(
+    tiles: DataFrame, profiles: DataFrame, labels: DataFrame, similarity: Similarity, quota: int
+) -> DataFrame:
+    """What `Similarity.propose` gives over all tiles, with the `rank` in each component."""
+
+    def rank_within(*keys: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*keys).orderBy("distance", "partner"))
+
+    compared = profiles.select("row", "n_shingles", "coordinates", "parity")
+    propose = partial(similarity.propose, quota=quota)
+    return store(
+        _with_component(tiles, labels)
+        .join(compared, "row")
+        .repartition(*TILE)
+        .sortWithinPartitions(*TILE)
+        .mapInArrow(propose, "row long, partner long, component long, distance long")
+        .repartition("row")
+        .distinct()
+        .withColumn("rank", rank_within("row", "component"))
+        .where(F.col("rank") <= quota)
+        .withColumn("overall_rank", rank_within("row"))
+        .where(F.col("overall_rank") <= quota**2)
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wheeltrack.functions.columns import unused_name
-from wheeltrack.session import setting, shuffle_partitions
+from wheeltrack.session import setting
 from wheeltrack.storage import materialize
 
 MAX_HOT_KEYS = 10_000
@@ -16,15 +16,25 @@ MAX_HOT_KEYS = 10_000
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A row may hold megabytes, so the writer has to look at the size of its buffer often.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.page.size.row.check.min": 1}
+_PLAIN_OPTIONS = {
+    "compression": "none",
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled": False,
+}
 
 
-def store(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def store(df: DataFrame, partition_by: Sequence[str] = (), **options: object) -> DataFrame:
     """Write a compressed table to the shared folder, and free the shuffle files that led to it.
 
     Spark would keep those until a garbage collection, and they can be as large as the corpus.
     """
     with setting(df.sparkSession, _DROP_SHUFFLE_FILES, "true"):
-        return materialize(df, partition_by, **_PARQUET_OPTIONS)
+        return materialize(df, partition_by, **_PARQUET_OPTIONS | options)
+
+
+def store_packed(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like `store`, for large values that are random or compressed already."""
+    return store(df, partition_by, **_PLAIN_OPTIONS)
 
 
 def document_key() -> Column:
@@ -61,8 +71,7 @@ def with_running_total(
     Rows are range-partitioned and summed within each range. The driver sees one sum per range.
     """
     spark = df.sparkSession
-    ranged = df.repartitionByRange(shuffle_partitions(spark), *order)
-    ranged = store(ranged.withColumn("range", F.spark_partition_id()))
+    ranged = store(df.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
     sums = dict(sorted(ranged.groupBy("range").agg(F.sum(weight)).collect()))
     bases = {
         "range": pa.array(sums.keys(), pa.int32()),
