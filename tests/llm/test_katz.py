@@ -105,9 +105,9 @@ def test_the_stored_probabilities_after_any_context_add_up_to_one(model):
         if isinstance(level, Unigrams):
             return level.probabilities(grams[0])
         result, table = probabilities(level.lower, grams[1:]), tables[level.order]
-        homes = level.route(grams, grams[-1]) % model.shards.count
+        homes = model.shards.of(level.route(grams, grams[-1]))
         for home in np.unique(homes):
-            shard = level.open_shard(table.filter(table["shard"].to_numpy() == home))
+            shard = level.open_shard(table.filter(table["home"].to_numpy() == home))
             factors, backs_off = level.factors(grams[:, homes == home], shard)
             result[homes == home] = factors * np.where(backs_off, result[homes == home], 1)
         return result
