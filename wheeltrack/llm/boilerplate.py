@@ -54,8 +54,9 @@ def strip_boilerplate(
         n_lines.cast("long").alias("n_lines"),
         F.size(dropped).cast("long").alias("n_dropped"),
     )
+    # What was found grows with the corpus, so it is merged and never broadcast.
     return (
-        docs.join(found.toDF(key, positions), page == F.col(key), "left")
+        docs.join(found.toDF(key, positions).hint("merge"), page == F.col(key), "left")
         .withColumn(lines, F.split("text", "\n"))
         .withColumn(output, stripped)
         .drop(key, positions, lines)
