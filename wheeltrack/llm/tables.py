@@ -68,7 +68,7 @@ def with_running_total(
 ) -> DataFrame:
     """Add the total `weight` of all rows that come earlier in `order`, which must have no ties.
 
-    Rows are range-partitioned and summed within each range. The driver sees one sum per range.
+    Rows are range-partitioned and summed within each range. Only those sums are collected.
     """
     spark = df.sparkSession
     ranged = store(df.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
