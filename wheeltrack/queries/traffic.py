@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wheeltrack.operators import estimates, routes, traffic
-from wheeltrack.operators.line_audits import LINE_AUDITS
+from wheeltrack.operators.line_audits import LINE_AUDITS, parse_lines
 from wheeltrack.queries import inputs
 from wheeltrack.queries import sql_parts as sql
 from wheeltrack.sources.tables import read_table
@@ -90,7 +90,8 @@ FROM counts QUALIFY place <= 10
 
 def lane_count_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the typed recording and the CSV recording spread their traffic over the lanes."""
-    from_csv = LINE_AUDITS["lanes"].parse(read_table(spark, data_dir, "vehicle_csv_lines"))
+    lines = parse_lines(read_table(spark, data_dir, "vehicle_csv_lines"), ["lanes"])
+    from_csv = LINE_AUDITS["lanes"].samples(lines)
     return traffic.compare_lane_counts(inputs.vehicles(spark, data_dir), from_csv)
 
 
