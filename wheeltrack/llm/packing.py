@@ -56,11 +56,14 @@ def _documents(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, end: int
 
 
 def _encode(docs: DataFrame, tokenizer: TokenizerFile, end_id: int) -> DataFrame:
+    # A worker keeps its copy of a broadcast between tasks, and with it the words that it knows.
+    encoders = docs.sparkSession.sparkContext.broadcast([])
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in small_batches(batches, _SLICE_BYTES):
-            encoder = encoder or Encoder(tokenizer)
-            ids, offsets = encoder(batch["text"])
+            if not encoders.value:
+                encoders.value.append(Encoder(tokenizer))
+            ids, offsets = encoders.value[0](batch["text"])
             for rows in bounded_slices(np.diff(offsets) + 1, _IDS_AT_ONCE):
                 own = offsets[rows.start : rows.stop + 1]
                 yield _documents(batch["doc_id"][rows], ids[own[0] : own[-1]], own - own[0], end_id)

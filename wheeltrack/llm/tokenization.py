@@ -1,4 +1,4 @@
-"""Tokenizer files, read once on the driver and shipped to the tasks that encode texts."""
+"""Tokenizer files, read once and shipped to the tasks that encode texts."""
 
 import hashlib
 import json
@@ -32,6 +32,7 @@ ID_TYPE = "<u4"
 ID_BYTES = 4
 
 MAX_REMEMBERED_WORDS = 1_500_000
+_REINDEX_GROWTH = 1.25
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 
@@ -81,7 +82,7 @@ class TokenizerFile:
 
     @classmethod
     def read(cls, name: str, folder: str | None = None) -> "TokenizerFile":
-        """Read a file on the driver. The folder defaults to `$TOKENIZER_DIR`."""
+        """Read a local file. The folder defaults to `$TOKENIZER_DIR`."""
         path = Path(folder or os.environ.get(FOLDER_VARIABLE, ""), name)
         if path.suffix not in _LIBRARIES:
             raise ValueError(f"{name} must end in one of {', '.join(_LIBRARIES)}")
@@ -122,7 +123,7 @@ class TokenizerFile:
 
 
 class Encoder:
-    """Encodes the texts of one task. Where it changes nothing, each word is encoded only once."""
+    """Encodes texts. Where it changes nothing, each word is encoded only once."""
 
     def __init__(self, tokenizer: TokenizerFile) -> None:
         self._encode = tokenizer.load()
@@ -159,16 +160,22 @@ class Encoder:
         self._index = HashIndex(self._hashes)
 
     def _learn(self, hashes: np.ndarray, spellings: pa.Array) -> np.ndarray:
-        """Encode and remember each distinct one of these new words, and return their places."""
-        owners = HashIndex(hashes).owners
+        """The places of words that are not in the index. New ones are encoded and remembered."""
+        n_indexed = len(self._index.owners)
+        places = HashIndex(self._hashes[n_indexed:]).find(hashes)
+        new = np.flatnonzero(places < 0)
+        places += n_indexed
+        owners = HashIndex(hashes[new]).owners
         is_first = owners == np.arange(len(owners))
-        places = len(self._hashes) + np.cumsum(is_first) - 1
-        words = spellings.filter(is_first).cast(pa.string()).to_numpy(zero_copy_only=False)
+        places[new] = len(self._hashes) + np.cumsum(is_first)[owners] - 1
+
+        words = spellings.take(new[is_first]).cast(pa.string()).to_numpy(zero_copy_only=False)
         learned = binary_column(*_end_to_end(map(self._word_ids, words)))
         self._ids = pa.concat_arrays([self._ids, learned])
-        self._hashes = np.concatenate([self._hashes, hashes[is_first]])
-        self._index = HashIndex(self._hashes)
-        return places[owners]
+        self._hashes = np.concatenate([self._hashes, hashes[new[is_first]]])
+        if len(self._hashes) > _REINDEX_GROWTH * n_indexed:
+            self._index = HashIndex(self._hashes)
+        return places
 
     def _word_ids(self, word: str) -> list[int]:
         if not _PLAIN_WORD.fullmatch(word):
