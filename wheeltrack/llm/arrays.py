@@ -92,14 +92,20 @@ class HashIndex:
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """For each hash a place where it is known, or -1. Equal hashes get the same place."""
         found = self._table.take((hashes >> self._shift).view(np.int64)).astype(np.int64)
-        taken = np.flatnonzero(found >= 0)
-        unsure = taken[self._known.take(found[taken]) != hashes[taken]]
+        if not len(self._known):
+            return found
+        unsure = np.flatnonzero((found >= 0) & (self._known.take(found) != hashes))
         found[unsure] = -1
         if len(unsure) and len(self._displaced):
             further = self._further.find(mix(hashes[unsure]))
-            found[unsure[further >= 0]] = self._displaced[further[further >= 0]]
+            found[unsure] = np.where(further < 0, -1, self._displaced.take(further))
         return found
 
+    def select(self, hashes: np.ndarray) -> np.ndarray:
+        """The indices of the hashes that are known. Faster than `find` if they are few."""
+        likely = np.flatnonzero(self._table.take((hashes >> self._shift).view(np.int64)) >= 0)
+        return likely[self.find(hashes.take(likely)) >= 0]
+
 
 def sum_by_hash(hashes: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     """One index for each distinct hash, in ascending order, and the sums of its values."""

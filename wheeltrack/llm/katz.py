@@ -45,7 +45,7 @@ from wheeltrack.llm.packets import (
     pack,
     unpack,
 )
-from wheeltrack.llm.tables import store
+from wheeltrack.llm.tables import store, store_packed
 from wheeltrack.llm.vocabulary import (
     FIRST_WORD,
     START,
@@ -161,7 +161,7 @@ def _train(corpus: DataFrame, vocabulary: Vocabulary, order: int, layout: Layout
         head = _head(counted, contexts, head_count, discounts, model.top.discounts)
         level, frequent = Level(n, discounts, head, model.top), head.grams
         built = _shards_of(counted, level, shards)
-        table = store(built.withColumn("part", model.part("home")), ["part"])
+        table = store_packed(built.withColumn("part", model.part("home")), ["part"])
         release(counted)
         model = KatzModel(vocabulary, level, model.tables | {n: table}, shards, n_parts)
     return model
@@ -182,23 +182,26 @@ def _count(corpus: DataFrame, model: KatzModel, order: int) -> DataFrame:
             yield shards.address(counted, lambda first, *rest: lower.route(rest[:-1], first))
 
     def merge(packets: pa.Table, shard: Entries | None) -> pa.Table:
-        *grams, counts = opened_whole(packets) if len(packets) else np.empty((order + 1, 0), int)
+        if not len(packets):
+            return pa.table({})
+        *grams, counts = opened_whole(packets)
         distinct, counts = sum_by_hash(hash_columns(grams), counts)
         # In this order, neighbouring records are alike and compress well.
         alike = sorting_order(grams[1].take(distinct))
         distinct, counts = distinct.take(alike), counts.take(alike)
         grams = [words.take(distinct) for words in grams]
-        records = pack([*grams, counts, *lower.look_up(grams[1:], shard)[:2]])
+        below = [lower.look_up(chunk, shard)[:2] for chunk in in_chunks(grams[1:])]
+        records = pack([*grams, counts, *np.hstack(below)])
         return pa.table({"records": [records], "count_counts": [count_counts(counts)]})
 
     schema = "records binary, count_counts array<long>"
     packets = corpus.mapInArrow(count_in_blocks, PACKET_COLUMNS)
     if isinstance(lower, Unigrams):
         arrived = shards.deliver(packets).groupBy("shard")
-        return store(arrived.applyInArrow(lambda own: merge(own, None), schema))
+        return store_packed(arrived.applyInArrow(lambda own: merge(own, None), schema))
     table = model.tables[lower.order]
     counted = shards.visit(packets, table, lambda own, at: merge(own, lower.open_shard(at)), schema)
-    return store(counted)
+    return store_packed(counted)
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -217,17 +220,17 @@ def _head(
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = HashIndex(contexts)
-        for *grams, counts, lower_counts, lower_totals in _records(batches):
-            own = hash_columns(grams[:-1])
-            whole = hash_columns(grams[-1:], own)
-            wanted = (whole, counts > min_count), (own, index.find(own) >= 0)
-            for is_context, (keys, is_wanted) in enumerate(wanted):
-                chosen = np.flatnonzero(is_wanted)
-                keys, seen = keys[chosen].view(np.int64), counts[chosen]
+        for records in _records(batches):
+            # The context of a frequent n-gram is at least as frequent.
+            theirs = records.take(index.select(hash_columns(records[:-4])), axis=1)
+            *grams, counts, lower_counts, lower_totals = theirs
+            wanted = (hash_columns(grams), counts > min_count), (hash_columns(grams[:-1]), ...)
+            for is_context, (keys, chosen) in enumerate(wanted):
+                keys, seen = keys[chosen], counts[chosen]
                 lower = lower_discounts.kept(lower_counts[chosen]) / lower_totals[chosen]
                 distinct, *sums = sum_by_hash(keys, seen, seen - discounts.kept(seen), lower)
                 kinds = np.full(len(distinct), bool(is_context))
-                yield pa.record_batch([kinds, keys[distinct], *sums], names)
+                yield pa.record_batch([kinds, keys[distinct].view(np.int64), *sums], names)
 
     schema = "is_context boolean, key long, seen long, freed double, lower double"
     partial = counted.select("records").mapInArrow(partial_sums, schema)
@@ -315,7 +318,7 @@ def _evaluate(
     for part in range(model.n_parts):
         table = model.tables[level.order].where(F.col("part") == part)
         schema = f"{PACKET_COLUMNS}, backs_off boolean"
-        answers.append(store(shards.visit(tokens_for(part), table, answer, schema)))
+        answers.append(store_packed(shards.visit(tokens_for(part), table, answer, schema)))
     release(*used_up)
     if isinstance(lower, Unigrams):
         return answers

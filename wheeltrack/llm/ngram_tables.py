@@ -133,10 +133,10 @@ class Level:
         shards, and an n-gram in the head can be looked up anywhere, so it is salted.
         """
         contexts = hash_columns(grams[:-1])
-        spread = np.flatnonzero(self.head.context_index.find(contexts) >= 0)
+        spread = self.head.context_index.select(contexts)
         whole = hash_columns([grams[-1][spread]], contexts[spread])
         contexts[spread] = whole
-        salted = spread[self.head.gram_index.find(whole) >= 0]
+        salted = spread[self.head.gram_index.select(whole)]
         contexts[salted] = hash_columns([salts[salted]], contexts[salted])
         return contexts
 
@@ -160,8 +160,8 @@ class Level:
         sums = (np.bincount(owners, values).take(distinct) for values in (counts, freed, lower))
         totals, backoffs = weigh_contexts(*sums)
         # A shard sees only part of a context in the head, which has the true values.
-        is_spread = self.head.context_index.find(hashes.take(distinct)) >= 0
-        totals[is_spread], backoffs[is_spread] = 0, 0
+        spread = self.head.context_index.select(hashes.take(distinct))
+        totals[spread], backoffs[spread] = 0, 0
         values = np.diff(starts, append=len(words)), totals.astype(int), backoffs.view(np.int64)
         followers = pack([words.take(order), counts.take(order)])
         return pack([*(one.take(distinct) for one in contexts), *values]), followers

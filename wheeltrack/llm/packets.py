@@ -36,17 +36,19 @@ def pack(columns: Columns) -> bytes:
     """Compress equally long columns of integers, each less its minimum and byte by byte."""
     length = len(columns[0])
     bases = [int(column.min()) if length else 0 for column in columns]
-    columns = [np.subtract(column, base, dtype=np.int64) for column, base in zip(columns, bases)]
-    widths = [(int(column.max(initial=0)).bit_length() + 7) // 8 for column in columns]
+    spans = [int(column.max(initial=base)) - base for column, base in zip(columns, bases)]
+    widths = [(span.bit_length() + 7) // 8 for span in spans]
     parts = [struct.pack(_header(len(columns)), len(columns), length, *bases, *widths)]
     tuning = zstandard.ZstdCompressionParameters.from_level(1, **_ENTROPY_CODING)
     n_bytes = sum(widths) * length
     compressor = zstandard.ZstdCompressor(compression_params=tuning).compressobj(n_bytes)
-    for column, width in zip(columns, widths):
+    for column, base, width in zip(columns, bases, widths):
+        values = np.empty(length if width else 0, _type_for(width))
+        np.subtract(column[: len(values)], np.int64(base), out=values, casting="unsafe")
         for _ in range(width):
-            parts.append(compressor.compress(column.astype(np.uint8)))
+            parts.append(compressor.compress(values.astype(np.uint8)))
             parts.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-            column >>= 8
+            values >>= 8
     return b"".join([*parts, compressor.flush()])
 
 
@@ -62,7 +64,7 @@ def unpack(*payloads: bytes) -> np.ndarray:
         data = np.frombuffer(decompressor.decompress(payload[header.size :]), np.uint8)
         planes = np.split(data.reshape(sum(widths), length), np.cumsum(widths))
         for column, base, own in zip(columns, bases, planes):
-            values = np.zeros(length, np.uint32 if len(own) <= 4 else np.int64)
+            values = np.zeros(length, _type_for(len(own)))
             for plane in own[::-1]:
                 values <<= 8
                 values |= plane
@@ -70,6 +72,10 @@ def unpack(*payloads: bytes) -> np.ndarray:
     return columns
 
 
+def _type_for(width: int) -> type:
+    return np.uint16 if width <= 2 else np.uint32 if width <= 4 else np.int64
+
+
 def _header(n_columns: int) -> str:
     return f"<Bq{n_columns}q{n_columns}B"
 

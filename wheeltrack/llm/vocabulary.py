@@ -23,7 +23,7 @@ from wheeltrack.llm.packets import (
     pack,
     unpack,
 )
-from wheeltrack.llm.tables import store, with_running_total
+from wheeltrack.llm.tables import store, store_packed, with_running_total
 from wheeltrack.llm.texts import small_batches, whole_text, word_hashes
 from wheeltrack.storage import release
 
@@ -106,7 +106,7 @@ def encode_corpus(
         F.monotonically_increasing_id().alias("row"),
         whole_text(),
     )
-    local = store(texts.mapInArrow(_cut, f"{_BLOCK_COLUMNS}, words binary, block_hash long"))
+    local = store_packed(texts.mapInArrow(_cut, f"{_BLOCK_COLUMNS}, words binary, block_hash long"))
     shards = Shards(max(local.count(), 1))
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +131,7 @@ def encode_corpus(
     ids = vocabulary.ids.withColumn("home", shards.of_column("word"))
     replies = shards.visit(lists.mapInArrow(ask, PACKET_COLUMNS), ids, reply, PACKET_COLUMNS)
     blocks = local.withColumn("home", shards.of_column("block_hash")).drop("words", "block_hash")
-    encoded = store(shards.visit(replies, blocks, _renumber, _BLOCK_COLUMNS))
+    encoded = store_packed(shards.visit(replies, blocks, _renumber, _BLOCK_COLUMNS))
     release(local)
     return encoded, vocabulary
 
