@@ -42,9 +42,12 @@ def group_near_duplicates(
     without words has no shingles and no links. Repeated rows each get their result, other columns
     are ignored, and no rows give no rows.
     """
-    sketches, sets, groups = _group(docs, similarity, tile_side)
+    sketches, nodes = _sketch(docs, similarity)
+    labels = _label(docs, nodes, similarity, tile_side)
+    sets = store(_with_component(nodes, labels).select("set", "n_rows", "key", "component"))
+    groups = _survivors(sets)
     named = store(join_by_weight(sets.drop("key"), groups, "component", "component_size"))
-    release(sets, groups)
+    release(nodes, labels, sets, groups)
     return join_by_weight(sketches, named, "set", "n_rows").select(
         "key.doc_id",
         "n_shingles",
@@ -59,17 +62,18 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     It is the one with the least id. Of rows that repeat its id and text, any one stays.
     """
-    sketches, sets, groups = _group(docs, similarity, TILE_SIDE)
-    release(sketches, sets)
+    sketches, nodes = _sketch(docs, similarity)
+    release(sketches)
+    labels = _label(docs, nodes, similarity, TILE_SIDE)
+    groups = _survivors(_with_component(nodes, labels))
+    release(nodes, labels)
     key = unused_name(docs, "key")
     distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
     return distinct.join(groups.select(F.col("survivor").alias(key)), key, "left_semi").drop(key)
 
 
-def _group(
-    docs: DataFrame, similarity: Similarity, tile_side: int
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Stored tables: each row's `set`, each set's `component`, and each component's `survivor`."""
+def _sketch(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Stored tables of each row's `set`, and of the one node that stands for each set."""
     texts = docs.select(document_key(), whole_text())
     sketched = "n_shingles long, digest binary, signature binary"
     # An empty set equals no other.
@@ -81,8 +85,12 @@ def _group(
     )
     first = F.min(F.struct(*_by_id(), "row", "n_shingles", "signature")).alias("first")
     nodes = sketches.groupBy("set").agg(first, F.count("*").alias("n_rows"))
-    nodes = store_packed(nodes.select("set", "n_rows", "first.*"))
+    return sketches, store_packed(nodes.select("set", "n_rows", "first.*"))
+
 
+def _label(docs: DataFrame, nodes: DataFrame, similarity: Similarity, tile_side: int) -> DataFrame:
+    """The stored result of `_link`. Only nodes with enough shared lists are shingled again."""
+    texts = docs.select(document_key(), whole_text())
     posted = prefixes(nodes, similarity.n_coordinates, similarity.min_collisions)
     # The most typical member of a group sorts first, which makes it the leader.
     node = F.struct((-F.col("typicality")).alias("rank"), "row").alias("node")
@@ -92,16 +100,18 @@ def _group(
     profiled = _instead_of_text(needed, "shingles binary, coordinates binary, parity binary")
     profiles = store(needed.mapInArrow(similarity.profile, profiled))
     labels = _link(profiles, similarity, tile_side)
+    release(posted, profiles)
+    return labels
 
-    sets = store(_with_component(nodes, labels).select("set", "n_rows", "key", "component"))
-    groups = store(
+
+def _survivors(sets: DataFrame) -> DataFrame:
+    """The stored `survivor` and `component_size` of each component."""
+    return store(
         sets.groupBy("component").agg(
             F.min(F.struct(*_by_id()))["key"].alias("survivor"),
             F.sum("n_rows").alias("component_size"),
         )
     )
-    release(nodes, posted, profiles, labels)
-    return sketches, sets, groups
 
 
 def _by_id() -> list[Column]:
