@@ -71,15 +71,18 @@ def _line_hash(line: Column) -> Column:
 def _boilerplate_positions(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """For each `page` that has boilerplate, the positions of those lines. Only hashes move."""
     site_line = F.struct("page.site", "line").alias("site_line")
-    sites = store(pages.groupBy("page.site").agg(F.count("*").alias("site_pages")))
-    repeated = store(
-        pages.select("page", F.explode(F.array_distinct(F.array_compact("lines"))).alias("line"))
+    # Every page has the null line once, so that its count is the number of the site's pages.
+    distinct_lines = F.array_union("lines", F.array(F.lit(None).cast("long")))
+    counts = store(
+        pages.select("page", F.explode_outer(distinct_lines).alias("line"))
         .groupBy(site_line)
         .agg(F.count("*").alias("n_pages"))
         .where(F.col("n_pages") >= min_pages)
         .withColumn("site", F.col("site_line.site"))
     )
-    shares = join_by_weight(repeated, sites, "site", "site_pages")
+    is_total = F.isnull("site_line.line")
+    sites = counts.where(is_total).select("site", F.col("n_pages").alias("site_pages"))
+    shares = join_by_weight(counts.where(~is_total), sites, "site", "site_pages")
     boilerplate = store(shares.where(F.col("n_pages") / F.col("site_pages") > max_ratio))
     sightings = (
         pages.select("page", F.posexplode("lines").alias("position", "line"))
@@ -88,7 +91,7 @@ def _boilerplate_positions(pages: DataFrame, max_ratio: float, min_pages: int) -
     )
     hits = join_by_weight(sightings, boilerplate, "site_line", "n_pages")
     found = store(hits.groupBy("page").agg(F.collect_set("position").alias("positions")))
-    release(sites, repeated, boilerplate)
+    release(counts, boilerplate)
     return found
 
 
