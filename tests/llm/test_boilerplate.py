@@ -1,8 +1,14 @@
+import random
+
+import duckdb
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_columns_survive, documents
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_columns_survive, documents, prose
 from wheeltrack.llm.boilerplate import drop_boilerplate, host_of, strip_boilerplate
+from wheeltrack.llm.near_duplicates import drop_near_duplicates
+from wheeltrack.llm.queries import TEXTS_WITHOUT_BOILERPLATE_SQL
+from wheeltrack.storage import materialize
 
 
 def stripped(docs, **options):
@@ -48,6 +54,43 @@ def test_the_filter_treats_null_hosts_as_a_site_and_drops_emptied_pages(spark):
     assert_same_rows(kept.select("doc_id", "text"), expected)
 
 
+def test_copies_on_a_third_of_a_site_leave_one_whole_document(spark):
+    rng = random.Random(3)
+
+    def article(*sizes):
+        return "\n".join(prose(rng, size) for size in sizes)
+
+    def with_new_part(text, separator, n):
+        parts = text.split(separator)
+        parts[n % len(parts)] += f"x{n}"
+        return separator.join(parts)
+
+    # Made-up articles. Each site has one group of copies, and a menu on all of its pages.
+    groups = {
+        "exact": (article(30, 30), lambda text, n: text),
+        "short lines": (article(*[12] * 20), lambda text, n: with_new_part(text, "\n", n)),
+        "long lines": (article(90, 60), lambda text, n: with_new_part(text, " ", 7 * n)),
+        "title and body": (article(4, 150), lambda text, n: with_new_part(text, " ", 9 + n)),
+        "added line": (article(50, 50), lambda text, n: f"{text}\nviewed {n} times"),
+    }
+    pages, survivors = [], []
+    for site, (original, edit) in groups.items():
+        distinct = [*(article(20, 20) for _ in range(40)), original]
+        survivors += enumerate(distinct, len(pages))
+        pages += [(text, site) for text in distinct + [edit(original, n) for n in range(1, 20)]]
+    rows = [(n, f"menu\n{text}", site) for n, (text, site) in enumerate(pages)]
+    docs = documents(spark, rows, "source string").select("doc_id", "text", "source")
+
+    whole = [(n, text) for n, (text, _) in enumerate(pages)]
+    kept = materialize(drop_boilerplate(docs).select("doc_id", "text"))
+    assert_same_rows(kept, whole)
+    assert_same_rows(drop_near_duplicates(kept), survivors)
+    with duckdb.connect() as connection:
+        connection.register("documents", docs.toArrow())
+        stated = connection.sql(TEXTS_WITHOUT_BOILERPLATE_SQL).fetchall()
+    assert sorted(row[:2] for row in stated) == whole
+
+
 def test_hosts_can_come_from_urls(spark):
     urls = ["https://WWW.Example.org/a", "http://example.org:80/b?c", "not a url"]
     docs = documents(spark, [(n, f"menu\n{n}", url) for n, url in enumerate(urls)], "url string")

@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from wheeltrack.functions.columns import unused_name
 from wheeltrack.llm.tables import document_key, join_by_weight, store
+from wheeltrack.session import shuffle_partitions
 from wheeltrack.storage import release
 
 MAX_RATIO = 0.01
 # On a small site every line has a large share, but on fewer pages it is no boilerplate.
 MIN_PAGES = 3
+# A page that shares more than this with others is a near copy, not a page with boilerplate.
+COPY_PERCENT = 80
+WORD = r"[^ \t\r\n]+"
 
 _PADDING = " \t\r"
 
@@ -33,15 +37,30 @@ def strip_boilerplate(
     host's pages. Lines end at line feeds, and are compared without the spaces, tabs and carriage
     returns around them. Blank lines stay.
 
-    Every row is a page, also a repeated one or one without id or text. A null text stays null and
+    Copies do not make their own text boilerplate. Identical texts are one page of their host, and
+    all near copies that have a line count as one page with it. A page is a near copy if more than
+    `COPY_PERCENT` of its characters are in frequent lines, or if it and the typical page of such a
+    line have more than that share of their word pairs in common. Copies still lose the lines that
+    are boilerplate on the other pages.
+
+    Every row is kept, also a repeated one or one without id or text. A null text stays null and
     has no lines. The rows without a host form one site. All columns are kept, except one that is
     named like `output`. No rows give no rows.
     """
-    page = F.struct(document_key(), F.xxhash64(host).alias("site"))
-    hashes = F.transform(F.split("text", "\n"), _line_hash)
-    pages = store(docs.select(page.alias("page"), hashes.alias("lines")))
-    found = _boilerplate_positions(pages, max_ratio, min_pages)
-    release(pages)
+    site = F.xxhash64(host).alias("site")
+    row = F.struct(document_key(), site)
+    page = F.struct(site, F.unhex(F.md5("text")).alias("digest"))
+    rows = store(
+        docs.select(
+            row.alias("row"),
+            page.alias("page"),
+            F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"),
+            F.transform(F.split("text", "\n"), _hashed_line).alias("lines"),
+        )
+    )
+    texts = docs.select(page.alias("page"), "text")
+    found = _boilerplate_positions(rows, texts, max_ratio, min_pages)
+    release(rows)
 
     key, positions, lines = (
         unused_name(docs, f"{output}_{part}") for part in ("key", "positions", "lines")
@@ -56,26 +75,71 @@ def strip_boilerplate(
     )
     # What was found grows with the corpus, so it is merged and never broadcast.
     return (
-        docs.join(found.toDF(key, positions).hint("merge"), page == F.col(key), "left")
+        docs.join(found.toDF(key, positions).hint("merge"), row == F.col(key), "left")
         .withColumn(lines, F.split("text", "\n"))
         .withColumn(output, stripped)
         .drop(key, positions, lines)
     )
 
 
-def _line_hash(line: Column) -> Column:
+def _hashed_line(line: Column) -> Column:
     trimmed = F.btrim(line, F.lit(_PADDING))
-    return F.when(trimmed != "", F.xxhash64(trimmed))
+    hashed = F.when(trimmed != "", F.xxhash64(trimmed))
+    return F.struct(hashed.alias("hash"), F.length(trimmed).alias("size"))
+
+
+def _site_line(line: str) -> Column:
+    return F.struct("page.site", F.col(line).alias("line")).alias("site_line")
+
+
+def _total(sizes: str) -> Column:
+    return F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
+
+
+def _is_most(part: Column, whole: Column) -> Column:
+    return 100 * part.cast("long") > COPY_PERCENT * whole.cast("long")
 
 
-def _boilerplate_positions(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """For each `page` that has boilerplate, the positions of those lines. Only hashes move."""
-    site_line = F.struct("page.site", "line").alias("site_line")
+def _boilerplate_positions(
+    rows: DataFrame, texts: DataFrame, max_ratio: float, min_pages: int
+) -> DataFrame:
+    """For each `row` that has boilerplate, the positions of those lines."""
+    sightings = (
+        rows.withColumn("n_chars", _total("lines.size"))
+        .select("*", F.posexplode("lines").alias("position", "line"))
+        .where(F.col("line.hash").isNotNull())
+        .select("row", "page", "n_words", "n_chars", "position", "line", _site_line("line.hash"))
+    )
+    frequent = _frequent_lines(rows.dropDuplicates(["page"]), max_ratio, min_pages)
+    holders = store(
+        join_by_weight(sightings, frequent, "site_line", "n_pages")
+        .groupBy("page", "n_words", "n_chars", "site_pages")
+        .agg(F.collect_set(F.struct("position", "line.hash", "line.size")).alias("lines"))
+    )
+    edited = _edited_copies(holders, texts)
+    is_copy = _is_most(_total("lines.size"), F.col("n_chars")) | F.isnotnull("edited")
+    judged = holders.join(edited, F.col("page") == F.col("edited"), "left")
+    votes = F.count_if(~F.col("is_copy")) + F.bool_or("is_copy").cast("long")
+    n_pages = F.col("n_pages")
+    boilerplate = store(
+        _by_line(judged.withColumn("is_copy", is_copy))
+        .groupBy("site_line", "site_pages")
+        .agg(votes.alias("n_pages"))
+        .where((n_pages >= min_pages) & (n_pages / F.col("site_pages") > max_ratio))
+    )
+    hits = join_by_weight(sightings, boilerplate, "site_line", "n_pages")
+    found = store(hits.groupBy("row").agg(F.collect_set("position").alias("positions")))
+    release(frequent, holders, edited, boilerplate)
+    return found
+
+
+def _frequent_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """Each `site_line` that is on enough pages while near copies still count in full."""
     # Every page has the null line once, so that its count is the number of the site's pages.
-    distinct_lines = F.array_union("lines", F.array(F.lit(None).cast("long")))
+    distinct_lines = F.array_union("lines.hash", F.array(F.lit(None).cast("long")))
     counts = store(
         pages.select("page", F.explode_outer(distinct_lines).alias("line"))
-        .groupBy(site_line)
+        .groupBy(_site_line("line"))
         .agg(F.count("*").alias("n_pages"))
         .where(F.col("n_pages") >= min_pages)
         .withColumn("site", F.col("site_line.site"))
@@ -83,16 +147,61 @@ def _boilerplate_positions(pages: DataFrame, max_ratio: float, min_pages: int) -
     is_total = F.isnull("site_line.line")
     sites = counts.where(is_total).select("site", F.col("n_pages").alias("site_pages"))
     shares = join_by_weight(counts.where(~is_total), sites, "site", "site_pages")
-    boilerplate = store(shares.where(F.col("n_pages") / F.col("site_pages") > max_ratio))
-    sightings = (
-        pages.select("page", F.posexplode("lines").alias("position", "line"))
-        .where(F.col("line").isNotNull())
-        .select("page", "position", site_line)
+    frequent = store(shares.where(F.col("n_pages") / F.col("site_pages") > max_ratio))
+    release(counts)
+    return frequent
+
+
+def _by_line(holders: DataFrame) -> DataFrame:
+    """Each page once for each `site_line` that it holds."""
+    held = holders.withColumn("line", F.explode(F.array_distinct("lines.hash")))
+    return held.select("*", _site_line("line")).drop("lines", "line")
+
+
+def _edited_copies(holders: DataFrame, texts: DataFrame) -> DataFrame:
+    """As `edited`: the pages that resemble the typical page of one of their lines, and that page.
+
+    One changed word hides a whole line, so the share of frequent lines misses copies with long
+    lines. A line's typical page has the commonest number of words, ties to the least digest.
+    """
+    held = _by_line(holders).select("site_line", "page", "n_words")
+    order = F.struct(-F.col("n"), "page", "n_words")
+    typical = store(
+        held.groupBy("site_line", "n_words")
+        .agg(F.count("*").alias("n"), F.min("page").alias("page"))
+        .groupBy("site_line")
+        .agg(F.min(order).alias("typical"), F.sum("n").alias("n_pages"))
     )
-    hits = join_by_weight(sightings, boilerplate, "site_line", "n_pages")
-    found = store(hits.groupBy("page").agg(F.collect_set("position").alias("positions")))
-    release(counts, boilerplate)
-    return found
+    lengths = "n_words", "typical.n_words"
+    # A typical page may be the partner of a third of all pages, so it is copied for each salt.
+    salt = F.pmod(F.xxhash64("page"), F.lit(shuffle_partitions(texts.sparkSession)))
+    pairs = store(
+        join_by_weight(held, typical, "site_line", "n_pages")
+        .where(F.col("page") != F.col("typical.page"))
+        .where(_is_most(F.least(*lengths), F.greatest(*lengths)))
+        .select("page", F.col("typical.page").alias("partner"), salt.alias("salt"))
+        .distinct()
+    )
+    either = F.explode(F.array("page", "partner"))
+    following = F.slice("words", 2, F.size("words"))
+    sets = store(
+        texts.dropDuplicates(["page"])
+        .join(pairs.select(either.alias("page")), "page", "left_semi")
+        .withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
+        .select("page", F.zip_with("words", following, lambda a, b: F.xxhash64(a, b)).alias("all"))
+        .select("page", F.array_distinct("all").alias("own"))
+    )
+    partners = pairs.drop("page").distinct().join(sets.toDF("partner", "other"), "partner")
+    common = F.size(F.array_intersect("own", "other"))
+    edited = store(
+        pairs.join(sets, "page")
+        .join(partners, ["partner", "salt"])
+        .where(_is_most(common, F.greatest(F.size("own"), F.size("other"))))
+        .select(either.alias("edited"))
+        .distinct()
+    )
+    release(typical, pairs, sets)
+    return edited
 
 
 def drop_boilerplate(

@@ -6,7 +6,7 @@ Queries that learn hold one fold of the documents out and mark it, so they can b
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wheeltrack.llm.boilerplate import MAX_RATIO, MIN_PAGES, strip_boilerplate
+from wheeltrack.llm.boilerplate import COPY_PERCENT, MAX_RATIO, MIN_PAGES, WORD, strip_boilerplate
 from wheeltrack.llm.decontamination import flag_contamination
 from wheeltrack.llm.inputs import (
     in_fold,
@@ -106,23 +106,54 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TEXTS_WITHOUT_BOILERPLATE_SQL = f"""
-    WITH pages AS (
-        SELECT doc_id, source, string_split(text, chr(10)) AS lines,
-            count(*) OVER (PARTITION BY source) AS site_pages
+    WITH texts AS (
+        SELECT *, dense_rank() OVER (ORDER BY source) AS site,
+            dense_rank() OVER (ORDER BY source, md5(text)) AS page
         FROM documents
+    ), pages AS (
+        SELECT page, len(words) AS n_words, count(*) OVER (PARTITION BY site) AS site_pages,
+            list_distinct(list_zip(words, words[2:])) AS pairs
+        FROM (
+            SELECT DISTINCT site, page, regexp_extract_all(lower(text), '{WORD}') AS words
+            FROM texts
+        )
     ), lines AS (
         SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS trimmed
         FROM (
-            SELECT doc_id, source, site_pages,
+            SELECT doc_id, site, page,
                 unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
-            FROM pages
+            FROM (SELECT *, string_split(text, chr(10)) AS lines FROM texts)
         )
-    ), counted AS (
-        SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, trimmed) AS n_pages FROM lines
+    ), held AS (
+        SELECT *, sum(size) OVER (PARTITION BY page) AS n_chars,
+            count(*) OVER (PARTITION BY site, trimmed) AS n_pages
+        FROM (
+            SELECT site, page, trimmed, length(trimmed) * count(DISTINCT line_no) AS size
+            FROM lines WHERE trimmed != '' GROUP BY site, page, trimmed
+        ) JOIN (SELECT page, n_words, site_pages FROM pages) USING (page)
+        QUALIFY n_pages >= {MIN_PAGES} AND n_pages / site_pages > {MAX_RATIO}
+    ), typical AS (
+        SELECT site, trimmed, first(page ORDER BY n DESC, page) AS partner
+        FROM (SELECT *, count(*) OVER (PARTITION BY site, trimmed, n_words) AS n FROM held)
+        GROUP BY site, trimmed
+    ), copies AS (
+        SELECT page FROM held GROUP BY page HAVING 100 * sum(size) > {COPY_PERCENT} * max(n_chars)
+        UNION
+        SELECT unnest([a.page, b.page])
+        FROM (SELECT DISTINCT page, partner FROM held JOIN typical USING (site, trimmed)) tried
+        JOIN pages a ON a.page = tried.page JOIN pages b ON b.page = tried.partner
+        WHERE tried.page != tried.partner
+            AND 100 * least(a.n_words, b.n_words) > {COPY_PERCENT} * greatest(a.n_words, b.n_words)
+            AND 100 * len(list_intersect(a.pairs, b.pairs))
+                > {COPY_PERCENT} * greatest(len(a.pairs), len(b.pairs))
+    ), boilerplate AS (
+        SELECT site, trimmed,
+            count(DISTINCT CASE WHEN page IN (FROM copies) THEN 0 ELSE page END) AS votes
+        FROM held GROUP BY site, trimmed, site_pages
+        HAVING votes >= {MIN_PAGES} AND votes / site_pages > {MAX_RATIO}
     ), judged AS (
-        SELECT *, trimmed != '' AND n_pages >= {MIN_PAGES}
-            AND n_pages / site_pages > {MAX_RATIO} AS dropped
-        FROM counted
+        SELECT *, votes IS NOT NULL AS dropped
+        FROM lines LEFT JOIN boilerplate USING (site, trimmed)
     )
     SELECT doc_id,
         coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT dropped), '') AS text,
