@@ -77,6 +77,30 @@ def test_copies_are_found_and_look_alikes_are_not(spark, items, configure, shuff
     assert [(row.n_items, row.coverage) for row in flagged if row.doc_id == 0] == [(2, 1.0)]
 
 
+def test_verbatim_passages_are_found_whatever_their_slots(spark):
+    sums = "What is 12 + 35 * 7 - 4?"
+    mean = "Find the mean of 12, 15, 18, 22, 31, 45, 52, 60, 71, 83, 90, 104 and 117."
+    hens = "if {} hens sit on the old fence behind the barn, how many legs are there in all?"
+    questions = enumerate([sums, mean, ORIGINAL, hens.format(5)])
+    texts = [
+        f"Try this. {sums} Then rest.",
+        mean.upper(),
+        WALK.format("Tom", 3, "miles", "Ann", 4, "miles", "km", "Tom", "Ann"),
+        hens.format(8),
+        "What is 13 + 36 * 8 - 5?",
+    ]
+    benchmark = frame(spark, questions, "item_id bigint, text string")
+    found = flag_contamination(documents(spark, enumerate(texts)), benchmark)
+    expected = [
+        (0, 0, 1.0, False),
+        (1, 1, 1.0, False),
+        (2, 2, 27 / 28, False),
+        (3, 3, 1.0, True),
+        (4, None, 0.0, False),
+    ]
+    assert_same_rows(found.select("doc_id", "item_id", "coverage", "reparameterised"), expected)
+
+
 def test_odd_rows(spark, items):
     docs = documents(spark, [*ODD_ROWS, (None, ORIGINAL), (905, ORIGINAL), (905, ORIGINAL)])
     found = flag_contamination(docs, items).select("doc_id", "n_items")

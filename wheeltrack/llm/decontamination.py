@@ -2,7 +2,8 @@
 
 Both sides become templates, whose windows are joined by hash. Windows that put an item at the same
 place in a document form an alignment. It counts only if its slots are consistent: what is one value
-in the item is one value in the document, and what differs there differs here.
+in the item is one value in the document, and what differs there differs here. Both sides are also
+read without slots, so a verbatim passage counts whatever it is made of and whatever surrounds it.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -25,6 +26,8 @@ from wheeltrack.storage import release
 FILTER_WORDS = 2**20
 _FILTER_SHIFTS = (40, 46, 52)
 
+_TEMPLATE, _LITERAL_NAMES, _VERBATIM = range(3)
+
 _WINDOW_COLUMNS = (
     "window long, reading long, position long, width long, n_tokens long, slots array<long>"
 )
@@ -36,8 +39,9 @@ class MatchRule:
 
     Consistent windows of `window` tokens must cover `min_coverage` of the item's tokens, or
     `enough_tokens` of them. A shorter item is a single window, and one with fewer than
-    `min_item_tokens` cannot be told from chance and never matches. Nor does a window that is more
-    than half placeholders. `min_consistency` is the least share of one-to-one slot values.
+    `min_item_tokens` cannot be told from chance and never matches. A window that is more than half
+    placeholders matches only verbatim. `min_consistency` is the least share of one-to-one slot
+    values.
     """
 
     window: int = 8
@@ -53,8 +57,8 @@ def find_contamination(
     """One row for each document and each item of `benchmark` (`item_id`, `text`) that it holds.
 
     The columns are the document's `key`, the `item_id`, the `coverage` of the item's tokens, and
-    `reparameterised`, which says that no alignment has all the item's own slot values. Null and
-    empty texts match nothing, on either side. Repeated rows count once.
+    `reparameterised`, which says that templates align, but nowhere with all the item's own slot
+    values. Null and empty texts match nothing, on either side. Repeated rows count once.
     """
     item = F.struct("item_id", F.xxhash64("text").alias("text_hash"))
     items = benchmark.select(item.alias("key"), whole_text()).distinct()
@@ -68,13 +72,17 @@ def find_contamination(
     seen = _windows(texts, widths, lambda hashes: _may_contain(bloom.value, hashes))
 
     covered, coverage = F.size("covered"), F.size("covered") / F.col("n_tokens")
+    # A copy with new values is still verbatim between them, so only templates can tell.
+    changed = F.when(
+        F.col("reading") != _VERBATIM, F.exists("slots", lambda slot: slot["was"] != slot["now"])
+    )
     matches = store(
         _alignments(seen, known)
         .where(_slot_consistency() >= rule.min_consistency)
         .groupBy("key", "item", "n_tokens")
         .agg(
             _union("covered").alias("covered"),
-            F.bool_and(F.exists("slots", lambda slot: slot["was"] != slot["now"])).alias("changed"),
+            F.coalesce(F.bool_and(changed), F.lit(False)).alias("changed"),
         )
         .where((coverage >= rule.min_coverage) | (covered >= rule.enough_tokens))
         .select("key", "item.item_id", coverage.alias("coverage"), "changed")
@@ -88,12 +96,17 @@ def find_contamination(
 def _windows(
     texts: DataFrame, widths: Sequence[int], is_wanted: Callable[[np.ndarray], np.ndarray]
 ) -> DataFrame:
-    """The wanted template windows of each `key` and `text`, with names as slots and as words."""
+    """The wanted windows of each `key` and `text`, in each of the three readings."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             tokens = tokenize(batch["text"].to_pylist())
-            for reading, read in enumerate((tokens, tokens.with_literal_names())):
+            readings = {
+                _TEMPLATE: tokens,
+                _LITERAL_NAMES: tokens.with_literal_names(),
+                _VERBATIM: tokens.verbatim(),
+            }
+            for reading, read in readings.items():
                 for width in widths:
                     hashes = hash_windows(read.template(), width).view(np.int64)
                     starts = np.flatnonzero(is_wanted(hashes))

@@ -89,6 +89,10 @@ class Tokens(NamedTuple):
         """The reading that suits a copy whose case has changed, so that names cannot be seen."""
         return self._replace(slots=np.where(self.slots == NAME, LITERAL, self.slots))
 
+    def verbatim(self) -> "Tokens":
+        """The reading without slots, in which numbers, names and units keep their values."""
+        return self._replace(slots=np.full_like(self.slots, LITERAL))
+
 
 def tokenize(texts: Sequence[str]) -> Tokens:
     """Split texts into words, numbers, unit signs and single ideographs, and find the slots.
