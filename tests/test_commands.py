@@ -13,6 +13,7 @@ from wheeltrack import read_report
 from wheeltrack.cli import main
 from wheeltrack.plans import audit
 from wheeltrack.queries import catalog
+from wheeltrack.sources.reports import write_report
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -104,6 +105,27 @@ def test_the_single_file_equals_many_parts_in_order(tmp_path, configure):
     assert written_lines(report) == [f"{lane}\t1" for lane in lanes]
 
 
+@pytest.mark.parametrize("n_lanes", [0, 500])
+def test_the_single_file_costs_one_task_and_no_shuffle(spark, tmp_path, configure, n_lanes):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    counts = spark.range(n_lanes).selectExpr("format_string('%03d', id) AS lane", "1 AS n_samples")
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def tasks_by_stage(name, single_file):
+        folder = str(tmp_path / name)
+        context.setLocalProperty("spark.jobGroup.id", folder)
+        write_report(counts, "lanes", folder, single_file)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(folder))
+        stages = sorted(stage for job in jobs for stage in job.stageIds)
+        return [tracker.getStageInfo(stage).numTasks for stage in stages]
+
+    assert tasks_by_stage("whole", True) == [*tasks_by_stage("parts", False), 1]
+    expected = "".join(f"{n:03}\t1\n" for n in range(n_lanes))
+    assert (tmp_path / "whole/_report.txt").read_text() == expected
+
+
 def test_only_a_request_leaves_a_report_in_parts(tmp_path):
     source = write_lines(tmp_path / "v.csv", CSV_LINES)
     assert run("gaps", source, tmp_path / "out", "--parts-only") == 0

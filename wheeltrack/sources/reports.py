@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wheeltrack import storage
 from wheeltrack.operators.sequences import Sequences
-from wheeltrack.sources.text_files import LINE_ORDER, SPLIT_COLUMNS, read_lines
+from wheeltrack.sources.text_files import SPLIT_COLUMNS, read_lines
 
 # The line format of each report, and the columns that fill it.
 LINE_FORMATS = {
@@ -70,8 +70,7 @@ def write_report(
         raise ValueError("reports per group cannot be written as a single file")
     storage.save(format_report(findings, kind, per), path, mode, "text", per)
     if single_file:
-        lines = read_lines(findings.sparkSession, path, separator="\n")
-        storage.save_as_one_file(lines, LINE_ORDER, f"{path}/{MERGED_FILE}")
+        storage.save_as_one_file(findings.sparkSession, path, f"{path}/{MERGED_FILE}")
 
 
 def read_report(spark: SparkSession, path: str, per_trace: bool = False) -> DataFrame:

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import reduce
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -82,11 +83,14 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def save_as_one_file(lines: DataFrame, order: Sequence[str], target: str) -> None:
-    """Let one task write the column `line` to a new file, which appears only once it is whole."""
-    spark, unfinished = lines.sparkSession, f"{target}.{uuid.uuid4().hex}"
-    ordered = lines.repartition(1).sortWithinPartitions(*order).select("line")
-    ordered.write.options(compression="none", maxRecordsPerFile=0).text(unfinished)
+def save_as_one_file(spark: SparkSession, folder: str, target: str) -> None:
+    """Let one task append a folder's text parts to a new file, which appears once it is whole."""
+    names = [name for name in list_names(spark, folder) if name.startswith("part-")]
+    names.sort(key=lambda name: (len(name), name))
+    # One scan of the whole folder would take the parts in the order of their sizes.
+    parts = (spark.read.text(f"{folder}/{name}", lineSep="\n") for name in names)
+    lines, unfinished = reduce(DataFrame.union, parts), f"{target}.{uuid.uuid4().hex}"
+    lines.coalesce(1).write.options(compression="none", maxRecordsPerFile=0).text(unfinished)
     [part] = [name for name in list_names(spark, unfinished) if name.startswith("part-")]
     rename(spark, f"{unfinished}/{part}", target)
     file_system, location = _locate(spark, unfinished)
