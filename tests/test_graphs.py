@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, sample
 from tests.compare import assert_same_rows, database, metres, rows_of
-from wheeltrack.operators import network
+from tests.execution import broadcasts, watch
+from wheeltrack.operators import graphs, network
 from wheeltrack.operators.graphs import (
     DAMPING,
     RANK_TOLERANCE,
@@ -63,6 +64,18 @@ def test_paths_through_a_hub_that_fills_several_tiles(spark, configure):
     assert_same_rows(shortest_paths(tiles, origins), least_costs("start", edges))
 
 
+def test_passes_broadcast_no_nodes(spark, monkeypatch):
+    edges = [(f"n{n}", "hub", 1.0, 1.0) for n in range(30)]
+    df = frame(spark, edges, "source string, target string, share double, cost double")
+    tiles = into_tiles(df, df.selectExpr("source", "source AS place"))
+    sent = watch(monkeypatch, graphs, "materialize_counting", broadcasts)
+    scores = dict(rows_of(graphs.page_rank(tiles)))
+    assert scores["hub"] == pytest.approx((1 + 30 * DAMPING) * scores["n0"])
+    paths = shortest_paths(tiles, frame(spark, [("n0",)], "node string"))
+    assert_same_rows(paths, [("n0", 0.0), ("hub", 1.0)])
+    assert sent == []
+
+
 @pytest.fixture(params=[("small_dir", 100_000), ("small_dir", 300), ("odd_dir", 100_000)], ids=str)
 def data_dir(request, configure):
     folder, tile_edges = request.param

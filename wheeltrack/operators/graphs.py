@@ -83,7 +83,7 @@ def into_tiles(edges: DataFrame, places: DataFrame) -> DataFrame:
     """
     edges, n_edges = materialize_counting(edges)
     n_tiles = max(math.ceil(n_edges / _tile_edges(edges.sparkSession)), MIN_TILES)
-    placed = edges.join(places, "source", "left")
+    placed = edges.join(places.hint("merge"), "source", "left")
     ranged = placed.repartitionByRange(n_tiles, "place", "source", "target")
     tiles = materialize(ranged.select(*edges.columns, F.spark_partition_id().alias("tile")))
     release(edges)
@@ -91,8 +91,12 @@ def into_tiles(edges: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _entries(tiles: DataFrame) -> DataFrame:
-    """The tiles in which each node has outgoing edges."""
-    return tiles.select(F.col("source").alias("node"), "tile").distinct()
+    """The tiles in which each node has outgoing edges.
+
+    Joins with them are merged: a broadcast would collect all nodes anew in every pass.
+    """
+    entries = tiles.select(F.col("source").alias("node"), "tile").distinct()
+    return materialize(entries).hint("merge")
 
 
 def _settle(
