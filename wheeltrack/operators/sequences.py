@@ -5,7 +5,8 @@ too heavy for that. If there are none, its methods are plain windows over a sing
 Otherwise each heavy key is cut into consecutive slices of about equal size. The window then runs
 per slice, and what a slice needs from the others comes from a summary with one row per slice.
 
-The sample only decides where the cuts fall. Results are exact wherever they fall.
+The sample also tells how many rows there are, so that a larger table gets more tasks instead of
+larger ones. It decides only that and where the cuts fall; results are exact whatever it holds.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from wheeltrack.session import shuffle_partitions
+from wheeltrack.session import shuffle_partitions, tasks_for
 from wheeltrack.storage import materialize
 
 MIN_SLICE_ROWS_SETTING = "spark.wheeltrack.minSliceRows"
@@ -67,17 +68,26 @@ class CutPoints:
         return df
 
 
-def find_cut_points(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> CutPoints | None:
-    """Cut points for the keys that exceed their fair share of a task, or None if none does."""
-    spark = df.sparkSession
-    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    rate = min(1.0, SAMPLES_PER_SLICE / min_rows)
+def _min_slice_rows(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+
+
+def estimate_rows(df: DataFrame, keys: Sequence[str]) -> tuple[float, float]:
+    """About how many rows there are in all, and how many the heaviest key has."""
+    rate = min(1.0, SAMPLES_PER_SLICE / _min_slice_rows(df))
     sampled_keys = df.select(F.xxhash64(*keys).alias("key")).sample(rate, SAMPLE_SEED)
     # The two greatest counts of a rollup are the total and that of the heaviest key.
     top = sampled_keys.rollup("key").count().orderBy(F.desc("count")).take(2)
     total, heaviest = [row["count"] / rate for row in top] or (0, 0)
-    slices = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
-    slice_rows = max(min_rows, total / slices)
+    return total, heaviest
+
+
+def find_cut_points(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], total: float, heaviest: float
+) -> CutPoints | None:
+    """Cut points for the keys that exceed their fair share of a task, or None if none does."""
+    tasks = max(shuffle_partitions(df.sparkSession), tasks_for(df.sparkSession, total))
+    slice_rows = max(_min_slice_rows(df), total / min(SLICES_PER_PARTITION * tasks, MAX_SLICES))
     if heaviest <= slice_rows:
         return None
 
@@ -109,11 +119,14 @@ class Sequences:
     order: Sequence[str]
     cuts: CutPoints | None = None
     chunks: Sequence[str] = ()
+    tasks: int = 1
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-        """Check `df` for heavy keys. This runs a job that reads its key columns."""
-        return cls(keys, order, find_cut_points(df, keys, order))
+        """Check `df` for its size and heavy keys. This runs a job that reads its key columns."""
+        total, heaviest = estimate_rows(df, keys)
+        cuts = find_cut_points(df, keys, order, total, heaviest)
+        return cls(keys, order, cuts, tasks=tasks_for(df.sparkSession, total))
 
     def by(self, *order: str) -> Sequences:
         """The same slicing for a derived table whose order columns have other names."""
@@ -128,9 +141,13 @@ class Sequences:
         """Whether rows that are equal in keys and order fill more than a slice."""
         return self.cuts is not None and self.cuts.has_ties
 
+    def spread(self, df: DataFrame, *columns: str) -> DataFrame:
+        """Shuffle by `columns` into enough tasks. Spark skips this if the rows lie so already."""
+        return df.repartition(self.tasks, *columns) if self.tasks > 1 else df.repartition(*columns)
+
     def gather(self, df: DataFrame) -> DataFrame:
         """Bring each key's rows together if that is safe, so later groupings need no shuffle."""
-        return df if self.is_sliced else df.repartition(*self.keys)
+        return df if self.is_sliced else self.spread(df, *self.keys)
 
     def reduce(self, df: DataFrame, *aggregates: Column) -> DataFrame:
         """Aggregate the rows that tie in the order, on the shuffle that the windows will use."""

@@ -1,5 +1,6 @@
 """Session set-up for the command line, and small helpers around a running session."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,6 +17,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+TASK_ROWS_SETTING = "spark.wheeltrack.rowsPerTask"
+TASK_ROWS = 500_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -35,6 +39,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: float) -> int:
+    """How many tasks should share these rows: one, or enough to give all cores equally many."""
+    needed = math.ceil(n_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))))
+    cores = spark.sparkContext.defaultParallelism
+    return cores * math.ceil(needed / cores) if needed > 1 else 1
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one of Spark's SQL settings for the length of a block."""
