@@ -7,6 +7,8 @@ from tests.builders import frame, sample
 from tests.compare import assert_same_rows, rows_of
 from tests.execution import shuffles
 from wheeltrack.operators.encounters import leader_spacing
+from wheeltrack.operators.quality import conflicting_samples
+from wheeltrack.operators.sequences import MIN_SLICE_ROWS_SETTING
 from wheeltrack.session import TASK_ROWS_SETTING
 
 TASK_ROWS = 500
@@ -37,3 +39,13 @@ def test_leaders_are_found_in_small_tasks(spark):
     assert len(shuffles(found)) == 1
     expected = [(str(n), tick, None if n % 2 else str(n + 1)) for n in VEHICLES for tick in TICKS]
     assert_same_rows(found.select("id", "tick", "leader_id"), expected)
+
+
+@pytest.mark.parametrize("n_vehicles", [1, 1000])
+def test_conflicts_are_found_in_small_tasks(spark, configure, n_vehicles):
+    configure(MIN_SLICE_ROWS_SETTING, 100)
+    keys = [(str(n % n_vehicles), float(n)) for n in range(6000)]
+    rows = [sample(*key, speed=speed) for key in keys for speed in (1.0, 2.0)]
+    found = conflicting_samples(frame(spark, rows))
+    assert_small_tasks(found)
+    assert_same_rows(found, [(*key, 2, 2, 0, 0) for key in keys])

@@ -55,7 +55,7 @@ def conflicting_samples(samples: DataFrame) -> DataFrame:
     rows = tracked(samples)
     versions = (
         Sequences.of(rows, ["id"], ["time_s"])
-        .gather(rows)
+        .gather_ties(rows)
         .groupBy("id", "time_s", *MEASURES, "lane")
         .agg(
             F.count("*").alias("n_rows"),

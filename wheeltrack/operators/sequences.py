@@ -149,6 +149,12 @@ class Sequences:
         """Bring each key's rows together if that is safe, so later groupings need no shuffle."""
         return df if self.is_sliced else self.spread(df, *self.keys)
 
+    def gather_ties(self, df: DataFrame) -> DataFrame:
+        """Like `gather`, for groupings by keys and order. That is safe for most heavy keys too."""
+        if self.is_sliced and not self.has_heavy_ties:
+            return self.spread(df, *self.keys, *self.order)
+        return self.gather(df)
+
     def reduce(self, df: DataFrame, *aggregates: Column) -> DataFrame:
         """Aggregate the rows that tie in the order, on the shuffle that the windows will use."""
         if self.has_heavy_ties:
