@@ -9,6 +9,8 @@ from tests.execution import shuffles
 from wheeltrack.operators.encounters import leader_spacing
 from wheeltrack.operators.quality import conflicting_samples
 from wheeltrack.operators.sequences import MIN_SLICE_ROWS_SETTING
+from wheeltrack.plans.repair import read_repaired_trace, repair_trace
+from wheeltrack.schemas import TABLE_SCHEMAS
 from wheeltrack.session import TASK_ROWS_SETTING
 
 TASK_ROWS = 500
@@ -49,3 +51,16 @@ def test_conflicts_are_found_in_small_tasks(spark, configure, n_vehicles):
     found = conflicting_samples(frame(spark, rows))
     assert_small_tasks(found)
     assert_same_rows(found, [(*key, 2, 2, 0, 0) for key in keys])
+
+
+def test_a_trace_is_repaired_in_small_tasks(spark, tmp_path):
+    samples, resends, output = (str(tmp_path / name) for name in ("samples", "resends", "output"))
+    frame(spark, traffic([0, *TICKS[2:]])).write.parquet(samples)
+    resent = [sample(str(n), 2, resend_id=n) for n in VEHICLES]
+    frame(spark, resent, TABLE_SCHEMAS["vehicle_resends"]).write.parquet(resends)
+    repair_trace(spark, samples, resends, output)
+    repaired = read_repaired_trace(spark, output)
+    assert_small_tasks(repaired, F.input_file_name)
+    origins = {1: "filled", 2: "resent"}
+    expected = [(str(n), tick, origins.get(tick, "recorded")) for n in VEHICLES for tick in TICKS]
+    assert_same_rows(repaired.select("id", "tick", "origin"), expected)

@@ -159,7 +159,7 @@ class Sequences:
         """Aggregate the rows that tie in the order, on the shuffle that the windows will use."""
         if self.has_heavy_ties:
             return df.groupBy(*self.keys, *self.order).agg(*aggregates)
-        gathered = self._sliced(df).repartition(*self._group)
+        gathered = self.spread(self._sliced(df), *self._group)
         return gathered.groupBy(*self._group, *self.order).agg(*aggregates)
 
     def weighted(self, df: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from wheeltrack.plans.load import write_with_quarantine
 from wheeltrack.plans.resume import bind_output
 from wheeltrack.plans.store import SampleStore, apply_resends, as_recorded
 from wheeltrack.schemas import TABLE_SCHEMAS
+from wheeltrack.session import setting, shuffle_partitions, tasks_for
 
 REPAIRED_SCHEMA = "id string, tick bigint, x double, y double, origin string"
 _POINT_SCHEMA = "id string, tick bigint, x double, y double, resend_id bigint"
@@ -34,7 +35,10 @@ def repair_trace(spark: SparkSession, samples: str, resends: str, output: str) -
         resent = spark.read.schema(TABLE_SCHEMAS["vehicle_resends"]).parquet(resends)
         merged = apply_resends(as_recorded(recorded), resent)
         rows = merged.unionByName(untracked(resent), allowMissingColumns=True)
-        write_with_quarantine(rows, path, "overwrite")
+        # Unlike a repartition, the setting leaves Spark free to broadcast, or to split a hot key.
+        tasks = max(shuffle_partitions(spark), tasks_for(spark, recorded.count() + resent.count()))
+        with setting(spark, "spark.sql.shuffle.partitions", str(tasks)):
+            write_with_quarantine(rows, path, "overwrite")
 
     def despike(path: str) -> None:
         rows = despiked_points(accepted("merged", SampleStore.SCHEMA), ["resend_id"])
