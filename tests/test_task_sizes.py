@@ -8,6 +8,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.execution import shuffles
 from wheeltrack.operators.encounters import leader_spacing
 from wheeltrack.operators.quality import conflicting_samples
+from wheeltrack.operators.routes import lane_usage, lane_visits
 from wheeltrack.operators.sequences import MIN_SLICE_ROWS_SETTING
 from wheeltrack.plans.repair import read_repaired_trace, repair_trace
 from wheeltrack.schemas import TABLE_SCHEMAS
@@ -64,3 +65,13 @@ def test_a_trace_is_repaired_in_small_tasks(spark, tmp_path):
     origins = {1: "filled", 2: "resent"}
     expected = [(str(n), tick, origins.get(tick, "recorded")) for n in VEHICLES for tick in TICKS]
     assert_same_rows(repaired.select("id", "tick", "origin"), expected)
+
+
+@pytest.mark.parametrize("follow", [lane_usage, lane_visits])
+def test_lanes_are_followed_in_small_tasks_on_one_shuffle(spark, follow):
+    rows = [sample(str(n), tick, lane=f"e{tick}") for n in VEHICLES for tick in TICKS]
+    found = follow(frame(spark, rows))
+    assert_small_tasks(found)
+    assert len(shuffles(found)) == 1
+    expected = [(row["id"], row["lane"], 1) for row in rows]
+    assert_same_rows(found.select("id", "lane", "n_samples"), expected)

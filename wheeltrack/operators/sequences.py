@@ -246,7 +246,8 @@ class Sequences:
         """Run `scan` over the rows of each slice and over the slices' summaries, and merge."""
         df = self._sliced(df)
         within = Window.partitionBy(*self._group).orderBy(*map(direction, self.order))
-        scanned = df.withColumn(name, scan(value, within))
+        gathered = self.spread(df, *self._group) if self.tasks > 1 else df
+        scanned = gathered.withColumn(name, scan(value, within))
         if not self.is_sliced:
             return scanned
 
