@@ -33,6 +33,13 @@ def test_values_are_those_of_greedy_matching(spark, kind):
     assert values_of(spark, lines, kind) == [match and ",".join(match.groups()) for match in found]
 
 
+def test_a_line_is_not_scanned_anew_for_each_attribute(spark):
+    lines = spark.range(1).select(F.col("id").cast("string").alias("line"))
+    values = lines.select(tag_values(F.col("line"), "vehicle").alias("values"))
+    plan = values._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"(?i)\b(?:split|rlike|regexp_\w+)\(", plan)) <= 4
+
+
 def test_a_line_with_hundreds_of_unusable_tags_is_passed_over(spark):
     line = vehicle_tag("1").replace("/>", " />") * 300
     assert values_of(spark, [line], "vehicle") == [None]

@@ -1,8 +1,5 @@
 """Patterns that recognise trace tags on a single line, without parsing XML."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,24 +56,14 @@ def tag_values(line: Column, kind: str) -> Column:
     """The recorded attributes of a sample tag on the line, joined by commas; else null.
 
     Values are matched greedily, so an unexpected attribute ends up inside the value before it.
-    Nearly every line has no quotes but those of one regular tag. Splitting it at them gives the
-    same values several times faster.
+    Nearly every line has no quotes but those of one regular tag. A pattern that stops at them gives
+    the same values several times faster.
     """
-    names = TAG_ATTRIBUTES[kind]
-    parts = F.split(line, '"')
-    *labels, closing = [F.get(parts, 2 * at) for at in range(len(names) + 1)]
-    values = {name: lone_tag_attribute(line, kind, name) for name in names}
-    checks = [
-        F.size(parts) == 2 * len(names) + 1,
-        labels[0].endswith(f"<{kind} {names[0]}="),
-        *[label == f" {name}=" for label, name in zip(labels[1:], names[1:])],
-        *[value != "" for value in values.values()],
-        closing.startswith("/>"),
-    ]
-    recorded = [value for name, value in values.items() if name not in UNRECORDED_ATTRIBUTES]
-    greedy = greedy_tag_pattern(kind)
-    found = F.when(reduce(and_, checks), F.concat_ws(",", *recorded)).when(
-        line.rlike(greedy), F.regexp_replace(line, greedy, "$1,$2,$3,$4,$5,$6,$7")
+    tag = tag_pattern(kind, '[^"]++')
+    regular, greedy = rf'\A[^"]*?{tag}[^"]*+\z', greedy_tag_pattern(kind)
+    values = "$1,$2,$3,$4,$5,$6,$7"
+    found = F.when(line.rlike(regular), F.regexp_replace(line, regular, values)).when(
+        line.rlike(greedy), F.regexp_replace(line, greedy, values)
     )
     return F.when(line.contains(f"<{kind} "), found)
 

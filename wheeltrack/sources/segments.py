@@ -7,7 +7,8 @@ other in the order of their names, shorter names first. Any other file is a trac
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wheeltrack.sources.text_files import LINE_ORDER, file_name_below, unescaped
+from wheeltrack.sources.text_files import LINE_ORDER, SPLIT_COLUMNS, file_name_below, unescaped
+from wheeltrack.storage import materialize
 
 _SEGMENT_PATH = r"(?s)(?:\A|/)trace=([^/]+)/(.+)"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -15,16 +16,31 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 def segment_pieces(text: DataFrame, folder: str) -> DataFrame:
     """Say where each `line` comes from, for text that was split at line feeds only."""
-    name = file_name_below(text.sparkSession, folder)
-    trace, segment = (F.regexp_extract(name, _SEGMENT_PATH, group) for group in (1, 2))
-    return text.select(
-        F.coalesce(F.nullif(unescaped(trace), F.lit("")), name).alias("trace"),
-        F.octet_length(segment).alias("path_length"),
-        segment.alias("path"),
+    named = text.select(
+        file_name_below(text.sparkSession, folder).alias("name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("_metadata.file_size").alias("file_size"),
         "line",
     )
+    # As columns of their own, the name and its parts are worked out once for each line.
+    trace, segment = (F.regexp_extract("name", _SEGMENT_PATH, group) for group in (1, 2))
+    return named.withColumns({"escaped": trace, "path": segment}).select(
+        F.coalesce(F.nullif(unescaped(F.col("escaped")), F.lit("")), "name").alias("trace"),
+        F.octet_length("path").alias("path_length"),
+        *("path", "split_start", "file_size", "line"),
+    )
+
+
+def _outer_pieces(pieces: DataFrame) -> DataFrame:
+    """The first and the last piece of each split. The first has the `n_bytes` of all of them."""
+    splits = pieces.groupBy("trace", *SPLIT_COLUMNS).agg(
+        F.min("position").alias("first"),
+        F.max("position").alias("last"),
+        F.sum(F.octet_length("line") + 1).alias("n_bytes"),
+    )
+    ends = splits.withColumn("position", F.explode(F.array_distinct(F.array("first", "last"))))
+    n_bytes = F.when(F.col("position") == F.col("first"), F.col("n_bytes")).alias("n_bytes")
+    return pieces.join(materialize(ends.select("position", n_bytes)), "position")
 
 
 def border_lines(pieces: DataFrame, unfinished: DataFrame) -> DataFrame:
@@ -36,9 +52,9 @@ def border_lines(pieces: DataFrame, unfinished: DataFrame) -> DataFrame:
     """
     piece = F.struct(*LINE_ORDER, "line")
     # The reader drops a byte order mark, and does not say whether the last line had its line feed.
-    unread_bytes = F.max("file_size") - F.sum(F.octet_length("line") + 1)
+    unread_bytes = F.max("file_size") - F.sum("n_bytes")
     mark_bytes = len(_BYTE_ORDER_MARK.encode())
-    segments = pieces.groupBy("trace", "path").agg(
+    segments = _outer_pieces(pieces).groupBy("trace", "path").agg(
         F.min(piece).alias("head"),
         F.max(piece).alias("tail"),
         unread_bytes.isin(0, mark_bytes).alias("is_closed"),

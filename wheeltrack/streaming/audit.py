@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wheeltrack.functions.tags import timestep_text
 from wheeltrack.operators.conversion import trace_records
 from wheeltrack.operators.line_audits import LINE_AUDITS, parse_lines
-from wheeltrack.operators.lookups import look_up, present_in
+from wheeltrack.operators.lookups import look_up
 from wheeltrack.operators.sequences import Sequences
 from wheeltrack.plans.audit import read_trace_reports, report_folder
 from wheeltrack.session import run_together
@@ -118,7 +118,8 @@ class LiveTraceAudit(StreamJob):
         samples = self._table("samples", parsed.schema.toDDL())
         samples.write(parsed, version, ["trace"])
         new = samples.read_versions([version])
-        theirs = present_in(samples.read(), new, VEHICLE)
+        vehicles = materialize(new.select(VEHICLE).distinct())
+        theirs = samples.read().join(vehicles, VEHICLE, "left_semi")
 
         def update(kind: str) -> None:
             audit = LINE_AUDITS[kind]
@@ -131,7 +132,7 @@ class LiveTraceAudit(StreamJob):
                 self._found(kind).write(found.withColumn("id", F.col("id").cast("string")), version)
 
         run_together(self.spark, *[partial(update, kind) for kind in LINE_AUDITS])
-        self._audited.write(new.select(VEHICLE).distinct(), version)
+        self._audited.write(vehicles, version)
 
     def _add_lane_counts(self, added: DataFrame, version: int) -> None:
         table = self.lane_counts
