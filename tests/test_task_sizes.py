@@ -10,6 +10,7 @@ from wheeltrack.operators.encounters import leader_spacing
 from wheeltrack.operators.quality import conflicting_samples
 from wheeltrack.operators.routes import lane_usage, lane_visits
 from wheeltrack.operators.sequences import MIN_SLICE_ROWS_SETTING
+from wheeltrack.plans.derive import write_despiked_trace
 from wheeltrack.plans.repair import read_repaired_trace, repair_trace
 from wheeltrack.schemas import TABLE_SCHEMAS
 from wheeltrack.session import TASK_ROWS_SETTING
@@ -75,3 +76,11 @@ def test_lanes_are_followed_in_small_tasks_on_one_shuffle(spark, follow):
     assert len(shuffles(found)) == 1
     expected = [(row["id"], row["lane"], 1) for row in rows]
     assert_same_rows(found.select("id", "lane", "n_samples"), expected)
+
+
+def test_spikes_are_removed_in_small_tasks(spark, tmp_path):
+    rows = [row | {"x": 7.0} if row["time_s"] == 4 else row for row in traffic()]
+    cleaned = write_despiked_trace(frame(spark, rows), str(tmp_path))
+    assert_small_tasks(cleaned, F.input_file_name)
+    expected = [(str(n), tick, 6.1, 49.6) for n in VEHICLES for tick in TICKS if tick != 4]
+    assert_same_rows(cleaned, expected)
