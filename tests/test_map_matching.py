@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, sample
 from tests.compare import assert_same_rows, database, rows_of
+from tests.execution import shuffles, watch
 from tests.odd_tables import drive, street_grid
 from wheeltrack.operators import map_matching
 from wheeltrack.operators.map_matching import match_routes
@@ -121,3 +122,11 @@ def test_routes_agree_with_the_reported_lanes(spark, small_dir):
 
 def test_routes_from_odd_rows_are_connected(spark, odd_dir):
     assert_connected(spark, odd_dir, trajectory_map_matching(spark, odd_dir))
+
+
+def test_candidates_are_shuffled_without_the_columns_that_follow_from_others(spark, monkeypatch):
+    moved = watch(monkeypatch, map_matching, "materialize", shuffles)
+    assert sum(step.n_points for step in route_of(spark, eastward(range(25)))) == 25
+    candidates = [columns for columns, _ in moved if {"step", "lane"} <= columns]
+    assert candidates
+    assert not set.union(*candidates) & {"node", "entry_cost", "exit_cost"}

@@ -19,7 +19,6 @@ from wheeltrack.functions.columns import once
 from wheeltrack.functions.geo import haversine_m
 from wheeltrack.operators import lattice
 from wheeltrack.operators.lane_geometry import CELL, lanes_by_cell, nearby_lanes, with_cell
-from wheeltrack.operators.lookups import present_in
 from wheeltrack.operators.repair import MAX_SPEED, PIECE
 from wheeltrack.operators.routes import starts_trip
 from wheeltrack.operators.samples import ordered_points
@@ -42,7 +41,7 @@ PIECE_POINTS = 10_000
 SMALLEST_AREA_M = 500
 GOALS_PER_TASK = 500
 
-_NODE = "step trip_no tick lane edge from_node to_node cost entry_cost exit_cost".split()
+_CANDIDATE = "trip_no step tick lane edge from_node to_node lane_cost along cost".split()
 
 
 def match_routes(
@@ -59,7 +58,7 @@ def match_routes(
     """
     points, order = ordered_points(samples)
     observed = materialize(_observations(points, order, radius_m))
-    visits = materialize(_likeliest_visits(observed, lanes, radius_m))
+    visits = materialize(_likeliest_visits(observed, order, lanes, radius_m))
     order = order.by("first_tick")
     unmatched = _rejoin(visits, order).where(F.isnull("lane")).drop("visit_no", "trip_no")
     matched = _rejoin(visits.where(F.col("lane").isNotNull()), order)
@@ -84,7 +83,7 @@ def _observations(points: DataFrame, order: Sequences, radius_m: float) -> DataF
     )
 
 
-def _nodes(observed: DataFrame, lanes: DataFrame, radius_m: float) -> DataFrame:
+def _candidates(observed: DataFrame, lanes: DataFrame, radius_m: float) -> DataFrame:
     """Each point with each lane near it and with none, at the `cost` of distance and direction."""
     lane_heading = F.atan2(F.expr("(x1 - x0) * cos(radians(y))"), F.expr("y1 - y0"))
     wrong_way = F.coalesce((1 - F.cos(F.col("heading") - lane_heading)) / 2, F.lit(0.0))
@@ -94,28 +93,37 @@ def _nodes(observed: DataFrame, lanes: DataFrame, radius_m: float) -> DataFrame:
         nearby_lanes(observed, priced, radius_m)
         .withColumn("cost", once(cost))
         .where(F.col("cost") < lattice.OUTLIER_COST)
-        .withColumn("entry_cost", F.col("lane_cost") * F.col("along"))
-        .withColumn("exit_cost", F.col("lane_cost") - F.col("entry_cost"))
         .unionByName(observed.withColumn("cost", F.lit(lattice.OUTLIER_COST)), True)
-        .select(*PIECE, *_NODE, F.xxhash64("tick", "lane").alias("node"))
+        .select(*PIECE, *_CANDIDATE)
     )
 
 
-def _likeliest_visits(observed: DataFrame, lanes: DataFrame, radius_m: float) -> DataFrame:
+def _likeliest_visits(
+    observed: DataFrame, order: Sequences, lanes: DataFrame, radius_m: float
+) -> DataFrame:
     """The stays along each cheapest route. Of a long trajectory, one task sees only the borders."""
-
-    def in_pieces(nodes: DataFrame) -> DataFrame:
-        return nodes.repartition(*PIECE).sortWithinPartitions(*PIECE, "step", "node")
-
-    cut = present_in(observed, observed.where(F.col("piece") > 0), ["id"])
+    entry_cost = F.col("lane_cost") * F.col("along")
+    # These do not compress, so they are worked out only after the shuffle.
+    derived = {
+        "entry_cost": entry_cost,
+        "exit_cost": F.col("lane_cost") - entry_cost,
+        "node": F.xxhash64("tick", "lane"),
+    }
+
+    def in_pieces(candidates: DataFrame) -> DataFrame:
+        nodes = order.spread(candidates, *PIECE).withColumns(derived).drop("lane_cost", "along")
+        return nodes.sortWithinPartitions(*PIECE, "step", "node")
+
+    long_ids = materialize(observed.where(F.col("piece") > 0).select("id").distinct())
     borders = materialize(
-        in_pieces(_nodes(cut, lanes, radius_m))
+        in_pieces(_candidates(observed.join(long_ids, "id", "left_semi"), lanes, radius_m))
         .mapInArrow(lattice.piece_crossings, lattice.CROSSING_SCHEMA)
         .groupBy("id")
         .applyInPandas(lattice.cheapest_borders, lattice.BORDER_SCHEMA)
     )
-    nodes = _nodes(observed, lanes, radius_m).join(borders, PIECE, "left")
-    return in_pieces(nodes).mapInArrow(lattice.piece_visits, lattice.VISIT_SCHEMA)
+    release(long_ids)
+    candidates = _candidates(observed, lanes, radius_m).join(borders, PIECE, "left")
+    return in_pieces(candidates).mapInArrow(lattice.piece_visits, lattice.VISIT_SCHEMA)
 
 
 def _rejoin(visits: DataFrame, order: Sequences) -> DataFrame:
