@@ -4,7 +4,9 @@ import duckdb
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
+from tests.execution import shuffles, watch
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_columns_survive, documents, prose
+from wheeltrack.llm import boilerplate
 from wheeltrack.llm.boilerplate import drop_boilerplate, host_of, strip_boilerplate
 from wheeltrack.llm.near_duplicates import drop_near_duplicates
 from wheeltrack.llm.queries import TEXTS_WITHOUT_BOILERPLATE_SQL
@@ -91,6 +93,21 @@ def test_copies_on_a_third_of_a_site_leave_one_whole_document(spark):
     assert sorted(row[:2] for row in stated) == whole
 
 
+def test_only_the_texts_of_possible_copies_are_fetched(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    # Made-up pages: five near copies among many that share nothing.
+    shared, edited = (" ".join(f"{stem}{n}" for n in range(40)) for stem in "ab")
+    texts = [f"{shared}\n{edited} {n}" if n < 5 else f"page {n}" for n in range(200)]
+    docs = documents(spark, [(n, text, "a") for n, text in enumerate(texts)], "source string")
+
+    def shuffles_for_word_pairs(df):
+        return shuffles(df) if "own" in df.columns else []
+
+    moved = watch(monkeypatch, boilerplate, "store", shuffles_for_word_pairs)
+    assert_same_rows(stripped(docs).select("doc_id", "text"), list(enumerate(texts)))
+    assert [n_rows for columns, n_rows in moved if columns > {"page"}] == [5]
+
+
 def test_hosts_can_come_from_urls(spark):
     urls = ["https://WWW.Example.org/a", "http://example.org:80/b?c", "not a url"]
     docs = documents(spark, [(n, f"menu\n{n}", url) for n, url in enumerate(urls)], "url string")

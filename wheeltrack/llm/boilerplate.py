@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wheeltrack.functions.columns import unused_name
-from wheeltrack.llm.tables import document_key, join_by_weight, store
+from wheeltrack.llm.tables import document_key, join_by_weight, possibly_listed, store
 from wheeltrack.session import shuffle_partitions
 from wheeltrack.storage import release
 
@@ -184,9 +184,14 @@ def _edited_copies(holders: DataFrame, texts: DataFrame) -> DataFrame:
     )
     either = F.explode(F.array("page", "partner"))
     following = F.slice("words", 2, F.size("words"))
+    paired = pairs.select(either.alias("page"))
+    # Spark would move a semi-join in front of the bitmap, and so shuffle every text. With keys of
+    # exactly one type, the join needs no shuffle of its own.
     sets = store(
-        texts.dropDuplicates(["page"])
-        .join(pairs.select(either.alias("page")), "page", "left_semi")
+        possibly_listed(texts, paired, "page")
+        .withColumn("page", F.col("page").cast(paired.schema["page"].dataType))
+        .dropDuplicates(["page"])
+        .join(paired.distinct().hint("merge"), "page")
         .withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
         .select("page", F.zip_with("words", following, lambda a, b: F.xxhash64(a, b)).alias("all"))
         .select("page", F.array_distinct("all").alias("own"))

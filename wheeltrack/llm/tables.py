@@ -12,6 +12,8 @@ from wheeltrack.session import setting
 from wheeltrack.storage import materialize
 
 MAX_HOT_KEYS = 10_000
+# A bitmap of keys has at most 2 to this power words, of 64 bits each.
+BITMAP_POWER = 18
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A row may hold megabytes, so the writer has to look at the size of its buffer often.
@@ -49,6 +51,21 @@ def filter_by_key(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     return docs.join(listed.select(F.col("key").alias(name)), document_key() == F.col(name), how)
 
 
+def possibly_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """All rows whose `key` is listed and a few others, so that an exact join has little to shuffle.
+
+    The rows stay where they are. A bitmap of the hashed keys is broadcast, whose size is bounded
+    however many there are; the fuller it gets, the more other rows pass.
+    """
+    word, bits = (unused_name(rows, name) for name in ("word", "bits"))
+    hashed = F.xxhash64(key)
+    place = F.shiftrightunsigned(hashed, 64 - BITMAP_POWER)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = listed.groupBy(place.alias(word)).agg(F.bit_or(bit).alias(bits))
+    is_set = (place == F.col(word)) & (bit.bitwiseAND(F.col(bits)) != 0)
+    return rows.join(F.broadcast(bitmap), is_set).drop(word, bits)
+
+
 def join_by_weight(rows: DataFrame, table: DataFrame, key: str, weight: str) -> DataFrame:
     """An inner join to a stored table of narrow rows, in which no key can swamp a task.
 
