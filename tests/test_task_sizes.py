@@ -9,6 +9,7 @@ from tests.execution import shuffles
 from wheeltrack.operators.encounters import leader_spacing
 from wheeltrack.operators.quality import conflicting_samples
 from wheeltrack.operators.routes import lane_usage, lane_visits
+from wheeltrack.operators.samples import ordered_points
 from wheeltrack.operators.sequences import MIN_SLICE_ROWS_SETTING
 from wheeltrack.plans.derive import write_despiked_trace
 from wheeltrack.plans.repair import read_repaired_trace, repair_trace
@@ -84,3 +85,17 @@ def test_spikes_are_removed_in_small_tasks(spark, tmp_path):
     assert_small_tasks(cleaned, F.input_file_name)
     expected = [(str(n), tick, 6.1, 49.6) for n in VEHICLES for tick in TICKS if tick != 4]
     assert_same_rows(cleaned, expected)
+
+
+def test_a_crowded_second_leaves_the_tasks_of_despiking_small(spark, configure, tmp_path):
+    configure(MIN_SLICE_ROWS_SETTING, 100)
+    # Two vehicles send thousands of samples in one second. Only the earliest of "1" is far off.
+    crowd = [sample(vehicle, 4 + n / 4000) for vehicle in "01" for n in range(3000)]
+    samples = frame(spark, [*traffic(), *crowd, sample("0", 4.5, x=5.0), sample("1", 4, x=5.0)])
+    points, order = ordered_points(samples)
+    assert order.has_heavy_ties
+    assert_small_tasks(points)
+    assert max(rows for _, rows in shuffles(points)) <= len(traffic()) + TASK_ROWS
+    kept = {(str(n), tick) for n in VEHICLES for tick in TICKS} - {("1", 4)}
+    cleaned = write_despiked_trace(samples, str(tmp_path))
+    assert_same_rows(cleaned, [(*key, 6.1, 49.6) for key in kept])

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -44,14 +45,20 @@ class CutPoints:
     points: Sequence[str]
     schema: StructType
     key_hashes: Sequence[int]
+    tie_hashes: Sequence[int]
 
     @property
     def has_ties(self) -> bool:
-        return len(set(self.points)) < len(self.points)
+        return bool(self.tie_hashes)
 
     def is_heavy(self, keys: Sequence[str]) -> Column:
         return F.xxhash64(*keys).isin(*self.key_hashes)
 
+    def is_heavy_tie(self, keys: Sequence[str], order: Sequence[str]) -> Column:
+        """Whether a row equals a repeated cut point. Rows that tie always get the same answer."""
+        row = [F.col(name).cast(like.dataType) for name, like in zip([*keys, *order], self.schema)]
+        return F.xxhash64(*row).isin(*self.tie_hashes)
+
     def with_slice(self, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
         """Add `SLICE`: how many cut points precede the row, or null if its key is not heavy.
 
@@ -97,13 +104,14 @@ def find_cut_points(
         sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(F.col("_rank") % round(slice_rows * rate) == 0)
         .orderBy(*keys, *order)
-        .select(F.to_json(F.struct(*keys, *order)), F.xxhash64(*keys))
+        .select(F.to_json(F.struct(*keys, *order)), F.xxhash64(*keys), F.xxhash64(*keys, *order))
         .take(2 * MAX_SLICES)
     )
     if not cuts:
         return None
-    points, key_hashes = zip(*cuts)
-    return CutPoints(points, sample.schema, sorted(set(key_hashes)))
+    points, key_hashes, row_hashes = zip(*cuts)
+    tie_hashes = {row_hash for row_hash, (a, b) in zip(row_hashes, pairwise(points)) if a == b}
+    return CutPoints(points, sample.schema, sorted(set(key_hashes)), sorted(tie_hashes))
 
 
 @dataclass(frozen=True)
@@ -156,11 +164,21 @@ class Sequences:
         return self.gather(df)
 
     def reduce(self, df: DataFrame, *aggregates: Column) -> DataFrame:
-        """Aggregate the rows that tie in the order, on the shuffle that the windows will use."""
-        if self.has_heavy_ties:
-            return df.groupBy(*self.keys, *self.order).agg(*aggregates)
-        gathered = self.spread(self._sliced(df), *self._group)
-        return gathered.groupBy(*self._group, *self.order).agg(*aggregates)
+        """Aggregate the rows that tie in the order, on the shuffle that the windows will use.
+
+        Ties too heavy for one task are set apart and merged where they are read, so that all other
+        rows can still be spread. The windows then need a shuffle of their own.
+        """
+
+        def in_slices(rows: DataFrame) -> DataFrame:
+            gathered = self.spread(self._sliced(rows), *self._group)
+            return gathered.groupBy(*self._group, *self.order).agg(*aggregates)
+
+        if not self.has_heavy_ties:
+            return in_slices(df)
+        is_heavy = self.cuts.is_heavy_tie(self.keys, self.order)
+        heavy = materialize(df.where(is_heavy).groupBy(*self.keys, *self.order).agg(*aggregates))
+        return in_slices(df.where(~is_heavy)).unionByName(self._sliced(heavy))
 
     def weighted(self, df: DataFrame) -> DataFrame:
         """Add `copies`, the number of input rows that a row stands for.
